@@ -19,10 +19,8 @@ from tarnhouse.functions.sql import quote_name, quote_text
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyyMMdd")
 
 _DATE_FIELDS = ("yyyy", "MM", "dd")
-_ISO_INSTANT = (
-    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)\z"
-)
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -52,12 +50,11 @@ def _date_sql(column: str, written: str) -> str:
 
 def parse_instant(column: str) -> Column:
     """Read an ISO 8601 date and time with ``Z`` or an offset as UTC; anything else is null."""
-    local, sign, hours, minutes = (
-        f"regexp_extract({quote_name(column)}, {quote_text(_ISO_INSTANT)}, {group})"
-        for group in (1, 2, 3, 4)
-    )
-    offset = f"if({sign} = '-', -1, 1) * (60 * int('0' || {hours}) + int('0' || {minutes}))"
-    return F.expr(f"try_cast({local} AS TIMESTAMP_NTZ) - make_dt_interval(0, 0, {offset})")
+    text = quote_name(column)
+    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
+    micros = f"unix_micros(try_cast({with_seconds} AS TIMESTAMP))"
+    is_iso = f"{text} RLIKE {quote_text(_ISO_INSTANT)}"
+    return F.expr(f"if({is_iso}, timestampadd(MICROSECOND, {micros}, {_EPOCH}), NULL)")
 
 
 def hour_start(column: str) -> Column:
@@ -72,8 +69,12 @@ def period_start(column: str, period: str) -> Column:
 
 def epoch_seconds(column: str) -> Column:
     """Whole seconds since 1970, rounded down."""
-    elapsed = f"{quote_name(column)} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return F.expr(f"bigint(floor(CAST({elapsed} AS DECIMAL(19, 6))))")
+    return F.expr(f"bigint(floor(CAST({quote_name(column)} - {_EPOCH} AS DECIMAL(18, 6))))")
+
+
+def from_epoch_seconds(seconds: str) -> Column:
+    """The time that a SQL expression gives in seconds since 1970."""
+    return F.expr(f"timestampadd(SECOND, {seconds}, {_EPOCH})")
 
 
 def with_year(df: DataFrame, column: str) -> DataFrame:

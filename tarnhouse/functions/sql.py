@@ -1,4 +1,9 @@
-"""Safe spelling of names and values inside SQL text."""
+"""Helpers for writing SQL expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quote_name(name: str) -> str:
@@ -8,3 +13,12 @@ def quote_name(name: str) -> str:
 
 def quote_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def computed_once(value: Column) -> Column:
+    """The same value for ``withColumn``, guarded against being computed several times per row.
+
+    The optimizer copies a column's expression into every filter that depends on it, which can
+    repeat a parse dozens of times. It does not push filters through this one-row generator.
+    """
+    return F.explode(F.array(value))

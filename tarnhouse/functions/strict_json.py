@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.functions.sql import quote_name, quote_text
+from tarnhouse.functions.sql import computed_once, quote_name
 
 # Parsed as the array element after the object: if it is found there, nothing trailed the object.
 _END_MARKER = "end-of-text-5d1c9b7e"
 
 # The VARIANT types that a column of each Spark type accepts.
 _ACCEPTED_TYPES = {
-    T.IntegerType: "^BIGINT",
-    T.LongType: "^BIGINT",
-    T.DecimalType: "^(BIGINT|DECIMAL|DOUBLE)",
-    T.DoubleType: "^(BIGINT|DECIMAL|DOUBLE)",
-    T.BooleanType: "^BOOLEAN",
-    T.StringType: "^STRING",
+    T.IntegerType: "'BIGINT'",
+    T.LongType: "'BIGINT'",
+    T.DecimalType: "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    T.DoubleType: "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    T.BooleanType: "'BOOLEAN'",
+    T.StringType: "'STRING'",
 }
 
 
@@ -36,42 +36,40 @@ def with_json_fields(df: DataFrame, column: str, schema: str = "struct<>") -> Da
     switches ``spark.sql.variant.allowDuplicateKeys`` on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = quote_name(column)
-    parsed = f"""try_parse_json('[' || {text} || ',"{_END_MARKER}"]')"""
-    starts_as_object = quote_text(r"\A[ \t\r\n]*\{")
-    is_complete = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARKER}'"
-    fields = {
-        field.name: F.expr(_read_sql(_field_sql("_object", field.name), field.dataType))
-        for field in T.StructType.fromDDL(schema)
-    }
-    # The generator keeps the optimizer from copying the parse into every filter on a field.
+    declared = T.StructType.fromDDL(schema)
+    parsed = F.expr(f"""try_parse_json('[' || {quote_name(column)} || ',"{_END_MARKER}"]')""")
+    is_complete = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}'"
+    untyped = f"try_variant_get(_parsed, '$[0]', '{_untyped(declared)}')"
+    fields = [
+        f"{_typed(f'_object.{quote_name(field.name)}', field.dataType)} AS {quote_name(field.name)}"
+        for field in declared
+    ]
     return (
-        df.selectExpr("*", f"explode(array(if({text} RLIKE {starts_as_object}, {parsed}, NULL)))")
-        .toDF(*df.columns, "_parsed")
-        .selectExpr("*", f"{is_complete} AS is_json_object")
-        .selectExpr("*", "if(is_json_object, variant_get(_parsed, '$[0]'), NULL) AS _object")
-        .withColumns(fields)
-        .drop("_parsed", "_object")
+        df.withColumn("_parsed", computed_once(parsed))
+        .withColumn("_object", computed_once(F.expr(f"if({is_complete}, {untyped}, NULL)")))
+        .selectExpr(*map(quote_name, df.columns), "_object IS NOT NULL AS is_json_object", *fields)
     )
 
 
-def _field_sql(variant: str, name: str) -> str:
-    path = f'$["{name}"]'
-    return f"variant_get({variant}, {quote_text(path)})"
+def _untyped(kind: T.DataType) -> str:
+    """The type with the same objects and arrays as ``kind``, whose plain values are VARIANT."""
+    if isinstance(kind, T.ArrayType):
+        return f"ARRAY<{_untyped(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        fields = (f"{quote_name(field.name)}: {_untyped(field.dataType)}" for field in kind)
+        return f"STRUCT<{', '.join(fields)}>"
+    return "VARIANT"
 
 
-def _read_sql(variant: str, kind: T.DataType) -> str:
-    """SQL that reads a VARIANT as ``kind`` if that is its JSON type, and as null otherwise."""
+def _typed(value: str, kind: T.DataType) -> str:
+    """SQL that turns an untyped value into ``kind``, with null for parts of another JSON type."""
     if isinstance(kind, T.VariantType):
-        return variant
+        return value
     if isinstance(kind, T.ArrayType):
-        elements = f"try_cast({variant} AS ARRAY<VARIANT>)"
-        return f"transform({elements}, element -> {_read_sql('element', kind.elementType)})"
+        return f"transform({value}, element -> {_typed('element', kind.elementType)})"
     if isinstance(kind, T.StructType):
-        fields = ", ".join(
-            f"{_read_sql(_field_sql(variant, f.name), f.dataType)} AS {quote_name(f.name)}"
-            for f in kind
-        )
-        return f"if(try_cast({variant} AS STRUCT<>) IS NULL, NULL, struct({fields}))"
-    fits = f"schema_of_variant({variant}) RLIKE '{_ACCEPTED_TYPES[type(kind)]}'"
-    return f"if({fits}, try_cast({variant} AS {kind.simpleString()}), NULL)"
+        names = [(quote_name(field.name), field.dataType) for field in kind]
+        fields = (f"{_typed(f'{value}.{name}', inner)} AS {name}" for name, inner in names)
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    fits = f"substring_index(schema_of_variant({value}), '(', 1) IN ({_ACCEPTED_TYPES[type(kind)]})"
+    return f"if({fits}, try_cast({value} AS {kind.simpleString()}), NULL)"

@@ -68,7 +68,8 @@ def digits_only(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
-    return F.nullif(text, F.lit(""))
+    """Null for empty text. Unlike ``nullif``, this evaluates its argument only once."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def clean_email(text: Column | str) -> Column:
@@ -78,7 +79,8 @@ def clean_email(text: Column | str) -> Column:
 
 def normalize_street(text: Column | str) -> Column:
     """Lower-case an address, separate its words by single spaces and spell out street types."""
-    street = F.trim(F.regexp_replace(F.lower(text), r"[, \t\r\n\u00A0]+", " "))
+    street = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+    street = F.regexp_replace(street, r"[, \t\r\n\u00A0]+", " ")
     for short, full in STREET_ABBREVIATIONS.items():
-        street = F.regexp_replace(street, rf"(?<![^ ]){short}\.?(?![^ ])", full)
-    return empty_to_null(street)
+        street = F.regexp_replace(street, rf" {short}\.?(?= )", f" {full}")
+    return empty_to_null(F.trim(street))

@@ -6,7 +6,7 @@ import logging
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from tarnhouse.sources.datasets import load
 logger = logging.getLogger(__name__)
 
 # Together these bound the size of a model, whatever the number of products and words.
-WORD_BUCKETS = 2**14
-MAX_CATEGORIES = 2_000
+VOCABULARY_SIZE = 20_000
+MAX_CATEGORIES = 1_000
 
 
 def predict_categories(products: DataFrame) -> Scored:
@@ -34,11 +34,13 @@ def predict_categories(products: DataFrame) -> Scored:
     label, and the share of agreements is an honest accuracy.
     """
     words = F.split(fold(F.concat_ws(" ", "product_name", "blurb")), r"[^\p{L}\p{N}]+")
-    texts = products.select("sku", "known_category_id", fold_of("sku"), words.alias("words"))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    examples = materialize(hashing.transform(texts).drop("words"))
+    texts = materialize(
+        products.select("sku", "known_category_id", fold_of("sku"), words.alias("words"))
+    )
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    examples = counter.fit(texts).transform(texts)
 
-    seen = examples.select("fold", "known_category_id").dropna().distinct()
+    seen = texts.select("fold", "known_category_id").dropna().distinct()
     seen = collect_bounded(seen, FOLDS * MAX_CATEGORIES, "pairs of fold and category")
     folds = [
         partial(_predict_fold, examples, number, sorted({c for f, c in seen if f != number}))
@@ -56,9 +58,7 @@ def _predict_fold(examples: DataFrame, number: int, categories: list[int]) -> Da
         known = f"array({', '.join(f'{category_id}L' for category_id in categories)})"
         training = examples.where(f"fold != {number} AND known_category_id IS NOT NULL")
         label = f"array_position({known}, known_category_id) - 1 AS label"
-        held_out = NaiveBayes(smoothing=0.1).fit(training.selectExpr("features", label)).transform(
-            held_out
-        )
+        held_out = NaiveBayes().fit(training.selectExpr("features", label)).transform(held_out)
         category = F.expr(f"{known}[int(prediction)]")
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return held_out.select(

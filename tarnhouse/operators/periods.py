@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import epoch_seconds
+from tarnhouse.functions.dates import epoch_seconds, from_epoch_seconds
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.skew import lookup
-from tarnhouse.operators.timeline import Running, with_running
+from tarnhouse.operators.timeline import Running, Timeline
+from tarnhouse.runtime import materialize
 
 
 def mark_periods(
@@ -22,16 +23,19 @@ def mark_periods(
     Adds ``starts_period``, and for such rows the period's ``version_no`` and exclusive
     ``valid_to``. Rows that change nothing are kept, because a late change can make them matter.
     """
+    timeline = Timeline(changes, keys, time)
     rows = latest_by_key(changes, [*keys, time], [tie_break])
     timed_state = F.struct(time, F.struct(*state).alias("state"))
-    rows = with_running(rows, keys, time, {"_before": Running(F.max, timed_state)})
+    rows = timeline.with_running(rows, {"_before": Running(F.max, timed_state)})
     starts_period = ~F.equal_null("_before.state", F.struct(*state))
     rows = rows.withColumn("starts_period", starts_period).drop("_before")
+    if timeline.is_sliced:
+        rows = materialize(rows)
     bounds = {
         "version_no": Running(F.sum, F.expr("int(starts_period)")),
         "valid_to": Running(F.min, F.when(F.col("starts_period"), F.col(time)), backwards=True),
     }
-    rows = with_running(rows, keys, time, bounds)
+    rows = timeline.with_running(rows, bounds)
     return rows.withColumn("version_no", F.expr("int(coalesce(version_no, 0) + 1)"))
 
 
@@ -90,16 +94,12 @@ def find_gaps(arrivals: DataFrame, keys: Sequence[str], time: str, slot_seconds:
     slot = F.floor(epoch_seconds(time) / F.col(slot_seconds)).alias("_slot")
     covered = arrivals.select(*keys, F.col(slot_seconds).alias("_length"), slot).distinct()
     following = F.lead("_slot").over(Window.partitionBy(*keys).orderBy("_slot"))
-    slot_start = "timestampadd(SECOND, ({}) * _length, TIMESTAMP_NTZ '1970-01-01')"
-    return (
-        covered.withColumn("_next", following)
-        .where("_next > _slot + 1")
-        .selectExpr(
-            *keys,
-            f"{slot_start.format('_slot + 1')} AS gap_start",
-            f"{slot_start.format('_next')} AS gap_end",
-            "_next - _slot - 1 AS missing_slots",
-        )
+    gaps = covered.withColumn("_next", following).where("_next > _slot + 1")
+    return gaps.select(
+        *keys,
+        from_epoch_seconds("(_slot + 1) * _length").alias("gap_start"),
+        from_epoch_seconds("_next * _length").alias("gap_end"),
+        F.expr("_next - _slot - 1 AS missing_slots"),
     )
 
 

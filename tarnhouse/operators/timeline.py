@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import epoch_seconds
 from tarnhouse.operators.dedup import latest_by_key
+from tarnhouse.operators.modelling import union_all
 from tarnhouse.operators.skew import find_hot_keys, fits_one_task
 from tarnhouse.runtime import materialize, shuffle_partitions
 
@@ -36,33 +37,54 @@ class Running:
     backwards: bool = False
 
 
-def with_running(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Mapping[str, Running],
-    tie_break: Sequence[str] = (),
-) -> DataFrame:
-    """Add running aggregates per key. A row's own value is left out, so the first gets null."""
-    rows = df.withColumns({name: running.value for name, running in columns.items()})
-    order = [time, *tie_break]
-    is_hot = None
-    if not fits_one_task(rows):
-        rows = materialize(rows)
-        is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
-        return _accumulate(rows, keys, order, columns)
-
-    sliced = _slice_hot_keys(rows, is_hot, time)
-    summaries = (
-        sliced.where(is_hot)
-        .groupBy(*keys, "_slice")
-        .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
-    )
-    seeds = _accumulate(summaries, keys, ["_slice"], columns).withColumn("_seed", F.lit(True))
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
-    scanned = _accumulate(seeded, [*keys, "_slice"], order, columns, first=[F.desc("_seed")])
-    return scanned.where("_seed IS NULL").drop("_slice", "_seed")
+class Timeline:
+    """The order of each key's rows by ``time``, with the hot keys cut into slices.
+
+    ``rows`` shows how keys and times are distributed. It only guides the cuts, so it may be any
+    cheap stand-in for the frames that are scanned, such as their raw input.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
+        self.keys = list(keys)
+        self.time = time
+        self._is_hot = None if fits_one_task(rows) else find_hot_keys(rows, keys)
+        self._slicer = self._cut_at_quantiles(rows) if self.is_sliced else None
+
+    @property
+    def is_sliced(self) -> bool:
+        return self._is_hot is not None
+
+    def with_running(
+        self, df: DataFrame, columns: Mapping[str, Running], tie_break: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add running aggregates per key. A row's own value is left out, so the first gets null."""
+        rows = df.withColumns({name: running.value for name, running in columns.items()})
+        order = [self.time, *tie_break]
+        if not self.is_sliced:
+            return _accumulate(rows, self.keys, order, columns)
+
+        slice_key = [*self.keys, "_slice"]
+        sliced = self._slicer.transform(self._with_hot_second(rows)).drop("_second")
+        summaries = (
+            sliced.where(self._is_hot)
+            .groupBy(*slice_key)
+            .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
+        )
+        seeds = _accumulate(summaries, self.keys, ["_slice"], columns)
+        seeded = union_all([sliced, seeds.withColumn("_seed", F.lit(True))])
+        scanned = _accumulate(seeded, slice_key, order, columns, first=[F.desc("_seed")])
+        return scanned.where("_seed IS NULL").drop("_slice", "_seed")
+
+    def _with_hot_second(self, df: DataFrame) -> DataFrame:
+        second = epoch_seconds(self.time).cast("double")
+        return df.withColumn("_second", F.when(self._is_hot, second))
+
+    def _cut_at_quantiles(self, rows: DataFrame) -> Bucketizer:
+        slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        quantiles = [number / slices for number in range(1, slices)]
+        cuts = self._with_hot_second(rows).approxQuantile("_second", quantiles, 0.1 / slices)
+        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+        return Bucketizer(splits=splits, inputCol="_second", outputCol="_slice")
 
 
 def _accumulate(
@@ -81,16 +103,6 @@ def _accumulate(
     return df.withColumns(results)
 
 
-def _slice_hot_keys(df: DataFrame, is_hot: Column, time: str) -> DataFrame:
-    """Number the time slices of hot rows in ``_slice``, cutting at quantiles of their times."""
-    slices = SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
-    timed = df.withColumn("_second", F.when(is_hot, epoch_seconds(time).cast("double")))
-    cuts = timed.approxQuantile("_second", [i / slices for i in range(1, slices)], 0.1 / slices)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    slicer = Bucketizer(splits=splits, inputCol="_second", outputCol="_slice")
-    return slicer.transform(timed).drop("_second")
-
-
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -108,19 +120,23 @@ def as_of_join(
     timeline, so no left row is ever paired with more than one right row.
     """
     payload = [name for name in right.columns if name not in keys]
-    timed = right.dropna(subset=[*keys, right_time])
-    states = latest_by_key(timed, [*keys, right_time], tie_break or payload).select(
+    if not fits_one_task(left):
+        left = materialize(left)
+    right = right.dropna(subset=[*keys, right_time])
+    moments = left.select(*keys, left_time).union(right.select(*keys, right_time))
+    timeline = Timeline(moments, keys, left_time)
+
+    states = latest_by_key(right, [*keys, right_time], tie_break or payload).select(
         *keys,
         F.col(right_time).alias(left_time),
         F.struct(F.col(right_time).alias("at"), F.struct(*payload).alias("row")).alias("_state"),
     )
     # ``_is_left`` is null on right rows, which therefore come first among rows of equal time.
-    merged = left.withColumn("_is_left", F.lit(True)).unionByName(states, allowMissingColumns=True)
+    merged = union_all([left.withColumn("_is_left", F.lit(True)), states])
     last_state = {"_state": Running(F.max, F.col("_state"))}
-    matched = with_running(merged, keys, left_time, last_state, ["_is_left"]).where("_is_left")
+    matched = timeline.with_running(merged, last_state, ["_is_left"]).where("_is_left")
     if tolerance is not None:
-        is_recent = F.col(left_time) - F.col("_state.at") <= F.make_dt_interval(
-            secs=F.lit(tolerance.total_seconds())
-        )
+        limit = F.make_dt_interval(secs=F.lit(tolerance.total_seconds()))
+        is_recent = F.col(left_time) - F.col("_state.at") <= limit
         matched = matched.withColumn("_state", F.when(is_recent, F.col("_state")))
     return matched.select(*left.columns, "_state.row.*")

@@ -16,10 +16,14 @@ spellings AS (
 ),
 readings AS (
     SELECT DISTINCT signup_on AS written, trim(signup_on, ' ') AS t,
-           if(t ~ '\d{4}-\d\d-\d\d', try_strptime(t, '%Y-%m-%d'), NULL) AS iso,
-           if(t ~ '\d\d/\d\d/\d{4}', try_strptime(t, '%d/%m/%Y'), NULL) AS day_first,
-           if(t ~ '\d\d/\d\d/\d{4}', try_strptime(t, '%m/%d/%Y'), NULL) AS month_first,
-           if(t ~ '\d{8}', try_strptime(t, '%Y%m%d'), NULL) AS compact
+           if(regexp_full_match(t, '\d{4}-\d\d-\d\d'),
+              try_strptime(t, '%Y-%m-%d'), NULL) AS iso,
+           if(regexp_full_match(t, '\d\d/\d\d/\d{4}'),
+              try_strptime(t, '%d/%m/%Y'), NULL) AS day_first,
+           if(regexp_full_match(t, '\d\d/\d\d/\d{4}'),
+              try_strptime(t, '%m/%d/%Y'), NULL) AS month_first,
+           if(regexp_full_match(t, '\d{8}'),
+              try_strptime(t, '%Y%m%d'), NULL) AS compact
     FROM crm_customers
 ),
 dates AS (

@@ -8,7 +8,9 @@ WITH spellings AS (
 ),
 changes AS (
     SELECT DISTINCT change_id, country,
-           regexp_extract_all(lower(street), '[^, \t\r\n\x{A0}]+') AS words
+           -- DuckDB's lower() lacks Unicode's rule for a sigma that ends a word.
+           lower(regexp_replace(street, '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS lowered,
+           regexp_extract_all(lowered, '[^, \t\r\n\x{A0}]+') AS words
     FROM crm_customers
 )
 SELECT change_id, country_code, country_name,

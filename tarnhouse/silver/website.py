@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import parse_instant
+from tarnhouse.functions.sql import computed_once
 from tarnhouse.functions.strict_json import with_json_fields
 from tarnhouse.operators.cleaning import first_defect
 from tarnhouse.operators.dedup import latest_with_totals
@@ -42,7 +43,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     words = F.when(F.col("raw_line").rlike(_ACCESS_LINE), F.split("raw_line", " ", 10))
     month = f"lpad(array_position(array{MONTHS}, substr(word[3], 5, 3)), 2, '0')"
     day = f"concat_ws('-', substr(word[3], 9, 4), {month}, substr(word[3], 2, 2))"
-    fields = lines.withColumn("word", words).selectExpr(
+    fields = lines.withColumn("word", computed_once(words)).selectExpr(
         *lines.columns,
         "word[0] AS client_host",
         f"{day} || 'T' || substr(word[3], 14) || left(word[4], 5) AS requested_at",
@@ -53,7 +54,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         "bigint(nullif(split_part(word[9], ' ', 1), '-')) AS size_bytes",
         """nullif(split_part(word[9], '"', 2), '-') AS user_agent""",
     )
-    return fields.withColumn("requested_at", parse_instant("requested_at"))
+    return fields.withColumn("requested_at", computed_once(parse_instant("requested_at")))
 
 
 def publish_requests(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tarnhouse import storage
 from tarnhouse.operators.modelling import union_all
 from tarnhouse.runtime import materialize_with, qualify, ship_with_tasks
 
-# A task lists at most this many folders and hands the rest back to be spread over the cluster.
-FOLDERS_PER_TASK = 500
+# Having seen this many entries, a task hands further subfolders back to be spread over the cluster.
+ENTRIES_PER_TASK = 5_000
 FILES_PER_TASK = 1_000
 BYTES_PER_TASK = 128 * 1024 * 1024
 # Below this much input, another task costs more to start than it saves.
@@ -62,7 +63,7 @@ class Listing:
 
 
 def list_files(
-    spark: SparkSession, folders: Sequence[str], folders_per_task: int = FOLDERS_PER_TASK
+    spark: SparkSession, folders: Sequence[str], entries_per_task: int = ENTRIES_PER_TASK
 ) -> Listing:
     """List every file below ``folders``. A missing folder is empty.
 
@@ -72,7 +73,7 @@ def list_files(
     roots = sorted({qualify(spark, folder) for folder in folders})
     start = pa.table({"folder": pa.array(roots, pa.string())})
     pending = spark.createDataFrame(start).selectExpr("folder", "'' AS path")
-    walk = partial(_walk, budget=folders_per_task)
+    walk = partial(_walk, budget=entries_per_task)
     parts, totals = [], []
     while True:
         entries, found = materialize_with(
@@ -104,17 +105,20 @@ def list_files(
 
 def _walk(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """List the given folders, and their subfolders while the budget lasts."""
-    pending = [(row["folder"], row["path"]) for batch in batches for row in batch.to_pylist()]
+    given = {(row["folder"], row["path"]) for batch in batches for row in batch.to_pylist()}
+    pending, handed_back = sorted(given), []
     while pending:
         folder, parent = pending.pop()
-        entries = []
+        if budget <= 0 and (folder, parent) not in given:
+            handed_back.append((folder, parent, False, None, None))
+            continue
+        files = []
         for child in storage.list_folder(f"{folder}/{parent}".rstrip("/")):
             path = f"{parent}/{child.base_name}" if parent else child.base_name
+            budget -= 1
             if child.is_file:
-                entries.append((folder, path, True, child.size, child.mtime_ns // 1000))
-            elif budget > 0:
-                budget -= 1
+                files.append((folder, path, True, child.size, child.mtime_ns // 1000))
+            elif child.type == FileType.Directory:
                 pending.append((folder, path))
-            else:
-                entries.append((folder, path, False, None, None))
-        yield pa.RecordBatch.from_struct_array(pa.array(entries, _ARROW_ENTRIES))
+        yield pa.RecordBatch.from_struct_array(pa.array(files, _ARROW_ENTRIES))
+    yield pa.RecordBatch.from_struct_array(pa.array(handed_back, _ARROW_ENTRIES))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse import storage
+from tarnhouse.functions.sql import computed_once
 from tarnhouse.runtime import ship_with_tasks
 from tarnhouse.sources.listing import Listing
 
@@ -66,11 +67,16 @@ def read_splits(splits: DataFrame) -> DataFrame:
 
 def split_stored_files(files: DataFrame, content: str) -> DataFrame:
     """Like :func:`read_lines`, for small files whose bytes are kept in the column ``content``."""
-    text = F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), r"\A\uFEFF", "")
-    lines = F.split(F.regexp_replace(content, r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
-    texts = files.withColumn(content, text).where(f"{content} != ''")
-    exploded = texts.select("*", F.posexplode(lines).alias("line_no", "raw_line")).drop(content)
-    return exploded.withColumn("line_no", F.expr("line_no + 1"))
+    text = rf"replace(replace(string({content}), '\r\n', '\n'), '\r', '\n')"
+    parts = r"split(if(startswith(_text, '\uFEFF'), substr(_text, 2), _text), '\n')"
+    return (
+        files.withColumn("_text", computed_once(F.expr(text)))
+        .withColumn("_parts", computed_once(F.expr(parts)))
+        .selectExpr("*", "size(_parts) AS _count")
+        .selectExpr("*", "posexplode(_parts) AS (_position, raw_line)")
+        .where("raw_line != '' OR _position + 1 < _count")
+        .selectExpr(*files.drop(content).columns, "_position + 1 AS line_no", "raw_line")
+    )
 
 
 def read_csv_records(listing: Listing, columns: Mapping[str, str]) -> DataFrame:

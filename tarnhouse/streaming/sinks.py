@@ -119,7 +119,8 @@ def stream_to_path(
     lakehouse = lakehouse or Lakehouse.scratch(spark)
     events = with_year(load_stream(spark, data_dir, "web_events"), "event_time")
     path = lakehouse.location("bronze", "website", "events_by_time")
-    return write_stream(lakehouse, events, path, partitions=["_year"]).read().select(
+    write_stream(lakehouse, events, path, partitions=["_year"])
+    return lakehouse.table(path).read().select(
         "event_id", "received_at", "event_time", "visitor_id", "event_type", "payload", "_year"
     )
 
@@ -131,7 +132,8 @@ def stream_to_table(
     lakehouse = lakehouse or Lakehouse.scratch(spark)
     events = with_year(load_stream(spark, data_dir, "web_events"), "received_at")
     name = "bronze.prod_raw_website.events_v1"
-    return write_stream(lakehouse, events, name, partitions=["_year"]).read().select(
+    write_stream(lakehouse, events, name, partitions=["_year"])
+    return lakehouse.table(name).read().select(
         "event_id", "received_at", "customer_id", "campaign_id", "sku", "order_id", "page_url",
         "_year",
     )
