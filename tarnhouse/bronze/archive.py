@@ -52,7 +52,8 @@ def archive_snapshots(
     if table.exists():
         stored = table.read().select(*snapshot_key).distinct()
         new_rows = lookup(delivery, stored, snapshot_key, "left_anti")
-    return table.write(new_rows.withColumn("delivery_no", F.lit(delivery_no)), partitions=partitions)
+    stamped = new_rows.withColumn("delivery_no", F.lit(delivery_no))
+    return table.write(stamped, partitions=partitions)
 
 
 def recover_promotions(lines: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def recover_promotions(lines: DataFrame) -> DataFrame:
     percent = r"""
         CASE schema_of_variant(coupon.percent)
             WHEN 'BIGINT' THEN try_cast(coupon.percent AS INT)
-            WHEN 'STRING' THEN try_cast(regexp_extract(string(coupon.percent), r'\A(\d+)%\z') AS INT)
+            WHEN 'STRING' THEN
+                try_cast(regexp_extract(string(coupon.percent), r'\A(\d+)%\z') AS INT)
         END"""
     orders = with_json_fields(lines, "raw_line", _PROMOTION_FIELDS).where("is_json_object")
     return orders.selectExpr(

@@ -68,8 +68,16 @@ def period_start(column: str, period: str) -> Column:
 
 
 def epoch_seconds(column: str) -> Column:
-    """Whole seconds since 1970, rounded down."""
-    return F.expr(f"bigint(floor(CAST({quote_name(column)} - {_EPOCH} AS DECIMAL(18, 6))))")
+    """Whole seconds since 1970, dropping any fraction."""
+    return F.expr(f"bigint(floor({_elapsed_sql(column)}))")
+
+
+def epoch_micros(column: str) -> Column:
+    return F.expr(f"bigint({_elapsed_sql(column)} * 1000000)")
+
+
+def _elapsed_sql(column: str) -> str:
+    return f"CAST({quote_name(column)} - {_EPOCH} AS DECIMAL(18, 6))"
 
 
 def from_epoch_seconds(seconds: str) -> Column:

@@ -15,6 +15,11 @@ def quote_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def not_null(*columns: str) -> str:
+    """A filter on rows that have all ``columns``. Unlike ``dropna``, it reaches the scan."""
+    return " AND ".join(f"{quote_name(column)} IS NOT NULL" for column in columns)
+
+
 def computed_once(value: Column) -> Column:
     """The same value for ``withColumn``, guarded against being computed several times per row.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import period_start
 from tarnhouse.functions.measures import money_sum, order_totals, surrogate_key
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.dedup import latest_with_totals
 from tarnhouse.operators.modelling import align_facts, union_all, union_tagged
 from tarnhouse.operators.skew import lookup
@@ -35,7 +36,7 @@ class CustomerDimension:
     def load(self, run_no: int, changes: DataFrame, orders: DataFrame) -> None:
         """Merge one run's customer changes and ordering customers. Repeating it changes nothing."""
         details = changes.select("customer_id", *CHANGE_ORDER, "full_name", "segment")
-        arrivals = union_all([details, orders.select("customer_id").dropna()])
+        arrivals = union_all([details, orders.select("customer_id").where(not_null("customer_id"))])
 
         def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
             rows = stored.select(*batch.columns).unionByName(batch)
@@ -73,8 +74,9 @@ def compare_marts(orders: DataFrame, events: DataFrame, customers: DataFrame) ->
         .agg(F.expr("sum(order_count) AS order_count"), money_sum("revenue").alias("revenue"))
     )
     month = period_start("event_time", "month").alias("activity_month")
+    dated_events = events.select("event_id", "customer_id", "visitor_id", month)
     traffic = (
-        lookup(events.select("event_id", "customer_id", "visitor_id", month), segments, "customer_id")
+        lookup(dated_events, segments, "customer_id")
         .groupBy(*conformed, "visitor_id")
         .agg(F.expr("count(DISTINCT event_id) AS events"))
         .groupBy(*conformed)
@@ -85,7 +87,7 @@ def compare_marts(orders: DataFrame, events: DataFrame, customers: DataFrame) ->
 
 
 def overview(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per customer. Orders and events are reduced to one row per customer before joining."""
+    """One row per customer. Orders and events are each summed up before they are joined."""
     buying = orders.groupBy("customer_id").agg(
         *order_totals(),
         F.expr("min(ordered_at) AS first_order_at"),

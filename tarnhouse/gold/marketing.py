@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import period_start
 from tarnhouse.functions.measures import order_totals
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.skew import lookup
 from tarnhouse.operators.timeline import as_of_join
 from tarnhouse.runtime import materialize
@@ -32,7 +33,7 @@ SKETCH_PRECISION = 14
 def conversion_rates(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The share of each campaign's visitors who bought."""
     counts = (
-        events.dropna(subset=["campaign_id", "visitor_id"])
+        events.where(not_null("campaign_id", "visitor_id"))
         .groupBy("campaign_id", "visitor_id")
         .agg(F.expr("bool_or(event_type = 'purchase') AS bought"))
         .groupBy("campaign_id")
@@ -55,7 +56,7 @@ def funnel(events: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> DataFr
     one join and one minimum per step, so a visitor's events are never sorted or gathered.
     """
     # As a struct, the journey joins even where its campaign is null.
-    timed = events.dropna(subset=["visitor_id", "event_time"]).selectExpr(
+    timed = events.where(not_null("visitor_id", "event_time")).selectExpr(
         "struct(campaign_id, visitor_id) AS journey",
         "struct(event_time, event_id) AS position",
         "event_type",
@@ -74,9 +75,9 @@ def funnel(events: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> DataFr
 
 def attribute_orders(orders: DataFrame, events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Credit each order to the last campaign that reached its customer in the week before it."""
-    touches = events.dropna(subset=["campaign_id"])
+    touches = events.where(not_null("campaign_id"))
     credited = as_of_join(
-        orders.select("customer_id", "ordered_at", "total_amount"),
+        orders.select("order_id", "customer_id", "ordered_at", "total_amount"),
         touches.select("customer_id", "event_time", "event_id", "campaign_id"),
         ["customer_id"],
         left_time="ordered_at",
@@ -97,21 +98,23 @@ def customers_per_quarter(events: DataFrame, actions: tuple[str, ...]) -> DataFr
     done = events.where(F.col("event_type").isin(*actions))
     # A customer's set of quarters is bounded by the calendar.
     quarters = (
-        done.dropna(subset=["customer_id", "event_time"])
+        done.where(not_null("customer_id", "event_time"))
         .groupBy("event_type", "customer_id")
         .agg(F.sort_array(F.collect_set(period_start("event_time", "quarter"))).alias("quarters"))
     )
     return (
         quarters.selectExpr("event_type", "posexplode(quarters) AS (earlier, quarter_start)")
         .groupBy("event_type", "quarter_start")
-        .agg(F.expr("count(*) AS customers"), F.expr("count_if(earlier = 0) AS first_time_customers"))
+        .agg(
+            F.expr("count(*) AS customers"), F.expr("count_if(earlier = 0) AS first_time_customers")
+        )
     )
 
 
 def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the visitors per campaign and day."""
     return (
-        events.dropna(subset=["campaign_id", "visitor_id", "event_time"])
+        events.where(not_null("campaign_id", "visitor_id", "event_time"))
         .groupBy("campaign_id", F.expr("date(event_time) AS day"))
         .agg(F.hll_sketch_agg("visitor_id", SKETCH_PRECISION).alias("visitors"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import period_start
 from tarnhouse.functions.measures import money_sum
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.dedup import top_by_key
 from tarnhouse.operators.graph import ancestors
 from tarnhouse.operators.skew import lookup
@@ -28,7 +29,7 @@ BEST_SELLERS = 10
 def best_sellers(orders: DataFrame, products: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
     """The products with the most revenue per region and quarter, and their share of it."""
     group = ["sales_region", "quarter_start"]
-    lines = order_lines(orders).dropna(subset=["ordered_at", "sku", "quantity", "unit_price"])
+    lines = order_lines(orders).where(not_null("ordered_at", "sku", "quantity", "unit_price"))
     sales = materialize(
         lines.withColumn("quarter_start", period_start("ordered_at", "quarter"))
         .groupBy(*group, "sku")
@@ -52,7 +53,8 @@ def roll_up_categories(orders: DataFrame, products: DataFrame, categories: DataF
     """Revenue and distinct orders of each category together with all categories below it."""
     tree = ancestors(categories.selectExpr("category_id AS node", "parent_id AS parent"))
     tree = tree.withColumnRenamed("ancestor", "category_id")
-    placed = with_category(products, categories).selectExpr("sku", "category_id AS node").dropna()
+    matched = with_category(products, categories).where(not_null("category_id"))
+    placed = materialize(matched.selectExpr("sku", "category_id AS node"))
     lines = order_lines(orders).selectExpr("order_id", "sku", "quantity * unit_price AS amount")
     sales = (
         lookup(lookup(lines, placed, "sku", "inner"), tree, "node", "inner")

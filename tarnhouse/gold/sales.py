@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import period_start
 from tarnhouse.functions.measures import money_sum, order_totals
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.modelling import union_tagged
 from tarnhouse.runtime import materialize_with
 from tarnhouse.silver.current import load_customers, load_orders, load_regional_orders
@@ -31,7 +32,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
 def basket_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The average order value per customer segment; guests fall into the null segment."""
     # Totals per customer first: the join then has one row per key, and customers count as rows.
-    buyers = orders.dropna(subset=["total_amount"]).groupBy("customer_id").agg(*order_totals())
+    buyers = orders.where(not_null("total_amount")).groupBy("customer_id").agg(*order_totals())
     return (
         buyers.join(customers.select("customer_id", "segment"), "customer_id", "left")
         .groupBy("segment")
@@ -47,7 +48,7 @@ def basket_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def summary_levels(orders: DataFrame) -> DataFrame:
     """Totals for every combination of a time level and a region level, in one aggregation."""
     periods = ("month", "quarter", "year")
-    dated = orders.dropna(subset=["ordered_at"]).withColumns(
+    dated = orders.where(not_null("ordered_at")).withColumns(
         {period: period_start("ordered_at", period) for period in periods}
     )
     levels = [
@@ -71,7 +72,7 @@ def summary_levels(orders: DataFrame) -> DataFrame:
 def trend(orders: DataFrame) -> DataFrame:
     """Each region's revenue in every month of the overall range, against earlier months."""
     monthly, span = materialize_with(
-        monthly_revenue(orders.dropna(subset=["sales_region", "ordered_at"])).drop("order_count"),
+        monthly_revenue(orders.where(not_null("sales_region", "ordered_at"))).drop("order_count"),
         first="string(min(order_month))",
         last="string(max(order_month))",
     )
@@ -97,7 +98,7 @@ def basket_quantiles(orders: DataFrame) -> DataFrame:
     """Estimate basket percentiles per region and year from mergeable sketches, without sorting."""
     quantiles = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        orders.dropna(subset=["total_amount", "ordered_at"])
+        orders.where(not_null("total_amount", "ordered_at"))
         .groupBy("sales_region", F.year("ordered_at").alias("order_year"))
         .agg(F.expr("count(*) AS order_count"), quantiles.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
@@ -156,7 +157,8 @@ def revenue_incremental_refresh(
     month = period_start("ordered_at", "month").alias("order_month")
     after = {}
     for refresh_no, revisions in enumerate(load_by_arrival(spark, data_dir, "shop_orders"), 1):
-        orders.merge(revisions.select("order_id", "revision", month, "ship_country", "total_amount"))
+        amounts = revisions.select("order_id", "revision", month, "ship_country", "total_amount")
+        orders.merge(amounts)
         refresh_revenue(orders, revenue, ["order_month", "ship_country"])
         after[refresh_no] = revenue.read()
     return union_tagged(after, "refresh_no")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.modelling import build_dimension, resolve_keys
-from tarnhouse.operators.skew import lookup
+from tarnhouse.operators.skew import lookup, materialize_if_large
 from tarnhouse.silver.current import load_customers, load_orders, load_products, order_lines
 from tarnhouse.sources.datasets import load
 from tarnhouse.tables.lakehouse import Lakehouse
@@ -33,10 +34,8 @@ def publish_star(
     A null or unmatched natural key points to its dimension's unknown member, so inner joins from
     the fact lose no line.
     """
-    orders = orders.selectExpr(
-        "order_id", "date(ordered_at) AS order_date", "customer_id", "ship_country AS country_code",
-        "order_lines",
-    )
+    natural_keys = ["date(ordered_at) AS order_date", "customer_id", "ship_country AS country_code"]
+    orders = materialize_if_large(orders.selectExpr("order_id", *natural_keys, "order_lines"))
     members = {
         "date": _calendar(orders),
         "customer": customers.select("customer_id", "full_name", "city", "segment"),
@@ -66,7 +65,7 @@ def publish_star(
 
 
 def _calendar(orders: DataFrame) -> DataFrame:
-    days = orders.select("order_date").dropna().distinct()
+    days = orders.select("order_date").where(not_null("order_date")).distinct()
     return days.selectExpr(
         "order_date",
         "trunc(order_date, 'month') AS order_month",

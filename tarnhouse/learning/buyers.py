@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.measures import order_totals
+from tarnhouse.functions.sql import not_null
 from tarnhouse.learning.evaluation import Scored
 from tarnhouse.runtime import materialize_with
 from tarnhouse.silver.current import load_orders
@@ -61,7 +62,7 @@ def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
     """Features and outcome per customer at the cut-off (``lag`` 0) and at each training lag."""
     lags = ", ".join(map(str, (0, *TRAINING_LAGS)))
     replayed = (
-        orders.dropna(subset=["customer_id", "ordered_at"])
+        orders.where(not_null("customer_id", "ordered_at"))
         .selectExpr("customer_id", "ordered_at", f"explode(array({lags})) AS lag")
         .selectExpr(
             "*",
@@ -110,25 +111,26 @@ def _ranking_quality(predictions: DataFrame) -> dict[str, float | None]:
 def segment_customers(orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Cluster customers by k-means on their standardised recency, frequency and revenue."""
     customers, span = materialize_with(
-        orders.dropna(subset=["customer_id", "ordered_at"])
+        orders.where(not_null("customer_id", "ordered_at"))
         .groupBy("customer_id")
         .agg(F.expr("unix_date(date(max(ordered_at))) AS last_day"), *order_totals()),
-        customers="count(*)",
         last_day="coalesce(max(last_day), 0)",
     )
     customers = customers.selectExpr(
         "customer_id", f"{span['last_day']} - last_day AS recency_days", "order_count", "revenue"
     )
-    if not span["customers"]:
-        return customers.withColumn("cluster_no", F.lit(0))
-
     axes = ["log1p(recency_days)", "log1p(order_count)", "log1p(greatest(revenue, 0))"]
-    [moments] = customers.selectExpr(*[f"struct(avg({a}), stddev_pop({a}))" for a in axes]).collect()
+    moments = customers.selectExpr(*[f"struct(avg({a}), stddev_pop({a}))" for a in axes]).first()
     standardised = [
-        f"({axis} - {mean}D) / {spread}D" if spread > 1e-9 else "0D"
+        f"({axis} - {mean}D) / {spread}D"
         for axis, (mean, spread) in zip(axes, moments)
+        if spread is not None and spread > 1e-9
     ]
-    points = customers.select(array_to_vector(F.array(*map(F.expr, standardised))).alias("features"))
+    if not standardised:
+        return customers.withColumn("cluster_no", F.lit(0))
+
+    point = array_to_vector(F.array(*map(F.expr, standardised)))
+    points = customers.select(point.alias("features"))
     distances = [
         " + ".join(f"pow({axis} - {position}D, 2)" for axis, position in zip(standardised, centre))
         for centre in KMeans(k=clusters, seed=SEED, tol=0.02).fit(points).clusterCenters()
@@ -141,7 +143,7 @@ def segment_customers(orders: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def learn_repeat_purchase(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """Predict who buys again in the quarter from ``cutoff``, and log the quality on that quarter."""
+    """Predict who buys again in the quarter from ``cutoff``, and log how well that went."""
     scored = predict_repeat_purchase(load_orders(spark, data_dir), cutoff)
     logger.info("Repeat purchases, held-out quarter: %s", scored.quality)
     return scored.predictions

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.functions.text import fold
 from tarnhouse.learning.evaluation import FOLDS, Scored, fold_of, score_accuracy
 from tarnhouse.operators.modelling import union_all
@@ -40,7 +41,7 @@ def predict_categories(products: DataFrame) -> Scored:
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
     examples = counter.fit(texts).transform(texts)
 
-    seen = texts.select("fold", "known_category_id").dropna().distinct()
+    seen = texts.select("fold", "known_category_id").where(not_null("known_category_id")).distinct()
     seen = collect_bounded(seen, FOLDS * MAX_CATEGORIES, "pairs of fold and category")
     folds = [
         partial(_predict_fold, examples, number, sorted({c for f, c in seen if f != number}))

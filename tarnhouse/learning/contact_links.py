@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.functions.text import (
     digits_only,
     empty_to_null,
@@ -25,7 +26,7 @@ from tarnhouse.functions.text import (
 from tarnhouse.learning.evaluation import FOLDS, Scored, fold_of, score_accuracy
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import concurrently, materialize
+from tarnhouse.runtime import materialize
 from tarnhouse.sources.datasets import load
 
 logger = logging.getLogger(__name__)
@@ -45,11 +46,9 @@ def link_contacts(contacts: DataFrame, changes: DataFrame) -> Scored:
         "mail AS email", "tel AS phone", "postal.street", "postal.city",
     )
     states = changes.selectExpr("customer_id", "full_name AS name", *FIELDS[1:])
-    people, profiles = concurrently(
-        contacts.sparkSession,
-        lambda: materialize(_comparable(people).select("*", fold_of("contact_id"))),
-        lambda: materialize(_comparable(states).distinct().selectExpr("*", "xxhash64(*) AS profile")),
-    )
+    people = materialize(_comparable(people).select("*", fold_of("contact_id")))
+    # A profile is one distinct state that a customer has had.
+    profiles = materialize(_comparable(states).distinct().selectExpr("*", "xxhash64(*) AS profile"))
     pairs = materialize(_compare(people, profiles, _nominate(people, profiles)))
 
     scored = pairs.withColumn("match_score", _learn_score(pairs))
@@ -90,22 +89,24 @@ def _nominate(people: DataFrame, profiles: DataFrame) -> DataFrame:
     clue = f"explode(array({', '.join(hashes)})) AS clue"
     nominees = (
         profiles.selectExpr("profile", "customer_id", clue)
-        .dropna()
+        .where(not_null("clue"))
         .groupBy("clue")
         .agg(
             F.expr("min(profile) AS profile"),
             F.expr("min(customer_id) = max(customer_id) AS is_only"),
         )
     )
+    wanted = people.selectExpr("contact_id", clue).where(not_null("clue"))
+    # The optimizer does not see how much the clues outgrow their input; rule out a broadcast.
     return (
-        lookup(people.selectExpr("contact_id", clue).dropna(), nominees.hint("merge"), "clue", "inner")
+        lookup(wanted, nominees.hint("merge"), "clue", "inner")
         .groupBy("contact_id", "profile")
         .agg(F.expr("max(is_only) AS is_only"))
     )
 
 
 def _compare(people: DataFrame, profiles: DataFrame, nominations: DataFrame) -> DataFrame:
-    """The ``degrees`` of agreement per field; the last is whether no other customer fits as well."""
+    """The ``degrees`` of agreement per field; the last is whether the nominee is unrivalled."""
     theirs = profiles.selectExpr("profile", "customer_id", f"struct({', '.join(FIELDS)}) AS crm")
     degrees = [
         f"""CASE WHEN {field} IS NULL OR crm.{field} IS NULL THEN {MISSING}

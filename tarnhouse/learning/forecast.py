@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.runtime import materialize_with
 from tarnhouse.silver.current import load_regional_orders
 
@@ -25,7 +26,7 @@ def forecast_orders(orders: DataFrame, start: date, days: int = FORECAST_DAYS) -
     weekday pattern. Both are learned from orders before ``start`` only.
     """
     counted = (
-        orders.dropna(subset=["sales_region", "ordered_at"])
+        orders.where(not_null("sales_region", "ordered_at"))
         .groupBy("sales_region", F.expr("date(ordered_at) AS order_date"))
         .agg(F.expr("count(*) AS orders"))
         .selectExpr("*", f"datediff(DATE '{start}', order_date) AS age")

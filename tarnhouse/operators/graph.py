@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.skew import lookup
 from tarnhouse.runtime import materialize, materialize_with, ship_with_tasks
 
@@ -109,11 +110,13 @@ def ancestors(parents: DataFrame) -> DataFrame:
 
     Every pass doubles the depth covered. Parents may loop.
     """
-    pairs = parents.selectExpr("node", "explode(array(node, parent)) AS ancestor").dropna()
+    pairs = parents.selectExpr("node", "explode(array(node, parent)) AS ancestor")
+    pairs = pairs.where(not_null("ancestor"))
     size = None
     while True:
         onward = pairs.selectExpr("node AS ancestor", "ancestor AS further")
-        longer = lookup(pairs, onward, "ancestor", "inner").selectExpr("node", "further AS ancestor")
+        chained = lookup(pairs, onward, "ancestor", "inner")
+        longer = chained.selectExpr("node", "further AS ancestor")
         before = size
         pairs, size = materialize_with(longer.distinct(), pairs="count(*)")
         if size == before:

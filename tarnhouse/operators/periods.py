@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import epoch_seconds, from_epoch_seconds
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.skew import lookup
 from tarnhouse.operators.timeline import Running, Timeline
@@ -121,9 +122,9 @@ def compare_snapshots(
     sides = lookup(snapshots, calendar, date).selectExpr(
         *keys, f"stack(2, {date}, NULL, {value}, _next, {value}, NULL) AS ({date}, {old}, {new})"
     )
-    kind = f"CASE WHEN {old} IS NULL THEN 'added' WHEN {new} IS NULL THEN 'removed' ELSE 'changed' END"
+    kind = f"if({old} IS NULL, 'added', if({new} IS NULL, 'removed', 'changed'))"
     return (
-        sides.dropna(subset=[date])
+        sides.where(not_null(date))
         .groupBy(date, *keys)
         .agg(F.max(old).alias(old), F.max(new).alias(new))
         .where(f"NOT {old} <=> {new}")

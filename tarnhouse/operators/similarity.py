@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.skew import lookup
 from tarnhouse.runtime import shuffle_partitions
 
@@ -53,7 +54,7 @@ def edit_distance_join(
 
 
 def _identified(df: DataFrame, block: str, text: str) -> DataFrame:
-    rows = df.dropna(subset=[block, text]).withColumnsRenamed({block: "_block", text: "_text"})
+    rows = df.where(not_null(block, text)).withColumnsRenamed({block: "_block", text: "_text"})
     return rows.selectExpr("*", "xxhash64(_block, _text) AS _id")
 
 

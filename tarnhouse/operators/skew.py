@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql import quote_name
-from tarnhouse.runtime import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
+from tarnhouse.runtime import (
+    broadcast_limit,
+    estimated_bytes,
+    input_bytes,
+    materialize,
+    shuffle_partitions,
+)
 
 HOT_KEY_ROWS_SETTING = "spark.tarnhouse.hotKeyRows"
 HOT_KEY_ROWS = 50_000
@@ -21,6 +27,11 @@ def fits_one_task(df: DataFrame) -> bool:
     return input_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """Store a frame that is needed several times, unless computing it again is cheaper."""
+    return df if fits_one_task(df) else materialize(df)
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for rows with a hot key, null included; ``None`` if there is none.
 
@@ -60,5 +71,6 @@ def lookup(
     salts = shuffle_partitions(spark)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows, salted_table = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+    salted_rows = rows.withColumn("_salt", salt)
+    salted_table = table.withColumn("_salt", every_salt)
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")

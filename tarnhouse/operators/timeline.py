@@ -16,13 +16,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import epoch_seconds
+from tarnhouse.functions.dates import epoch_micros
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.operators.skew import find_hot_keys, fits_one_task
-from tarnhouse.runtime import materialize, shuffle_partitions
+from tarnhouse.operators.skew import find_hot_keys, fits_one_task, materialize_if_large
+from tarnhouse.runtime import shuffle_partitions
 
 SLICES_PER_TASK = 4
+# Below this a double tells all microseconds apart, which covers the years 1685 to 2255.
+_EXACT_DOUBLES = 2**53
 
 
 @dataclass(frozen=True)
@@ -48,23 +51,27 @@ class Timeline:
         self.keys = list(keys)
         self.time = time
         self._is_hot = None if fits_one_task(rows) else find_hot_keys(rows, keys)
-        self._slicer = self._cut_at_quantiles(rows) if self.is_sliced else None
+        self._cuts = self._quantiles(rows) if self.is_sliced else []
 
     @property
     def is_sliced(self) -> bool:
         return self._is_hot is not None
 
     def with_running(
-        self, df: DataFrame, columns: Mapping[str, Running], tie_break: Sequence[str] = ()
+        self, df: DataFrame, columns: Mapping[str, Running], lane: str | None = None
     ) -> DataFrame:
-        """Add running aggregates per key. A row's own value is left out, so the first gets null."""
+        """Add running aggregates per key. A row's own value is left out, so the first gets null.
+
+        Rows of one key and time are ordered by the column ``lane``, which should have few values.
+        If a single instant holds too many rows for one slice, each of its lanes is a slice.
+        """
         rows = df.withColumns({name: running.value for name, running in columns.items()})
-        order = [self.time, *tie_break]
+        order = [self.time, lane] if lane else [self.time]
         if not self.is_sliced:
             return _accumulate(rows, self.keys, order, columns)
 
         slice_key = [*self.keys, "_slice"]
-        sliced = self._slicer.transform(self._with_hot_second(rows)).drop("_second")
+        sliced = self._with_slice(rows, lane)
         summaries = (
             sliced.where(self._is_hot)
             .groupBy(*slice_key)
@@ -75,16 +82,27 @@ class Timeline:
         scanned = _accumulate(seeded, slice_key, order, columns, first=[F.desc("_seed")])
         return scanned.where("_seed IS NULL").drop("_slice", "_seed")
 
-    def _with_hot_second(self, df: DataFrame) -> DataFrame:
-        second = epoch_seconds(self.time).cast("double")
-        return df.withColumn("_second", F.when(self._is_hot, second))
-
-    def _cut_at_quantiles(self, rows: DataFrame) -> Bucketizer:
+    def _with_slice(self, df: DataFrame, lane: str | None) -> DataFrame:
+        splits = [-math.inf, *self._cuts, math.inf]
+        slicer = Bucketizer(splits=splits, inputCol="_instant", outputCol="_slice")
+        sliced = slicer.transform(self._with_hot_instant(df))
+        if lane:
+            # A crowded instant is always one of the quantiles.
+            at_cut = F.expr(f"_instant IS NULL OR _instant IN ({', '.join(map(str, self._cuts))})")
+            is_crowded = self._is_hot & at_cut
+            within = F.struct("_slice", ~is_crowded, F.when(is_crowded, F.col(lane)))
+            sliced = sliced.withColumn("_slice", within)
+        return sliced.drop("_instant")
+
+    def _with_hot_instant(self, df: DataFrame) -> DataFrame:
+        instant = epoch_micros(self.time).cast("double")
+        return df.withColumn("_instant", F.when(self._is_hot, instant))
+
+    def _quantiles(self, rows: DataFrame) -> list[int]:
         slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        quantiles = [number / slices for number in range(1, slices)]
-        cuts = self._with_hot_second(rows).approxQuantile("_second", quantiles, 0.1 / slices)
-        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-        return Bucketizer(splits=splits, inputCol="_second", outputCol="_slice")
+        shares = [number / slices for number in range(1, slices)]
+        cuts = self._with_hot_instant(rows).approxQuantile("_instant", shares, 0.1 / slices)
+        return sorted({int(cut) for cut in cuts if abs(cut) < _EXACT_DOUBLES} or {0})
 
 
 def _accumulate(
@@ -120,9 +138,8 @@ def as_of_join(
     timeline, so no left row is ever paired with more than one right row.
     """
     payload = [name for name in right.columns if name not in keys]
-    if not fits_one_task(left):
-        left = materialize(left)
-    right = right.dropna(subset=[*keys, right_time])
+    left = materialize_if_large(left)
+    right = right.where(not_null(*keys, right_time))
     moments = left.select(*keys, left_time).union(right.select(*keys, right_time))
     timeline = Timeline(moments, keys, left_time)
 
@@ -131,10 +148,11 @@ def as_of_join(
         F.col(right_time).alias(left_time),
         F.struct(F.col(right_time).alias("at"), F.struct(*payload).alias("row")).alias("_state"),
     )
-    # ``_is_left`` is null on right rows, which therefore come first among rows of equal time.
-    merged = union_all([left.withColumn("_is_left", F.lit(True)), states])
+    # At equal times right rows come first, in lane 0. Left rows can take any of the other lanes.
+    any_lane = F.expr(f"1 + pmod(hash(*), {shuffle_partitions(left.sparkSession)})")
+    lanes = [states.withColumn("_lane", F.lit(0)), left.withColumn("_lane", any_lane)]
     last_state = {"_state": Running(F.max, F.col("_state"))}
-    matched = timeline.with_running(merged, last_state, ["_is_left"]).where("_is_left")
+    matched = timeline.with_running(union_all(lanes), last_state, "_lane").where("_lane > 0")
     if tolerance is not None:
         limit = F.make_dt_interval(secs=F.lit(tolerance.total_seconds()))
         is_recent = F.col(left_time) - F.col("_state.at") <= limit

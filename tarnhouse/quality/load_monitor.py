@@ -47,7 +47,7 @@ SIGNALS = {
 
 
 def daily_loads(rows: DataFrame) -> DataFrame:
-    """Summarise rows of ``feed``, ``arrived_at``, ``happened_at`` and ``is_bad`` per day of arrival.
+    """Summarise rows of ``feed``, ``arrived_at``, ``happened_at`` and ``is_bad`` per day.
 
     Days without rows between a feed's first and last are listed too, since an outage is an anomaly.
     """
@@ -116,7 +116,7 @@ def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
             "modified_at", "requested_at", "requested_at IS NULL"
         ),
         "ticket_exports": tickets.selectExpr(
-            "modified_at", "NULL", r"contains(raw_line, '�')"
+            "modified_at", "NULL", r"contains(raw_line, '\ufffd')"
         ),
     }
     rows = {name: df.toDF("arrived_at", "happened_at", "is_bad") for name, df in feeds.items()}

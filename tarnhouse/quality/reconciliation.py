@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import period_start
 from tarnhouse.functions.measures import money_sum
+from tarnhouse.functions.sql import not_null
 from tarnhouse.functions.text import trim_lower
 from tarnhouse.operators.compare import mismatch_sample
 from tarnhouse.operators.dedup import latest_by_key
@@ -22,7 +23,7 @@ def stock_of(spark: SparkSession, data_dir: str, env: str) -> DataFrame:
 
 def compare_customer_views(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Set the name and email on each customer's latest order against the CRM's."""
-    signed_in = orders.dropna(subset=["customer_id"])
+    signed_in = orders.where(not_null("customer_id"))
     shop = latest_by_key(signed_in, ["customer_id"], ["ordered_at", "order_id"]).selectExpr(
         "customer_id", "struct(customer_name AS name, customer_email AS email) AS shop"
     )

@@ -39,10 +39,13 @@ class CustomerHistory:
 
     def apply(self, changes: DataFrame) -> None:
         """Recompute the periods of the customers in ``changes``, and of no others."""
-        self._stored.recompute_keys(
-            changes.select("customer_id", *CHANGE_ORDER, *self.state),
-            lambda rows: mark_periods(rows, ["customer_id"], *CHANGE_ORDER, self.state),
-        )
+        tracked = ["customer_id", *CHANGE_ORDER, *self.state]
+
+        def recompute(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            rows = stored.select(*tracked).unionByName(batch)
+            return mark_periods(rows, ["customer_id"], *CHANGE_ORDER, self.state)
+
+        self._stored.update(changes.select(*tracked), recompute)
 
     def periods(self) -> DataFrame:
         starts = self._stored.read().where("starts_period")
@@ -107,7 +110,10 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_changes(
-    spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None, since: str = "2024-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    lakehouse: Lakehouse | None = None,
+    since: str = "2024-01-01",
 ) -> DataFrame:
     """Store the customers as known at ``since`` and as known now, and list what changed."""
     lakehouse = lakehouse or Lakehouse.scratch(spark)

@@ -58,7 +58,8 @@ def merge_extracts(lines: DataFrame, orders: KeyedTable, quarantine: Table) -> V
 
 def with_merge_action(orders: KeyedTable, version: int) -> DataFrame:
     """The orders after a merge, each marked as ``inserted``, ``updated`` or ``kept`` by it."""
-    before = orders.read(version - 1).selectExpr("order_id", "revision AS earlier_revision")
+    earlier = orders.read(version - 1) if version else orders.read(version).where("false")
+    before = earlier.selectExpr("order_id", "revision AS earlier_revision")
     action = """
         CASE WHEN earlier_revision IS NULL THEN 'inserted'
              WHEN earlier_revision < revision THEN 'updated'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import matched_date_format, parse_date, with_year
 from tarnhouse.operators.cleaning import first_defect, flag_orphans, split_orphans
-from tarnhouse.operators.dedup import top_by_key
+from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import extract_entity, union_all
 from tarnhouse.operators.skew import lookup
 from tarnhouse.runtime import materialize
@@ -68,12 +68,12 @@ class OrderGate:
         waiting = new_orders.withColumn("arrived_run", F.lit(run_no))
         if self.quarantine.exists():
             waiting = waiting.unionByName(self.quarantine.read())
-        waiting = top_by_key(waiting, REVISION_KEY, ["arrived_run"], 1, "copy_no").drop("copy_no")
         passed, held = split_orphans(waiting, known.read(), "customer_id")
 
+        first_arrival = [F.negative("arrived_run")]
         released = passed.withColumn("released_run", F.lit(run_no))
-        KeyedTable(self.silver, REVISION_KEY, order_by=[]).merge(released)
-        self.quarantine.write(held, mode="overwrite")
+        KeyedTable(self.silver, REVISION_KEY, first_arrival).merge(released)
+        self.quarantine.write(latest_by_key(held, REVISION_KEY, first_arrival), mode="overwrite")
 
 
 def silver_orders(

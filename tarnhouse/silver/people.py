@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.sql import not_null
 from tarnhouse.functions.text import (
     clean_email,
     digits_only,
@@ -55,7 +56,7 @@ def fuse_by_email(records: DataFrame, fixes: DataFrame) -> DataFrame:
     The CRM is trusted over the help desk, and newer records over older ones.
     """
     placeholders = fixes.where("field_name = 'email'").selectExpr("wrong_value AS email")
-    addressed = records.withColumn("email", clean_email("email")).dropna(subset=["email"])
+    addressed = records.withColumn("email", clean_email("email")).where(not_null("email"))
     trust = "struct(source_system = 'crm', recorded_at, source_id)"
     best = [f"max_by({n}, if(trim({n}) != '', {trust}, NULL)) AS {n}" for n in ("phone", "city")]
     return (
@@ -105,7 +106,7 @@ def _contact_details(records: DataFrame, fixes: DataFrame) -> DataFrame:
     real = lookup(given, placeholders, ["field_name", "value"], "left_anti")
     phone = F.when(F.length(digits_only("value")) >= MIN_PHONE_DIGITS, digits_only("value"))
     detail = F.when(F.expr("field_name = 'email'"), clean_email("value")).otherwise(phone)
-    return real.select("node", detail.alias("detail")).dropna().distinct()
+    return real.select("node", detail.alias("detail")).where(not_null("detail")).distinct()
 
 
 def match_by_name(contacts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -129,11 +130,11 @@ def match_by_name(contacts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def find_survivors(customers: DataFrame) -> DataFrame:
     """Follow each account's merges to an ``outcome``, and if resolved a survivor and hop count."""
-    merges = customers.selectExpr("customer_id AS node", "merged_into AS target").dropna()
+    links = customers.selectExpr("customer_id AS node", "merged_into AS target")
     unmerged = customers.where("merged_into IS NULL").select("customer_id")
     survivors = unmerged.selectExpr("customer_id AS target", "customer_id AS survivor_id")
     outcome = "if(ends, if(survivor_id IS NULL, 'dangling', 'resolved'), 'loop')"
-    merged = lookup(follow_links(merges), survivors, "target").selectExpr(
+    merged = lookup(follow_links(links.where(not_null("target"))), survivors, "target").selectExpr(
         "node AS customer_id",
         f"{outcome} AS outcome",
         "survivor_id",
@@ -187,4 +188,5 @@ def fuzzy_contact_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead every account to the customer that survives its merges, with their joint orders."""
     customers = materialize(load_customers(spark, data_dir).select("customer_id", "merged_into"))
-    return with_survivor_orders(materialize(find_survivors(customers)), load_orders(spark, data_dir))
+    accounts = materialize(find_survivors(customers))
+    return with_survivor_orders(accounts, load_orders(spark, data_dir))

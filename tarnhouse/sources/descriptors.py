@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.sql import quote_text
 from tarnhouse.runtime import collect_bounded, qualify
 from tarnhouse.sources.listing import Listing, list_files
+from tarnhouse.sources.text_files import read_lines
 from tarnhouse.tables.lakehouse import schema_name
 
 ENVIRONMENTS = ("dev", "test", "prod")
@@ -20,6 +21,9 @@ MAX_FEEDS = 100_000
 ROOT_PLACEHOLDER = "{{base_dir}}/transient"
 ENV_PLACEHOLDER = "{{env}}"
 
+DESCRIPTOR_FIELDS = ("source", "entity", "transient_dir")
+_SETTING = r"""\A(\w+):\s+(["']?)(.*?)\2(?:\s+#.*|\s*)\z"""
+
 
 class DescriptorNotFoundError(LookupError):
     """No descriptor exists for the requested source and entity."""
@@ -65,6 +69,17 @@ TICKET_EXPORTS = FileFeed("source/prod/helpdesk/tickets_v1", ".csv")
 ACCESS_LOGS = FileFeed("source/prod/website/access_v1", ".log")
 
 
+def read_descriptor_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files ``source/{source}/{entity}.yml`` below ``folder`` as a descriptor table.
+
+    A file holds one ``key: value`` per line, with the value plain or in quotes.
+    """
+    lines = read_lines(FileFeed("source", ".yml").list_files(spark, folder))
+    key, value = (F.regexp_extract("raw_line", _SETTING, group) for group in (1, 3))
+    settings = [F.max(F.when(key == name, value)).alias(name) for name in DESCRIPTOR_FIELDS]
+    return lines.groupBy(F.col("file_path").alias("descriptor_path")).agg(*settings)
+
+
 def fill_templates(
     descriptors: DataFrame, transient_root: str, environments: Sequence[str] = ENVIRONMENTS
 ) -> DataFrame:
@@ -81,9 +96,12 @@ def list_feeds(
 ) -> list[Feed]:
     spark = descriptors.sparkSession
     filled = fill_templates(descriptors, transient_root.rstrip("/"), environments)
+    rows = collect_bounded(filled, MAX_FEEDS, "feeds")
+    if incomplete := sorted({row.descriptor_path for row in rows if not all(row)}):
+        raise ValueError(f"These descriptors lack one of {DESCRIPTOR_FIELDS}: {incomplete}")
     return sorted(
         Feed(row.env, row.descriptor_path, row.source, row.entity, qualify(spark, row.folder))
-        for row in collect_bounded(filled, MAX_FEEDS, "feeds")
+        for row in rows
     )
 
 

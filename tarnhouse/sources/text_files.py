@@ -57,7 +57,9 @@ def split_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     starts = f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS start"
     ranges = files.where("size_bytes > 0").selectExpr("*", starts)
     end = f"least(start + {split_bytes}, size_bytes) AS end"
-    return ranges.selectExpr("location", "file_path", "modified_at", "start", end, "0L AS lines_before")
+    return ranges.selectExpr(
+        "location", "file_path", "modified_at", "start", end, "0L AS lines_before"
+    )
 
 
 def read_splits(splits: DataFrame) -> DataFrame:
@@ -83,9 +85,9 @@ def read_csv_records(listing: Listing, columns: Mapping[str, str]) -> DataFrame:
     """One row per RFC 4180 record, with a text column for each header in ``columns``.
 
     ``columns`` maps headers to column names. Empty and absent fields are null. Also returns
-    ``file_path``, ``modified_at``, ``record_no`` from 1, and whether the record is ``ragged``, having
-    more or fewer fields than its header. Quoted line breaks make CSV unsplittable, so each file
-    is streamed through one task.
+    ``file_path``, ``modified_at``, ``record_no`` from 1, and whether the record is ``ragged``,
+    having more or fewer fields than its header. Quoted line breaks make CSV unsplittable, so each
+    file is streamed through one task.
     """
     files = listing.files.where("size_bytes > 0").repartition(listing.task_count(), "file_path")
     texts = ", ".join(f"{name} string" for name in columns.values())

@@ -7,12 +7,12 @@ no watermark: seen event ids stay in the state store, and late rows update what
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import hour_start
+from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.periods import merge_sessions
 from tarnhouse.runtime import concurrently
 from tarnhouse.silver.website import check_events
@@ -46,7 +46,7 @@ def track_traffic(
     """Keep events, purchases and late arrivals per hour and marketing channel up to date."""
     hourly = (
         events.select("event_id", "event_time", "received_at", "event_type", "campaign_id")
-        .dropna(subset=["event_time"])
+        .where(not_null("event_time"))
         .dropDuplicates(["event_id"])
         .join(campaigns.select("campaign_id", "channel"), "campaign_id", "left")
         .groupBy(hour_start("event_time").alias("hour_start"), "channel")
@@ -65,7 +65,7 @@ def track_traffic(
 def track_visits(events: DataFrame, table: Table, checkpoint: str) -> None:
     """Keep the visits table current. A late event can extend a stored visit or join two."""
     spans = (
-        events.dropna(subset=["visitor_id", "event_time"])
+        events.where(not_null("visitor_id", "event_time"))
         .selectExpr(
             "event_id",
             "visitor_id",
@@ -79,18 +79,20 @@ def track_visits(events: DataFrame, table: Table, checkpoint: str) -> None:
         .drop("event_id")
     )
     visits = BucketedTable(table, "visitor_id")
-    merge = partial(
-        merge_sessions,
-        keys=["visitor_id"],
-        start="visit_start",
-        end="visit_end",
-        gap=VISIT_GAP,
-        measures=_VISIT_MEASURES,
-    )
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return merge_sessions(
+            stored.unionByName(batch),
+            keys=["visitor_id"],
+            start="visit_start",
+            end="visit_end",
+            gap=VISIT_GAP,
+            measures=_VISIT_MEASURES,
+        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if position := batch_position(table, batch_id):
-            visits.recompute_keys(batch, merge, properties=position)
+            visits.update(batch, merge, properties=position)
 
     drain_stateful(spans, checkpoint, store)
 

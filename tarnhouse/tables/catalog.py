@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -49,15 +50,15 @@ class CatalogEntry:
 
     def show(self, version: Version, location: str) -> None:
         """Make the entry show ``version``, from whatever state an earlier run left it in."""
-        if self.spark.catalog.tableExists(self.sql_name):
-            self._add_new_columns(version.schema)
-            listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-            shown = {row.partition for row in listed}
+        shown = set()
+        if not self.spark.catalog.tableExists(self.sql_name):
+            self._create(version, location)
+        elif self._extend_to(version):
+            shown = self._shown_folders()
         else:
+            self._unregister(location)
             self._create(version, location)
-            shown = set()
-        if retired := [_partition_spec(folder) for folder in shown - set(version.folders)]:
-            self._retire(retired, location)
+        self._hide(shown - set(version.folders), location)
         if added := [_partition_spec(folder) for folder in set(version.folders) - shown]:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
 
@@ -75,18 +76,41 @@ class CatalogEntry:
             self.spark.sql(create)
             self._alter(f"SET LOCATION {quote_text(location)}")
 
-    def _add_new_columns(self, schema: StructType) -> None:
-        known = self.spark.table(self.sql_name).columns
-        if added := [field for field in schema if field.name not in known]:
+    def _extend_to(self, version: Version) -> bool:
+        """Add the version's new columns. Return false if its schema differs in any other way."""
+        known = self.spark.table(self.sql_name).dtypes
+        load = known.index((LOAD_COLUMN, "string"))
+        wanted = {(field.name, field.dataType.simpleString()): field for field in version.schema}
+        same_layout = [name for name, _ in known[load + 1 :]] == version.partitions
+        if not same_layout or any(c not in wanted for c in known[:load] + known[load + 1 :]):
+            return False
+        if added := [field for column, field in wanted.items() if column not in known]:
             self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+        return True
 
-    def _retire(self, specs: list[str], location: str) -> None:
-        # Dropping a managed partition deletes its files, which earlier versions still need.
-        # So each is first pointed at a folder that holds nothing.
-        if not self.external:
+    def _shown_folders(self) -> set[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
+        return {row.partition for row in listed}
+
+    def _hide(self, folders: set[str], location: str) -> None:
+        if specs := [_partition_spec(folder) for folder in folders]:
             for spec in specs:
-                self._alter(f"{spec} SET LOCATION {quote_text(f'{location}/_retired')}")
-        self._alter(f"DROP IF EXISTS {', '.join(specs)}")
+                self._detach(spec, location)
+            self._alter(f"DROP IF EXISTS {', '.join(specs)}")
+
+    def _unregister(self, location: str) -> None:
+        self._hide(self._shown_folders(), location)
+        self._detach("", location)
+        self.spark.sql(f"DROP TABLE {self.sql_name}")
+
+    def _detach(self, partition_spec: str, location: str) -> None:
+        """Point a managed partition, or the table itself, at a folder that does not exist.
+
+        The catalog would otherwise delete its files on a drop, and earlier versions need them.
+        """
+        if not self.external:
+            nowhere = quote_text(f"{location}/_detached-{uuid.uuid4().hex}")
+            self._alter(f"{partition_spec} SET LOCATION {nowhere}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")

@@ -19,3 +19,7 @@ class SchemaMismatchError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer completed a version first. This write stays invisible and can be retried."""
+
+
+class SourceRewrittenError(RuntimeError):
+    """Rows that a consumer has already taken were replaced, so it has to be rebuilt."""

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from tarnhouse.functions.sql import quote_name
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import input_bytes, materialize
+from tarnhouse.operators.skew import lookup, materialize_if_large
+from tarnhouse.runtime import input_bytes
 from tarnhouse.tables.history import Version
 from tarnhouse.tables.table import Table
 
@@ -25,6 +25,8 @@ IDS_PER_RUN = 65_536
 _BUCKET = "_bucket"
 _MERGED_IN = "_merged_in"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class BucketedTable:
     """A table partitioned into buckets of one column, so that a key's rows lie together.
@@ -42,56 +44,52 @@ class BucketedTable:
         return self.table.read(version=version).drop(_BUCKET)
 
     def update(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        properties: Mapping[str, Any] | None = None,
+        self, batch: DataFrame, combine: Combine, properties: Mapping[str, Any] | None = None
     ) -> Version:
-        """Replace the buckets that ``batch`` touches by ``combine(their rows, batch)``.
+        """Replace the rows of the keys in ``batch`` by ``combine(their stored rows, batch)``.
 
-        The first update creates the table; it has no stored rows to combine.
+        Other rows of their buckets are carried over as they are, and other buckets are not even
+        read. The first update creates the table.
         """
-        stored = self.read() if self.table.exists() else batch.where("false")
-        buckets = self.table.get_property("buckets", 1)
-        needed = self._buckets_for(input_bytes(stored), buckets) if self.table.exists() else 1
-        properties = {**(properties or {}), "buckets": needed}
+        if not self.table.exists():
+            return self.replace_all(combine(batch.where("false"), batch), 1, properties)
+        buckets = needed = self.table.get_property("buckets")
+        stored_bytes = input_bytes(self.read())
+        while needed < MAX_BUCKETS and stored_bytes > needed * self.bucket_bytes:
+            needed *= 2
+        batch = materialize_if_large(batch)
         if needed == 1 or needed > buckets:
-            rows = self._clustered(combine(stored, batch), needed)
-            return self.table.write(
-                rows, mode="overwrite", partitions=[_BUCKET], properties=properties
-            )
-        batch = materialize(batch)
+            return self.replace_all(self._updated(self.read(), batch, combine), needed, properties)
+
         # At most MAX_BUCKETS small numbers.
         touched = [n for (n,) in batch.select(self._bucket(batch, buckets)).distinct().collect()]
         stored = self.table.read_partitions(_BUCKET, touched).drop(_BUCKET)
-        rows = self._clustered(combine(stored, batch), buckets)
+        rows = self._clustered(self._updated(stored, batch, combine), buckets)
         return self.table.replace_partitions(rows, _BUCKET, touched, properties=properties)
 
-    def recompute_keys(
-        self,
-        batch: DataFrame,
-        recompute: Callable[[DataFrame], DataFrame],
-        properties: Mapping[str, Any] | None = None,
+    def replace_all(
+        self, rows: DataFrame, buckets: int, properties: Mapping[str, Any] | None = None
     ) -> Version:
-        """Replace the rows of each key in ``batch`` by ``recompute(its stored and new rows)``.
-
-        Rows of other keys are carried over as they are. Keys must not be null.
-        """
-        if not self.table.exists():
-            return self.update(batch, lambda _, rows: recompute(rows), properties)
-
-        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            keys = rows.select(self.column).distinct()
-            touched = lookup(stored, keys, self.column, "left_semi").select(*rows.columns)
-            untouched = lookup(stored, keys, self.column, "left_anti")
-            return untouched.unionByName(recompute(touched.unionByName(rows)))
+        return self.table.write(
+            self._clustered(rows, buckets),
+            mode="overwrite",
+            partitions=[_BUCKET],
+            properties={**(properties or {}), "buckets": buckets},
+        )
 
-        return self.update(batch, combine, properties)
+    def is_one_bucket(self) -> bool:
+        """Whether the table exists and has not outgrown its first bucket."""
+        is_unsplit = self.table.get_property("buckets") == 1
+        return is_unsplit and input_bytes(self.read()) <= self.bucket_bytes
 
-    def _buckets_for(self, stored_bytes: int, buckets: int) -> int:
-        while buckets < MAX_BUCKETS and stored_bytes > buckets * self.bucket_bytes:
-            buckets *= 2
-        return buckets
+    def _updated(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> DataFrame:
+        # As a struct, a null key matches a null key.
+        key = F.struct(self.column).alias("_key")
+        keys = batch.select(key, F.lit(True).alias("_touched")).distinct()
+        flagged = lookup(stored.select("*", key), keys, "_key").drop("_key")
+        touched = flagged.where("_touched").drop("_touched")
+        untouched = flagged.where("_touched IS NULL").drop("_touched")
+        return untouched.unionByName(combine(touched, batch))
 
     def _bucket(self, df: DataFrame, buckets: int) -> Column:
         """Neighbouring ids, or times of one day, share a bucket; other keys are just hashed."""
@@ -122,7 +120,7 @@ class KeyedTable:
         self,
         table: Table,
         keys: Sequence[str],
-        order_by: Sequence[str],
+        order_by: Sequence[Column | str],
         *,
         deleted: str | None = None,
         bucket_bytes: int = BUCKET_BYTES,
@@ -146,6 +144,10 @@ class KeyedTable:
             return latest_by_key(union_all([stored, batch]), self.keys, order_by)
 
         stamped = changes.withColumn(_MERGED_IN, F.lit(number))
+        if self._buckets.is_one_bucket():
+            # Shuffling so few stored rows costs less than finding out which of them are touched.
+            merged = keep_newest(self._buckets.read(), stamped)
+            return self._buckets.replace_all(merged, 1, properties)
         return self._buckets.update(stamped, keep_newest, properties)
 
     def changes(self, since: int | None, until: int) -> tuple[DataFrame, DataFrame]:

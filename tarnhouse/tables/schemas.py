@@ -19,36 +19,38 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 def schema_after_write(stored: T.StructType, batch: T.StructType, evolve: bool) -> T.StructType:
     """Pair columns by name and return the schema that the table has once the batch is in.
 
-    A batch may lack columns or order them differently. It may add columns only with ``evolve``,
-    and can never change a column's type.
+    A batch may lack columns or order them differently. It may add columns, also inside structs,
+    only with ``evolve``, and can never change a column's type.
     """
-    types = {field.name.lower(): field.dataType for field in stored}
-    added = [field for field in batch if field.name.lower() not in types]
-    problems = [] if evolve else [f"{field.name} is not in the table" for field in added]
-    for field in batch:
-        wanted = types.get(field.name.lower(), field.dataType)
-        if not _fits(field.dataType, wanted):
-            given = field.dataType.simpleString()
-            problems.append(f"{field.name} is {given}, not {wanted.simpleString()}")
+    problems = []
+
+    def merge(kept: T.DataType, given: T.DataType, path: str) -> T.DataType:
+        match kept, given:
+            case T.StructType(), T.StructType():
+                fields = {field.name.lower(): field for field in kept}
+                for field in given:
+                    name = f"{path}.{field.name}" if path else field.name
+                    if field.name.lower() not in fields and not evolve:
+                        problems.append(f"{name} is not in the table")
+                    known = fields.get(field.name.lower(), field)
+                    kind = merge(known.dataType, field.dataType, name)
+                    fields[field.name.lower()] = T.StructField(known.name, kind)
+                return T.StructType(list(fields.values()))
+            case T.ArrayType(), T.ArrayType():
+                return T.ArrayType(merge(kept.elementType, given.elementType, f"{path}[]"))
+            case T.MapType(), T.MapType() if kept.keyType == given.keyType:
+                return T.MapType(kept.keyType, merge(kept.valueType, given.valueType, f"{path}[]"))
+        if not _is_lossless(given, kept):
+            problems.append(f"{path} is {given.simpleString()}, not {kept.simpleString()}")
+        return kept
+
+    merged = merge(stored, batch, "")
     if problems:
-        raise SchemaMismatchError("The batch does not fit the table: " + "; ".join(problems))
-    return T.StructType([*stored, *added]).toNullable()
-
-
-def _fits(given: T.DataType, wanted: T.DataType) -> bool:
-    """Whether every value of type ``given`` can be stored as ``wanted`` without loss."""
-    match given, wanted:
-        case T.NullType(), _:
-            return True
-        case T.StructType(), T.StructType():
-            return all(
-                field.name in wanted.names and _fits(field.dataType, wanted[field.name].dataType)
-                for field in given
-            )
-        case T.ArrayType(), T.ArrayType():
-            return _fits(given.elementType, wanted.elementType)
-        case T.MapType(), T.MapType():
-            return _fits(given.keyType, wanted.keyType) and _fits(given.valueType, wanted.valueType)
-        case T.IntegralType(), T.IntegralType():
-            return _INTEGERS_BY_WIDTH.index(given) <= _INTEGERS_BY_WIDTH.index(wanted)
-    return given == wanted
+        raise SchemaMismatchError("The batch does not fit: " + "; ".join(sorted(problems)))
+    return merged
+
+
+def _is_lossless(given: T.DataType, stored: T.DataType) -> bool:
+    if given in _INTEGERS_BY_WIDTH and stored in _INTEGERS_BY_WIDTH:
+        return _INTEGERS_BY_WIDTH.index(given) <= _INTEGERS_BY_WIDTH.index(stored)
+    return given in (stored, T.NullType())

@@ -9,9 +9,11 @@ readable. Nothing is ever deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,12 @@ from tarnhouse import storage
 from tarnhouse.functions.sql import quote_name, quote_text
 from tarnhouse.runtime import NO_SUCCESS_MARKER, observed, qualify
 from tarnhouse.tables.catalog import LOAD_COLUMN, CatalogEntry, partition_values
-from tarnhouse.tables.errors import SchemaMismatchError, TableExistsError, TableNotFoundError
+from tarnhouse.tables.errors import (
+    SchemaMismatchError,
+    SourceRewrittenError,
+    TableExistsError,
+    TableNotFoundError,
+)
 from tarnhouse.tables.history import History, Version, as_utc
 from tarnhouse.tables.schemas import schema_after_write
 
@@ -86,10 +93,7 @@ class Table:
         return self._scan(latest, _folders_with(latest, column, values))
 
     def read_difference(self, version: int, other: int | None) -> DataFrame:
-        """Scan the folders that ``version`` has and ``other`` lacks; ``None`` lacks them all.
-
-        For a table that is only appended to, these are the rows added between the two.
-        """
+        """Scan the folders that ``version`` has and ``other`` lacks; ``None`` lacks them all."""
         pinned = self.describe(version)
         shared = set() if other is None else set(self.describe(other).folders)
         return self._scan(pinned, [folder for folder in pinned.folders if folder not in shared])
@@ -99,9 +103,9 @@ class Table:
 
         Committing the position as ``properties`` of the consumer's write takes each row once.
         """
-        latest = self.describe().version
-        rows = self.read_difference(latest, consumer.get_property(SOURCE_VERSION))
-        return rows, {SOURCE_VERSION: latest}
+        latest, taken = self.describe(), consumer.get_property(SOURCE_VERSION)
+        folders = latest.folders if taken is None else self._appended(taken, latest.version)
+        return self._scan(latest, folders), {SOURCE_VERSION: latest.version}
 
     def write(
         self,
@@ -114,9 +118,10 @@ class Table:
     ) -> Version:
         """Write a batch as a new version and return the table's latest version.
 
-        A missing table is created in every mode. An existing one keeps its partitioning on
-        append, and refuses new columns unless ``options`` has ``mergeSchema``. Other options go
-        to the Parquet writer. ``properties`` are committed atomically with the rows.
+        A missing table is created in every mode. An existing one keeps its partitioning and
+        refuses new columns. Two ``options`` relax that: ``mergeSchema`` admits new columns, and
+        ``overwriteSchema`` lets an overwrite start afresh. Others go to the Parquet writer.
+        ``properties`` are committed atomically with the rows.
         """
         mode = "error" if mode.lower() == "errorifexists" else mode.lower()
         if mode not in WRITE_MODES:
@@ -152,6 +157,34 @@ class Table:
         restored = replace(self.describe(version), write_mode="restore", rows_written=0)
         return self.commit(replace(restored, **_next_stamp(self.describe())))
 
+    def compact(self) -> Version:
+        """Rewrite the partitions that several loads have written to, into few large files.
+
+        The rows stay the same, and consumers do not get them again.
+        """
+        latest, loads = self.describe(), defaultdict(list)
+        for folder in latest.folders:
+            loads[folder.partition("/")[2]].append(folder)
+        kept = [folders[0] for folders in loads.values() if len(folders) == 1]
+        if scattered := sorted(set(latest.folders) - set(kept)):
+            rows = self._scan(latest, scattered).hint("rebalance", *latest.partitions)
+            return self._load(rows, latest, "compact", kept, (), {}, {})
+        return latest
+
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that only versions before the last ``keep_versions`` need.
+
+        They are listed for a retention job; a table never deletes anything itself.
+        """
+        if keep_versions < 1:
+            raise ValueError("The latest version must be kept")
+        numbers = self._history.numbers()
+        old, kept = (
+            {folder for number in part for folder in self._history.get(number).folders}
+            for part in (numbers[:-keep_versions], numbers[-keep_versions:])
+        )
+        return [f"{self.location}/{folder}" for folder in sorted(old - kept)]
+
     def set_properties(self, **properties: Any) -> Version:
         """Record new property values as a version that changes no rows."""
         latest = self.describe()
@@ -177,12 +210,13 @@ class Table:
     ) -> Version:
         if LOAD_COLUMN in df.columns:
             raise SchemaMismatchError(f"The column name {LOAD_COLUMN} is reserved")
-        layout = self._layout(previous, list(partitions), mode)
-        schema = df.schema.toNullable()
-        if previous:
-            settings = {name.lower(): str(value).lower() for name, value in options.items()}
-            evolve = settings.get("mergeschema") == "true"
-            schema = schema_after_write(previous.schema, schema, evolve)
+        switched_on = {name.lower() for name, on in options.items() if str(on).lower() == "true"}
+        schema, layout = df.schema.toNullable(), list(partitions)
+        if previous and not (mode == "overwrite" and "overwriteschema" in switched_on):
+            if layout not in ([], previous.partitions):
+                raise SchemaMismatchError(f"The table is partitioned by {previous.partitions}")
+            layout = previous.partitions
+            schema = schema_after_write(previous.schema, schema, "mergeschema" in switched_on)
             df = df.to(schema)
 
         load = f"{LOAD_COLUMN}={uuid.uuid4().hex}"
@@ -202,17 +236,14 @@ class Table:
             )
         )
 
-    def _layout(self, previous: Version | None, partitions: list[str], mode: str) -> list[str]:
-        """The partition columns of a write. Only overwriting an unnamed table can change them."""
-        if previous is None:
-            return partitions
-        if partitions in ([], previous.partitions):
-            return previous.partitions
-        if mode == "overwrite" and self.entry is None:
-            return partitions
-        raise SchemaMismatchError(
-            f"The table is partitioned by {previous.partitions}, not by {partitions}"
-        )
+    def _appended(self, since: int, until: int) -> list[str]:
+        folders = []
+        for before, after in pairwise(map(self._history.get, range(since, until + 1))):
+            if after.write_mode == "append":
+                folders += after.folders[len(before.folders) :]
+            elif after.write_mode not in ("compact", "properties"):
+                raise SourceRewrittenError(f"Version {after.version} rewrote {self.location}")
+        return folders
 
     def _leaf_folders(self, load: str, depth: int) -> list[str]:
         folders = [load]

@@ -26,17 +26,20 @@ MOMENTS = [
 ]
 NUDGES = [timedelta(minutes=m, microseconds=u) for m in (-30, 0, 10, 30, 60) for u in (0, 0, 1)]
 CUSTOMERS = [1] * 12 + [*range(2, 24), -7, HUGE]
-NAMES = ["Zoé Marin", "ZOE  MARIN ", "Zoé Martin", "Joe Marin", "Åsa O'Neil", "Al", "李", ""]
+NAMES = ["Zoé Marin", "ZOE  MARIN ", "Zoe\u0301 Martin", "Joe Marin", "Åsa O'Neil", "Al", "李", ""]
 EMAILS = [f"p{n}@x.example" for n in range(40)] + [" P1@X.example ", "none@x.example", "no-at", " "]
 PHONES = [f"+99 555-00{n:02}" for n in range(60)] + ["995550001", "0000000", "12-34", "", "٣٣٣٣٣٣٣"]
-CITIES = ["Évry", "evry ", "ÉVRY", "Evyr", "Lyon", " ", "", "42"]
-STREETS = ["1, R. du  Bac", "r r. r.. av", "BD Haut\tpl.\n", "rue r", ",,", "Av.Foch ΟΔΟΣ"]
+CITIES = ["Évry", "evry ", "E\u0301VRY", "Evyr", "Lyon", " ", "", "42"]
+STREETS = ["1, R. du  Bac", "r r. r.. av", "BD\u00a0Haut\tpl.\n", "rue r", ",,", "Av.Foch ΟΔΟΣ"]
 SEGMENTS = ["pro", "Pro", "por", "home", ""]
 WRITTEN_DATES = [
-    "2023-01-01", " 03/04/2024 ", "04/25/2024", "20240229", "2023-02-30", "3/4/24", "", "0000-01-01",
-    "0001-01-01", "1582-10-10", "2023-01-01\n", "\t2023-01-01", "13/13/2023", "２０２３0101", "31/12/9999",
+    "2023-01-01", " 03/04/2024 ", "04/25/2024", "20240229", "2023-02-30", "3/4/24", "",
+    "0000-01-01", "0001-01-01", "1582-10-10", "2023-01-01\n", "\t2023-01-01", "13/13/2023",
+    "２０２３0101", "31/12/9999",
+]
+CATEGORIES = [
+    "Éclairage", " eclairage", "E\u0301CLAIRAGE", "Mode", "Moed", "Jouét", "jouet ", " ", "Loop"
 ]
-CATEGORIES = ["Éclairage", " eclairage", "ÉCLAIRAGE", "Mode", "Moed", "Jouét", "jouet ", " ", "Loop"]
 SKUS = ["A"] * 4 + ["a", "A ", "É", "𝒜", "ﬁ", "", "unknown", *(f"S{n}" for n in range(14))]
 AMOUNTS = [Decimal(text) for text in ("0", "100", "99.99", "-100", "0.01", "9999999999.99")]
 
@@ -58,10 +61,12 @@ JSON_VALUES = {
     ],
     "gift": ["true", "false", '"true"', "1"],
 }
-BROKEN_JSON = ["", " ", "[]", "null", '"x"', "{", "{} x", "{}{}", "{},1", "{'a':1}", '{"a":NaN}', '{"a":1,}']
+BROKEN_JSON = [
+    "", " ", "[]", "null", '"x"', "{", "{} x", "{}{}", "{},1", "{'a':1}", '{"a":NaN}', '{"a":1,}'
+]
 PAYLOADS = [
-    '{"device":"tv","load_ms":5}', ' {"device":1,"load_ms":5.0} ', '{"load_ms":1,"load_ms":2}', "{}",
-    '{"Device":"tv","load_ms":"5"}', '{\n"device":"pc"}',
+    '{"device":"tv","load_ms":5}', ' {"device":1,"load_ms":5.0} ', '{"load_ms":1,"load_ms":2}',
+    "{}", '{"Device":"tv","load_ms":"5"}', '{\n"device":"pc"}',
 ]
 LOG_LINE = '192.0.2.7 - - [{} {}] "GET {} HTTP/1.1" {} {} "{}"{}'
 LOG_PARTS = [
@@ -80,7 +85,7 @@ CSV_FIELDS = {
     "Opened-On": ["2024-07-01", " 03/04/2024", "04/25/2024", "soon"],
     "Topic/Reason": ["RETOUR É", " ", ""],
     "Score": ["1", "5", "6", "05", ""],
-    "Message": ['"a, b"', '"say ""hi"""', '"two\r\n\nlines"', "back\\", '""', " "],
+    "Message": ['"a, b"', '"say ""hi"""', '"two\r\n\nlines"', "back\\", '""', "\u2028"],
     "Agent Team": ["nuit", ""],
 }
 
@@ -173,10 +178,11 @@ class _Shop(random.Random):
         return self.with_copies(
             [
                 (
-                    *key, self.moment(), self.maybe([self.moment()]), self.maybe([*CUSTOMERS, 98, 99]),
-                    self.maybe(NAMES), self.maybe(EMAILS[-6:]), self.maybe(["shipped", "Paid"]),
-                    self.maybe(["XA", "XA", "XB", "XC", "xa"]), self.maybe(WRITTEN_DATES),
-                    self.maybe(AMOUNTS), self.maybe([[line() for _ in range(n)] for n in (0, 2, 30)]),
+                    *key, self.moment(), self.maybe([self.moment()]),
+                    self.maybe([*CUSTOMERS, 98, 99]), self.maybe(NAMES), self.maybe(EMAILS[-6:]),
+                    self.maybe(["shipped", "Paid"]), self.maybe(["XA", "XA", "XB", "XC", "xa"]),
+                    self.maybe(WRITTEN_DATES), self.maybe(AMOUNTS),
+                    self.maybe([[line() for _ in range(n)] for n in (0, 2, 30)]),
                     self.maybe(["", "note"]),
                 )
                 for key in sorted(keys)
@@ -217,9 +223,10 @@ class _Shop(random.Random):
             received = self.choice([happened + self.choice(NUDGES), self.moment()])
             rows.append(
                 (
-                    event_id, received, self.maybe([happened]), self.maybe([1, 1, 1, 2, 3, -4, HUGE]),
-                    self.maybe([*CUSTOMERS, 99]), self.maybe(kinds), self.maybe([1, 2, 3, 9]),
-                    self.maybe(SKUS), self.maybe(range(70)), self.maybe(["", "/"]),
+                    event_id, received, self.maybe([happened]),
+                    self.maybe([1, 1, 1, 2, 3, -4, HUGE]), self.maybe([*CUSTOMERS, 99]),
+                    self.maybe(kinds), self.maybe([1, 2, 3, 9]), self.maybe(SKUS),
+                    self.maybe(range(70)), self.maybe(["", "/"]),
                     self.maybe(PAYLOADS * 3 + BROKEN_JSON),
                 )
             )
@@ -254,7 +261,7 @@ class _Shop(random.Random):
 
     def _text(self, lines):
         end = self.choice(["\n", "\r\n", "\r"])
-        text = self.choice(["", "﻿"]) + end.join(lines) + self.choice(["", end, end * 2])
+        text = self.choice(["", "\ufeff"]) + end.join(lines) + self.choice(["", end, end * 2])
         return text.encode().replace(b"nuit", b"nu\xff\xe2\x82t").replace(b'"X"', b'"X\xc3"', 1)
 
     def _json_lines(self):

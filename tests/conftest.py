@@ -10,6 +10,9 @@ from tarnhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward_shop import write_awkward_shop
 from tests.support import settings
 
+# Tests run many short jobs, for which the optimising JIT compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time exposes any job that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Europe/Paris")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -45,8 +45,14 @@ def test_different_columns_fail_with_both_sorted_lists(spark):
         (("long", 2**53 + 1), ("double", float(2**53)), False),
         (("string", "1"), ("int", 1), False),
         (("string", None), ("int", None), True),
-        (("array<map<string,int>>", [{"a": 1, "b": 2}]), ("array<map<string,long>>", [{"b": 2, "a": 1}]), True),
-        (("struct<m:map<string,int>>", ({"a": 1},)), ("struct<m:map<string,int>>", ({"a": None},)), False),
+        (
+            ("array<map<string,int>>", [{"a": 1, "b": 2}]),
+            ("array<map<string,long>>", [{"b": 2, "a": 1}]), True,
+        ),
+        (
+            ("struct<m:map<string,int>>", ({"a": 1},)),
+            ("struct<m:map<string,int>>", ({"a": None},)), False,
+        ),
     ],
 )
 def test_values_decide_and_not_declared_types(spark, expected, actual, equal):

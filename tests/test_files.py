@@ -21,7 +21,9 @@ def table(spark, lakehouse):
 def random_texts():
     """Made-up texts that are dense in line ends, byte order marks and broken UTF-8."""
     rng = random.Random(5)
-    pieces = [b"a", b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf", b"\xc3\xa9", b"\xe2\x82", b"\xff", b"\x0c"]
+    pieces = [
+        b"a", b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf", b"\xc3\xa9", b"\xe2\x82", b"\xff", b"\x0c"
+    ]
     return {f"f{size}": b"".join(rng.choices(pieces, k=size)) for size in range(40)}
 
 

@@ -14,7 +14,7 @@ from tests.support import at, frame, plan_of, settings
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def check(request, spark):
-    """Assert what an expression over the column ``value`` gives for each input, and null for null."""
+    """Assert what an expression over ``value`` gives for each input, and null for null."""
 
     def run(expression, cases, kind="string"):
         cases = cases | {None: None}
@@ -52,9 +52,12 @@ def test_written_dates(check):
         " 03/04/2024 ": date(2024, 4, 3), "04/25/2024": date(2024, 4, 25),
         "20240229": date(2024, 2, 29), "0001-01-01": date(1, 1, 1),
     }
-    unreadable = ["2023-02-30", "3/4/24", "0000-01-01", "2024-01-01\n", "2024-01-01 00:00", "2024", ""]
+    unreadable = [
+        "2023-02-30", "3/4/24", "0000-01-01", "2024-01-01\n", "2024-01-01 00:00", "2024", ""
+    ]
     check(dates.parse_date("value"), readable | dict.fromkeys(unreadable))
-    check(dates.parse_date("value", ["dd.MM.yyyy"]), {"01.02.2024": date(2024, 2, 1), "01x02x2024": None})
+    dotted = {"01.02.2024": date(2024, 2, 1), "01x02x2024": None}
+    check(dates.parse_date("value", ["dd.MM.yyyy"]), dotted)
 
 
 def test_instants(check):
@@ -68,7 +71,8 @@ def test_instants(check):
 
 
 def test_clock_arithmetic_ignores_the_session_zone(check):
-    check(dates.hour_start("value"), {at("2024-03-31 02:59"): at("2024-03-31 02:00")}, "timestamp_ntz")
+    hours = {at("2024-03-31 02:59"): at("2024-03-31 02:00")}
+    check(dates.hour_start("value"), hours, "timestamp_ntz")
     seconds = {at("1969-12-31 23:59:59.500"): -1, at("2024-03-31 02:30"): 1_711_852_200}
     check(dates.epoch_seconds("value"), seconds, "timestamp_ntz")
 
@@ -82,7 +86,9 @@ def test_json_fields_of_the_wrong_type_leave_their_neighbours_intact(spark):
         ' {"n":2147483648,"p":1e2,"l":{}} ': (True, None, Decimal(100), None),
         '{"n":1.0,"P":1,"l":[]}': (True, None, None, []),
         '{"n":"1","p":"1"}': (True, None, None, None),
-        **dict.fromkeys(['{"n":1} x', '{"n":1},1', '{"n":1}]', "[{}]", "{'n':1}", "", None], nothing),
+        **dict.fromkeys(
+            ['{"n":1} x', '{"n":1},1', '{"n":1}]', "[{}]", "{'n':1}", "", None], nothing
+        ),
     }
     documents = frame(spark, "doc string", [(doc,) for doc in cases])
     parsed = with_json_fields(documents, "doc", "n int, p decimal(12,2), l array<struct<s:string>>")

@@ -27,7 +27,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, final_pass_ed
 
 def test_trails_end_or_loop(spark):
     chain = [(n, n - 1) for n in range(1, 33)]
-    looping = [(100, 100), (101, 102), (102, 103), (103, 101), *((n, n - 1) for n in range(104, 300))]
+    looping = [(100, 100), (101, 102), (102, 103), (103, 101)]
+    looping += [(n, n - 1) for n in range(104, 300)]
     trails = follow_links(frame(spark, "node long, target long", chain + looping))
     assert bag(trails) == bag(
         [(n, 0, n, True) for n, _ in chain] + [(n, None, None, False) for n, _ in looping]

@@ -77,7 +77,8 @@ def test_normalised_tables_join_back_to_the_wide_orders(spark, shop_dir):
 
 
 def test_identity_clusters_are_the_connected_records(spark, shop_dir):
-    placeholders = {(f["field_name"], f["wrong_value"]) for f in read_rows(shop_dir, "known_errors")}
+    fixes = read_rows(shop_dir, "known_errors")
+    placeholders = {(fix["field_name"], fix["wrong_value"]) for fix in fixes}
     records = [
         (("crm", row["customer_id"]), row["email"], row["phone"])
         for row in read_rows(shop_dir, "crm_customers")
@@ -93,7 +94,9 @@ def test_identity_clusters_are_the_connected_records(spark, shop_dir):
         if len(digits) >= 7 and ("phone", phone) not in placeholders:
             edges.append((record, first_holder.setdefault(digits, record)))
     clusters = brute_force.components([record for record, *_ in records], edges)
-    expected = [(*record, *min(cluster), len(cluster)) for cluster in clusters for record in cluster]
+    expected = [
+        (*record, *min(cluster), len(cluster)) for cluster in clusters for record in cluster
+    ]
     assert bag(customer_identity_clusters(spark, shop_dir)) == bag(expected)
 
 

@@ -58,7 +58,10 @@ def test_totals_follow_random_merges(spark, lakehouse, bucket_bytes):
     rng, newest = random.Random(3), {}
     ids = [None, *range(0, 8 * IDS_PER_RUN, IDS_PER_RUN)]
     changes = [
-        (rng.choice(ids), seq, rng.choice(["a", "b", None]), rng.choice([None, -2, 5]), seq % 5 == 0)
+        (
+            rng.choice(ids), seq, rng.choice(["a", "b", None]), rng.choice([None, -2, 5]),
+            seq % 5 == 0,
+        )
         for seq in rng.sample(range(100), 32)
     ]
     for number in range(4):
@@ -81,7 +84,10 @@ def test_late_changes_repair_a_stored_history(spark, lakehouse):
     schema = "customer_id long, updated_at timestamp_ntz, change_id long, segment string"
     other = 5 * IDS_PER_RUN
     batches = [
-        [(1, at("2024-01-01"), 1, "a"), (1, at("2024-03-01"), 2, "a"), (other, at("2024-01-01"), 3, None)],
+        [
+            (1, at("2024-01-01"), 1, "a"), (1, at("2024-03-01"), 2, "a"),
+            (other, at("2024-01-01"), 3, None),
+        ],
         [(1, at("2024-02-01"), 4, "splits")],
         [(1, at("2024-02-01"), 4, "splits")],
         [(1, at("2024-02-01"), 5, "a"), (1, at("2023-01-01"), 6, "a")],

@@ -8,7 +8,13 @@ import pytest
 from tarnhouse import Table, cli
 from tarnhouse.bronze import landing
 from tarnhouse.sources.datasets import SCHEMAS
-from tarnhouse.sources.descriptors import DescriptorNotFoundError, list_feeds
+from tarnhouse.sources.descriptors import (
+    DescriptorNotFoundError,
+    Feed,
+    find_feed,
+    list_feeds,
+    read_descriptor_files,
+)
 from tests.support import files_in, frame, put_files
 
 FILES = {
@@ -96,3 +102,16 @@ def test_the_command_line_lands_one_entity_in_one_environment(spark, awkward_dir
     assert files_in(tmp_path / "lake/bronze/test_raw_webshop/orders_v2/raw_files") == FILES
     assert files_in(tmp_path / "in") == others
     assert spark.catalog.databaseExists("cli_bronze_test_raw_webshop")
+
+
+def test_descriptor_files_are_read_as_a_descriptor_table(spark, tmp_path):
+    lines = [
+        "# entity: no", "source: shop # why", "entity: 'items_v2'", 'transient_dir: "/a: {{env}}"'
+    ]
+    put_files(tmp_path, {"source/shop/item.yml": "\r\n".join(lines).encode()})
+    feed = find_feed(read_descriptor_files(spark, str(tmp_path)), "/in", "dev", "shop", "item")
+    assert feed == Feed("dev", "source/shop/item.yml", "shop", "items_v2", "/a: dev")
+
+    put_files(tmp_path, {"source/shop/half.yml": b"source: shop"})
+    with pytest.raises(ValueError, match="half.yml"):
+        list_feeds(read_descriptor_files(spark, str(tmp_path)), "/in")

@@ -7,7 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.learning.buyers import learn_customer_segments, predict_repeat_purchase, segment_customers
+from tarnhouse.learning.buyers import (
+    learn_customer_segments,
+    predict_repeat_purchase,
+    segment_customers,
+)
 from tarnhouse.learning.categories import learn_product_categories, predict_categories
 from tarnhouse.learning.contact_links import learn_contact_links, link_contacts
 from tarnhouse.learning.forecast import forecast_orders
@@ -59,7 +63,8 @@ def test_every_awkward_contact_gets_one_well_formed_row(spark, awkward_dir, as_i
     rows = learn_contact_links(spark, awkward_dir).collect()
     assert len(rows) == len(read_rows(awkward_dir, "helpdesk_contacts"))
     for row in rows:
-        assert row.match_score is None if row.predicted_customer_id is None else 0 <= row.match_score <= 1
+        assert (row.match_score is None) == (row.predicted_customer_id is None)
+        assert 0 <= (row.match_score or 0) <= 1
 
 
 def test_repeat_purchases_are_ranked_and_calibrated_without_the_future(spark, data_root):
@@ -97,7 +102,8 @@ def test_the_forecast_beats_the_baseline_without_the_future(spark, data_root):
     orders, start = load_regional_orders(spark, f"{data_root}/sf0.1"), date(2024, 5, 1)
     forecast = forecast_orders(orders, start)
     rows = forecast.toPandas()
-    errors = rows[["forecast_orders", "baseline_orders"]].sub(rows.actual_orders, axis=0).abs().sum()
+    estimates = rows[["forecast_orders", "baseline_orders"]]
+    errors = estimates.sub(rows.actual_orders, axis=0).abs().sum()
     assert errors.forecast_orders < 0.9 * errors.baseline_orders
     assert (rows.groupby("sales_region").size() == 28).all() and (rows.forecast_orders >= 0).all()
     blind = forecast_orders(orders.where(f"ordered_at < '{start}'"), start)
@@ -109,7 +115,8 @@ def test_planted_incidents_are_flagged_and_busy_saturdays_are_not(spark):
     incidents = {40: "volume", 45: "volume", 50: "delay", 55: "bad_rows"}
     for number in range(60):
         day = at("2024-01-01 12:00") + timedelta(days=number)
-        count = {40: 0, 45: 400}.get(number, (300 if day.weekday() == 5 else 100) + rng.randint(-9, 9))
+        usual = (300 if day.weekday() == 5 else 100) + rng.randint(-9, 9)
+        count = {40: 0, 45: 400}.get(number, usual)
         for _ in range(count):
             delay = timedelta(minutes=rng.randint(5, 15) * (60 if number == 50 else 1))
             rows.append(("feed", day, day - delay, rng.random() < (0.4 if number == 55 else 0.02)))

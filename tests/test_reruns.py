@@ -28,7 +28,7 @@ def order_line(order_id, revision, amount, month):
     return json.dumps(order | {"ordered_at": f"2024-{month}-01T00:00:00Z", "ship_country": "XA"})
 
 
-def test_the_order_feed_completes_runs_that_stopped_between_layers(lakehouse, awkward_dir, tmp_path):
+def test_the_order_feed_resumes_after_any_layer(lakehouse, awkward_dir, tmp_path):
     feed = {"env": "dev", "source": "webshop", "entity": "orders_v1"}
     drops = {
         "gold": [order_line(1, 1, 10, "07"), order_line(2, 2, 20, "08"), "{"],
@@ -36,10 +36,12 @@ def test_the_order_feed_completes_runs_that_stopped_between_layers(lakehouse, aw
         "bronze": [order_line(2, 1, 99, "09"), order_line(2, 3, None, "09")],
         "silver": [order_line(3, 1, 0.005, "08")],
     }
+    places = {"data_dir": awkward_dir, "transient_root": tmp_path}
+    inbox = tmp_path / "source/dev/webshop/orders_v1"
     for until, lines in [*drops.items(), ("gold", [])]:
         if lines:
-            put_files(tmp_path, {f"source/dev/webshop/orders_v1/{until}.json": "\n".join(lines).encode()})
-        run_job(lakehouse, "order_feed", **feed, data_dir=awkward_dir, transient_root=tmp_path, until=until)
+            put_files(inbox, {f"{until}.json": "\n".join(lines).encode()})
+        run_job(lakehouse, "order_feed", **feed, **places, until=until)
     tables = OrderTables.of(lakehouse, "dev", "webshop", "orders_v2")
     assert tables.bronze.read().count() == 7
     reasons = tables.quarantine.read().select("reject_reason")
@@ -49,7 +51,9 @@ def test_the_order_feed_completes_runs_that_stopped_between_layers(lakehouse, aw
 
 def test_curation_finds_its_position_without_the_catalog(spark, tmp_path):
     entity = {"env": "dev", "source": "crm", "entity": "notes"}
-    loads = [[], [(1, at("2024-01-01 00:00:00.000001"))] * 2, [(2, at("2024-01-01 00:00:00.000002"))], []]
+    loads = [
+        [], [(1, at("2024-01-01 00:00:00.000001"))] * 2, [(2, at("2024-01-01 00:00:00.000002"))], []
+    ]
     for number, rows in enumerate(loads):
         lakehouse = Lakehouse(spark, str(tmp_path), f"session{number}")
         raw_table(lakehouse, **entity).write(frame(spark, "id int, sent timestamp_ntz", rows))
@@ -84,7 +88,8 @@ def test_the_order_gate_recovers_from_a_crash_between_its_writes(spark, lakehous
     with pytest.raises(Crash):
         gate(CrashesBeforeCommit).run(2, orders, customer)
     gate().run(2, orders, customer)
-    assert bag(gate().silver.read().select("order_id", "arrived_run", "released_run")) == bag([(1, 1, 2)])
+    released = gate().silver.read().select("order_id", "arrived_run", "released_run")
+    assert bag(released) == bag([(1, 1, 2)])
     assert bag(gate().quarantine.read().select("order_id", "arrived_run")) == bag([(2, 1)])
 
 

@@ -18,7 +18,8 @@ ROWS = 6_000
 @pytest.fixture
 def events(spark, as_if_large):
     """A third of the rows have key 0 and a third have a null key. Partitions are not merged."""
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, fixed):
         yield spark.range(0, ROWS, 1, 16).selectExpr(
             "id",
             "int(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id DIV 9 END) AS key",
@@ -76,7 +77,9 @@ def test_as_of_join_against_brute_force(spark, as_if_large, tolerance):
     )
     expected = []
     for row, key, time in left:
-        earlier = [(t, n) for n, k, t in right if None not in (key, time, t) and k == key and t <= time]
+        earlier = [
+            (t, n) for n, k, t in right if None not in (key, time, t) and k == key and t <= time
+        ]
         recent = [(t, n) for t, n in earlier if tolerance is None or time - t <= tolerance]
         expected.append((row, key, time, *max(recent, default=(None, None))[::-1]))
     joined = as_of_join(
@@ -89,3 +92,12 @@ def test_as_of_join_against_brute_force(spark, as_if_large, tolerance):
         tolerance=tolerance,
     )
     assert bag(joined) == bag(expected)
+
+
+@pytest.mark.parametrize("instant", ["TIMESTAMP_NTZ '2024-01-01'", "CAST(NULL AS TIMESTAMP_NTZ)"])
+def test_as_of_join_spreads_rows_that_share_one_key_and_one_instant(events, instant):
+    crowd = events.selectExpr("id", "0 AS key", f"{instant} AS time")
+    states = events.selectExpr("key", "time AS since", "id AS state")
+    joined = as_of_join(crowd, states, ["key"], left_time="time", right_time="since")
+    assert bag(joined.select("state")) == bag([(None if "NULL" in instant else 0,)] * ROWS)
+    assert largest_share(joined) < 1 / 3

@@ -11,6 +11,7 @@ from tarnhouse import Lakehouse, Table
 from tarnhouse.tables.errors import (
     ConcurrentWriteError,
     SchemaMismatchError,
+    SourceRewrittenError,
     TableExistsError,
     TableNotFoundError,
     VersionNotFoundError,
@@ -114,6 +115,36 @@ def test_columns_pair_by_name_and_evolve_on_request(table, items):
     assert any(name.endswith(".gz.parquet") for name in files_in(table.location))
 
 
+def test_fields_inside_structs_evolve_too(spark, table):
+    table.write(spark.sql("SELECT array(struct(1 AS a)) AS lines"))
+    wider = spark.sql("SELECT array(struct('x' AS b, 2 AS a)) AS lines")
+    with pytest.raises(SchemaMismatchError, match=r"lines\[\]\.b is not in the table"):
+        table.write(wider)
+    table.write(wider, options={"mergeSchema": "true"})
+    assert content(table) == bag([([(1, None)],), ([(2, "x")],)])
+
+
+def test_an_overwrite_can_replace_schema_and_layout_on_request(spark, table, items):
+    table.write(items(OLD), partitions=["_year"])
+    other = spark.sql("SELECT 'one' AS id")
+    with pytest.raises(SchemaMismatchError):
+        table.write(other, mode="overwrite")
+    table.write(other, mode="overwrite", options={"overwriteSchema": "true"})
+    assert content(table) == bag([("one",)])
+    table.restore(0)
+    assert content(table) == bag(OLD)
+
+
+def test_compaction_rewrites_only_scattered_partitions(table, items):
+    table.write(items(OLD), partitions=["_year"])
+    before = table.write(items(NEW))
+    after = table.compact()
+    assert content(table) == bag(OLD + NEW)
+    assert (after.rows_written, len(after.folders), table.compact()) == (2, 3, after)
+    scattered = sorted(f"{table.location}/{f}" for f in before.folders if f.endswith("=2023"))
+    assert (table.obsolete_folders(1), table.obsolete_folders(2)) == (scattered, [])
+
+
 def test_awkward_names_and_partition_values_survive(spark, lakehouse):
     rows = [(value, {"k": 1}, (1, None)) for value in ("a/b=c", "50% [x]*{y}", "é'\\", "01", None)]
     df = frame(spark, "`a part` string, `b.c` map<string,int>, d struct<x:int,y:int>", rows)
@@ -190,8 +221,12 @@ def test_a_consumer_takes_each_appended_row_once(spark, lakehouse, items):
     source, consumer = (Table(spark, lakehouse.location(name)) for name in ("source", "consumer"))
     for rows in (OLD, NEW, []):
         source.write(items(rows))
+        source.compact()
         new_rows, position = source.read_new_for(consumer)
         assert consumer.write(new_rows, properties=position).rows_written == len(rows)
+    source.write(items(NEW), mode="overwrite")
+    with pytest.raises(SourceRewrittenError):
+        source.read_new_for(consumer)
 
 
 @pytest.mark.parametrize(
