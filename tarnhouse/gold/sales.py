@@ -1,4 +1,4 @@
-"""The sales mart's metrics. Transformations take one row per current order."""
+"""The sales mart's metrics. ``orders`` always means one row per current order."""
 
 from __future__ import annotations
 
@@ -12,13 +12,15 @@ from tarnhouse.operators.modelling import union_tagged
 from tarnhouse.runtime import materialize_with
 from tarnhouse.silver.current import load_customers, load_orders, load_regional_orders
 from tarnhouse.silver.order_extracts import orders_by_revision
-from tarnhouse.sources.datasets import load_by_arrival
+from tarnhouse.sources.datasets import load, load_by_arrival
 from tarnhouse.tables.history import Version
 from tarnhouse.tables.keyed import KeyedTable
 from tarnhouse.tables.lakehouse import Lakehouse
 from tarnhouse.tables.table import Table
 from tarnhouse.tables.totals import refresh_totals
 
+# The order statuses whose first sighting the fulfilment fact records.
+MILESTONES = ("paid", "shipped", "cancelled", "refunded")
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -105,6 +107,20 @@ def basket_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_milestones(revisions: DataFrame) -> DataFrame:
+    """An accumulating snapshot of all revisions: when each order was first seen in each status."""
+    first_seen = [
+        F.expr(f"min(extracted_at) FILTER (WHERE order_status = '{status}') AS {status}_seen_at")
+        for status in MILESTONES
+    ]
+    return (
+        revisions.groupBy("order_id")
+        .agg(F.expr("max_by(struct(ordered_at, order_status), revision) AS latest"), *first_seen)
+        .selectExpr("order_id", "latest.*", *[f"{status}_seen_at" for status in MILESTONES])
+        .selectExpr("*", "datediff(shipped_seen_at, ordered_at) AS days_to_ship")
+    )
+
+
 def refresh_revenue(orders: KeyedTable, revenue: Table, groups: list[str]) -> Version:
     """Apply to stored order counts and revenue what has changed in ``orders`` since last time."""
     return refresh_totals(orders, revenue, groups, "order_count", {"revenue": "total_amount"})
@@ -162,3 +178,12 @@ def revenue_incremental_refresh(
         refresh_revenue(orders, revenue, ["order_month", "ship_country"])
         after[refresh_no] = revenue.read()
     return union_tagged(after, "refresh_no")
+
+
+def order_fulfilment(
+    spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None
+) -> DataFrame:
+    """Publish each order's way from payment to shipping, which its current state has forgotten."""
+    lakehouse = lakehouse or Lakehouse.scratch(spark)
+    fact = order_milestones(load(spark, data_dir, "shop_orders"))
+    return lakehouse.publish("gold.sales.fact_fulfilment", fact)

@@ -20,6 +20,7 @@ PUBLISHERS = (
     sales.revenue_by_region_month,
     sales.avg_basket_by_segment,
     sales.sales_summary_levels,
+    sales.order_fulfilment,
     marketing.conversion_by_campaign,
     marketing.approx_campaign_reach,
     gold_products.stock_mart,

@@ -79,6 +79,20 @@ def control_totals(revisions: DataFrame) -> DataFrame:
     )
 
 
+def totals_unlike_lines(orders: DataFrame) -> DataFrame:
+    """The orders whose total is not the sum of their lines. An incomplete line counts as 0.
+
+    Lines are added up inside each order's row, so nothing is exploded or shuffled.
+    """
+    add_line = "CAST(total + coalesce(line.quantity * line.unit_price, 0) AS DECIMAL(38, 2))"
+    lines_amount = f"aggregate(order_lines, CAST(0 AS DECIMAL(38, 2)), (total, line) -> {add_line})"
+    summed = orders.selectExpr(
+        "order_id", "revision", "total_amount", f"coalesce({lines_amount}, 0) AS lines_amount"
+    )
+    differing = summed.where("total_amount != lines_amount")
+    return differing.selectExpr("*", "total_amount - lines_amount AS difference")
+
+
 def diff_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten mismatching stock rows of production and of its test copy."""
     return mismatch_sample(stock_of(spark, data_dir, "prod"), stock_of(spark, data_dir, "test"))
@@ -93,3 +107,8 @@ def reconcile_customer_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze order row on its way to silver."""
     return control_totals(load(spark, data_dir, "shop_orders"))
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current orders on which order-level and line-level revenue disagree."""
+    return totals_unlike_lines(load_orders(spark, data_dir))

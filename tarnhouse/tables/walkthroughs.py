@@ -159,3 +159,14 @@ def restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
         table.read(version=version).agg(*totals).selectExpr(f"{version}L AS version", "*")
         for version in range(latest.version + 1)
     )
+
+
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compacting the years that late revisions have scattered over loads changes no row."""
+    table = new_table(Lakehouse.scratch(spark), "path", "webshop", "orders")
+    for revisions in load_by_arrival(spark, data_dir, "shop_orders"):
+        table.write(with_year(revisions, "ordered_at"), partitions=["_year"])
+    scattered = table.read()
+    table.compact()
+    rows = union_tagged({"before": scattered, "after": table.read()}, "stage")
+    return rows.groupBy("stage", "_year").agg(*load_totals())
