@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import shuffle_partitions
+from tarnhouse.runtime import input_bytes
 
 # A text has about length ** distance deletion variants, so longer texts are cut into segments.
 LONG_TEXT = 40
+INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def edit_distance_join(
@@ -59,9 +60,10 @@ def _identified(df: DataFrame, block: str, text: str) -> DataFrame:
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """Distinct texts on a fixed number of partitions, which stay apart for the expansion."""
-    texts = rows.select("_id", "_block", "_text").distinct()
-    return texts.repartition(shuffle_partitions(rows.sparkSession), "_id")
+    """Distinct texts, spread thinly because each is about to become a hundred signatures."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, input_bytes(rows) // INPUT_BYTES_PER_TASK), 16 * cores)
+    return rows.select("_id", "_block", "_text").distinct().repartition(tasks, "_id")
 
 
 def _deletions(texts: DataFrame, max_distance: int, max_length: int) -> DataFrame:

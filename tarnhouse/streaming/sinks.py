@@ -7,14 +7,13 @@ because merging a batch twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.dates import with_year
-from tarnhouse.runtime import materialize
+from tarnhouse.runtime import is_single_machine, materialize, session_settings, shuffle_partitions
 from tarnhouse.sources.datasets import load_stream
 from tarnhouse.tables.lakehouse import Lakehouse, split_name, storage_path
 from tarnhouse.tables.table import Table
@@ -54,22 +53,19 @@ def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) ->
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    with _defaults(spark, _DISK_STATE):
+    with session_settings(spark, _state_settings(spark)):
         query = writer.start()
     query.awaitTermination()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset, while a stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stateful stream copies at its start. The session's own store wins."""
+    settings = {name: spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
+    if is_single_machine(spark):
+        # Each partition is a database that every batch opens and commits, and none are merged.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
+    return settings
 
 
 def batch_position(table: Table, batch_id: int) -> dict[str, int] | None:

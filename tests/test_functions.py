@@ -9,7 +9,8 @@ import pytest
 from tarnhouse.functions import dates, text
 from tarnhouse.functions.measures import surrogate_key
 from tarnhouse.functions.strict_json import with_json_fields
-from tests.support import at, frame, plan_of, settings
+from tarnhouse.runtime import session_settings
+from tests.support import at, frame, plan_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -21,7 +22,7 @@ def check(request, spark):
         rows = frame(spark, f"value {kind}", [(value,) for value in cases])
         assert dict(rows.select("value", expression).collect()) == cases
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield run
 
 

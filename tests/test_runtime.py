@@ -7,8 +7,9 @@ import pytest
 from tarnhouse import runtime, storage
 from tarnhouse.gold.marketing import period_entity_count
 from tarnhouse.gold.sales import monthly_revenue
+from tarnhouse.runtime import session_settings
 from tarnhouse.silver.current import load_regional_orders
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 def test_intermediates_go_to_the_folder_that_the_session_names(spark):
@@ -41,7 +42,7 @@ def test_monthly_revenue_reads_five_columns_and_shuffles_twice(spark, data_root)
 
 
 def test_event_filters_reach_the_scan(spark, data_root):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(period_entity_count(spark, f"{data_root}/sf0.001"))
     assert "In(event_type, [purchase,signup])" in plan
     assert "IsNotNull(customer_id)" in plan

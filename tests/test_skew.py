@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.skew import lookup
 from tarnhouse.operators.timeline import Running, Timeline, as_of_join
-from tests.support import at, bag, frame, plan_of, settings
+from tarnhouse.runtime import session_settings
+from tests.support import at, bag, frame, plan_of
 
 ROWS = 6_000
 
@@ -19,7 +20,7 @@ ROWS = 6_000
 def events(spark, as_if_large):
     """A third of the rows have key 0 and a third have a null key. Partitions are not merged."""
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
-    with settings(spark, fixed):
+    with session_settings(spark, fixed):
         yield spark.range(0, ROWS, 1, 16).selectExpr(
             "id",
             "int(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id DIV 9 END) AS key",
