@@ -16,8 +16,8 @@ from tarnhouse.runtime import (
     shuffle_partitions,
 )
 
-HOT_KEY_ROWS_SETTING = "spark.tarnhouse.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+SALTED_KEY_ROWS_SETTING = "spark.tarnhouse.saltedKeyRows"
+SALTED_KEY_ROWS = 50_000
 # Any further key holds under 0.1% of the rows and is processed like an ordinary key.
 MAX_HOT_KEYS = 1_000
 
@@ -32,17 +32,16 @@ def materialize_if_large(df: DataFrame) -> DataFrame:
     return df if fits_one_task(df) else materialize(df)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for rows with a hot key, null included; ``None`` if there is none.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
+    """A condition that marks the keys with at least ``min_rows``, null included; else ``None``.
 
     Costs one pre-aggregated count over the key columns. Keys are told by their hash, so a
     collision merely gives an ordinary key the hot treatment.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     types = dict(df.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({quote_name(k)} AS {types[k]})' for k in keys)})"
     counts = df.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    hottest = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hottest = counts.where(f"count >= {min_rows}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})")
@@ -61,8 +60,10 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     spark = rows.sparkSession
-    is_safe = fits_one_task(rows) or estimated_bytes(table) <= broadcast_limit(spark)
-    is_hot = None if is_safe else find_hot_keys(rows, keys)
+    is_hot = None
+    if not fits_one_task(rows) and estimated_bytes(table) > broadcast_limit(spark):
+        min_rows = int(spark.conf.get(SALTED_KEY_ROWS_SETTING, str(SALTED_KEY_ROWS)))
+        is_hot = find_hot_keys(rows, keys, min_rows)
     if is_hot is None:
         return rows.join(table, keys, how)
 

@@ -23,6 +23,9 @@ from tarnhouse.operators.modelling import union_all
 from tarnhouse.operators.skew import find_hot_keys, fits_one_task, materialize_if_large
 from tarnhouse.runtime import shuffle_partitions
 
+SLICED_KEY_ROWS_SETTING = "spark.tarnhouse.slicedKeyRows"
+# One task sorts fewer rows than this in less time than slicing them would take.
+SLICED_KEY_ROWS = 500_000
 SLICES_PER_TASK = 4
 # Below this a double tells all microseconds apart, which covers the years 1685 to 2255.
 _EXACT_DOUBLES = 2**53
@@ -50,7 +53,8 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         self.keys = list(keys)
         self.time = time
-        self._is_hot = None if fits_one_task(rows) else find_hot_keys(rows, keys)
+        min_rows = int(rows.sparkSession.conf.get(SLICED_KEY_ROWS_SETTING, str(SLICED_KEY_ROWS)))
+        self._is_hot = None if fits_one_task(rows) else find_hot_keys(rows, keys, min_rows)
         self._cuts = self._quantiles(rows) if self.is_sliced else []
 
     @property

@@ -71,31 +71,39 @@ def shared_folder(spark: SparkSession) -> str:
     return qualify(spark, folder)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that lasts until this process exits."""
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder on shared storage, and remove that folder after the block."""
     folder = f"{shared_folder(spark)}/tarnhouse-{uuid.uuid4().hex}"
     filesystem, path = storage.resolve(folder)
     filesystem.create_dir(path, recursive=True)
-
-    @atexit.register
-    def release() -> None:
+    try:
+        yield folder
+    finally:
         with contextlib.suppress(OSError):
             filesystem.delete_dir(path)
 
-    return folder
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A temporary folder that lasts until this process exits, for results that are read lazily."""
+    lifetime = contextlib.ExitStack()
+    atexit.register(lifetime.close)
+    return lifetime.enter_context(temporary_folder(spark))
 
 
-def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
-    gives later steps column pruning and a measured size to plan their joins with. The scan
-    belongs to ``session``, by default that of ``df``.
+    gives later steps column pruning and a measured size to plan their joins with.
     """
-    spark = session or df.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    df.write.options(**NO_SUCCESS_MARKER).parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return materialize_in(df.sparkSession, scratch_folder(df.sparkSession), df)
+
+
+def materialize_in(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` into an empty folder and return a scan of it that belongs to ``spark``."""
+    df.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:

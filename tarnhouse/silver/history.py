@@ -45,7 +45,7 @@ class CustomerHistory:
             rows = stored.select(*tracked).unionByName(batch)
             return mark_periods(rows, ["customer_id"], *CHANGE_ORDER, self.state)
 
-        self._stored.update(changes.select(*tracked), recompute)
+        self._stored.update(changes.select(*tracked), recompute, touched_only=True)
 
     def periods(self) -> DataFrame:
         starts = self._stored.read().where("starts_period")

@@ -85,12 +85,15 @@ class PurchaseMatcher:
         self._placements.merge(batch.where("event_id IS NULL").drop("event_id", "event_time"))
 
         purchase = ["event_id", "order_id", "event_time"]
-        open_ones = [batch.where("event_id IS NOT NULL").selectExpr(*purchase, "true AS is_new")]
+        pending = batch.where("event_id IS NOT NULL").selectExpr(*purchase, "true AS is_new")
         if self._purchases.table.exists():
-            open_ones.append(self._purchases.read().where("NOT settled").select(*purchase))
-        placed = self._placements.read().withColumn("is_placed", F.lit(True))
+            waiting = self._purchases.read().where("NOT settled").select(*purchase)
+            pending = union_all([pending, waiting])
+        # Picking out the wanted orders first spares all other placements a shuffle.
+        wanted = pending.select("order_id").distinct()
+        placed = self._placements.read().join(wanted, "order_id", "left_semi")
         verdicts = (
-            lookup(union_all(open_ones), placed, "order_id")
+            lookup(pending, placed.withColumn("is_placed", F.lit(True)), "order_id")
             .where("is_new OR is_placed")
             .selectExpr(
                 *purchase,

@@ -13,7 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.dates import with_year
-from tarnhouse.runtime import is_single_machine, materialize, session_settings, shuffle_partitions
+from tarnhouse.runtime import (
+    is_single_machine,
+    materialize_in,
+    session_settings,
+    shuffle_partitions,
+    temporary_folder,
+)
 from tarnhouse.sources.datasets import load_stream
 from tarnhouse.tables.lakehouse import Lakehouse, split_name, storage_path
 from tarnhouse.tables.table import Table
@@ -47,14 +53,14 @@ def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) ->
     which Spark switches off inside a stateful stream.
     """
     spark = stream.sparkSession
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: handle(materialize(batch, spark), batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
+
+    def store_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(spark) as folder:
+            handle(materialize_in(spark, folder, batch), batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_and_handle)
     with session_settings(spark, _state_settings(spark)):
-        query = writer.start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -71,6 +77,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 def batch_position(table: Table, batch_id: int) -> dict[str, int] | None:
     """Within a handler, the properties that record a batch in ``table``; ``None`` if it is in."""
     stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream_id is None:
+        raise RuntimeError("A batch can only be recorded from within its stream's handler")
     name = f"last_batch_of_{stream_id}"
     return {name: batch_id} if batch_id > table.get_property(name, -1) else None
 

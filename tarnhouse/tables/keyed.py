@@ -29,7 +29,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class BucketedTable:
-    """A table partitioned into buckets of one column, so that a key's rows lie together.
+    """A table partitioned into buckets of one key column, so that a key's rows lie together.
 
     The number of buckets follows the table's size: when they have outgrown ``bucket_bytes``,
     the next update doubles it as often as needed and rewrites the table once.
@@ -40,35 +40,41 @@ class BucketedTable:
         self.column = column
         self.bucket_bytes = bucket_bytes
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.table.read(version=version).drop(_BUCKET)
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_BUCKET)
 
     def update(
-        self, batch: DataFrame, combine: Combine, properties: Mapping[str, Any] | None = None
+        self,
+        batch: DataFrame,
+        combine: Combine,
+        properties: Mapping[str, Any] | None = None,
+        *,
+        touched_only: bool = False,
     ) -> Version:
         """Replace the rows of the keys in ``batch`` by ``combine(their stored rows, batch)``.
 
-        Other rows of their buckets are carried over as they are, and other buckets are not even
-        read. The first update creates the table.
+        Other rows of their buckets are carried over, and other buckets are not even read. While
+        the table is a single bucket it is cheaper to pass all its rows to ``combine``, which must
+        then leave the other keys as they are; ``touched_only`` rules that out.
         """
         if not self.table.exists():
-            return self.replace_all(combine(batch.where("false"), batch), 1, properties)
-        buckets = needed = self.table.get_property("buckets")
-        stored_bytes = input_bytes(self.read())
-        while needed < MAX_BUCKETS and stored_bytes > needed * self.bucket_bytes:
-            needed *= 2
+            return self._replace_all(combine(batch.where("false"), batch), 1, properties)
+        stored, buckets = self.read(), self.table.get_property("buckets")
+        needed = self._buckets_for(input_bytes(stored), buckets)
+        if needed == 1 and not touched_only:
+            return self._replace_all(combine(stored, batch), 1, properties)
+
         batch = materialize_if_large(batch)
         if needed == 1 or needed > buckets:
-            return self.replace_all(self._updated(self.read(), batch, combine), needed, properties)
-
+            return self._replace_all(self._combine_keys(stored, batch, combine), needed, properties)
         # At most MAX_BUCKETS small numbers.
         touched = [n for (n,) in batch.select(self._bucket(batch, buckets)).distinct().collect()]
         stored = self.table.read_partitions(_BUCKET, touched).drop(_BUCKET)
-        rows = self._clustered(self._updated(stored, batch, combine), buckets)
+        rows = self._clustered(self._combine_keys(stored, batch, combine), buckets)
         return self.table.replace_partitions(rows, _BUCKET, touched, properties=properties)
 
-    def replace_all(
-        self, rows: DataFrame, buckets: int, properties: Mapping[str, Any] | None = None
+    def _replace_all(
+        self, rows: DataFrame, buckets: int, properties: Mapping[str, Any] | None
     ) -> Version:
         return self.table.write(
             self._clustered(rows, buckets),
@@ -77,12 +83,7 @@ class BucketedTable:
             properties={**(properties or {}), "buckets": buckets},
         )
 
-    def is_one_bucket(self) -> bool:
-        """Whether the table exists and has not outgrown its first bucket."""
-        is_unsplit = self.table.get_property("buckets") == 1
-        return is_unsplit and input_bytes(self.read()) <= self.bucket_bytes
-
-    def _updated(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> DataFrame:
+    def _combine_keys(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> DataFrame:
         # As a struct, a null key matches a null key.
         key = F.struct(self.column).alias("_key")
         keys = batch.select(key, F.lit(True).alias("_touched")).distinct()
@@ -91,6 +92,13 @@ class BucketedTable:
         untouched = flagged.where("_touched IS NULL").drop("_touched")
         return untouched.unionByName(combine(touched, batch))
 
+    def _buckets_for(self, stored_bytes: int, buckets: int | None) -> int:
+        if buckets is None:
+            raise ValueError(f"{self.table.location} has no buckets; merge it into a new table")
+        while buckets < MAX_BUCKETS and stored_bytes > buckets * self.bucket_bytes:
+            buckets *= 2
+        return buckets
+
     def _bucket(self, df: DataFrame, buckets: int) -> Column:
         """Neighbouring ids, or times of one day, share a bucket; other keys are just hashed."""
         run = quote_name(self.column)
@@ -144,10 +152,6 @@ class KeyedTable:
             return latest_by_key(union_all([stored, batch]), self.keys, order_by)
 
         stamped = changes.withColumn(_MERGED_IN, F.lit(number))
-        if self._buckets.is_one_bucket():
-            # Shuffling so few stored rows costs less than finding out which of them are touched.
-            merged = keep_newest(self._buckets.read(), stamped)
-            return self._buckets.replace_all(merged, 1, properties)
         return self._buckets.update(stamped, keep_newest, properties)
 
     def changes(self, since: int | None, until: int) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tarnhouse import Lakehouse
-from tarnhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tarnhouse.runtime import session_settings
 from tests.awkward_shop import write_awkward_shop
+from tests.support import AS_IF_LARGE
 
 # Tests run many short jobs, for which the optimising JIT compiler costs more than it saves.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -42,9 +42,7 @@ def lakehouse(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send tiny inputs down the paths for large, skewed ones: no broadcasts, and hot keys."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "10"}
-    with session_settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

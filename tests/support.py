@@ -14,6 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnhouse import Table
+from tarnhouse.operators.skew import SALTED_KEY_ROWS_SETTING
+from tarnhouse.operators.timeline import SLICED_KEY_ROWS_SETTING
+
+# Sends tiny inputs down the paths for large, skewed ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SALTED_KEY_ROWS_SETTING: "10",
+    SLICED_KEY_ROWS_SETTING: "10",
+}
 
 at = datetime.fromisoformat
 
