@@ -94,23 +94,23 @@ class CatalogEntry:
 
     def _hide(self, folders: set[str], location: str) -> None:
         if specs := [_partition_spec(folder) for folder in folders]:
-            for spec in specs:
-                self._detach(spec, location)
+            self._detach(specs, location)
             self._alter(f"DROP IF EXISTS {', '.join(specs)}")
 
     def _unregister(self, location: str) -> None:
         self._hide(self._shown_folders(), location)
-        self._detach("", location)
+        self._detach([""], location)
         self.spark.sql(f"DROP TABLE {self.sql_name}")
 
-    def _detach(self, partition_spec: str, location: str) -> None:
-        """Point a managed partition, or the table itself, at a folder that does not exist.
+    def _detach(self, partition_specs: list[str], location: str) -> None:
+        """Point managed partitions, or with ``""`` the table, at a folder that does not exist.
 
-        The catalog would otherwise delete its files on a drop, and earlier versions need them.
+        The catalog would otherwise delete their files on a drop, and earlier versions need them.
         """
-        if not self.external:
+        if self.spark.catalog.getTable(self.sql_name).tableType != "EXTERNAL":
             nowhere = quote_text(f"{location}/_detached-{uuid.uuid4().hex}")
-            self._alter(f"{partition_spec} SET LOCATION {nowhere}")
+            for spec in partition_specs:
+                self._alter(f"{spec} SET LOCATION {nowhere}")
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")

@@ -10,7 +10,7 @@ class VersionNotFoundError(LookupError):
 
 
 class TableExistsError(RuntimeError):
-    """A write in mode ``error`` met an existing table."""
+    """A write in mode ``error`` met an existing table, or a first write met foreign data."""
 
 
 class SchemaMismatchError(ValueError):
@@ -23,3 +23,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class SourceRewrittenError(RuntimeError):
     """Rows that a consumer has already taken were replaced, so it has to be rebuilt."""
+
+
+class CatalogBehindError(RuntimeError):
+    """The write is complete but not in the catalog. Only ``register`` is left to do."""

@@ -162,12 +162,13 @@ class KeyedTable:
         added = self.table.read_difference(until, since)
         if since is None:
             return self._visible(added.where("false")), self._visible(added)
-        added = added.where(f"{_MERGED_IN} > {since}")
-        # Keys are compared as structs, in which null equals null.
-        changed = added.select(F.struct(*self.keys).alias("_changed"))
-        withdrawn = self.table.read_difference(since, until).join(
-            changed, F.struct(*self.keys) == F.col("_changed"), "left_semi"
-        )
+        withdrawn = self.table.read_difference(since, until)
+        # A restore brings back rows with old stamps, so its buckets count as changed throughout.
+        if all(step.write_mode != "restore" for step in self.table.versions(since, until)[1:]):
+            added = added.where(f"{_MERGED_IN} > {since}")
+            key = F.struct(*self.keys)
+            changed = added.select(key.alias("_changed"))
+            withdrawn = withdrawn.join(changed, key == F.col("_changed"), "left_semi")
         return self._visible(withdrawn), self._visible(added)
 
     def _visible(self, stored: DataFrame) -> DataFrame:

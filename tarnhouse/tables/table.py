@@ -25,6 +25,7 @@ from tarnhouse.functions.sql import quote_name, quote_text
 from tarnhouse.runtime import NO_SUCCESS_MARKER, observed, qualify
 from tarnhouse.tables.catalog import LOAD_COLUMN, CatalogEntry, partition_values
 from tarnhouse.tables.errors import (
+    CatalogBehindError,
     SchemaMismatchError,
     SourceRewrittenError,
     TableExistsError,
@@ -63,6 +64,10 @@ class Table:
             return self._history.at(timestamp)
         return latest if version is None else self._history.get(version)
 
+    def versions(self, first: int, last: int) -> list[Version]:
+        """The records of the versions from ``first`` through ``last``."""
+        return [self._history.get(number) for number in (first, *range(first + 1, last + 1))]
+
     def history(self) -> DataFrame:
         """One row per completed write: its version, mode, row count and time."""
         latest = self.describe().version
@@ -131,6 +136,8 @@ class Table:
             return previous
         if previous and mode == "error":
             raise TableExistsError(f"There is already a table at {self.location}")
+        if not previous and self._holds_other_data():
+            raise TableExistsError(f"{self.location} holds data that is not a versioned table")
         kept = previous.folders if previous and mode == "append" else []
         return self._load(df, previous, mode, kept, partitions, options or {}, properties or {})
 
@@ -194,10 +201,17 @@ class Table:
     def commit(self, version: Version) -> Version:
         """Publish a version whose files are in place. Every write ends here."""
         self._history.add(version)
-        if self.entry:
-            self.entry.show(version, self.location)
+        try:
+            self.register()
+        except Exception as error:
+            raise CatalogBehindError(f"Version {version.version} of {self.location}") from error
         return version
 
+    def register(self) -> None:
+        """Make the catalog show the latest version of a named table. Every write does this."""
+        if self.entry:
+            self.entry.show(self.describe(), self.location)
+
     def _load(
         self,
         df: DataFrame,
@@ -236,9 +250,16 @@ class Table:
             )
         )
 
+    def _holds_other_data(self) -> bool:
+        """Whether the folder has the files or partitions of a plain dataset."""
+        return any(
+            child.extension == "parquet" or "=" in child.base_name.removeprefix(f"{LOAD_COLUMN}=")
+            for child in storage.list_folder(self.location)
+        )
+
     def _appended(self, since: int, until: int) -> list[str]:
         folders = []
-        for before, after in pairwise(map(self._history.get, range(since, until + 1))):
+        for before, after in pairwise(self.versions(since, until)):
             if after.write_mode == "append":
                 folders += after.folders[len(before.folders) :]
             elif after.write_mode not in ("compact", "properties"):

@@ -80,6 +80,16 @@ def test_totals_follow_random_merges(spark, lakehouse, bucket_bytes):
     assert refresh_totals(table, totals, ["team"], "members", {"total": "amount"}) == refreshed
 
 
+def test_totals_follow_a_restore(spark, lakehouse):
+    table, totals = keyed(lakehouse), Table(spark, lakehouse.location("totals"))
+    table.merge(frame(spark, CHANGES, [(1, 1, "a", 5, False)]))
+    table.merge(frame(spark, CHANGES, [(1, 2, "bad", 9, False), (2, 1, "bad", 9, False)]))
+    refresh_totals(table, totals, ["team"], "members", {"total": "amount"})
+    table.table.restore(0)
+    refresh_totals(table, totals, ["team"], "members", {"total": "amount"})
+    assert bag(totals.read()) == bag([("a", 1, 5)])
+
+
 def test_late_changes_repair_a_stored_history(spark, lakehouse):
     schema = "customer_id long, updated_at timestamp_ntz, change_id long, segment string"
     other = 5 * IDS_PER_RUN

@@ -70,6 +70,14 @@ def test_moves_can_be_repeated_and_a_restart_keeps_its_number(spark, zone):
     assert dict(runs.collect()) == dict.fromkeys(FILES, 1) | {"later": 2}
 
 
+def test_a_file_that_vanishes_before_its_move_is_reported(spark, zone):
+    source, target, _ = zone
+    moves = landing.plan_moves(spark, source, target)
+    Path(source, "a.csv").rename(Path(source, "renamed.csv"))
+    with pytest.raises(landing.LandingError, match="a.csv has vanished"):
+        landing.move_files(moves)
+
+
 def test_a_target_inside_the_source_is_refused(spark, zone):
     source, _, ledger = zone
     with pytest.raises(ValueError, match="inside"):

@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tarnhouse import Lakehouse, Table
+from tarnhouse.tables.catalog import CatalogEntry
 from tarnhouse.tables.errors import (
+    CatalogBehindError,
     ConcurrentWriteError,
     SchemaMismatchError,
     SourceRewrittenError,
@@ -188,6 +190,31 @@ def test_a_failed_load_is_invisible_and_needs_no_clean_up(spark, table, items, m
     assert content(table) == bag(NEW + OLD if mode == "append" else NEW)
 
 
+def test_a_plain_dataset_is_not_written_into(spark, items, tmp_path):
+    items(OLD).write.partitionBy("_year").parquet(f"{tmp_path}/plain")
+    with pytest.raises(TableExistsError, match="not a versioned table"):
+        Table(spark, f"{tmp_path}/plain").write(items(NEW), mode="overwrite")
+
+
+def test_a_catalog_outage_is_told_apart_from_a_failed_write(lakehouse, items, monkeypatch):
+    def unreachable(*_):
+        raise ConnectionError
+
+    table = lakehouse.table(NAME)
+    with monkeypatch.context() as patch, pytest.raises(CatalogBehindError):
+        patch.setattr(CatalogEntry, "show", unreachable)
+        table.write(items(OLD))
+    table.register()
+    assert content(table) == bag(OLD)
+
+
+def test_a_managed_table_keeps_old_versions_when_opened_with_its_path(lakehouse, items):
+    managed = lakehouse.table(NAME)
+    managed.write(items(OLD))
+    lakehouse.table(NAME, path=managed.location).write(items(NEW), mode="overwrite")
+    assert bag(managed.read(version=0)) == bag(OLD)
+
+
 def test_a_second_writer_of_one_version_is_refused(table, items):
     version = table.write(items(OLD))
     with pytest.raises(ConcurrentWriteError):
