@@ -1,0 +1,98 @@
+"""What a task does with one byte range of a text file.
+
+A range owns the rows that begin within it, so neighbouring ranges neither share nor skip a byte.
+Text is UTF-8. A leading byte order mark is dropped and bad bytes become U+FFFD.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+
+from tarnhouse import storage
+
+# A quoted CSV field that is still open after this many bytes is taken for broken quoting.
+MAX_FIELD_BYTES = 32 * 1024 * 1024
+
+_BLOCK_BYTES = 64 * 1024
+_LINE_END = re.compile(rb"\r\n|\r|\n")
+
+
+@dataclass(frozen=True)
+class ByteRange:
+    """Part of a file. The numbers of quotes before and in it tell where quoted fields are open."""
+
+    location: str
+    start: int
+    end: int
+    quotes_before: int
+    quotes: int
+
+    def count_quotes(self) -> int:
+        with self._open() as file:
+            return file.read_at(self.end - self.start, self.start).count(b'"')
+
+    def lines(self) -> list[bytes]:
+        with self._open() as file:
+            first, stop = _next_line_start(file, self.start), _next_line_start(file, self.end)
+            # As text, the lines would also be split at form feeds and Unicode separators.
+            return _decode(file, first, stop).encode().splitlines()
+
+    def records(self) -> list[list[str]]:
+        """The CSV records, among them the file's header if it begins here."""
+        with self._open() as file:
+            first = _next_record_start(file, self.start, self.quotes_before)
+            stop = _next_record_start(file, self.end, self.quotes_before + self.quotes)
+            return list(_parse_csv(io.StringIO(_decode(file, first, stop), newline="")))
+
+    def csv_columns(self, headers: Sequence[str]) -> list[pa.Array]:
+        """The records' fields under each of ``headers``, then whether each record is ragged."""
+        with io.TextIOWrapper(self._open(), "utf-8-sig", "replace", newline="") as text:
+            header = next(_parse_csv(text), [])
+        records = self.records()
+        named = [dict(zip(header, record)) for record in records]
+        columns = [pa.array([row.get(h) or None for row in named], pa.string()) for h in headers]
+        return [*columns, pa.array([len(record) != len(header) for record in records], pa.bool_())]
+
+    def _open(self) -> pa.NativeFile:
+        filesystem, path = storage.resolve(self.location)
+        return filesystem.open_input_file(path)
+
+
+def _decode(file: pa.NativeFile, first: int, stop: int) -> str:
+    data = file.read_at(max(stop - first, 0), first)
+    return data.decode("utf-8" if first else "utf-8-sig", "replace")
+
+
+def _parse_csv(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(lines))
+
+
+def _next_record_start(file: pa.NativeFile, offset: int, quotes_before: int) -> int:
+    """The first line start at or after ``offset`` that has an even number of quotes before it."""
+    start = position = _next_line_start(file, offset)
+    quotes = quotes_before + file.read_at(start - offset, offset).count(b'"')
+    if quotes % 2:
+        for line in file.read_at(MAX_FIELD_BYTES, start).splitlines(keepends=True):
+            position += len(line)
+            quotes += line.count(b'"')
+            if quotes % 2 == 0:
+                return _next_line_start(file, position)
+    return start
+
+
+def _next_line_start(file: pa.NativeFile, offset: int) -> int:
+    if offset == 0:
+        return 0
+    for position in range(offset - 1, file.size(), _BLOCK_BYTES):
+        # The extra byte shows whether a CR at the block's end is followed by LF.
+        found = _LINE_END.search(file.read_at(_BLOCK_BYTES + 1, position))
+        if found and found.start() < _BLOCK_BYTES:
+            return position + found.end()
+    return file.size()

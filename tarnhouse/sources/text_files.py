@@ -1,70 +1,77 @@
 """Reading listed text files with the position of every line or record.
 
 Bronze needs three things that Spark's text and CSV readers do not give: positions within a file,
-files with any name, and CSV columns matched by each file's own header. Spark spreads the files
-over tasks, and each task hands its rows back as Arrow batches.
-
-Text is UTF-8. A leading byte order mark is dropped and bad bytes become U+FFFD.
+files with any name, and CSV columns matched by each file's own header. So files are cut into byte
+ranges, which Spark spreads over tasks like any other rows. Positions in a file of several ranges
+come from a counting pass and a running sum.
 """
 
 from __future__ import annotations
 
-import csv
-import hashlib
-import io
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnhouse import storage
-from tarnhouse.functions.sql import computed_once
-from tarnhouse.runtime import ship_with_tasks
+from tarnhouse.functions.sql import computed_once, quote_name
+from tarnhouse.runtime import materialize, ship_with_tasks
+from tarnhouse.sources.byte_ranges import ByteRange
 from tarnhouse.sources.listing import Listing
 
 SPLIT_BYTES = 32 * 1024 * 1024
 
-_BLOCK_BYTES = 64 * 1024
 _BATCH_ROWS = 10_000
-_LINE_END = re.compile(rb"\r\n|\r|\n")
+_RANGE = "struct(location, start, end, quotes_before, quotes) AS range"
 
 
 def read_lines(listing: Listing, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per line: ``file_path``, ``modified_at``, ``line_no`` from 1 and ``raw_line``.
 
-    Lines end at LF, CRLF or CR, and a final line end starts no new line. Large files are read by
-    several tasks, after a first pass has counted the lines that precede each task's part.
+    Lines end at LF, CRLF or CR, and a final line end starts no new line.
     """
-    tasks = listing.task_count()
-    splits = split_files(listing.files, split_bytes).repartition(tasks, "file_path", "start")
+    splits, tasks = split_files(listing.files, split_bytes), listing.task_count()
     if listing.largest_bytes > split_bytes:
-        ship_with_tasks(__name__, storage.__name__)
-        count_lines = F.arrow_udf(_count_lines, "long")
-        earlier = Window.partitionBy("location").orderBy("start")
-        splits = (
-            splits.withColumn("lines", count_lines("location", "start", "end"))
-            .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
-            .repartition(tasks, "file_path", "start")
-        )
-    return read_splits(splits)
+        splits = _count_in_splits(splits, tasks, "rows", lambda part: len(part.lines()))
+    return read_split_lines(splits, tasks)
+
+
+def read_csv_records(
+    listing: Listing, columns: Mapping[str, str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """One row per RFC 4180 record, with a text column for each header in ``columns``.
+
+    ``columns`` maps headers to column names. Empty and absent fields are null. Also returns
+    ``file_path``, ``modified_at``, ``record_no`` from 1, and whether the record is ``ragged``,
+    having more or fewer fields than its header.
+    """
+    splits, tasks = split_files(listing.files, split_bytes), listing.task_count()
+    if listing.largest_bytes > split_bytes:
+        splits = _count_in_splits(splits, tasks, "quotes", ByteRange.count_quotes)
+        splits = _count_in_splits(splits, tasks, "rows", lambda part: len(part.records()))
+    headers = list(columns)
+    schema = "".join(f"{quote_name(name)} string, " for name in columns.values()) + "ragged boolean"
+    rows = _read_splits(splits, tasks, lambda part: part.csv_columns(headers), schema)
+    below_header = rows.where("row_no > 1").withColumn("row_no", F.expr("row_no - 1"))
+    return below_header.withColumnRenamed("row_no", "record_no")
 
 
 def split_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Cut each non-empty file into byte ranges from ``start`` to ``end``."""
+    """Cut each non-empty file into byte ranges, in which nothing has been counted yet."""
     starts = f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS start"
     ranges = files.where("size_bytes > 0").selectExpr("*", starts)
     end = f"least(start + {split_bytes}, size_bytes) AS end"
-    return ranges.selectExpr(
-        "location", "file_path", "modified_at", "start", end, "0L AS lines_before"
-    )
+    return ranges.selectExpr("*", end, "0L AS rows_before", "0L AS quotes_before", "0L AS quotes")
 
 
-def read_splits(splits: DataFrame) -> DataFrame:
-    """The lines that begin within each byte range. Works on streams of ranges too."""
-    return _expand(splits, _numbered_lines, "line_no int, raw_line string")
+def read_split_lines(splits: DataFrame, tasks: int) -> DataFrame:
+    """The lines that begin within each byte range. Works on a stream of ranges too."""
+    lines = _read_splits(
+        splits, tasks, lambda part: [pa.array(part.lines(), pa.string())], "raw_line string"
+    )
+    return lines.withColumnRenamed("row_no", "line_no")
 
 
 def split_stored_files(files: DataFrame, content: str) -> DataFrame:
@@ -81,115 +88,46 @@ def split_stored_files(files: DataFrame, content: str) -> DataFrame:
     )
 
 
-def read_csv_records(listing: Listing, columns: Mapping[str, str]) -> DataFrame:
-    """One row per RFC 4180 record, with a text column for each header in ``columns``.
-
-    ``columns`` maps headers to column names. Empty and absent fields are null. Also returns
-    ``file_path``, ``modified_at``, ``record_no`` from 1, and whether the record is ``ragged``,
-    having more or fewer fields than its header. Quoted line breaks make CSV unsplittable, so each
-    file is streamed through one task.
-    """
-    files = listing.files.where("size_bytes > 0").repartition(listing.task_count(), "file_path")
-    texts = ", ".join(f"{name} string" for name in columns.values())
-    read = partial(_csv_records, headers=list(columns))
-    return _expand(files, read, f"record_no int, {texts}, ragged boolean")
+def _count_in_splits(
+    splits: DataFrame, tasks: int, name: str, count: Callable[[ByteRange], int]
+) -> DataFrame:
+    """Set ``name`` to each range's count, and ``<name>_before`` to that of the file before it."""
+    ship_with_tasks(__name__, ByteRange.__module__, storage.__name__)
 
+    def count_all(ranges: pa.Array) -> pa.Array:
+        return pa.array([count(ByteRange(**part)) for part in ranges.to_pylist()], pa.int64())
 
-def with_sha256(files: DataFrame) -> DataFrame:
-    """Add the lower-case hex ``sha256`` of the bytes at each row's ``location``."""
-    ship_with_tasks(__name__, storage.__name__)
-    return files.withColumn("sha256", F.arrow_udf(_digests, "string")("location"))
+    spread = splits.repartition(tasks, "location", "start")
+    counted = spread.withColumn(name, F.arrow_udf(count_all, "long")(F.expr(_RANGE)))
+    so_far = F.sum(name).over(Window.partitionBy("location").orderBy("start"))
+    return materialize(counted.withColumn(f"{name}_before", so_far - F.col(name)))
 
 
-def file_digest(location: str) -> str:
-    filesystem, path = storage.resolve(location)
-    digest = hashlib.sha256()
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(16 * _BLOCK_BYTES):
-            digest.update(block)
-    return digest.hexdigest()
-
-
-def _digests(locations: pa.Array) -> pa.Array:
-    return pa.array(map(file_digest, locations.to_pylist()), pa.string())
-
-
-def _expand(files: DataFrame, read: Callable[[dict], Iterable[list]], schema: str) -> DataFrame:
-    """Turn each row of ``files`` into the columns that ``read`` yields, led by their origin."""
-    ship_with_tasks(__name__, storage.__name__)
-    schema = f"file_path string, modified_at timestamp_ntz, {schema}"
-    names = [column.split()[0] for column in schema.split(", ")]
+def _read_splits(
+    splits: DataFrame, tasks: int, read: Callable[[ByteRange], list[pa.Array]], schema: str
+) -> DataFrame:
+    """Turn each range into the columns that ``read`` gives, led by their origin and ``row_no``."""
+    ship_with_tasks(__name__, ByteRange.__module__, storage.__name__)
+    origin = ["file_path", "modified_at"]
+    result = StructType.fromDDL(
+        f"file_path string, modified_at timestamp_ntz, row_no int, {schema}"
+    )
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_rows = [], 0
         for batch in batches:
-            for position, file in enumerate(batch.to_pylist()):
-                for columns in read(file):
-                    rows = len(columns[0])
-                    origin = [pa.repeat(batch[name][position], rows) for name in names[:2]]
-                    pending.append(pa.record_batch([*origin, *columns], names))
-                    pending_rows += rows
-                    if pending_rows >= _BATCH_ROWS:
-                        yield pa.concat_batches(pending)
-                        pending, pending_rows = [], 0
+            for position, split in enumerate(batch.to_pylist()):
+                columns = read(ByteRange(**split["range"]))
+                rows, first = len(columns[0]), split["rows_before"] + 1
+                leading = [pa.repeat(batch[name][position], rows) for name in origin]
+                numbers = pa.array(range(first, first + rows), pa.int32())
+                pending.append(pa.record_batch([*leading, numbers, *columns], result.names))
+                pending_rows += rows
+                if pending_rows >= _BATCH_ROWS:
+                    yield pa.concat_batches(pending)
+                    pending, pending_rows = [], 0
         if pending:
             yield pa.concat_batches(pending)
 
-    return files.mapInArrow(expand, schema)
-
-
-def _numbered_lines(split: dict) -> Iterator[list[pa.Array]]:
-    lines = _lines(split["location"], split["start"], split["end"])
-    numbers = range(split["lines_before"] + 1, split["lines_before"] + 1 + len(lines))
-    yield [pa.array(numbers, pa.int32()), pa.array(lines, pa.string())]
-
-
-def _count_lines(locations: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    splits = zip(locations.to_pylist(), starts.to_pylist(), ends.to_pylist())
-    return pa.array([len(_lines(*split)) for split in splits], pa.int64())
-
-
-def _lines(location: str, start: int, end: int) -> list[bytes]:
-    filesystem, path = storage.resolve(location)
-    with filesystem.open_input_file(path) as file:
-        first, stop = _next_line_start(file, start), _next_line_start(file, end)
-        data = file.read_at(stop - first, first)
-    # Bytes are split because text would also be split at form feeds and Unicode separators.
-    return data.decode("utf-8" if first else "utf-8-sig", "replace").encode().splitlines()
-
-
-def _next_line_start(file: pa.NativeFile, offset: int) -> int:
-    """Where the first line at or after ``offset`` begins."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, file.size(), _BLOCK_BYTES):
-        # The extra byte shows whether a CR at the block's end is followed by LF.
-        found = _LINE_END.search(file.read_at(_BLOCK_BYTES + 1, position))
-        if found and found.start() < _BLOCK_BYTES:
-            return position + found.end()
-    return file.size()
-
-
-def _csv_records(file: dict, headers: list[str]) -> Iterator[list[pa.Array]]:
-    csv.field_size_limit(2**31 - 1)
-    filesystem, path = storage.resolve(file["location"])
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-        records = filter(None, csv.reader(text))
-        header = next(records, [])
-        positions = [header.index(name) if name in header else None for name in headers]
-        done = 0
-        while chunk := [record for _, record in zip(range(_BATCH_ROWS), records)]:
-            yield [
-                pa.array(range(done + 1, done + 1 + len(chunk)), pa.int32()),
-                *[_csv_column(chunk, position) for position in positions],
-                pa.array([len(record) != len(header) for record in chunk]),
-            ]
-            done += len(chunk)
-
-
-def _csv_column(records: list[list[str]], position: int | None) -> pa.Array:
-    if position is None:
-        return pa.nulls(len(records), pa.string())
-    fields = (record[position] if position < len(record) else "" for record in records)
-    return pa.array([field or None for field in fields], pa.string())
+    spread = splits.repartition(tasks, "location", "start")
+    return spread.selectExpr(*origin, "rows_before", _RANGE).mapInArrow(read_all, result)

@@ -6,12 +6,14 @@ never percent-encoded, so a file may be called ``50% off.json``.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
 
 from pyarrow import fs
 
+_BLOCK_BYTES = 1024 * 1024
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
 # Hadoop's scheme names for stores that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -51,6 +53,16 @@ def list_folder(location: str) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def sha256(location: str) -> str:
+    """The lower-case hex digest of a file of any size."""
+    filesystem, path = resolve(location)
+    digest = hashlib.sha256()
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            digest.update(block)
+    return digest.hexdigest()
+
+
 def read_text(location: str) -> str:
     filesystem, path = resolve(location)
     with filesystem.open_input_stream(path, compression=None) as stream:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from tarnhouse import storage
 from tarnhouse.sources.listing import Listing
-from tarnhouse.sources.text_files import read_splits, split_files
+from tarnhouse.sources.text_files import read_split_lines, split_files
 from tarnhouse.streaming.sinks import append_stream
 from tarnhouse.tables.table import Table
 
@@ -23,5 +23,5 @@ def collect_lines(watched: Listing, table: Table, checkpoint: str) -> None:
     watched.files.join(announced, "location", "left_anti").write.mode("append").parquet(arrivals)
 
     splits = split_files(spark.readStream.schema(schema).parquet(arrivals))
-    lines = read_splits(splits.repartition(watched.task_count(), "file_path", "start"))
+    lines = read_split_lines(splits, watched.task_count())
     append_stream(lines.drop("line_no"), table, f"{checkpoint}/progress")

@@ -8,8 +8,8 @@ import pytest
 from tarnhouse import Table
 from tarnhouse.bronze.archive import archive_csv, archive_lines, archive_snapshots
 from tarnhouse.sources.listing import list_files
-from tarnhouse.sources.text_files import read_lines, split_stored_files
-from tests.brute_force import split_lines
+from tarnhouse.sources.text_files import read_csv_records, read_lines, split_stored_files
+from tests.brute_force import csv_records, split_lines
 from tests.support import bag, files_in, frame, put_files
 
 
@@ -92,6 +92,20 @@ def test_csv_columns_follow_each_header_and_broken_quoting_stops_nothing(spark,
     )
 
 
+@pytest.mark.parametrize("split_bytes", [1, 13, 10_000])
+def test_csv_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_bytes):
+    rng = random.Random(9)
+    fields = ["", "é", '""', '""""', '"a,\r\nb"', '"\n\n""\n"']
+    lines = [",".join(rng.choices(fields, k=rng.randint(1, 3))) for _ in range(60)]
+    text = "\r\n".join(["", "b,a", *lines])
+    put_files(tmp_path, {"f": b"\xef\xbb\xbf" + text.encode()})
+    found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a", "b": "b"}, split_bytes)
+    assert bag(found.drop("file_path", "modified_at")) == bag(
+        (number, [*record, ""][1] or None, record[0] or None, len(record) != 2)
+        for number, record in enumerate(csv_records(text)[1:], 1)
+    )
+
+
 def test_a_repeated_delivery_of_snapshots_writes_no_rows(spark, table):
     rows = [("prod", date(2024, 1, 31), None)] * 2 + [("test", date(2024, 1, 31), 1)]
     stock = frame(spark, "env string, snapshot_date date, on_hand int", rows)
