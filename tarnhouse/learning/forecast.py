@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql import not_null
-from tarnhouse.runtime import materialize_with
+from tarnhouse.runtime import materialize
 from tarnhouse.silver.current import load_regional_orders
 
 FORECAST_DAYS = 28
@@ -25,44 +25,55 @@ def forecast_orders(orders: DataFrame, start: date, days: int = FORECAST_DAYS) -
     The forecast is an exponentially smoothed weekly level, spread over the week by the region's
     weekday pattern. Both are learned from orders before ``start`` only.
     """
-    counted = (
+    daily = materialize(
         orders.where(not_null("sales_region", "ordered_at"))
         .groupBy("sales_region", F.expr("date(ordered_at) AS order_date"))
         .agg(F.expr("count(*) AS orders"))
-        .selectExpr("*", f"datediff(DATE '{start}', order_date) AS age")
     )
-    by_weekday = [f"sum(if(age > 0 AND weekday(order_date) = {d}, orders, 0))" for d in range(7)]
-    weekdays = f"array({', '.join(f'coalesce({total}, 0)' for total in by_weekday)})"
-    daily, overall = materialize_with(counted, **{f"day{d}": f"{weekdays}[{d}]" for d in range(7)})
-    shares = [(overall[f"day{d}"] + 1) / (sum(overall.values()) + 7) for d in range(7)]
-
-    weight = f"pow({WEEKLY_DECAY}, (age - 1) DIV 7)"
-    all_weights = f"(1 - pow({WEEKLY_DECAY}, ceil(max(age) / 7))) / (1 - {WEEKLY_DECAY})"
-    models = (
-        daily.where("age > 0")
-        .groupBy("sales_region")
-        .agg(
-            F.expr(f"sum(if(age <= {BASELINE_DAYS}, orders, 0)) / {BASELINE_DAYS} AS baseline"),
-            F.expr(f"sum(orders * {weight}) / ({all_weights}) AS weekly_level"),
-            F.expr(f"{weekdays} AS weekday_orders"),
-            F.expr("sum(orders) AS all_orders"),
-        )
-    )
-    prior = f"array({', '.join(f'{PATTERN_PRIOR_ORDERS * share}D' for share in shares)})"
-    share = (
-        f"(weekday_orders[weekday(order_date)] + {prior}[weekday(order_date)])"
-        f" / (all_orders + {PATTERN_PRIOR_ORDERS})"
-    )
-    horizon = f"explode(sequence(DATE '{start}', DATE '{start}' + {days - 1})) AS order_date"
+    history = daily.withColumn("age", F.datediff(F.lit(start), "order_date")).where("age > 0")
+    horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1))))
+    calendar = _levels(history).withColumn("order_date", horizon)
     return (
-        models.selectExpr("*", horizon)
+        _with_weekday_share(calendar, history)
         .join(daily, ["sales_region", "order_date"], "left")
         .selectExpr(
             "sales_region",
             "order_date",
             "coalesce(orders, 0) AS actual_orders",
-            "baseline AS baseline_orders",
-            f"weekly_level * {share} AS forecast_orders",
+            "baseline_orders",
+            "weekly_level * weekday_share AS forecast_orders",
+        )
+    )
+
+
+def _levels(history: DataFrame) -> DataFrame:
+    """Each region's flat daily baseline, smoothed weekly level and number of past orders."""
+    recent = f"sum(if(age <= {BASELINE_DAYS}, orders, 0))"
+    weighted = f"sum(orders * pow({WEEKLY_DECAY}, (age - 1) DIV 7))"
+    # The weights of all weeks since the region's first order, including weeks without any.
+    weights = f"(1 - pow({WEEKLY_DECAY}, ceil(max(age) / 7))) / (1 - {WEEKLY_DECAY})"
+    return history.groupBy("sales_region").agg(
+        F.expr(f"{recent} / {BASELINE_DAYS} AS baseline_orders"),
+        F.expr(f"{weighted} / ({weights}) AS weekly_level"),
+        F.expr("sum(orders) AS region_orders"),
+    )
+
+
+def _with_weekday_share(calendar: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the share of a region's week that falls on each date's weekday."""
+    weekday = F.weekday("order_date")
+    on_weekday = history.groupBy("sales_region", weekday.alias("weekday")).agg(
+        F.expr("sum(orders) AS weekday_orders")
+    )
+    # Seven numbers: the pattern of all regions together.
+    pooled = dict(on_weekday.groupBy("weekday").sum("weekday_orders").collect())
+    shares = F.lit([(pooled.get(day, 0) + 1) / (sum(pooled.values()) + 7) for day in range(7)])
+    own_and_prior = F.zeroifnull("weekday_orders") + PATTERN_PRIOR_ORDERS * shares[weekday]
+    return (
+        calendar.withColumn("weekday", weekday)
+        .join(on_weekday, ["sales_region", "weekday"], "left")
+        .withColumn(
+            "weekday_share", own_and_prior / (F.col("region_orders") + PATTERN_PRIOR_ORDERS)
         )
     )
 

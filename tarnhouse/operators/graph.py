@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, final_pass_edges: int = FINAL_PASS_ED
     passes = []
     while True:
         passes.append(materialize(_smallest_neighbours(edges)))
-        edges, left = materialize_with(_contract(edges, passes[-1]), edges="count(*)")
+        edges, left = materialize_with(_collapse(edges, passes[-1]), edges="count(*)")
         if left["edges"] <= final_pass_edges:
             break
     if left["edges"]:
@@ -50,7 +50,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.expr("min(candidate).node AS component"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = lookup(edges, labels.withColumnRenamed("node", end), end, "inner")
         edges = edges.drop(end).withColumnRenamed("component", end)

@@ -82,7 +82,7 @@ class History:
             raise ConcurrentWriteError(f"Another writer has made {error}") from None
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_REPORTED).json(f"{self._folder}/*.json")
+        return spark.read.schema(_REPORTED).json([self._record(n) for n in self.numbers()])
 
     def _committed_at(self, number: int) -> datetime:
         return self.get(number).committed_at

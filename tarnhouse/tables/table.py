@@ -38,6 +38,8 @@ WRITE_MODES = ("append", "overwrite", "ignore", "error")
 # The property in which a derived table notes the last version of its source that it reflects.
 SOURCE_VERSION = "source_version"
 
+_PARTIAL_OVERWRITE_OPTIONS = {"replacewhere", "partitionoverwritemode"}
+
 PartitionValue = str | int | bool | date | None
 
 
@@ -131,6 +133,8 @@ class Table:
         mode = "error" if mode.lower() == "errorifexists" else mode.lower()
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+        if _PARTIAL_OVERWRITE_OPTIONS & {name.lower() for name in options or {}}:
+            raise ValueError("An overwrite replaces the whole table; see replace_partitions")
         previous = self._history.latest()
         if previous and mode == "ignore":
             return previous

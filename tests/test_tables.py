@@ -174,6 +174,8 @@ def test_replacing_partitions_leaves_the_others_untouched(table, items):
     assert [f for f in before.folders if f in after.folders][0].endswith("_year=2022")
     with pytest.raises(PySparkException, match="outside the partitions"):
         table.replace_partitions(items(OLD), "_year", [2023])
+    with pytest.raises(ValueError, match="replace_partitions"):
+        table.write(items(NEW), mode="overwrite", options={"partitionOverwriteMode": "dynamic"})
     assert table.describe() == after
 
 
