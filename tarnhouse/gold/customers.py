@@ -74,13 +74,13 @@ def compare_marts(orders: DataFrame, events: DataFrame, customers: DataFrame) ->
         .agg(F.expr("sum(order_count) AS order_count"), money_sum("revenue").alias("revenue"))
     )
     month = period_start("event_time", "month").alias("activity_month")
-    dated_events = events.select("event_id", "customer_id", "visitor_id", month)
+    visits = events.groupBy("customer_id", month, "visitor_id").agg(
+        F.expr("count(DISTINCT event_id) AS events")
+    )
     traffic = (
-        lookup(dated_events, segments, "customer_id")
-        .groupBy(*conformed, "visitor_id")
-        .agg(F.expr("count(DISTINCT event_id) AS events"))
+        lookup(visits, segments, "customer_id")
         .groupBy(*conformed)
-        .agg(F.expr("sum(events) AS event_count"), F.expr("count(visitor_id) AS visitors"))
+        .agg(F.expr("sum(events) AS event_count"), F.expr("count(DISTINCT visitor_id) AS visitors"))
     )
     per_visitor = "try_divide(double(revenue), visitors) AS revenue_per_visitor"
     return align_facts([sales, traffic], conformed).selectExpr("*", per_visitor)

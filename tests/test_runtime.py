@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from tarnhouse import runtime, storage
+from tarnhouse.gold.customers import drill_across
 from tarnhouse.gold.marketing import period_entity_count
 from tarnhouse.gold.sales import monthly_revenue
 from tarnhouse.runtime import session_settings
 from tarnhouse.silver.current import load_regional_orders
+from tarnhouse.silver.orders import enrich_join
 from tests.support import plan_of
 
 
@@ -46,3 +48,10 @@ def test_event_filters_reach_the_scan(spark, data_root):
         plan = plan_of(period_entity_count(spark, f"{data_root}/sf0.001"))
     assert "In(event_type, [purchase,signup])" in plan
     assert "IsNotNull(customer_id)" in plan
+
+
+@pytest.mark.parametrize("job", [enrich_join, drill_across])
+def test_salting_does_not_get_in_the_way_of_column_pruning(spark, awkward_dir, as_if_large, job):
+    plan = plan_of(job(spark, awkward_dir))
+    assert "_salt" in plan
+    assert not any(column in plan for column in ("order_lines", "street", "payload"))
