@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +89,4 @@ def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _not_yet_in(table: Table, listing: Listing) -> Listing:
-    if not table.exists():
-        return listing
-    stored = table.read().select("file_path").distinct()
-    return replace(listing, files=listing.files.join(stored, "file_path", "left_anti"))
+    return listing.without(table.read()) if table.exists() else listing

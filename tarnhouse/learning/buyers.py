@@ -1,4 +1,8 @@
-"""Models of buying behaviour: who buys again, and which customers are alike."""
+"""Models of buying behaviour: who buys again, and which customers are alike.
+
+MLlib fits the models. Their few parameters are then applied as SQL expressions, which stay in
+generated code and send no model object to the executors.
+"""
 
 from __future__ import annotations
 

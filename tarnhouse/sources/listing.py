@@ -26,6 +26,11 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 # Below this much input, another task costs more to start than it saves.
 MIN_BYTES_PER_TASK = 512 * 1024
 
+_SIZES = {
+    "file_count": "count(size_bytes)",
+    "total_bytes": "coalesce(sum(size_bytes), 0)",
+    "largest_bytes": "coalesce(max(size_bytes), 0)",
+}
 _ENTRIES = "folder string, path string, is_file boolean, size_bytes long, modified_at timestamp_ntz"
 _ARROW_ENTRIES = pa.struct(
     [
@@ -54,6 +59,12 @@ class Listing:
     def where(self, condition: Column | str) -> Listing:
         return replace(self, files=self.files.where(condition))
 
+    def without(self, known: DataFrame) -> Listing:
+        """The files whose ``file_path`` is not in ``known``, frozen and measured afresh."""
+        others = self.files.join(known.select("file_path").distinct(), "file_path", "left_anti")
+        files, sizes = materialize_with(others, **_SIZES)
+        return Listing(files, **sizes)
+
     def task_count(self) -> int:
         """How many tasks should share work on these files."""
         cores = self.files.sparkSession.sparkContext.defaultParallelism
@@ -79,9 +90,7 @@ def list_files(
         entries, found = materialize_with(
             pending.mapInArrow(walk, _ENTRIES),
             folders="count_if(NOT is_file)",
-            files="count_if(is_file)",
-            bytes="coalesce(sum(size_bytes), 0)",
-            largest="coalesce(max(size_bytes), 0)",
+            **_SIZES,
         )
         parts.append(entries.where("is_file"))
         totals.append(found)
@@ -97,9 +106,9 @@ def list_files(
             "size_bytes",
             "modified_at",
         ),
-        file_count=sum(found["files"] for found in totals),
-        total_bytes=sum(found["bytes"] for found in totals),
-        largest_bytes=max(found["largest"] for found in totals),
+        file_count=sum(found["file_count"] for found in totals),
+        total_bytes=sum(found["total_bytes"] for found in totals),
+        largest_bytes=max(found["largest_bytes"] for found in totals),
     )
 
 

@@ -19,9 +19,11 @@ def collect_lines(watched: Listing, table: Table, checkpoint: str) -> None:
     spark, schema = table.spark, watched.files.schema
     arrivals = f"{checkpoint}/arrivals"
     storage.make_folder(arrivals)
-    announced = spark.read.schema(schema).parquet(arrivals)
-    watched.files.join(announced, "location", "left_anti").write.mode("append").parquet(arrivals)
+    new = watched.without(spark.read.schema(schema).parquet(arrivals))
+    if new.file_count:
+        new.files.write.mode("append").parquet(arrivals)
 
-    splits = split_files(spark.readStream.schema(schema).parquet(arrivals))
-    lines = read_split_lines(splits, watched.task_count())
+    # The stream may also hold files that a stopped run has announced, so all cores take part.
+    tasks = max(new.task_count(), spark.sparkContext.defaultParallelism)
+    lines = read_split_lines(split_files(spark.readStream.schema(schema).parquet(arrivals)), tasks)
     append_stream(lines.drop("line_no"), table, f"{checkpoint}/progress")

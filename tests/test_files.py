@@ -42,6 +42,8 @@ def test_a_tree_too_large_for_one_task_is_listed_completely(spark, tmp_path):
     found = listing.files.select("file_path", "size_bytes")
     assert bag(found) == bag((name, len(content)) for name, content in files_in(tmp_path).items())
     assert (listing.file_count, listing.total_bytes, listing.largest_bytes) == (28, 27, 2)
+    rest = listing.without(listing.files.where("size_bytes = 2"))
+    assert (rest.file_count, rest.total_bytes, rest.largest_bytes) == (19, 9, 1)
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 1_000])
