@@ -2,43 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql import not_null
-from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import materialize, materialize_with, ship_with_tasks
-
-# Once contraction has left at most this many edges, one task finishes sooner than another pass.
-FINAL_PASS_EDGES = 100_000
+from tarnhouse.operators.skew import HotKeys, lookup
+from tarnhouse.runtime import materialize, materialize_with
 
 
-def connected_components(edges: DataFrame, final_pass_edges: int = FINAL_PASS_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``(src, dst)`` edges with its ``component``.
 
     The label is some node of the component. Each pass replaces every node by the neighbour with
-    the smallest hash and drops the edges that thereby collapse (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). The graph shrinks geometrically, so even
-    long chains take a logarithmic number of passes, and no component is gathered in one place.
+    the smallest hash and drops the edges that thereby collapse, until none is left (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
+    geometrically, so even long chains take few passes, and no component is gathered in one place.
     """
     edges = materialize(edges)
     passes = []
-    while True:
+    while not passes or not edges.isEmpty():
         passes.append(materialize(_smallest_neighbours(edges)))
-        edges, left = materialize_with(_collapse(edges, passes[-1]), edges="count(*)")
-        if left["edges"] <= final_pass_edges:
-            break
-    if left["edges"]:
-        ship_with_tasks(__name__)
-        passes.append(materialize(edges.coalesce(1).mapInArrow(_union_find, passes[0].schema)))
+        edges = materialize(_collapse(edges, passes[-1]))
 
     labels = passes.pop()
     while passes:
         later = labels.selectExpr("node AS component", "component AS _later")
-        labels = lookup(passes.pop(), later, "component")
+        labels = lookup(passes.pop(), later, "component", spread_by="node")
         labels = labels.selectExpr("node", "coalesce(_later, component) AS component")
     return labels
 
@@ -51,32 +40,16 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = lookup(edges, labels.withColumnRenamed("node", end), end, "inner")
-        edges = edges.drop(end).withColumnRenamed("component", end)
-    undirected = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    hubs = HotKeys(edges, "src", "dst")
+    for end, other in (("src", "dst"), ("dst", "src")):
+        of_end = labels.selectExpr(f"node AS {end}", f"component AS {end}_label")
+        edges = lookup(edges, of_end, end, "inner", hot_keys=hubs, spread_by=other)
+    undirected = edges.selectExpr(
+        "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
+    )
     return undirected.where("src != dst").distinct()
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["src"].type
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            parents[root(src)] = root(dst)
-    if parents:
-        columns = {"node": list(parents), "component": [root(node) for node in parents]}
-        yield pa.record_batch({name: pa.array(v, node_type) for name, v in columns.items()})
-
-
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, at most one per node, until a target has no link.
 

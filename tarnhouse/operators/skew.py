@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from tarnhouse.runtime import (
 
 SALTED_KEY_ROWS_SETTING = "spark.tarnhouse.saltedKeyRows"
 SALTED_KEY_ROWS = 50_000
-# Any further key holds under 0.1% of the rows and is processed like an ordinary key.
-MAX_HOT_KEYS = 1_000
+# A key is hot from a quarter of an even partition's rows, so there are at most four per partition.
+HOT_KEYS_PER_PARTITION = 4
+
+Key = str | Sequence[str]
 
 
 def fits_one_task(df: DataFrame) -> bool:
@@ -32,46 +35,86 @@ def materialize_if_large(df: DataFrame) -> DataFrame:
     return df if fits_one_task(df) else materialize(df)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
-    """A condition that marks the keys with at least ``min_rows``, null included; else ``None``.
+class HotKeys:
+    """The hot values of several keys of ``rows``, counted in one pass when first asked for.
 
-    Costs one pre-aggregated count over the key columns. Keys are told by their hash, so a
-    collision merely gives an ordinary key the hot treatment.
+    A value, null included, is hot if it has at least ``min_rows`` and would fill a quarter of an
+    even shuffle partition. Values are told by their hash, so a collision merely gives an ordinary
+    value the hot treatment. If ``rows`` is a summary, ``counts`` names its column of row counts.
     """
-    types = dict(df.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({quote_name(k)} AS {types[k]})' for k in keys)})"
-    counts = df.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    hottest = counts.where(f"count >= {min_rows}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})")
+
+    def __init__(
+        self, rows: DataFrame, *keys: Key, min_rows: int | None = None, counts: str | None = None
+    ) -> None:
+        setting = rows.sparkSession.conf.get(SALTED_KEY_ROWS_SETTING, str(SALTED_KEY_ROWS))
+        self._rows = rows
+        self._count = quote_name(counts) if counts else "1"
+        self._keys = [_columns(key) for key in keys]
+        self._min_rows = int(setting) if min_rows is None else min_rows
+
+    def condition(self, key: Key) -> Column | None:
+        """A condition that marks the hot values of ``key``, or ``None`` if it has none."""
+        columns = _columns(key)
+        hashes = ", ".join(f"{value}L" for value in self._hashes[self._keys.index(columns)])
+        return F.expr(f"{self._hash_of(columns)} IN ({hashes})") if hashes else None
+
+    def _hash_of(self, columns: Sequence[str]) -> str:
+        types = dict(self._rows.dtypes)
+        return f"xxhash64({', '.join(f'CAST({quote_name(c)} AS {types[c]})' for c in columns)})"
+
+    @cached_property
+    def _hashes(self) -> list[list[int]]:
+        # A constant is counted as one more key, which makes the largest count the number of rows.
+        hashes = ", ".join([*map(self._hash_of, self._keys), "0L"])
+        values = self._rows.selectExpr(
+            f"posexplode(array({hashes})) AS (key_no, value)", f"{self._count} AS n"
+        )
+        counts = values.groupBy("key_no", "value").agg(F.sum("n").alias("n"))
+        shares = HOT_KEYS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        largest = counts.where(f"n >= {self._min_rows}").orderBy(F.desc("n"))
+        found = largest.take(shares * len(self._keys) + 1)
+        hot = [row for row in found if row.n * shares >= found[0].n]
+        return [[row.value for row in hot if row.key_no == n] for n in range(len(self._keys))]
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Key,
+    how: str = "left",
+    *,
+    hot_keys: HotKeys | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     Nothing is broadcast on trust. Spark broadcasts the table if its size is within the session's
     threshold. Beyond that the join is shuffled, and hot keys are salted: their rows spread over
     all tasks, and only their few table rows are copied to each.
+
+    Finding the hot keys runs the plan of ``rows`` once more. Where that is costly, pass
+    ``hot_keys`` of a stored table with the same keys. Where rows may arrive partitioned by the
+    key, name a column that tells them apart in ``spread_by``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    spark = rows.sparkSession
+    keys, spark = _columns(on), rows.sparkSession
     is_hot = None
     if not fits_one_task(rows) and estimated_bytes(table) > broadcast_limit(spark):
-        min_rows = int(spark.conf.get(SALTED_KEY_ROWS_SETTING, str(SALTED_KEY_ROWS)))
-        is_hot = find_hot_keys(rows, keys, min_rows)
+        is_hot = (hot_keys or HotKeys(rows, keys)).condition(keys)
     if is_hot is None:
         return rows.join(table, keys, how)
 
-    # The input partition is the salt: unlike a hash it separates identical rows, and unlike a
-    # random number it is the same when a lost task runs again.
+    # The input partition separates even identical rows, and unlike a random number it is the
+    # same when a lost task runs again.
+    spread = F.xxhash64(quote_name(spread_by)) if spread_by else F.spark_partition_id()
     salts = shuffle_partitions(spark)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salt = F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_rows = rows.withColumn("_salt", salt)
     salted_table = table.withColumn("_salt", every_salt)
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -20,7 +20,7 @@ from tarnhouse.functions.dates import epoch_micros
 from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.operators.skew import find_hot_keys, fits_one_task, materialize_if_large
+from tarnhouse.operators.skew import HotKeys, fits_one_task, materialize_if_large
 from tarnhouse.runtime import shuffle_partitions
 
 SLICED_KEY_ROWS_SETTING = "spark.tarnhouse.slicedKeyRows"
@@ -54,7 +54,8 @@ class Timeline:
         self.keys = list(keys)
         self.time = time
         min_rows = int(rows.sparkSession.conf.get(SLICED_KEY_ROWS_SETTING, str(SLICED_KEY_ROWS)))
-        self._is_hot = None if fits_one_task(rows) else find_hot_keys(rows, keys, min_rows)
+        hot_keys = HotKeys(rows, keys, min_rows=min_rows)
+        self._is_hot = None if fits_one_task(rows) else hot_keys.condition(keys)
         self._cuts = self._quantiles(rows) if self.is_sliced else []
 
     @property

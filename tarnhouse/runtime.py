@@ -13,8 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tarnhouse import storage
 
@@ -106,17 +105,11 @@ def materialize_in(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def observed(df: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates to ``df`` that the next action computes without a pass of their own."""
-    observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]
-    return df.observe(observation, *columns), observation
-
-
 def materialize_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning SQL aggregates over the written rows."""
-    df, observation = observed(df, **metrics)
-    return materialize(df), observation.get
+    stored = materialize(df)
+    aggregates = [f"{aggregate} AS {name}" for name, aggregate in metrics.items()]
+    return stored, stored.selectExpr(*aggregates).first().asDict()
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse import storage
 from tarnhouse.functions.sql import quote_name, quote_text
-from tarnhouse.runtime import NO_SUCCESS_MARKER, observed, qualify
+from tarnhouse.runtime import NO_SUCCESS_MARKER, qualify
 from tarnhouse.tables.catalog import LOAD_COLUMN, CatalogEntry, partition_values
 from tarnhouse.tables.errors import (
     CatalogBehindError,
@@ -238,10 +238,9 @@ class Table:
             df = df.to(schema)
 
         load = f"{LOAD_COLUMN}={uuid.uuid4().hex}"
-        counted, observation = observed(df, rows="count(*)")
-        writer = counted.write.options(**NO_SUCCESS_MARKER, **options).partitionBy(layout)
-        writer.parquet(f"{self.location}/{load}")
-        rows = observation.get["rows"]
+        folder = f"{self.location}/{load}"
+        df.write.options(**NO_SUCCESS_MARKER, **options).partitionBy(layout).parquet(folder)
+        rows = self.spark.read.schema(schema).parquet(folder).count()
         return self.commit(
             Version(
                 **_next_stamp(previous),

@@ -49,6 +49,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the shop's tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

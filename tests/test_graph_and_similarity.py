@@ -7,19 +7,21 @@ import pytest
 
 from tarnhouse.operators.graph import ancestors, connected_components, follow_links
 from tarnhouse.operators.similarity import LONG_TEXT, edit_distance_join
+from tarnhouse.runtime import session_settings
 from tests.brute_force import components, edit_distance
-from tests.support import bag, frame
+from tests.support import AS_IF_LARGE, bag, frame
 
 
-@pytest.mark.parametrize("final_pass_edges", [0, 60])
-def test_components_of_a_long_chain_a_star_and_random_edges(spark, final_pass_edges):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, settings):
     rng = random.Random(4)
     chain = [(n, n + 1) for n in range(150)]
     star = [(1_000, 1_000 + n) for n in range(100)]
     edges = chain + star + [(-rng.randint(1, 150), -rng.randint(1, 150)) for _ in range(70)]
-    labels = connected_components(frame(spark, "src long, dst long", edges), final_pass_edges)
+    with session_settings(spark, settings):
+        labels = connected_components(frame(spark, "src long, dst long", edges)).collect()
     found = defaultdict(list)
-    for node, component in labels.collect():
+    for node, component in labels:
         found[component].append(node)
     expected = components([node for edge in edges for node in edge], edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

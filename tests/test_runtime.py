@@ -3,6 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tarnhouse import runtime, storage
 from tarnhouse.gold.customers import drill_across
@@ -55,3 +58,14 @@ def test_salting_does_not_get_in_the_way_of_column_pruning(spark, awkward_dir, a
     plan = plan_of(job(spark, awkward_dir))
     assert "_salt" in plan
     assert not any(column in plan for column in ("order_lines", "street", "payload"))
+
+
+def test_models_can_be_fitted_and_applied_after_a_table_write(spark, lakehouse):
+    lakehouse.table("silver.shop.numbers").write(spark.range(5))
+    runtime.materialize_with(spark.range(5), rows="count(*)")
+    rows = spark.range(20).select(
+        array_to_vector(F.array(F.col("id").cast("double"))).alias("features"),
+        F.expr("double(id >= 10) AS label"),
+    )
+    predicted = LogisticRegression(maxIter=5).fit(rows).transform(rows)
+    assert predicted.where("prediction != label").isEmpty()

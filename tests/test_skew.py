@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.dedup import latest_by_key
-from tarnhouse.operators.skew import lookup
+from tarnhouse.operators.skew import HotKeys, lookup
 from tarnhouse.operators.timeline import Running, Timeline, as_of_join
 from tarnhouse.runtime import session_settings
 from tests.support import at, bag, frame, plan_of
@@ -45,6 +45,21 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, events):
     assert largest_share(lookup(events, table, "key")) < 1 / 5
 
 
+def test_rows_that_arrive_partitioned_by_their_key_are_spread_by_another_column(spark, events):
+    table = spark.range(700).selectExpr("id AS key", "-id AS value")
+    assert largest_share(lookup(events.repartition("key"), table, "key", spread_by="id")) < 1 / 5
+
+
+@pytest.mark.parametrize("partitions, hot_rows", [(400, 15_000), (300, None)])
+def test_every_key_that_crowds_a_partition_is_hot_however_many_there_are(
+    spark, partitions, hot_rows
+):
+    rows = spark.range(15_000).selectExpr("id % 1500 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        is_hot = HotKeys(rows, "key", min_rows=2).condition("key")
+    assert (None if is_hot is None else rows.where(is_hot).count()) == hot_rows
+
+
 def test_a_small_table_is_broadcast_by_its_size(spark):
     rows, table = spark.range(10**9).toDF("key"), spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, "key"))
