@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tarnhouse.llm.lbfgs import dot, minimise
 from tarnhouse.llm.words import (
     Words,
     count_up,
@@ -29,7 +30,7 @@ from tarnhouse.llm.words import (
 # A word is scored by the features of the words at these distances from it.
 CONTEXT = (-2, -1, 0, 1)
 # Punctuation at the ends of a span belongs to the sentence around it.
-_OPENING, _CLOSING = "\"'<[", ".,;:!?\"'>]"
+_OPENING, _CLOSING = "\"'<[", string.punctuation
 
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode()
@@ -123,23 +124,24 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.n
     return labels
 
 
-def marginals(
+def forward_backward(
     scores: np.ndarray, transitions: np.ndarray, chains: Chains
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each label at each place, and the expected count of each transition."""
-    odds, moves = np.exp(scores - scores.max(0), dtype=float), np.exp(transitions, dtype=float)
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log partition sum, each label's probability by place, and expected transition counts."""
+    peaks = scores.max(0)
+    forward, moves = np.exp(scores - peaks), np.exp(transitions)
     links = chains.links()
-    forward = odds / odds.sum(0)
     for before, step in links:
-        reached = (moves.T @ forward[:, before]) * odds[:, step]
-        forward[:, step] = reached / reached.sum(0)
+        forward[:, step] *= dot(moves.T, forward[:, before] / forward[:, before].sum(0))
+    totals = forward.sum(0)
+    forward /= totals
 
     smoothed, expected = forward.copy(), np.zeros_like(moves)
     for before, step in reversed(links):
-        onward = smoothed[:, step] / (moves.T @ forward[:, before])
-        expected += moves * (forward[:, before] @ onward.T)
-        smoothed[:, before] = forward[:, before] * (moves @ onward)
-    return smoothed, expected
+        onward = smoothed[:, step] / dot(moves.T, forward[:, before])
+        expected += moves * dot(forward[:, before], onward.T)
+        smoothed[:, before] = forward[:, before] * dot(moves, onward)
+    return peaks.sum() + np.log(totals).sum(), smoothed, expected
 
 
 @dataclass(frozen=True)
@@ -159,44 +161,51 @@ class Tagger:
         cls,
         texts: Sequence[str],
         spans: Sequence[Sequence[Span]],
-        iterations: int = 80,
-        penalty: float = 0.1,
+        iterations: int = 100,
+        penalty: float = 0.05,
         min_feature_count: int = 3,
     ) -> Tagger:
-        """Maximise the conditional likelihood of the spans, less an L2 penalty, with AdaGrad."""
+        """Maximise the conditional likelihood of the spans, less an L2 penalty."""
         chains = Chains(pa.array(texts, pa.string()))
         kinds = sorted({span.kind for own in spans for span in own})
         size = len(kinds) + 1
         truth = np.eye(size)[:, _word_labels(chains.words, spans, kinds)[chains.order]]
-        true_moves = sum(truth[:, before] @ truth[:, step].T for before, step in chains.links())
+        true_moves = np.zeros((size, size))
+        for before, step in chains.links():
+            true_moves += dot(truth[:, before], truth[:, step].T)
 
         own_features = chains.features[:, chains.neighbours[CONTEXT.index(0)]]
         seen, counts = np.unique(own_features, return_counts=True)
         features = np.union1d(seen[counts >= min_feature_count], chains.features[:, -1])
         rows = find_sorted(features, chains.features) % (len(features) + 1)
-        weights = np.zeros((len(CONTEXT), len(features) + 1, size), np.float32)
-        tagger = cls(kinds, features, weights, np.zeros((size, size), np.float32))
-
-        history = [np.full(part.shape, 1e-2) for part in (tagger.weights, tagger.transitions)]
-        for _ in range(iterations):
-            labels, moves = marginals(tagger.scores(chains), tagger.transitions, chains)
-            slope = np.zeros(weights.shape)
-            for c, neighbours in enumerate(chains.neighbours):
-                for label, errors in enumerate(truth - labels):
-                    by_word = np.tile(np.bincount(neighbours, errors, rows.shape[1]), len(rows))
-                    slope[c, :, label] = np.bincount(rows.ravel(), by_word, len(features) + 1)
-            slope[:, -1] = 0
-            parts = zip((tagger.weights, tagger.transitions), (slope, true_moves - moves), history)
-            for values, gradient, squares in parts:
-                gradient -= penalty * values
-                squares += gradient**2
-                values += gradient / np.sqrt(squares)
-        return tagger
+        shape = (len(CONTEXT), len(features) + 1, size)
+
+        def tagger(point: np.ndarray) -> Tagger:
+            weights, transitions = np.split(point, [-size * size])
+            return cls(kinds, features, weights.reshape(shape), transitions.reshape(size, size))
+
+        def feature_sums(by_place: np.ndarray, moves: np.ndarray) -> np.ndarray:
+            sums = np.zeros(shape)
+            for c, words in enumerate(chains.neighbours):
+                for label, values in enumerate(by_place):
+                    by_word = np.tile(np.bincount(words, values, rows.shape[1]), len(rows))
+                    sums[c, :-1, label] = np.bincount(rows.ravel(), by_word, shape[1])[:-1]
+            return np.append(sums, moves)
+
+        observed = feature_sums(truth, true_moves)
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            model = tagger(point)
+            log_sum, *expected = forward_backward(model.scores(chains), model.transitions, chains)
+            loss = log_sum - dot(point, observed) + penalty / 2 * dot(point, point)
+            return loss, feature_sums(*expected) - observed + penalty * point
+
+        return tagger(minimise(objective, np.sqrt(observed + 1), iterations).astype(np.float32))
 
     def scores(self, chains: Chains) -> np.ndarray:
         """The score of each label at each packed place. Each distinct word is scored once."""
         rows = find_sorted(self.features, chains.features)
-        total = np.zeros((len(chains.order), len(self.transitions)), np.float32)
+        total = np.zeros((len(chains.order), len(self.transitions)), self.weights.dtype)
         for weights, neighbours in zip(self.weights, chains.neighbours):
             total += weights.take(rows, axis=0).sum(0).take(neighbours, axis=0)
         return np.ascontiguousarray(total.T)

@@ -25,6 +25,7 @@ from tarnhouse.runtime import collect_bounded
 # Enough for every pattern that 13 voters with three answers each can make.
 MAX_PATTERNS = 3**13
 MAX_ITERATIONS = 200
+NEAR_COPY_CORRELATION = 0.9
 TOLERANCE = 1e-6
 # Imagined votes per voter and class. They say that voters are more often right than wrong, which
 # decides which class is which and keeps a handful of rows from giving extreme estimates.
@@ -85,7 +86,11 @@ def fit_label_model(
 
     majority = ((answers == _FOR).sum(1) + 0.5) / ((answers != _ABSTAIN).sum(1) + 1)
     belief = np.where(is_open, majority, truth)
+    # Taken as independent, a bloc of near copies would pass for the class itself. They are
+    # therefore tied together from the start, before anything is known about the class.
     parents = [None] * len(votes)
+    if correlated:
+        parents = _dependency_tree(answers, _class_weights(weights, 0.5), NEAR_COPY_CORRELATION)
     belief, prior, evidence = _maximise_likelihood(answers, weights, is_open, belief, parents)
     if correlated:
         parents = _dependency_tree(answers, _class_weights(weights, belief))
@@ -138,7 +143,9 @@ def _maximise_likelihood(
     return belief, float(prior), evidence
 
 
-def _dependency_tree(answers: np.ndarray, shares: np.ndarray) -> list[int | None]:
+def _dependency_tree(
+    answers: np.ndarray, shares: np.ndarray, min_correlation: float = 0.0
+) -> list[int | None]:
     """Each voter's parent in the forest that gains most likelihood, net of the BIC penalty."""
     count = answers.shape[1]
     gain = np.zeros((count, count))
@@ -146,8 +153,9 @@ def _dependency_tree(answers: np.ndarray, shares: np.ndarray) -> list[int | None
         joint = _joint(answers[:, a], answers[:, b], shares) + 1e-9
         apart = joint.sum(1, keepdims=True) * joint.sum(2, keepdims=True)
         apart /= joint.sum((1, 2), keepdims=True)
-        penalty = 4 * math.log(shares.sum() + 2)
-        gain[a, b] = gain[b, a] = (joint * np.log(joint / apart)).sum() - penalty
+        net = (joint * np.log(joint / apart)).sum() - 4 * math.log(shares.sum() + 2)
+        if net > 0 and abs(_correlation(answers[:, a], answers[:, b], shares)) >= min_correlation:
+            gain[a, b] = gain[b, a] = net
 
     parents: dict[int, int | None] = {0: None}
     while len(parents) < count:
@@ -157,7 +165,7 @@ def _dependency_tree(answers: np.ndarray, shares: np.ndarray) -> list[int | None
     return [parents[j] for j in range(count)]
 
 
-def _class_weights(weights: np.ndarray, belief: np.ndarray) -> np.ndarray:
+def _class_weights(weights: np.ndarray, belief: np.ndarray | float) -> np.ndarray:
     return np.stack([weights * (1 - belief), weights * belief])
 
 

@@ -42,18 +42,24 @@ PERSONAL = {
         "~ [at] ~ [dot] ~|~ (at) ~ (dot) ~|~.~ [at] ~.~|~(at)~.~|~[at]~[dot]~",
     ),
 }
-# Look-alikes that are not personal data.
+# Look-alikes that are not personal data: capitalised words, and numbers and codes.
 HARMLESS = (
-    "|||in|on|by|is|the|version|order|ISBN|released on|Date:|page|token =|licensed under the",
-    "^ ^|^ ^ ^|^ ^,|^-^|#|##|###|####|#.#|#.##.#|20##-0#-1#|1#/0#/20##|1# & 20##|& 1#, 20##|"
-    "$##.##|###-#-####-####-#|####-####|##:##|################|#### #### #### ####|"
-    '###.###.###.###|"%%%%%%%%%%%%%%%%%%%%"|## ^|### ~ ~|(~)|[#]|~.~|https://~.~/~|~_~',
+    (
+        "|^|^.|^.|^.|^,|^:|~.|~ ~|by|is|by.|is.|By.|Is.|~ by|~ is|licensed under the",
+        "^|^|^ ^|^ ^|^ ^ ^|^ ^-^|^. ^|^, ^|^. ^. ^. ^. ^.|" + " ".join("^" * 16),
+    ),
+    (
+        "|||in|on|version|order|ISBN|released on|Date:|page|token =",
+        "#|##|###|####|#.#|#.##.#|20##-0#-1#|1#/0#/20##|1# & 20##|& 1#, 20##|$##.##|"
+        "###-#-####-####-#|####-####|##:##|################|#### #### #### ####|###.###.###.###|"
+        '"%%%%%%%%%%%%%%%%%%%%"|## ^|#### ^ ^|### ~ ~|(~)|[#]|~.~|https://~.~/~|~_~',
+    ),
 )
 _FUNCTION_WORDS = "the of and to a in is it on by at for der die und de la le et el en que y".split()
 _LETTERS = string.ascii_lowercase + "aeiouäéñ"
 
 
-def starter_examples(spark: SparkSession, count: int = 2_000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
     """``count`` sentences with their ``spans``; about half hold personal data."""
     rng = random.Random(seed)
     rows = [_example(rng) for _ in range(count)]
@@ -61,8 +67,9 @@ def starter_examples(spark: SparkSession, count: int = 2_000, seed: int = 0) ->
 
 
 def _example(rng: random.Random) -> dict:
-    kind = rng.choice([*PERSONAL, "name", "name", *[None] * 7])
-    cue, form = (rng.choice(options.split("|")) for options in PERSONAL.get(kind, HARMLESS))
+    kind = rng.choice([*PERSONAL, "name", "name", *[None] * 10])
+    template = PERSONAL[kind] if kind else rng.choice(HARMLESS)
+    cue, form = (rng.choice(options.split("|")) for options in template)
     value = re.sub("[#%~^&]", lambda slot: _fill(slot[0], rng), form)
     before = " ".join([*_filler(rng), *cue.split(), ""])
     after = " ".join([rng.choice(["", "", ".", ","]), *_filler(rng)])
@@ -82,9 +89,13 @@ def _word(rng: random.Random) -> str:
 
 
 def _filler(rng: random.Random) -> list[str]:
-    words = []
+    """A few words of short sentences, some shouted and some with stray marks."""
+    words, is_new_sentence = [], rng.random() < 0.1
     for _ in range(rng.randint(0, 6)):
         word = rng.choice(_FUNCTION_WORDS) if rng.random() < 0.4 else _word(rng)
-        [style] = rng.choices([str, str.capitalize, str.upper], [20, 3 * bool(words), 1])
-        words.append(style(word) + rng.choices(["", ".", ",", "!", ":"], [30, 4, 3, 1, 1])[0])
+        [style] = rng.choices([str.capitalize if is_new_sentence else str, str.upper], [20, 1])
+        stray = "".join(rng.choices(string.punctuation, k=2))
+        [mark] = rng.choices(["", ".", ",", "!", stray], [30, 6, 3, 1, 2])
+        words.append(style(word) + mark)
+        is_new_sentence = mark in (".", "!")
     return words

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.batches import apply_to_text, chunks, list_array, ship_code, struct_array
 from tarnhouse.llm.corpus import clean_text, sample_ids
 from tarnhouse.llm.label_model import LabelModel, fit_label_model, vote
+from tarnhouse.llm.lbfgs import dot, minimise
 from tarnhouse.llm.words import Words, mix
 from tarnhouse.runtime import materialize
 
@@ -35,6 +36,9 @@ MAX_TRAINING_ROWS = 10_000
 # Every word and stem is hashed to one of these, which bounds lexicons and weights.
 BUCKETS = 2**22
 STEM_BYTES = 6
+ITERATIONS = 50
+# Single terms are many and mostly noise, so they are held back more than the voters' counts.
+TERM_PENALTY, SIGNAL_PENALTY = 20.0, 0.05
 
 # Abusive English words by type. They are here to be detected.
 LEXICONS = {
@@ -90,7 +94,7 @@ class ToxicityModel:
     def _score_texts(self, texts: pa.Array) -> pa.Array:
         terms = _Terms(texts)
         rows, buckets, values = terms.features()
-        margins = _dense_features(terms.signals(self.listed)) @ self.signal_weights
+        margins = dot(_dense_features(terms.signals(self.listed)), self.signal_weights)
         margins += np.bincount(rows, self.term_weights[buckets] * values, len(texts))
         return pa.array(_sigmoid(margins))
 
@@ -225,39 +229,33 @@ def _dense_features(signals: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([np.ones(len(signals["n_words"])), *np.log1p(densities), *patterns])
 
 
-def _fit_classifier(
-    training: pa.Table, iterations: int = 60, term_penalty: float = 20.0, signal_penalty: float = 0.05
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy to the posteriors plus L2 penalties.
+def _fit_classifier(training: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Term and signal weights that minimise the cross-entropy to the posteriors, plus penalties.
 
-    The few signal weights take Newton steps. The many term weights take steps scaled by a bound on
-    their curvature. One empty, harmless text is added, so that no training set is without rows.
+    One empty, harmless text is added, so that no training set is without rows.
     """
     target = np.append(training["posterior"].to_numpy(), 0)
     dense = _dense_features({name: np.append(training[name].to_numpy(), 0) for name in _SIGNALS})
-    lengths = np.append(pc.list_value_length(training["buckets"]).to_numpy(), 0)
-    rows = np.repeat(np.arange(len(target)), lengths)
-    used, columns = np.unique(pc.list_flatten(training["buckets"]).to_numpy(), return_inverse=True)
-    values = pc.list_flatten(training["values"]).to_numpy()
-    row_sums = np.bincount(rows, values, len(target))
-
-    terms, signals, from_terms = np.zeros(len(used)), np.zeros(dense.shape[1]), 0.0
-    for _ in range(iterations):
-        scores = _sigmoid(dense @ signals + from_terms)
-        spread = scores * (1 - scores)
-        curvature = (dense.T * spread) @ dense + signal_penalty * np.eye(len(signals))
-        step = np.linalg.solve(curvature, dense.T @ (target - scores) - signal_penalty * signals)
-        signals += step / max(1.0, np.abs(step).max() / 2)
-
-        errors = target - _sigmoid(dense @ signals + from_terms)
-        slope = np.bincount(columns, errors[rows] * values, len(used)) - term_penalty * terms
-        bound = np.bincount(columns, (spread * row_sums)[rows] * values, len(used))
-        terms += slope / (bound + term_penalty)
-        from_terms = np.bincount(rows, terms[columns] * values, len(target))
-
+    rows = np.repeat(np.arange(len(training)), pc.list_value_length(training["buckets"]).to_numpy())
+    buckets, values = (pc.list_flatten(training[name]).to_numpy() for name in ("buckets", "values"))
+    is_used = np.zeros(BUCKETS, bool)
+    is_used[buckets] = True
+    columns, n_terms = (np.cumsum(is_used) - 1)[buckets], np.count_nonzero(is_used)
+    penalties = np.repeat([TERM_PENALTY, SIGNAL_PENALTY], [n_terms, dense.shape[1]])
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = dot(dense, weights[n_terms:])
+        margins += np.bincount(rows, weights[columns] * values, len(dense))
+        errors, pull = _sigmoid(margins) - target, penalties * weights
+        slope = np.append(np.bincount(columns, errors[rows] * values, n_terms), dot(errors, dense))
+        loss = np.logaddexp(0, margins).sum() - dot(target, margins) + dot(pull, weights) / 2
+        return loss, slope + pull
+
+    squares = np.append(np.bincount(columns, values**2, n_terms), (dense**2).sum(0))
+    weights = minimise(objective, squares / 100 + penalties, ITERATIONS)
     term_weights = np.zeros(BUCKETS, np.float32)
-    term_weights[used] = terms
-    return term_weights, signals
+    term_weights[is_used] = weights[:n_terms]
+    return term_weights, weights[n_terms:]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
