@@ -50,7 +50,7 @@ class Overlap:
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document and item that it holds: ``doc_id``, ``item_id``, ``coverage``, ``tiles``.
+    """A row per document and item that it holds: ``doc_id``, ``item_id``, ``coverage``, ``tiles``.
 
     A tile has the code point range ``start`` to ``end`` in the document, the number of its first
     ``item_token`` and its ``n_tokens``. Tiles are listed longest first.

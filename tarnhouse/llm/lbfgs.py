@@ -14,7 +14,7 @@ LONGEST_STEP = 2.0
 
 
 def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` on one thread. Beside a busy JVM, BLAS threads take ten times as long at this size."""
+    """``a @ b`` on one thread. At this size, BLAS threads only fight the JVM for the cores."""
     left, right = "ij"[-a.ndim :], "jk"[: b.ndim]
     return np.einsum(f"{left},{right}", a, b)
 

@@ -45,8 +45,8 @@ class Mixture:
     def usage(self) -> DataFrame:
         """Per document: its ``size``, its source's size and ``target``, and the words ``taken``."""
         taken = self.pieces.groupBy("row_key").agg(F.sum("n_words").alias("taken"))
-        rows = lookup(self.sizes, self.sources, "source_key", "inner").join(taken, "row_key", "left")
-        return rows.selectExpr(
+        rows = lookup(self.sizes, self.sources, "source_key", "inner")
+        return rows.join(taken, "row_key", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
@@ -60,7 +60,7 @@ class Mixture:
         wanted = self.pieces.groupBy("doc_id", "content").agg(F.collect_list(piece).alias("pieces"))
         # Keys are structs, in which null equals null.
         key = F.struct("doc_id", "content").alias("key")
-        texts = self.docs.select("doc_id", "source", "text", _content()).select(key, "source", "text")
+        texts = self.docs.select(F.struct("doc_id", _content()).alias("key"), "source", "text")
         words = F.regexp_extract_all("text", F.lit(f"(?:\\A[{SPACES}]++)?{WORD}[{SPACES}]*"), 0)
         cut = "array_join(slice(words, p.first_word + 1, p.n_words), '')"
         return (

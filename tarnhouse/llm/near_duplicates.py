@@ -8,13 +8,13 @@
 3. Overlapping documents form neighbourhoods around their most typical member, the hub. Pairs are
    never listed for a long list, so a huge group of copies costs rows in proportion to its size.
 4. Neighbourhoods are dealt into bounded blocks, each with a copy of the hub. There the union-sketch
-   estimate filters and exact Jaccard similarity verifies, skipping pairs that are already connected.
+   estimate filters and exact Jaccard similarity verifies, skipping pairs already connected.
 5. Members that did not reach the hub are compared with all other blocks, so no link is lost. Only
    this step grows faster than its input: by such members times the size of their neighbourhood.
 
-Rows that share a ``doc_id`` are one document: it has the links of all its texts. Rows without an id,
-without text or without words are linked with nothing. Texts of any length are compared whole, and
-an empty table gives an empty one.
+Rows that share a ``doc_id`` are one document: it has the links of all its texts. Rows without an
+id, without text or without words are linked with nothing. Texts of any length are compared whole,
+and an empty table gives an empty one.
 """
 
 from __future__ import annotations

@@ -83,7 +83,7 @@ def train_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Per row of ``docs``: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``is_base``.
+    """Per row: ``doc_id``, and ``spans`` of ``kind``, ``start``, ``end`` and ``is_base``.
 
     Offsets are code points, ``end`` exclusive. Spans are sorted by start, then by kind in the order
     of ``BASE_FORMS`` with added spans last. An added span within a base span is left out.

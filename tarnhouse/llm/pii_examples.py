@@ -55,7 +55,9 @@ HARMLESS = (
         '"%%%%%%%%%%%%%%%%%%%%"|## ^|#### ^ ^|### ~ ~|(~)|[#]|~.~|https://~.~/~|~_~',
     ),
 )
-_FUNCTION_WORDS = "the of and to a in is it on by at for der die und de la le et el en que y".split()
+_FUNCTION_WORDS = (
+    "the of and to a in is it on by at for der die und de la le et el en que y"
+).split()
 _LETTERS = string.ascii_lowercase + "aeiouäéñ"
 
 

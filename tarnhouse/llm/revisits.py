@@ -30,7 +30,7 @@ from tarnhouse.operators.skew import HotKeys, lookup
 from tarnhouse.runtime import materialize
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
-# Headers that a 304 may not change: those of one connection and those that describe the stored body.
+# Headers that a 304 may not change: those of one connection, and those that describe the body.
 PROTECTED_HEADERS = (
     "connection", "keep-alive", "proxy-authenticate", "proxy-authentication-info",
     "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
@@ -43,6 +43,7 @@ TRACKING_PARAMETERS = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)(=|$)"
 # Microseconds per second and seconds per day: the steps by which a URL's history is cut up.
 _TIME_STEPS = (1_000_000, 86_400)
 _URL = r"(?is)^https?://(?:[^/?#]*@)?(?:www\.)?([^/?#]+)([^?#]*)(?:\?([^#]*))?"
+_STATUS_LINE = r"^HTTP/\S+ (\d{3})"
 _VERSION = ["url", "response"]
 
 
@@ -80,7 +81,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
             field("WARC-Profile").alias("profile"),
             field("WARC-Target-URI").alias("target_uri"),
             field("WARC-Date").try_cast("timestamp").alias("warc_date"),
-            F.regexp_extract(http_head, r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("http_status"),
+            F.regexp_extract(http_head, _STATUS_LINE, 1).try_cast("int").alias("http_status"),
             headers.alias("http_headers"),
             F.substr("record", warc_bytes + http_bytes + 1, body_bytes).alias("payload"),
         )
@@ -129,11 +130,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.expr("coalesce(payload, X'') AS payload"),
     )
 
-    index = materialize(
-        captures.drop("payload").withColumn("headers", F.expr("if(response IS NULL, headers, NULL)"))
-    )
+    revisit_headers = F.expr("if(response IS NULL, headers, NULL)")
+    index = materialize(captures.drop("payload").withColumn("headers", revisit_headers))
     is_complete = "url IS NOT NULL AND at IS NOT NULL"
-    instants = index.where(is_complete).groupBy("url", "at").agg(F.max("response").alias("response"))
+    latest = F.max("response").alias("response")
+    instants = index.where(is_complete).groupBy("url", "at").agg(latest)
     revisits = index.where("response IS NULL").drop("response")
     matched = materialize(
         lookup(
@@ -154,14 +155,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return union_all(
         [
             checked,
-            matched.where("response IS NULL").withColumn("resolution", F.lit("no_earlier_response")),
-            revisits.where(f"NOT ({is_complete})").withColumn("resolution", F.lit("incomplete")),
+            matched.where("response IS NULL").selectExpr("*", "'no_earlier_response' resolution"),
+            revisits.where(f"NOT ({is_complete})").selectExpr("*", "'incomplete' resolution"),
         ]
     ).select(
         "record_id", "url", "warc_date", "resolution",
         F.col("response.record_id").alias("response_id"),
         F.col("response.warc_date").alias("response_date"),
-        F.when(is_resolved, _merge_headers(F.col("stored"), F.col("headers"))).alias("http_headers"),
+        F.when(is_resolved, _merged(F.col("stored"), F.col("headers"))).alias("http_headers"),
         F.when(is_resolved, F.col("payload")).alias("payload"),
     )
 
@@ -203,7 +204,7 @@ def _check_validators(stored: Column, fresh: Column) -> Column:
     )
 
 
-def _merge_headers(stored: Column, fresh: Column) -> Column:
+def _merged(stored: Column, fresh: Column) -> Column:
     """The stored headers that the revisit does not replace, then its permitted ones."""
     per_connection = F.split(F.lower(F.ifnull(_header(fresh, "connection"), F.lit(""))), r"\s*,\s*")
     barred = F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection)
@@ -213,6 +214,6 @@ def _merge_headers(stored: Column, fresh: Column) -> Column:
     kept = F.reduce(
         F.array(names),
         stored,
-        lambda headers, new: F.filter(headers, lambda h: ~F.array_contains(new, F.lower(h["name"]))),
+        lambda old, new: F.filter(old, lambda h: ~F.array_contains(new, F.lower(h["name"]))),
     )
     return F.concat(kept, updates)

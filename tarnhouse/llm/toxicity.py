@@ -126,9 +126,9 @@ def fit_toxicity(
 
     features = apply_to_text(_feature_lists, "buckets array<int>, values array<float>")
     described = sample.select("*", signals.alias("of"), features.alias("terms")).select("*", "of.*")
-    posterior = F.coalesce(F.col("toxic").cast("double"), voters.posterior(votes)).alias("posterior")
-    training = described.select("doc_id", posterior, *_SIGNALS, "terms.*").toArrow()
-    return ToxicityModel(voters, listed, *_fit_classifier(training.sort_by("doc_id")))
+    posterior = F.coalesce(F.col("toxic").cast("double"), voters.posterior(votes))
+    training = described.select("doc_id", posterior.alias("posterior"), *_SIGNALS, "terms.*")
+    return ToxicityModel(voters, listed, *_fit_classifier(training.toArrow().sort_by("doc_id")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -111,7 +111,7 @@ def build_index(
     written = (
         entries.withColumn("shard", F.pmod("digest", F.lit(shard_count)))
         .groupBy("shard")
-        .applyInArrow(lambda shard: _write_shard(shard, prefix), "shard long, file string, size long")
+        .applyInArrow(lambda rows: _write_shard(rows, prefix), "shard long, file string, size long")
         .collect()
     )
 
@@ -126,7 +126,7 @@ def build_index(
 
 
 def judge_urls(pages: DataFrame, index: DigestIndex, default: str = "allow") -> DataFrame:
-    """Per page: ``page_id``, the ``host`` and ``path`` of its ``url``, a ``rule`` and a ``verdict``.
+    """Per page: ``page_id``, the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
     rule, written as host and path, wins; of equally long ones a block, and then the longer host.
@@ -134,9 +134,8 @@ def judge_urls(pages: DataFrame, index: DigestIndex, default: str = "allow") ->
     """
     host = _lower_ascii(F.regexp_extract(clean_text("url"), _URL, 1)).alias("host")
     path = F.regexp_extract(clean_text("url"), _URL, 2).alias("path")
-    best = apply_arrow(
-        partial(_best_rules, index=index), "rule string, verdict string", F.col("host"), F.col("path")
-    )
+    best_rules = partial(_best_rules, index=index)
+    best = apply_arrow(best_rules, "rule string, verdict string", F.col("host"), F.col("path"))
     return (
         pages.select("page_id", host, path)
         .withColumn("best", best)
@@ -150,7 +149,8 @@ def _lower_ascii(text: Column | str) -> Column:
 
 
 def _entries(rules: DataFrame) -> DataFrame:
-    checked = "if(verdict IN ('allow', 'block'), verdict, raise_error('Unknown verdict ' || verdict))"
+    refusal = "raise_error('Unknown verdict ' || verdict)"
+    checked = f"if(verdict IN ('allow', 'block'), verdict, {refusal})"
     usable = (
         rules.where("verdict IS NOT NULL")
         .select(_lower_ascii("host"), F.ifnull("path", F.lit("")), F.expr(checked))
@@ -185,7 +185,7 @@ def _write_shard(shard: pa.Table, prefix: str) -> pa.Table:
 
 
 def _best_rules(hosts: pa.Array, paths: pa.Array, index: DigestIndex) -> pa.StructArray:
-    """First look up each host's domains, then its path cut at the lengths that they have rules of."""
+    """Look up each host's domains, then its path cut at the lengths that they have rules of."""
     domains = []
     for row, host in enumerate(hosts.to_pylist()):
         labels = host.rsplit(".", index.max_labels)

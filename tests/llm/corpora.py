@@ -11,7 +11,8 @@ DOCS = "doc_id long, text string, source string"
 # Names that operators use for columns of their own.
 CLASHING = (
     "kept", "size", "score", "spans", "of", "row", "row_key", "content", "words", "matches",
-    "n_words", "host", "best", "turn", "document", "toxic", "is_chosen", "text_hash", "_salt", "a.b",
+    "n_words", "host", "best", "turn", "document", "toxic", "is_chosen", "text_hash", "_salt",
+    "a.b",
 )
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri so tü va".split()

@@ -91,7 +91,8 @@ def test_empty_tables(spark, rows, items):
 def test_the_job_flags_the_documents_that_quote_an_item(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     items = [" ".join(tokens(row["text"])) for row in read_rows(data_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(tokens(row["text"])) for row in read_rows(data_dir, "documents")}
+    rows = read_rows(data_dir, "documents")
+    texts = {row["doc_id"]: " ".join(tokens(row["text"])) for row in rows}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     flagged = jobs.benchmark_contamination(spark, data_dir).where("contaminated").collect()
     assert quoting and {row.doc_id for row in flagged if len(row.tiles) == row.coverage} == quoting

@@ -53,7 +53,7 @@ def test_the_training_mixture_of_odd_rows_meets_its_targets_natively(spark, as_i
     weights = {source: [3, 1, 2][n % 3] for n, source in enumerate(in_order)}
     mixture = jobs.training_mixture(documents(spark, rows))
     usage = mixture.usage().collect()
-    assert bag([row[:3] for row in usage]) == bag([(n, len(words_of(t)), sizes[s]) for n, t, s in rows])
+    assert bag(row[:3] for row in usage) == bag((n, len(words_of(t)), sizes[s]) for n, t, s in rows)
     assert_meets(usage, reshared_targets(sizes, weights, 1.5 * sum(sizes.values()), 2), 2)
     pieces = mixture.texts().collect()
     assert sum(len(words_of(piece.text)) for piece in pieces) == sum(row.taken for row in usage)
@@ -84,8 +84,9 @@ def test_blocks_are_equal_evenly_scheduled_and_made_of_the_documents_words(spark
         assert all(abs(seen[s] - count * shares[s] / len(source_of)) < 4 for s in shares)
 
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert bag(mix_sources(documents(spark, ROWS[::-1]), weights, **options).texts()) == bag(pieces)
-    assert bag(mix_sources(documents(spark, ROWS), weights, seed=1, **options).texts()) != bag(pieces)
+        rerun = bag(mix_sources(documents(spark, ROWS[::-1]), weights, **options).texts())
+    reseeded = bag(mix_sources(documents(spark, ROWS), weights, seed=1, **options).texts())
+    assert rerun == bag(pieces) != reseeded
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]])

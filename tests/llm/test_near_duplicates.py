@@ -62,7 +62,7 @@ def families():
     "similarity, block_documents, settings",
     [(Similarity(3, 0.85), 8, {}), (Similarity(), 128, AS_IF_LARGE)],
 )
-def test_groups_equal_brute_force_however_they_are_dealt(spark, similarity, block_documents, settings):
+def test_groups_equal_brute_force_in_any_blocks(spark, similarity, block_documents, settings):
     rows = families() + odd_rows()
     with session_settings(spark, settings):
         found = bag(find_near_duplicates(documents(spark, rows), similarity, block_documents))

@@ -19,6 +19,9 @@ from tarnhouse.llm.pii_examples import SCHEMA, starter_examples
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag, frame, read_rows
 
+KINDS = ("email", "ip", "card", "phone")
+LONG_RUNS = "7" * 200_000 + " " + "x" * 200_000
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -81,24 +84,27 @@ def test_base_spans_equal_the_plain_patterns(spark, tagger):
     parts += ["10.0.0.1", "4111 1111 1111 1111", "555-0100", "4111111111111111"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randint(1, 25))), "web") for n in range(1_500)]
     found = dict(find_personal_data(documents(spark, rows), tagger).collect())
-    assert {span.kind for spans in found.values() for span in spans} >= {"email", "ip", "card", "phone"}
+    assert {span.kind for spans in found.values() for span in spans} >= set(KINDS)
     for doc_id, text, _ in rows:
         assert [span[:3] for span in found[doc_id] if span.is_base] == base_spans(text), text
 
 
 def test_redaction_adds_names_and_leaves_clean_and_odd_rows_alone(spark, tagger):
     changes = {
-        "é😀 Ask Dr. Alice Moreau, or call (415) 555-0100.": "é😀 Ask Dr. [NAME], or call [LOCAL_PHONE].",
+        "é😀 Ask Dr. Alice Moreau, or call (415) 555-0100.": (
+            "é😀 Ask Dr. [NAME], or call [LOCAL_PHONE]."
+        ),
         "He lives at 12 Maple Street with tom@example.org": "He lives at [ADDRESS] with [EMAIL]",
         "ring +1 (415) 555-0100 or 10.0.0.1@example.org": "ring [PHONE] or [EMAIL]",
-        "7" * 200_000 + " " + "x" * 200_000 + " a@b.c 1.2": "7" * 200_000 + " " + "x" * 200_000 + " [EMAIL] 1.2",
+        f"{LONG_RUNS} a@b.c 1.2": f"{LONG_RUNS} [EMAIL] 1.2",
     }
     clean = ["Licensed under the Apache License, Version 2.0.", *(prose(n, 300) for n in range(30))]
     rows = [(n, text, "web") for n, text in enumerate([*changes, *clean])] + odd_rows()
     docs = documents(spark, rows)
     redacted = redact(docs, tagger)
     assert redacted.columns == docs.columns
-    assert bag(redacted.select("doc_id", "text")) == bag([(n, changes.get(t, t)) for n, t, _ in rows])
+    expected = [(doc_id, changes.get(text, text)) for doc_id, text, _ in rows]
+    assert bag(redacted.select("doc_id", "text")) == bag(expected)
 
 
 @pytest.mark.parametrize("examples", [[], [(None, None), ("a b", [None, (None, 0, 1)])]])
@@ -114,7 +120,7 @@ def test_the_job_digests_the_base_spans_of_every_document(spark, data_root):
     expected = []
     for row in read_rows(data_dir, "documents"):
         spans = base_spans(row["text"])
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         written = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((row["doc_id"], *counts, hashlib.sha256(written.encode()).hexdigest()))
     report = jobs.personal_data(spark, data_dir).collect()

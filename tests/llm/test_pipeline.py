@@ -20,7 +20,8 @@ PLANTED = [
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -31,9 +32,10 @@ def test_stages_remove_or_change_only_their_own_cases(spark, data_dir):
         docs = materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == columns
         ids.append([row.doc_id for row in docs.where("doc_id < 200").orderBy("doc_id").collect()])
-    assert ids == [[*range(30), *planted] for planted in ([101, 102, 103], [102, 103], [103], [103])]
+    assert ids == [[*range(30), *left] for left in ([101, 102, 103], [102, 103], [103], [103])]
     redacted = docs.where("doc_id = 103").first()
-    assert redacted.text.endswith("Write to [EMAIL] today.") and redacted.n_chars == len(redacted.text)
+    assert redacted.text.endswith("Write to [EMAIL] today.")
+    assert redacted.n_chars == len(redacted.text)
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
     total = sum(len(words_of(row.text)) for row in docs.collect())
@@ -42,5 +44,6 @@ def test_stages_remove_or_change_only_their_own_cases(spark, data_dir):
 
 @pytest.mark.parametrize("rows, mixed", [([], set()), (CLEAN[:5] + PLANTED[1:3], set(range(5)))])
 def test_a_run_chains_all_stages(spark, data_dir, rows, mixed):
-    frame(spark, DOCS, [(n, text, "web") for n, text, _ in rows]).write.parquet(f"{data_dir}/documents.parquet")
+    docs = frame(spark, DOCS, [(doc_id, text, "web") for doc_id, text, _ in rows])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, data_dir).collect()} == mixed

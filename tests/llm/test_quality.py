@@ -9,7 +9,9 @@ from tarnhouse.llm.quality import RULES, Rule, fit_rules, keep_good_documents, s
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import assert_matches_sql, bag, plan_of
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 CLEAN = [(n, prose(n, 60 + 3 * n), "web") for n in range(120)]
 # Made-up junk: decorated, tabulated and shouted versions of ordinary prose.

@@ -37,13 +37,14 @@ def test_the_latest_earlier_full_response_is_found_also_for_a_hot_url(spark, as_
     urls = ["http://hot/", "http://hot/", "http://a/", "http://b/", None]
     times = [None, *(d * 86_400 + s for d in (-1, 0, 1, 40) for s in (0, 0.25, 0.5, 1, 86_399))]
     responses = [
-        (f"r{n}", rng.choice(urls), rng.choice(times), rng.choice([200, 200, 404])) for n in range(50)
+        (f"r{n}", rng.choice(urls), rng.choice(times), rng.choice([200, 200, 404]))
+        for n in range(50)
     ]
     revisits = [(f"v{n}", rng.choice(urls), rng.choice(times)) for n in range(150)]
     revisits += [("crowd", "http://hot/", 86_401)] * 40
     expected = []
     for name, url, at in revisits:
-        full = [(t, r) for r, u, t, status in responses if (u, status) == (url, 200) and t is not None]
+        full = [(t, r) for r, u, t, code in responses if (u, code) == (url, 200) and t is not None]
         if None in (url, at):
             expected.append((name, "incomplete", None, None))
         elif earlier := [(t, r) for t, r in full if t < at]:
@@ -52,7 +53,8 @@ def test_the_latest_earlier_full_response_is_found_also_for_a_hot_url(spark, as_
             expected.append((name, "no_earlier_response", None, None))
     records = [response(r, u, t, None, r.encode(), status) for r, u, t, status in responses * 2]
     found = resolve(spark, records + [revisit(*row) for row in revisits])
-    assert bag(found.selectExpr("record_id", "resolution", "response_id", "string(payload)")) == bag(expected)
+    outcomes = found.selectExpr("record_id", "resolution", "response_id", "string(payload)")
+    assert bag(outcomes) == bag(expected)
 
 
 def test_validators_decide_and_only_permitted_headers_are_merged(spark):
@@ -66,20 +68,23 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
         "other date": ([date], [("Last-Modified", "Friday")], "validator_mismatch"),
         "one-sided": ([tag], [None, (None, "x")], "no_common_validator"),
     }
-    stored = [("Content-Length", "9"), ("Vary", "a"), ("Vary", "b"), ("X-Hop", "old"), ("Server", "s")]
-    fresh = [("content-length", "0"), ("VARY", "c"), ("Connection", "close, X-Hop"), ("X-Hop", "new")]
+    stored = [("Content-Length", "9"), ("Vary", "a"), ("Vary", "b"), ("Hop", "old"), ("Via", "s")]
+    fresh = [("content-length", "0"), ("VARY", "c"), ("Connection", "close, Hop"), ("Hop", "new")]
     large = bytes(range(256)) * 8_000
     records = [response(None, "https://www.Site.org:443?b=1&a=2", 1, stored, large)]
-    records += [revisit("merge", "http://site.org/?a=2&utm_source=x&b=1#top", 2, fresh, profile=None)]
+    records += [revisit("merge", "http://site.org/?a=2&utm_id=x&b=1#top", 2, fresh, profile=None)]
     records += [revisit("other kind", "http://site.org/", 2, profile="identical-payload-digest")]
     for n, (name, (old, new, _)) in enumerate(cases.items()):
-        records += [response("r", f"http://{n}/", 1, old, None), revisit(name, f"http://{n}/", 2, new)]
+        url = f"http://{n}/"
+        records += [response("r", url, 1, old, None), revisit(name, url, 2, new)]
 
     found = {row.record_id: row for row in resolve(spark, records).collect()}
     merged = found.pop("merge")
-    assert merged.http_headers == [stored[0], *stored[3:], ("VARY", "c")] and merged.payload == large
+    assert merged.http_headers == [stored[0], *stored[3:], ("VARY", "c")]
+    assert merged.payload == large
     assert {name: (row.resolution, row.payload) for name, row in found.items()} == {
-        name: (result, b"" if result == "resolved" else None) for name, (*_, result) in cases.items()
+        name: (result, b"" if result == "resolved" else None)
+        for name, (*_, result) in cases.items()
     }
 
 
@@ -98,10 +103,13 @@ def test_raw_records_are_parsed_with_their_exact_payload(spark):
     body = b"\xff\x00\r\n\r\nbinary\r\n\r\n"
     block = b"HTTP/1.1 200 OK\r\nETag:  \"1\"\r\nLink: <a:b>;\r\n\trel=c\r\n\r\n" + body
     head = (
-        "WARC/1.0\r\nwarc-type: Response\r\nWARC-Record-ID: <urn:1>\r\nWARC-Target-URI: <http://é/>\r\n"
+        "WARC/1.0\r\nwarc-type: Response\r\nWARC-Record-ID: <urn:1>\r\n"
+        "WARC-Target-URI: <http://é/>\r\n"
         f"WARC-Date: 1970-01-01T00:00:01.5Z\r\nContent-Length: {len(block)}\r\n\r\n"
     )
-    raw = frame(spark, "record binary", [(head.encode() + block + b"\r\n\r\n",), (b"\xfe",), (None,)])
+    record = head.encode() + block + b"\r\n\r\n"
+    # The second record is corrupted on purpose.
+    raw = frame(spark, "record binary", [(record,), (b"\xfe",), (None,)])
     parsed = parse_records(raw).withColumn("warc_date", F.unix_millis("warc_date")).collect()
     headers = [("ETag", '"1"'), ("Link", "<a:b>; rel=c")]
     assert parsed[0] == ("urn:1", "response", None, "http://é/", 1_500, 200, headers, body)

@@ -43,7 +43,7 @@ def findings(seed, count):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    unusable = [(None, None, None, None, True), ("a", "b", "c", "d", None), (None, None, "", None, False)]
+    unusable = [(*[None] * 4, True), ("a", "b", "c", "d", None), (None, None, "", None, False)]
     return train_forest(frame(spark, FINDINGS, findings(0, 600) + unusable), trees=10)
 
 
@@ -54,7 +54,7 @@ def test_held_out_findings_are_told_apart(spark, forest):
 
 def test_features_of_a_candidate(spark):
     row = frame(spark, FINDINGS, [("docs/.env", 'my_token = "', "userXq99", '" # sha', None)])
-    found = row.select(F.struct(*[value.alias(name) for name, value in features().items()])).first()[0]
+    found = row.select(*[value.alias(name) for name, value in features().items()]).first()
     assert found.asDict() == {
         "length": 8, "class_changes": 4 / 8, "letter_digit_changes": 1 / 8, "case_changes": 1 / 8,
         "vowel_changes": 3 / 8, "repeats": 1 / 8, "digits": 2 / 8, "hex_digits": 3 / 8,

@@ -24,9 +24,9 @@ def encoded(model_path, rows):
 
 
 @pytest.mark.parametrize("common_pretokens", [0, 200])
-def test_counts_are_exact_however_the_join_is_split(spark, as_if_large, model_path, common_pretokens):
+def test_counts_are_exact_in_both_joins(spark, as_if_large, model_path, common_pretokens):
     rng = random.Random(1)
-    parts = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁", "the", "ing", "é", "€", "漢", "😀", ".", "7"]
+    parts = ["  ", " " * 17, "\r\n", "the", "ing", *" \n\t▁é€漢😀.7"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randint(1, 30))), "web") for n in range(300)]
     rows += [(300 + n, prose(n, 200), "web") for n in range(20)] + odd_rows()
     counts = count_tokens(documents(spark, rows), model_path, common_pretokens)

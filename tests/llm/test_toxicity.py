@@ -55,10 +55,11 @@ def test_labels_bring_in_words_that_no_lexicon_has_and_odd_rows_get_scores(spark
 def test_empty_tables(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).isEmpty()
-    assert not flagged(score_toxicity(documents(spark, [(1, prose(1, 50), "web")]), model).collect())
+    harmless = documents(spark, [(1, prose(1, 50), "web")])
+    assert not flagged(score_toxicity(harmless, model).collect())
 
 
-def test_the_job_is_accurate_on_held_out_labels_and_never_learns_from_them(spark, data_root, tmp_path):
+def test_the_job_is_accurate_on_held_out_labels_without_learning_them(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
     scores = spark.createDataFrame(jobs.document_toxicity(spark, data_dir).toArrow())
     labelled = scores.join(load(spark, data_dir, "labels"), "doc_id")

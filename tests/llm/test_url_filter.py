@@ -67,7 +67,8 @@ def test_an_unknown_verdict_is_refused(spark):
 
 def test_empty_tables(spark):
     index = build_index(frame(spark, RULES, []))
-    assert judge_urls(frame(spark, PAGES, [(1, "x://a/")]), index).first() == (1, "a", "/", None, "allow")
+    [page] = judge_urls(frame(spark, PAGES, [(1, "x://a/")]), index).collect()
+    assert page == (1, "a", "/", None, "allow")
     assert judge_urls(frame(spark, PAGES, []), index).isEmpty()
 
 
