@@ -46,7 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return pieces of text, to be read by ``slot`` and ``offset``. Texts without words give none."""
+    """Return pieces of text, to be read by ``slot`` and ``offset``. Wordless texts give none."""
     return training_mixture(docs).texts()
 
 
