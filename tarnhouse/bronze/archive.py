@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,22 @@ TICKET_HEADERS = (
 _PROMOTION_FIELDS = "order_id bigint, coupon struct<code: string, percent: variant>, gift boolean"
 
 
-def archive_lines(listing: Listing, table: Table) -> Version:
+def archive_lines(
+    listing: Listing, table: Table, properties: Mapping[str, Any] | None = None
+) -> Version:
     """Append every line of the files that the table does not hold yet, unparsed."""
-    return table.write(read_lines(_not_yet_in(table, listing)))
+    return table.write(read_lines(_not_yet_in(table, listing)), properties=properties)
 
 
-def archive_csv(listing: Listing, table: Table, headers: Sequence[str]) -> Version:
+def archive_csv(
+    listing: Listing,
+    table: Table,
+    headers: Sequence[str],
+    properties: Mapping[str, Any] | None = None,
+) -> Version:
     """Append every record of the new CSV files as text, under the snake case of its header."""
-    return table.write(read_csv_records(_not_yet_in(table, listing), column_names(headers)))
+    records = read_csv_records(_not_yet_in(table, listing), column_names(headers))
+    return table.write(records, properties=properties)
 
 
 def column_names(headers: Sequence[str]) -> Mapping[str, str]:

@@ -19,7 +19,11 @@ from tarnhouse.functions.sql import quote_name, quote_text
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyyMMdd")
 
 _DATE_FIELDS = ("yyyy", "MM", "dd")
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# A calendar date and a time to the hour or finer, in the basic or the extended format, and a zone.
+_ISO_INSTANT = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -50,11 +54,15 @@ def _date_sql(column: str, written: str) -> str:
 
 def parse_instant(column: str) -> Column:
     """Read an ISO 8601 date and time with ``Z`` or an offset as UTC; anything else is null."""
-    text = quote_name(column)
-    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
-    micros = f"unix_micros(try_cast({with_seconds} AS TIMESTAMP))"
-    is_iso = f"{text} RLIKE {quote_text(_ISO_INSTANT)}"
-    return F.expr(f"if({is_iso}, timestampadd(MICROSECOND, {micros}, {_EPOCH}), NULL)")
+    text, pattern = quote_name(column), quote_text(_ISO_INSTANT)
+    extended = rf"regexp_replace({text}, {pattern}, r'$1-$2-$3T$4:$5:$6.$7\0$8')"
+    filled = f"replace(replace({extended}, '::', ':00:'), ':.', ':00.')"
+    return from_instant(f"if({text} RLIKE {pattern}, try_cast({filled} AS TIMESTAMP), NULL)")
+
+
+def from_instant(timestamp: str) -> Column:
+    """The UTC time of a SQL expression that gives a timestamp with time zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({timestamp}), {_EPOCH})")
 
 
 def hour_start(column: str) -> Column:

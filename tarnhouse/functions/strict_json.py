@@ -2,19 +2,28 @@
 
 ``from_json`` coerces numbers to text, accepts single quotes and ignores whatever follows the
 first value. Here a text counts only if it is one complete JSON object, and a field of the wrong
-type becomes null without affecting its neighbours.
+type becomes null without affecting its neighbours. Spark's parser gives up on values nested
+more than 1,000 deep, so such a text does not count as an object.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.functions.sql import computed_once, quote_name
+from tarnhouse.functions.sql import computed_once, quote_name, quote_text
+from tarnhouse.runtime import session_settings
+
+# What stands between the quotes of a JSON string, as a regular expression.
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The parser refuses numbers of over 1,000 characters. Cut to this many digits in each of its three
+# parts, a number is still too large for every column, or else rounds as before.
+_LONG_DIGITS = rf'("{STRING_BODY}"?)|(\d{{320}})\d++'
 
-# Parsed as the array element after the object: if it is found there, nothing trailed the object.
-_END_MARKER = "end-of-text-5d1c9b7e"
+_SETTING_LOCK = threading.Lock()
 
 # The VARIANT types that a column of each Spark type accepts.
 _ACCEPTED_TYPES = {
@@ -32,13 +41,15 @@ def with_json_fields(df: DataFrame, column: str, schema: str = "struct<>") -> Da
 
     Also adds ``is_json_object``; where it is false, all fields are null. Field names are
     case-sensitive, decimals round half up and a number too large for its column is null. Of a
-    repeated key the last counts, which Spark offers only as a session setting: this function
-    switches ``spark.sql.variant.allowDuplicateKeys`` on.
+    repeated key the last counts.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    declared = T.StructType.fromDDL(schema)
-    parsed = F.expr(f"""try_parse_json('[' || {quote_name(column)} || ',"{_END_MARKER}"]')""")
-    is_complete = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}'"
+    declared, text = T.StructType.fromDDL(schema), quote_name(column)
+    shortened = f"regexp_replace({text}, {quote_text(_LONG_DIGITS)}, '$1$2')"
+    readable = f"if(octet_length({text}) > 1000, {shortened}, {text})"
+    # No text can hold its own hash. If that is the next array element, nothing trailed the object.
+    wrapped = f"""'[' || {readable} || ',"' || xxhash64({text}) || '"]'"""
+    parsed = try_parse(df.sparkSession, wrapped)
+    is_complete = f"try_variant_get(_parsed, '$[1]', 'string') = string(xxhash64({text}))"
     untyped = f"try_variant_get(_parsed, '$[0]', '{_untyped(declared)}')"
     fields = [
         f"{_typed(f'_object.{quote_name(field.name)}', field.dataType)} AS {quote_name(field.name)}"
@@ -51,6 +62,20 @@ def with_json_fields(df: DataFrame, column: str, schema: str = "struct<>") -> Da
     )
 
 
+def try_parse(spark: SparkSession, text: str) -> Column:
+    """``try_parse_json`` of a SQL expression, with repeated keys allowed.
+
+    Spark offers that only as a session setting, which it reads when a query is optimised. Taking
+    the function's expansion here fixes the choice at once, so the caller's session can be restored.
+    """
+    sql = spark._jvm.org.apache.spark.sql
+    argument = spark._jsparkSession.sessionState().sqlParser().parseExpression(text)
+    with _SETTING_LOCK, session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+        expansion = sql.catalyst.expressions.variant.ParseJson(argument, False).replacement()
+    return Column(sql.classic.ExpressionUtils.column(expansion))
+
+
 def _untyped(kind: T.DataType) -> str:
     """The type with the same objects and arrays as ``kind``, whose plain values are VARIANT."""
     if isinstance(kind, T.ArrayType):

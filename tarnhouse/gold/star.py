@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.modelling import build_dimension, resolve_keys
-from tarnhouse.operators.skew import lookup, materialize_if_large
+from tarnhouse.operators.skew import HotKeys, lookup, materialize_if_large
 from tarnhouse.silver.current import load_customers, load_orders, load_products, order_lines
 from tarnhouse.sources.datasets import load
 from tarnhouse.tables.lakehouse import Lakehouse
@@ -50,13 +50,15 @@ def publish_star(
     )
     dimensions = dict(zip(members, stored))
 
-    def with_keys(facts: DataFrame, *names: str) -> DataFrame:
+    def with_keys(facts: DataFrame, unjoined: DataFrame, *names: str) -> DataFrame:
+        hot = HotKeys(unjoined, *[NATURAL_KEYS[name] for name in names])
         for name in names:
-            facts = resolve_keys(facts, dimensions[name], NATURAL_KEYS[name], f"{name}_key")
+            facts = resolve_keys(facts, dimensions[name], NATURAL_KEYS[name], f"{name}_key", hot)
         return facts
 
     # Keys that belong to the order are resolved before it is multiplied into lines.
-    lines = with_keys(order_lines(with_keys(orders, "customer", "date", "country")), "product")
+    keyed_orders = with_keys(orders, orders, "customer", "date", "country")
+    lines = with_keys(order_lines(keyed_orders), order_lines(orders), "product")
     fact = lines.selectExpr(
         "order_id", "line_no", *[f"{name}_key" for name in dimensions], "quantity",
         "CAST(quantity * unit_price AS DECIMAL(38, 2)) AS amount",
@@ -85,8 +87,9 @@ def star_schema(
         load_products(spark, data_dir),
         load(spark, data_dir, "countries"),
     )
+    hot = HotKeys(lines, *[f"{name}_key" for name in dimensions])
     for name, dimension in dimensions.items():
-        lines = lookup(lines, dimension, f"{name}_key", "inner")
+        lines = lookup(lines, dimension, f"{name}_key", "inner", hot_keys=hot)
     return lines.select(
         "order_id", "line_no", "order_date", "order_quarter", "customer_key", "customer_id",
         "segment", "product_key", "sku", "product_name", "country_code", "sales_region",

@@ -6,7 +6,7 @@ import logging
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from tarnhouse.sources.datasets import load
 logger = logging.getLogger(__name__)
 
 # Together these bound the size of a model, whatever the number of products and words.
-VOCABULARY_SIZE = 20_000
+# Every word is hashed into one of the buckets, so none is left out.
+WORD_BUCKETS = 2**15
 MAX_CATEGORIES = 1_000
 
 
@@ -38,8 +39,8 @@ def predict_categories(products: DataFrame) -> Scored:
     texts = materialize(
         products.select("sku", "known_category_id", fold_of("sku"), words.alias("words"))
     )
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    examples = counter.fit(texts).transform(texts)
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    examples = counter.transform(texts)
 
     seen = texts.select("fold", "known_category_id").where(not_null("known_category_id")).distinct()
     seen = collect_bounded(seen, FOLDS * MAX_CATEGORIES, "pairs of fold and category")
@@ -59,7 +60,9 @@ def _predict_fold(examples: DataFrame, number: int, categories: list[int]) -> Da
         known = f"array({', '.join(f'{category_id}L' for category_id in categories)})"
         training = examples.where(f"fold != {number} AND known_category_id IS NOT NULL")
         label = f"array_position({known}, known_category_id) - 1 AS label"
-        held_out = NaiveBayes().fit(training.selectExpr("features", label)).transform(held_out)
+        # Most buckets are empty, so the usual smoothing of 1 would drown the rarer categories.
+        model = NaiveBayes(smoothing=0.1).fit(training.selectExpr("features", label))
+        held_out = model.transform(held_out)
         category = F.expr(f"{known}[int(prediction)]")
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return held_out.select(

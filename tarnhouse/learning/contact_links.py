@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from tarnhouse.functions.text import (
     trim_lower,
 )
 from tarnhouse.learning.evaluation import FOLDS, Scored, fold_of, score_accuracy
-from tarnhouse.operators.dedup import latest_by_key
+from tarnhouse.operators.dedup import latest_by_key, top_by_key
+from tarnhouse.operators.similarity import edit_distance_join
 from tarnhouse.operators.skew import lookup
 from tarnhouse.runtime import materialize
 from tarnhouse.sources.datasets import load
@@ -34,10 +36,15 @@ logger = logging.getLogger(__name__)
 FIELDS = ("name", "email", "phone", "street", "city")
 # A best candidate that scores lower than this is not plausible.
 MIN_SCORE = 0.2
+# A clue that more customers share, like a city or a placeholder, points to none of them by itself.
+SELECTIVE_CLUE_CUSTOMERS = 20
+NAME_EDITS = 2
 
 # The degrees to which two values agree.
 MISSING, DIFFERENT, PARTLY, NEARLY, EQUAL = DEGREES = range(5)
 
+_FIELD_SETS = [fields for size in range(len(FIELDS)) for fields in combinations(FIELDS, size + 1)]
+
 
 def link_contacts(contacts: DataFrame, changes: DataFrame) -> Scored:
     """Predict each contact's customer with weights learned from the other folds' confirmations."""
@@ -76,35 +83,54 @@ def _comparable(people: DataFrame) -> DataFrame:
 
 
 def _nominate(people: DataFrame, profiles: DataFrame) -> DataFrame:
-    """For every set of fields on which some profile equals a contact, pick one such profile.
+    """Pair each contact with every customer who shares a selective clue with it.
 
-    Whatever a profile shares with a contact, a nominee shares at least that. So the best agreement
-    is always found, and yet a placeholder that millions have in common makes one pair per contact.
+    A clue is the value of a set of fields. A crowded clue is narrowed down by the clues that add
+    further fields to it. So that a typo in the name does not undo this, a contact also tries the
+    names within ``NAME_EDITS`` of its own that the holders of its crowded values have.
     """
-    field_sets = [s for size in range(len(FIELDS)) for s in combinations(FIELDS, size + 1)]
-    hashes = [
-        f"if({' OR '.join(f'{f} IS NULL' for f in s)}, NULL, xxhash64({number}, {', '.join(s)}))"
-        for number, s in enumerate(field_sets)
-    ]
-    clue = f"explode(array({', '.join(hashes)})) AS clue"
-    nominees = (
-        profiles.selectExpr("profile", "customer_id", clue)
-        .where(not_null("clue"))
-        .groupBy("clue")
-        .agg(
-            F.expr("min(profile) AS profile"),
-            F.expr("min(customer_id) = max(customer_id) AS is_only"),
-        )
+    holdings = _clues(profiles, _FIELD_SETS).groupBy("clue", "fields", "customer_id")
+    first_holders = top_by_key(
+        holdings.agg(F.min("profile").alias("profile")),
+        ["clue"], ["customer_id"], SELECTIVE_CLUE_CUSTOMERS + 1, "holder_no",
+    )
+    holders = materialize(
+        first_holders.groupBy("clue", "fields").agg(F.collect_list("profile").alias("profiles"))
+    )
+    is_crowded = F.size("profiles") > SELECTIVE_CLUE_CUSTOMERS
+
+    crowded = holders.where(is_crowded & (F.col("fields") == 1)).select("clue")
+    in_crowd, named = (
+        lookup(_clues(side, [(field,) for field in FIELDS[1:]]), crowded, "clue", "left_semi")
+        for side in (people, profiles)
     )
-    wanted = people.selectExpr("contact_id", clue).where(not_null("clue"))
-    # The optimizer does not see how much the clues outgrow their input; rule out a broadcast.
+    similar = edit_distance_join(
+        materialize(in_crowd.select("contact_id", "clue", "name")),
+        materialize(named.selectExpr("clue", "name", "name AS spelling").distinct()),
+        "clue", "name", NAME_EDITS,
+    )
+    spellings = similar.where("distance > 0").selectExpr("contact_id", "spelling AS name")
+    respelled = people.drop("name").join(materialize(spellings.distinct()), "contact_id")
+
+    wanted = _clues(people.unionByName(respelled), _FIELD_SETS).select("contact_id", "clue")
     return (
-        lookup(wanted, nominees.hint("merge"), "clue", "inner")
+        lookup(wanted, holders.where(~is_crowded), "clue", "inner")
+        .selectExpr("contact_id", "explode(profiles) AS profile", "size(profiles) = 1 AS is_only")
         .groupBy("contact_id", "profile")
         .agg(F.expr("max(is_only) AS is_only"))
     )
 
 
+def _clues(rows: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Repeat each row with a hashed ``clue`` and its number of ``fields``, per complete set."""
+    clues = [
+        f"struct(if({not_null(*fields)}, xxhash64('{'+'.join(fields)}', {', '.join(fields)}), "
+        f"NULL) AS clue, {len(fields)} AS fields)"
+        for fields in field_sets
+    ]
+    return rows.selectExpr("*", f"inline(array({', '.join(clues)}))").where(not_null("clue"))
+
+
 def _compare(people: DataFrame, profiles: DataFrame, nominations: DataFrame) -> DataFrame:
     """The ``degrees`` of agreement per field; the last is whether the nominee is unrivalled."""
     theirs = profiles.selectExpr("profile", "customer_id", f"struct({', '.join(FIELDS)}) AS crm")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.measures import surrogate_key
-from tarnhouse.operators.skew import lookup
+from tarnhouse.operators.skew import HotKeys, lookup
 
 UNKNOWN_MEMBER = "unknown"
 
@@ -42,9 +42,15 @@ def build_dimension(members: DataFrame, natural_key: str, key: str) -> DataFrame
     return union_all([known, members.sparkSession.sql(f"SELECT '{UNKNOWN_MEMBER}' AS {key}")])
 
 
-def resolve_keys(facts: DataFrame, dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
+def resolve_keys(
+    facts: DataFrame,
+    dimension: DataFrame,
+    natural_key: str,
+    key: str,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """Replace the facts' natural key by its member's ``key``, or by the unknown member's."""
-    resolved = lookup(facts, dimension.select(natural_key, key), natural_key)
+    resolved = lookup(facts, dimension.select(natural_key, key), natural_key, hot_keys=hot_keys)
     return resolved.drop(natural_key).fillna(UNKNOWN_MEMBER, [key])
 
 

@@ -21,6 +21,10 @@ def curated_table(lakehouse: Lakehouse, env: str, source: str, entity: str) -> T
     return lakehouse.table(f"silver.{schema_name(env, 'curated', source)}.{entity}")
 
 
+def mart_table(lakehouse: Lakehouse, env: str, source: str, name: str) -> Table:
+    return lakehouse.table(f"gold.{schema_name(env, 'mart', source)}.{name}")
+
+
 def curate_entity(
     lakehouse: Lakehouse,
     env: str,

@@ -1,73 +1,112 @@
-"""The whole chain for a feed of JSON order extracts: files, bronze, silver, gold."""
+"""The whole chain of each file feed: files, bronze, silver, gold.
+
+A chain is named by environment, source and entity, and its descriptor says where the files wait.
+Every layer commits its position in the layer before together with its rows. A run that stopped
+anywhere is therefore completed by the next, and nothing is lost or doubled.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.bronze.archive import archive_lines
-from tarnhouse.bronze.landing import land_entity, raw_files_folder
+from tarnhouse.bronze.archive import TICKET_HEADERS, archive_csv, archive_lines
+from tarnhouse.bronze.landing import land_entity, newly_landed
 from tarnhouse.functions.dates import period_start
 from tarnhouse.gold.sales import refresh_revenue
-from tarnhouse.plans.curation import curated_table, raw_table
+from tarnhouse.gold.service import refresh_page_traffic, support_mart
+from tarnhouse.plans.curation import curated_table, mart_table, raw_table
 from tarnhouse.silver.current import with_sales_region
 from tarnhouse.silver.order_extracts import LINE_ORDER, screen_extracts
-from tarnhouse.sources.listing import list_files
+from tarnhouse.silver.tickets import merge_tickets
+from tarnhouse.silver.website import append_requests
+from tarnhouse.tables.history import Version
 from tarnhouse.tables.keyed import KeyedTable
-from tarnhouse.tables.lakehouse import Lakehouse, schema_name
+from tarnhouse.tables.lakehouse import Lakehouse
 from tarnhouse.tables.table import Table
 
 LAYERS = ("files", "bronze", "silver", "gold")
-REQUIRED_FIELDS = ("order_id", "revision", "total_amount", "ordered_at")
 
 
 @dataclass(frozen=True)
-class OrderTables:
-    """The tables of one order feed."""
+class FeedTables:
+    """The tables of one feed."""
 
     bronze: Table
     quarantine: Table
-    silver: KeyedTable
+    silver: Table
     gold: Table
 
     @classmethod
-    def of(cls, lakehouse: Lakehouse, env: str, source: str, entity: str) -> OrderTables:
-        silver = curated_table(lakehouse, env, source, entity)
+    def of(cls, lakehouse: Lakehouse, env: str, source: str, entity: str, mart: str) -> FeedTables:
         return cls(
             bronze=raw_table(lakehouse, env, source, entity),
             quarantine=curated_table(lakehouse, env, source, f"{entity}_quarantine"),
-            silver=KeyedTable(silver, ["order_id"], LINE_ORDER),
-            gold=lakehouse.table(f"gold.{schema_name(env, 'mart', source)}.{entity}_revenue"),
+            silver=curated_table(lakehouse, env, source, entity),
+            gold=mart_table(lakehouse, env, source, f"{entity}_{mart}"),
         )
 
 
-def run_order_feed(
-    lakehouse: Lakehouse,
-    descriptors: DataFrame,
-    countries: DataFrame,
-    transient_root: str,
-    env: str,
-    source: str,
-    entity: str,
-    until: str = "gold",
-) -> OrderTables:
-    """Carry the feed's waiting files as far as the layer ``until``.
-
-    Every layer finds from stored data what it still has to take from the one before. A run that
-    stopped anywhere is therefore completed by the next, and nothing is lost or doubled.
-    """
-    layers = LAYERS[: LAYERS.index(until) + 1]
-    feed = land_entity(lakehouse, descriptors, transient_root, env, source, entity)
-    tables = OrderTables.of(lakehouse, env, feed.source, feed.entity)
-    if "bronze" in layers:
-        landed = list_files(lakehouse.spark, [raw_files_folder(lakehouse, feed)])
-        archive_lines(landed.where("endswith(file_path, '.json')"), tables.bronze)
-    if "silver" in layers:
-        lines, position = tables.bronze.read_new_for(tables.silver.table)
-        orders = screen_extracts(lines, tables.quarantine, REQUIRED_FIELDS)
+@dataclass(frozen=True)
+class FeedRun:
+    """One run of one feed, which carries its waiting files as far as the layer ``until``."""
+
+    lakehouse: Lakehouse
+    descriptors: DataFrame
+    transient_root: str
+    env: str
+    source: str
+    entity: str
+    until: str = "gold"
+
+    def reaches(self, layer: str) -> bool:
+        return LAYERS.index(layer) <= LAYERS.index(self.until)
+
+    def ingest(self, suffix: str, archive: Callable[..., Version], mart: str) -> FeedTables:
+        """Land all waiting files, and ``archive`` the newly landed ones that end in ``suffix``."""
+        named = (self.env, self.source, self.entity)
+        feed = land_entity(self.lakehouse, self.descriptors, self.transient_root, *named)
+        tables = FeedTables.of(self.lakehouse, self.env, feed.source, feed.entity, mart)
+        if self.reaches("bronze"):
+            landed, position = newly_landed(self.lakehouse, feed, suffix, tables.bronze)
+            archive(landed, tables.bronze, properties=position)
+        return tables
+
+
+def run_order_feed(run: FeedRun, countries: DataFrame) -> FeedTables:
+    """Carry JSON order extracts to current orders, and on to revenue by region and month."""
+    tables = run.ingest(".json", archive_lines, "revenue")
+    silver = KeyedTable(tables.silver, ["order_id"], LINE_ORDER)
+    if run.reaches("silver"):
+        lines, position = tables.bronze.read_new_for(tables.silver)
+        orders = screen_extracts(
+            lines, tables.quarantine, ["order_id", "revision", "total_amount", "ordered_at"]
+        )
         dated = orders.withColumn("order_month", period_start("ordered_at", "month"))
-        tables.silver.merge(with_sales_region(dated, countries), position)
-    if "gold" in layers:
-        refresh_revenue(tables.silver, tables.gold, ["sales_region", "order_month"])
+        silver.merge(with_sales_region(dated, countries), position)
+    if run.reaches("gold"):
+        refresh_revenue(silver, tables.gold, ["sales_region", "order_month"])
+    return tables
+
+
+def run_ticket_feed(run: FeedRun, customers: DataFrame) -> FeedTables:
+    """Carry CSV ticket exports to current tickets, and on to the support mart."""
+    tables = run.ingest(".csv", partial(archive_csv, headers=TICKET_HEADERS), "support")
+    if run.reaches("silver"):
+        merge_tickets(tables.bronze, tables.silver, tables.quarantine)
+    if run.reaches("gold"):
+        tables.gold.write(support_mart(tables.silver.read(), customers), mode="overwrite")
+    return tables
+
+
+def run_log_feed(run: FeedRun) -> FeedTables:
+    """Carry access logs to typed requests, and on to daily traffic per page."""
+    tables = run.ingest(".log", archive_lines, "traffic")
+    if run.reaches("silver"):
+        append_requests(tables.bronze, tables.silver, tables.quarantine)
+    if run.reaches("gold"):
+        refresh_page_traffic(tables.silver, tables.gold)
     return tables

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.cleaning import failed_rules
-from tarnhouse.operators.modelling import union_tagged
-from tarnhouse.runtime import materialize
+from tarnhouse.bronze.archive import TICKET_HEADERS, column_names
+from tarnhouse.functions.dates import parse_date
+from tarnhouse.operators.cleaning import failed_rules, first_defect
+from tarnhouse.operators.modelling import union_all
+from tarnhouse.runtime import concurrently, materialize_with
 from tarnhouse.silver.order_extracts import parse_extracts
+from tarnhouse.silver.tickets import TICKET_DEFECTS
 from tarnhouse.silver.website import check_events, parse_access_lines
 from tarnhouse.sources.datasets import load
-from tarnhouse.sources.descriptors import ACCESS_LOGS, ORDER_EXTRACTS, TICKET_EXPORTS
-from tarnhouse.sources.text_files import split_stored_files
+from tarnhouse.sources.text_files import split_stored_csv, split_stored_files
 
 HISTORY_DAYS = 56
 # A load is judged only once this many earlier ones could be compared with their own past.
@@ -24,6 +28,8 @@ THRESHOLD = 4.0
 # Turns a median absolute deviation into a standard deviation, for normal noise.
 MAD_TO_SIGMA = 1.4826
 
+_WATCHED = ("feed", "arrived_at", "happened_at", "is_bad")
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -46,20 +52,23 @@ SIGNALS = {
 }
 
 
-def daily_loads(rows: DataFrame) -> DataFrame:
+def daily_loads(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     """Summarise rows of ``feed``, ``arrived_at``, ``happened_at`` and ``is_bad`` per day.
 
-    Days without rows between a feed's first and last are listed too, since an outage is an anomaly.
+    Every day from a feed's first load up to ``as_of`` is listed, by default up to the last load of
+    any feed in ``rows``. An outage thus shows, and so does a feed that has stopped for good.
     """
     delay = "bigint(arrived_at - happened_at) / 60"
-    loads = materialize(
+    loads, found = materialize_with(
         rows.groupBy("feed", F.expr("date(arrived_at) AS load_date")).agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"percentile_approx({delay}, 0.5, 1000) AS delay_minutes"),
             F.expr("avg(int(is_bad)) AS bad_share"),
-        )
+        ),
+        last="max(load_date)",
     )
-    spans = loads.groupBy("feed").agg(F.expr("sequence(min(load_date), max(load_date)) AS days"))
+    end = F.greatest(F.max("load_date"), F.lit(as_of or found["last"]).cast("date"))
+    spans = loads.groupBy("feed").agg(F.sequence(F.min("load_date"), end).alias("days"))
     calendar = spans.selectExpr("feed", "explode(days) AS load_date")
     return calendar.join(loads, ["feed", "load_date"], "left").fillna(0, ["row_count"])
 
@@ -92,32 +101,65 @@ def flag_anomalies(loads: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return flagged.selectExpr("*", "unusual IS NOT NULL AS is_anomaly")
 
 
-def detect_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the volume, delay and share of bad rows of every feed's daily loads."""
-    files = load(spark, data_dir, "landing_files")
-    extracts, logs, tickets = (
-        split_stored_files(files.where(feed.holds_file()), "file_bytes")
-        for feed in (ORDER_EXTRACTS, ACCESS_LOGS, TICKET_EXPORTS)
-    )
-    # Each feed's time of arrival, time of occurrence and test for a bad row.
-    feeds = {
-        "web_events": check_events(load(spark, data_dir, "web_events")).selectExpr(
-            "received_at", "event_time", "reject_reason IS NOT NULL"
+def file_rows(files: DataFrame) -> DataFrame:
+    """The rows to watch in waiting files, whose feed is the folder ``source/env/source/entity``.
+
+    Order extracts, access logs and ticket exports are judged record by record, as silver would.
+    Any other file is one row, which is bad if it is empty. A file outside that layout belongs to
+    the folder that it is in.
+    """
+    feed = r"regexp_extract(file_path, r'\A((?:[^/]*/){0,3}[^/]*)/') AS feed"
+    entity_and_suffix = r"(?s)\A(?:[^/]*/){3}([^/]*)_v\d+/.*(\.\w+)\z"
+    kind = f"regexp_replace(file_path, r'{entity_and_suffix}', '$1$2') AS kind"
+    files = files.selectExpr(feed, kind, "modified_at", "file_bytes")
+    kinds = ("orders.json", "access.log", "tickets.csv")
+    orders, logs, tickets = (files.where(F.col("kind") == name) for name in kinds)
+    extracts = parse_extracts(split_stored_files(orders, "file_bytes"), ["order_id", "revision"])
+    judged = [
+        extracts.selectExpr(
+            "feed", "modified_at", "if(revision = 1, ordered_at, NULL)", "reject_reason IS NOT NULL"
+        ),
+        parse_access_lines(split_stored_files(logs, "file_bytes")).selectExpr(
+            "feed", "modified_at", "requested_at", "requested_at IS NULL"
+        ),
+        split_stored_csv(tickets, "file_bytes", column_names(TICKET_HEADERS)).select(
+            "feed",
+            "modified_at",
+            parse_date("opened_on").cast("timestamp_ntz"),
+            first_defect(TICKET_DEFECTS).isNotNull(),
+        ),
+        files.where(~F.col("kind").isin(*kinds)).selectExpr(
+            "feed", "modified_at", "NULL", "length(file_bytes) = 0"
         ),
-        "shop_orders": load(spark, data_dir, "shop_orders").selectExpr(
+    ]
+    return union_all(rows.toDF(*_WATCHED) for rows in judged)
+
+
+def detect_load_anomalies(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Judge the volume, delay and share of bad rows of every feed's daily loads.
+
+    The feeds are the website, the shop, each partner and each folder of waiting files. Without
+    ``as_of``, a feed is expected to deliver for as long as any feed of the same table does.
+    """
+    tables = [
+        file_rows(load(spark, data_dir, "landing_files")),
+        check_events(load(spark, data_dir, "web_events")).selectExpr(
+            "'web_events'", "received_at", "event_time", "reject_reason IS NOT NULL"
+        ),
+        load(spark, data_dir, "shop_orders").selectExpr(
+            "'shop_orders'",
             "extracted_at",
             "if(revision = 1, ordered_at, NULL)",
             "ordered_at IS NULL OR total_amount IS NULL",
         ),
-        "order_extracts": parse_extracts(extracts, ["order_id", "revision"]).selectExpr(
-            "modified_at", "if(revision = 1, ordered_at, NULL)", "reject_reason IS NOT NULL"
-        ),
-        "access_logs": parse_access_lines(logs).selectExpr(
-            "modified_at", "requested_at", "requested_at IS NULL"
-        ),
-        "ticket_exports": tickets.selectExpr(
-            "modified_at", "NULL", r"contains(raw_line, '\ufffd')"
+        load(spark, data_dir, "partner_messages").selectExpr(
+            "'partner/' || partner_id",
+            "received_at",
+            "if(sent_at <= received_at, sent_at, NULL)",
+            "sent_at IS NULL OR sent_at > received_at",
         ),
-    }
-    rows = {name: df.toDF("arrived_at", "happened_at", "is_bad") for name, df in feeds.items()}
-    return flag_anomalies(daily_loads(union_tagged(rows, "feed")))
+    ]
+    summaries = [partial(daily_loads, rows.toDF(*_WATCHED), as_of) for rows in tables]
+    return flag_anomalies(union_all(concurrently(spark, *summaries)))

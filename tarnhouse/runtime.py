@@ -8,10 +8,12 @@ import os
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import Any, TypeVar
 
+import pyarrow.parquet as pq
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -21,6 +23,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# Reading this many Parquet footers takes less time than starting a job to do it.
+FEW_FILES = 64
 # Completion is known from the returning call or from a table's history, so no marker is needed.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -112,6 +116,16 @@ def materialize_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str
     return stored, stored.selectExpr(*aggregates).first().asDict()
 
 
+def count_stored_rows(spark: SparkSession, folders: Sequence[str]) -> int:
+    """The rows of the Parquet files in ``folders``, by their footers."""
+    names = ((folder, file.base_name) for folder in folders for file in storage.list_folder(folder))
+    files = (f"{folder}/{name}" for folder, name in names if name.endswith(".parquet"))
+    first = [storage.resolve(file) for file in islice(files, FEW_FILES + 1)]
+    if len(first) > FEW_FILES:
+        return spark.read.option("recursiveFileLookup", "true").parquet(*folders).count()
+    return sum(pq.read_metadata(path, filesystem=filesystem).num_rows for filesystem, path in first)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch control data that is meant to be small, failing loudly if it is not."""
     rows = df.take(max_rows + 1)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import parse_date
 from tarnhouse.operators.cleaning import first_defect
 from tarnhouse.operators.dedup import latest_by_key
+from tarnhouse.runtime import concurrently
+from tarnhouse.tables.keyed import KeyedTable
 from tarnhouse.tables.lakehouse import Lakehouse
 from tarnhouse.tables.quarantine import publish_with_quarantine
 from tarnhouse.tables.schemas import conform
+from tarnhouse.tables.table import Table
 
 TICKETS_SCHEMA = """
     ticket_id bigint, customer_id bigint, opened_date date, topic string, score int,
@@ -18,11 +21,19 @@ TICKETS_SCHEMA = """
 
 _IS_ID = r"RLIKE r'\A\d{1,18}\z'"
 TICKET_DEFECTS = {"ragged": "ragged", "bad_ticket_id": f"(ticket_id {_IS_ID}) IS NOT TRUE"}
+# The order in which the records of one ticket were exported.
+EXPORT_ORDER = ("modified_at", "file_path", "record_no")
 
 
-def latest_tickets(records: DataFrame) -> DataFrame:
-    """Type valid bronze records and keep the one of each ticket that was exported last."""
-    typed = records.withColumns(
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The bronze records without a usable shape, unchanged, with their ``reject_reason``."""
+    checked = records.withColumn("reject_reason", first_defect(TICKET_DEFECTS))
+    return checked.where("reject_reason IS NOT NULL")
+
+
+def typed_tickets(records: DataFrame) -> DataFrame:
+    """The other bronze records as tickets, with their place in ``EXPORT_ORDER``."""
+    typed = records.where(first_defect(TICKET_DEFECTS).isNull()).withColumns(
         {
             "ticket_id": F.expr("try_cast(ticket_id AS BIGINT)"),
             "customer_id": F.expr(f"if(customer_id {_IS_ID}, bigint(customer_id), NULL)"),
@@ -31,17 +42,26 @@ def latest_tickets(records: DataFrame) -> DataFrame:
             "score": F.expr("if(score IN ('1', '2', '3', '4', '5'), int(score), NULL)"),
         }
     )
-    latest = latest_by_key(typed, ["ticket_id"], ["modified_at", "file_path", "record_no"])
-    return conform(latest, TICKETS_SCHEMA)
+    return conform(typed, f"{TICKETS_SCHEMA}, modified_at timestamp_ntz, record_no int")
 
 
 def publish_tickets(lakehouse: Lakehouse, records: DataFrame) -> DataFrame:
-    """Build the silver tickets from bronze records, quarantining those without a usable shape."""
-    checked = records.withColumn("reject_reason", first_defect(TICKET_DEFECTS))
+    """Rebuild the silver tickets, each as exported last, and their quarantine from all records."""
+    latest = latest_by_key(typed_tickets(records), ["ticket_id"], EXPORT_ORDER)
     tickets, _ = publish_with_quarantine(
         lakehouse,
         "silver.helpdesk.tickets",
-        accepted=latest_tickets(checked.where("reject_reason IS NULL")),
-        rejected=checked.where("reject_reason IS NOT NULL"),
+        accepted=conform(latest, TICKETS_SCHEMA),
+        rejected=rejected_records(records),
     )
     return tickets
+
+
+def merge_tickets(bronze: Table, tickets: Table, quarantine: Table) -> None:
+    """Bring the tickets and their quarantine in step with the records appended to ``bronze``."""
+
+    def accept() -> None:
+        records, position = bronze.read_new_for(tickets)
+        KeyedTable(tickets, ["ticket_id"], EXPORT_ORDER).merge(typed_tickets(records), position)
+
+    concurrently(bronze.spark, accept, lambda: quarantine.follow(bronze, rejected_records))

@@ -10,10 +10,12 @@ from tarnhouse.functions.sql import computed_once
 from tarnhouse.functions.strict_json import with_json_fields
 from tarnhouse.operators.cleaning import first_defect
 from tarnhouse.operators.dedup import latest_with_totals
+from tarnhouse.runtime import concurrently
 from tarnhouse.sources.datasets import load
 from tarnhouse.tables.lakehouse import Lakehouse
 from tarnhouse.tables.quarantine import publish_with_quarantine
 from tarnhouse.tables.schemas import conform
+from tarnhouse.tables.table import Table
 
 REQUESTS_SCHEMA = """
     file_path string, client_host string, requested_at timestamp_ntz, http_method string,
@@ -57,18 +59,35 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     return fields.withColumn("requested_at", computed_once(parse_instant("requested_at")))
 
 
+def typed_requests(lines: DataFrame) -> DataFrame:
+    return conform(parse_access_lines(lines).where("requested_at IS NOT NULL"), REQUESTS_SCHEMA)
+
+
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    return parse_access_lines(lines).where("requested_at IS NULL").select(*lines.columns)
+
+
 def publish_requests(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
-    """Build the silver requests from bronze lines, quarantining unreadable lines unchanged."""
-    parsed = parse_access_lines(lines)
+    """Rebuild the silver requests from bronze lines, quarantining unreadable lines unchanged."""
     requests, _ = publish_with_quarantine(
-        lakehouse,
-        "silver.website.requests",
-        accepted=conform(parsed.where("requested_at IS NOT NULL"), REQUESTS_SCHEMA),
-        rejected=parsed.where("requested_at IS NULL").select(*lines.columns),
+        lakehouse, "silver.website.requests", typed_requests(lines), unreadable_lines(lines)
     )
     return requests
 
 
+def append_requests(bronze: Table, requests: Table, quarantine: Table) -> None:
+    """Bring the requests and their quarantine in step with the lines appended to ``bronze``."""
+
+    def dated_requests(lines: DataFrame) -> DataFrame:
+        return typed_requests(lines).withColumn("request_date", F.to_date("requested_at"))
+
+    concurrently(
+        bronze.spark,
+        lambda: requests.follow(bronze, dated_requests),
+        lambda: quarantine.follow(bronze, unreadable_lines),
+    )
+
+
 def check_events(events: DataFrame) -> DataFrame:
     """Add the payload's ``device`` and ``load_ms``, and a ``reject_reason`` for a bad event."""
     parsed = with_json_fields(events, "payload", "device string, load_ms bigint")

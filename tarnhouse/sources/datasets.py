@@ -34,6 +34,9 @@ SCHEMAS = {
         sku string, depot string, snapshot_date date, env string, lot_code string, on_hand int,
         unit_cost double""",
     "landing_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "partner_messages": """
+        message_id bigint, partner_id bigint, received_at timestamp_ntz, sent_at timestamp_ntz,
+        sku string, units_offered int""",
     "source_descriptors": """
         descriptor_path string, source string, entity string, transient_dir string""",
     "countries": """
@@ -62,10 +65,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the same table as a stream."""
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """Read the same table as a stream, in batches of about ``max_batch_bytes`` if given."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_size_options(max_batch_bytes))
     # A file stream insists on a folder unless its path is a pattern, hence the braces.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def batch_size_options(max_batch_bytes: int | None) -> dict[str, int]:
+    """Options that cut a file stream's backlog into batches, so that a crash repeats only one."""
+    return {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
 
 
 def load_by_arrival(

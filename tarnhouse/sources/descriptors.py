@@ -75,7 +75,8 @@ def read_descriptor_files(spark: SparkSession, folder: str) -> DataFrame:
     A file holds one ``key: value`` per line, with the value plain or in quotes.
     """
     lines = read_lines(FileFeed("source", ".yml").list_files(spark, folder))
-    key, value = (F.regexp_extract("raw_line", _SETTING, group) for group in (1, 3))
+    key, quote, written = (F.regexp_extract("raw_line", _SETTING, group) for group in (1, 2, 3))
+    value = F.when(quote == "'", F.replace(written, F.lit("''"), quote)).otherwise(written)
     settings = [F.max(F.when(key == name, value)).alias(name) for name in DESCRIPTOR_FIELDS]
     return lines.groupBy(F.col("file_path").alias("descriptor_path")).agg(*settings)
 

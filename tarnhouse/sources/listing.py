@@ -14,6 +14,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse import storage
 from tarnhouse.operators.modelling import union_all
@@ -56,14 +57,21 @@ class Listing:
     total_bytes: int
     largest_bytes: int
 
+    @classmethod
+    def of(cls, files: DataFrame) -> Listing:
+        """Freeze and measure a list of files."""
+        frozen, sizes = materialize_with(files, **_SIZES)
+        return cls(frozen, **sizes)
+
     def where(self, condition: Column | str) -> Listing:
         return replace(self, files=self.files.where(condition))
 
     def without(self, known: DataFrame) -> Listing:
         """The files whose ``file_path`` is not in ``known``, frozen and measured afresh."""
-        others = self.files.join(known.select("file_path").distinct(), "file_path", "left_anti")
-        files, sizes = materialize_with(others, **_SIZES)
-        return Listing(files, **sizes)
+        # As literals the bounds reach the scan, which then skips most of a large table.
+        first, last = self.files.selectExpr("min(file_path)", "max(file_path)").first()
+        nearby = known.select("file_path").where(F.col("file_path").between(first, last))
+        return Listing.of(self.files.join(nearby.distinct(), "file_path", "left_anti"))
 
     def task_count(self) -> int:
         """How many tasks should share work on these files."""

@@ -1,86 +1,76 @@
-"""Reading listed text files with the position of every line or record.
+"""Reading listed text files with Spark's readers, with the position of every line or record.
 
-Bronze needs three things that Spark's text and CSV readers do not give: positions within a file,
-files with any name, and CSV columns matched by each file's own header. So files are cut into byte
-ranges, which Spark spreads over tasks like any other rows. Positions in a file of several ranges
-come from a counting pass and a running sum.
+Text is UTF-8. A leading byte order mark is dropped and bad bytes become U+FFFD.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import csv
+import io
+from collections.abc import Callable, Mapping
+from itertools import groupby, islice, tee
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tarnhouse import storage
-from tarnhouse.functions.sql import computed_once, quote_name
-from tarnhouse.runtime import materialize, ship_with_tasks
-from tarnhouse.sources.byte_ranges import ByteRange
+from tarnhouse.functions.sql import computed_once, quote_name, quote_text
+from tarnhouse.operators.modelling import union_all
+from tarnhouse.runtime import materialize, scratch_folder, session_settings, ship_with_tasks
 from tarnhouse.sources.listing import Listing
 
-SPLIT_BYTES = 32 * 1024 * 1024
+# Spark keeps the paths of a scan in the application, so more files are read in several scans.
+FILES_PER_SCAN = 100_000
+# Spark skips names that start with an underscore or a dot, and cannot open those with a colon.
+IS_OVERLOOKED = "file_path RLIKE '(^|/)[_.]|:'"
 
-_BATCH_ROWS = 10_000
-_RANGE = "struct(location, start, end, quotes_before, quotes) AS range"
+_CSV_OPTIONS = {"multiLine": "true", "escape": '"', "maxCharsPerColumn": "-1"}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_IS_BLANK = r"size(array_compact(fields)) = 1 AND fields[0] IN ('\r', '\uFEFF', '\uFEFF\r')"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PLACE = (
+    "_metadata.file_path AS source",
+    "_metadata.file_block_start AS block",
+    "monotonically_increasing_id() AS serial",
+)
+_SCHEME = r"\A[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
-def read_lines(listing: Listing, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_lines(listing: Listing, files_per_scan: int = FILES_PER_SCAN) -> DataFrame:
     """One row per line: ``file_path``, ``modified_at``, ``line_no`` from 1 and ``raw_line``.
 
     Lines end at LF, CRLF or CR, and a final line end starts no new line.
     """
-    splits, tasks = split_files(listing.files, split_bytes), listing.task_count()
-    if listing.largest_bytes > split_bytes:
-        splits = _count_in_splits(splits, tasks, "rows", lambda part: len(part.lines()))
-    return read_split_lines(splits, tasks)
+    files = _readable(listing).withColumn("layout", F.struct())
+    return _numbered_rows(files, _scan_lines, files_per_scan).selectExpr(
+        "file_path", "modified_at", "row_no AS line_no", "content AS raw_line"
+    )
 
 
-def read_csv_records(
-    listing: Listing, columns: Mapping[str, str], split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
+def read_csv_records(listing: Listing, columns: Mapping[str, str]) -> DataFrame:
     """One row per RFC 4180 record, with a text column for each header in ``columns``.
 
     ``columns`` maps headers to column names. Empty and absent fields are null. Also returns
     ``file_path``, ``modified_at``, ``record_no`` from 1, and whether the record is ``ragged``,
-    having more or fewer fields than its header.
+    having more or fewer fields than its header. Since quoted fields may hold line breaks, each
+    file is streamed through one task, whatever its size.
     """
-    splits, tasks = split_files(listing.files, split_bytes), listing.task_count()
-    if listing.largest_bytes > split_bytes:
-        splits = _count_in_splits(splits, tasks, "quotes", ByteRange.count_quotes)
-        splits = _count_in_splits(splits, tasks, "rows", lambda part: len(part.records()))
-    headers = list(columns)
-    schema = "".join(f"{quote_name(name)} string, " for name in columns.values()) + "ragged boolean"
-    rows = _read_splits(splits, tasks, lambda part: part.csv_columns(headers), schema)
-    below_header = rows.where("row_no > 1").withColumn("row_no", F.expr("row_no - 1"))
-    return below_header.withColumnRenamed("row_no", "record_no")
-
-
-def split_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Cut each non-empty file into byte ranges, in which nothing has been counted yet."""
-    starts = f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS start"
-    ranges = files.where("size_bytes > 0").selectExpr("*", starts)
-    end = f"least(start + {split_bytes}, size_bytes) AS end"
-    return ranges.selectExpr("*", end, "0L AS rows_before", "0L AS quotes_before", "0L AS quotes")
-
-
-def read_split_lines(splits: DataFrame, tasks: int) -> DataFrame:
-    """The lines that begin within each byte range. Works on a stream of ranges too."""
-    lines = _read_splits(
-        splits, tasks, lambda part: [pa.array(part.lines(), pa.string())], "raw_line string"
-    )
-    return lines.withColumnRenamed("row_no", "line_no")
+    ship_with_tasks(__name__, storage.__name__)
+    spread = _readable(listing).repartition(listing.task_count(), "location")
+    start = F.arrow_udf(_starts, "header array<string>, line_end string")("location")
+    files = materialize(spread.withColumn("start", start)).where("size(start.header) > 0")
+    layout = "struct(size(start.header), start.line_end) AS layout"
+    records = _numbered_rows(files.selectExpr("*", layout), _scan_records, FILES_PER_SCAN)
+    records = records.select("*", "start.header", "content.*")
+    return _by_header(records, ["file_path", "modified_at"], columns)
 
 
 def split_stored_files(files: DataFrame, content: str) -> DataFrame:
     """Like :func:`read_lines`, for small files whose bytes are kept in the column ``content``."""
-    text = rf"replace(replace(string({content}), '\r\n', '\n'), '\r', '\n')"
-    parts = r"split(if(startswith(_text, '\uFEFF'), substr(_text, 2), _text), '\n')"
+    parts = rf"split(replace(replace({_decoded(content)}, '\r\n', '\n'), '\r', '\n'), '\n')"
     return (
-        files.withColumn("_text", computed_once(F.expr(text)))
-        .withColumn("_parts", computed_once(F.expr(parts)))
+        files.withColumn("_parts", computed_once(F.expr(parts)))
         .selectExpr("*", "size(_parts) AS _count")
         .selectExpr("*", "posexplode(_parts) AS (_position, raw_line)")
         .where("raw_line != '' OR _position + 1 < _count")
@@ -88,46 +78,134 @@ def split_stored_files(files: DataFrame, content: str) -> DataFrame:
     )
 
 
-def _count_in_splits(
-    splits: DataFrame, tasks: int, name: str, count: Callable[[ByteRange], int]
+def split_stored_csv(files: DataFrame, content: str, columns: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_csv_records`, for small files whose bytes are kept in ``content``."""
+    record = quote_text(rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:[\r\n]|\z)")
+    records = f"filter(regexp_extract_all({_decoded(content)}, {record}), r -> r != '')"
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    fields = f"regexp_extract_all(',' || r, {quote_text(f',({_CSV_FIELD})')})"
+    parsed = f"transform({records}, r -> transform({fields}, f -> {unquoted}))"
+    rows = (
+        files.withColumn("_records", computed_once(F.expr(parsed)))
+        .selectExpr("*", "get(_records, 0) AS header")
+        .selectExpr("*", "posexplode(_records) AS (_position, fields)")
+        .selectExpr("*", "_position + 1 AS row_no", "size(fields) != size(header) AS ragged")
+    )
+    return _by_header(rows, files.drop(content).columns, columns)
+
+
+def plain_path(location: Column | str) -> Column:
+    """A location without its scheme and authority."""
+    return F.regexp_replace(F.regexp_replace(location, _SCHEME, ""), "/+", "/")
+
+
+def scanned_path(file_path: str = "_metadata.file_path") -> Column:
+    """The :func:`plain_path` of the file that a row was read from, which Spark gives as a URI."""
+    return plain_path(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))))
+
+
+def _readable(listing: Listing) -> DataFrame:
+    """The non-empty files. Those that Spark overlooks get a copy under a plain name."""
+    files = listing.files.where("size_bytes > 0").select("file_path", "modified_at", "location")
+    overlooked = files.where(IS_OVERLOOKED)
+    if overlooked.isEmpty():
+        return files
+    ship_with_tasks(__name__, storage.__name__)
+    target = F.concat(F.lit(f"{scratch_folder(files.sparkSession)}/"), F.sha2("location", 256))
+    spread = overlooked.repartition(listing.task_count(), "location")
+    copies = spread.withColumn("location", F.arrow_udf(_copies, "string")("location", target))
+    return files.where(f"NOT {IS_OVERLOOKED}").union(materialize(copies))
+
+
+def _numbered_rows(
+    files: DataFrame, scan: Callable[..., DataFrame], files_per_scan: int
 ) -> DataFrame:
-    """Set ``name`` to each range's count, and ``<name>_before`` to that of the file before it."""
-    ship_with_tasks(__name__, ByteRange.__module__, storage.__name__)
+    """Scan the files of each ``layout``, and give each row its file's columns and a ``row_no``.
+
+    A task numbers the rows of each block that it reads. Only the blocks' row counts are then
+    accumulated per file, so no file has to pass through one task for its numbers.
+    """
+    spark, parts = files.sparkSession, []
+    listed = files.select("layout", "location").repartition(1).sortWithinPartitions("layout")
+    # Left to itself, Spark would start one task per path just to learn the files' sizes.
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        for layout, group in groupby(listed.toLocalIterator(), key=lambda file: file.layout):
+            locations = (storage.escape_pattern(file.location) for file in group)
+            while paths := list(islice(locations, files_per_scan)):
+                scanned = scan(spark, paths, *layout)
+                parts.append(materialize(scanned.selectExpr("content", *_PLACE)))
+    if not parts:
+        content = F.lit(None).cast(scan(spark, []).schema["content"].dataType)
+        return files.where("false").withColumns({"content": content, "row_no": F.lit(1)})
+
+    rows = union_all(parts)
+    before = "sum(count) OVER (PARTITION BY source ORDER BY block) - count"
+    blocks = (
+        rows.groupBy("source", "block")
+        .agg(F.expr("min(serial) AS first"), F.expr("count(*) AS count"))
+        .withColumns({"shift": F.expr(f"{before} - first + 1"), "path": scanned_path("source")})
+        .join(files.withColumn("path", plain_path("location")), "path", "left")
+        .where("assert_true(location IS NOT NULL, 'Not a listed file: ' || path) IS NULL")
+    )
+    return rows.join(blocks, ["source", "block"]).selectExpr("*", "int(serial + shift) AS row_no")
 
-    def count_all(ranges: pa.Array) -> pa.Array:
-        return pa.array([count(ByteRange(**part)) for part in ranges.to_pylist()], pa.int64())
 
-    spread = splits.repartition(tasks, "location", "start")
-    counted = spread.withColumn(name, F.arrow_udf(count_all, "long")(F.expr(_RANGE)))
-    so_far = F.sum(name).over(Window.partitionBy("location").orderBy("start"))
-    return materialize(counted.withColumn(f"{name}_before", so_far - F.col(name)))
+def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths).withColumn("content", F.make_valid_utf8("value"))
 
 
-def _read_splits(
-    splits: DataFrame, tasks: int, read: Callable[[ByteRange], list[pa.Array]], schema: str
+def _scan_records(
+    spark: SparkSession, paths: list[str], width: int = 1, line_end: str = "\n"
 ) -> DataFrame:
-    """Turn each range into the columns that ``read`` gives, led by their origin and ``row_no``."""
-    ship_with_tasks(__name__, ByteRange.__module__, storage.__name__)
-    origin = ["file_path", "modified_at"]
-    result = StructType.fromDDL(
-        f"file_path string, modified_at timestamp_ntz, row_no int, {schema}"
+    """Spark marks a record of another width as corrupt, and still fills it from the left."""
+    names = [f"field{n}" for n in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, columnNameOfCorruptRecord="misfit")
+    # Naming the line end keeps a quoted CRLF as it is. The CR of an unquoted one is then left at
+    # the end of the last field, and alone it is a blank line.
+    is_last = f"forall(slice(fields, n + 2, {width}), later -> later IS NULL)"
+    ends_line = rf"endswith(f, '\r') AND {is_last}"
+    fields = f"transform(fields, (f, n) -> if({ends_line}, left(f, length(f) - 1), f)) AS fields"
+    return (
+        reader.csv(paths, lineSep=line_end)
+        .withColumn("fields", computed_once(F.array(*names)))
+        .where(f"({_IS_BLANK}) IS NOT TRUE")
+        .withColumn("content", F.expr(f"struct({fields}, misfit IS NOT NULL AS ragged)"))
     )
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_rows = [], 0
-        for batch in batches:
-            for position, split in enumerate(batch.to_pylist()):
-                columns = read(ByteRange(**split["range"]))
-                rows, first = len(columns[0]), split["rows_before"] + 1
-                leading = [pa.repeat(batch[name][position], rows) for name in origin]
-                numbers = pa.array(range(first, first + rows), pa.int32())
-                pending.append(pa.record_batch([*leading, numbers, *columns], result.names))
-                pending_rows += rows
-                if pending_rows >= _BATCH_ROWS:
-                    yield pa.concat_batches(pending)
-                    pending, pending_rows = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
-
-    spread = splits.repartition(tasks, "location", "start")
-    return spread.selectExpr(*origin, "rows_before", _RANGE).mapInArrow(read_all, result)
+
+def _by_header(records: DataFrame, origin: list[str], columns: Mapping[str, str]) -> DataFrame:
+    """Name the ``fields`` of the records below each file's first row by its ``header``."""
+    named = [
+        f"nullif(get(fields, int(array_position(header, {quote_text(header)})) - 1), '') "
+        f"AS {quote_name(name)}"
+        for header, name in columns.items()
+    ]
+    below_header = records.where("row_no > 1")
+    return below_header.selectExpr(*origin, "row_no - 1 AS record_no", *named, "ragged")
+
+
+def _decoded(content: str) -> str:
+    without_mark = f"if(startswith({content}, X'EFBBBF'), substr({content}, 4), {content})"
+    return f"make_valid_utf8(string({without_mark}))"
+
+
+def _copies(sources: pa.Array, targets: pa.Array) -> pa.Array:
+    for source, target in zip(sources.to_pylist(), targets.to_pylist()):
+        storage.copy_file(source, target)
+    return targets
+
+
+def _starts(locations: pa.Array) -> pa.Array:
+    """The header of each file and the character that ends it, from a look at the file's start."""
+
+    def start(location: str) -> tuple[list[str], str]:
+        with io.TextIOWrapper(storage.open_file(location), "utf-8-sig", "replace", "") as text:
+            lines, read = tee(text)
+            reader = csv.reader(lines)
+            header = next(filter(None, reader), [])
+            return header, "\r" if "".join(islice(read, reader.line_num)).endswith("\r") else "\n"
+
+    csv.field_size_limit(2**31 - 1)
+    kind = pa.struct({"header": pa.list_(pa.string()), "line_end": pa.string()})
+    return pa.array(map(start, locations.to_pylist()), kind)

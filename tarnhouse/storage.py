@@ -1,7 +1,8 @@
 """File-system access that works the same in the application and inside executor tasks.
 
 Locations are written as Spark writes them: an absolute path or ``scheme://authority/path``,
-never percent-encoded, so a file may be called ``50% off.json``.
+never percent-encoded, so a file may be called ``50% off.json``. In addition, :func:`volume` makes
+a folder a file system of its own.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ import hashlib
 import posixpath
 import re
 import uuid
+from urllib.parse import quote, unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 _BLOCK_BYTES = 1024 * 1024
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
@@ -25,11 +27,22 @@ def has_scheme(location: str) -> bool:
     return _URI.fullmatch(location) is not None
 
 
+def volume(folder: str) -> str:
+    """The root of a file system confined to ``folder``, such as a mounted share.
+
+    No rename leads into it or out of it. Spark's readers reach its files through ``folder``.
+    """
+    return f"volume://{quote(folder, safe='')}"
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Return the file system that holds ``location`` and the path within it."""
     uri = _URI.fullmatch(location)
     if uri is None or uri["scheme"] == "file":
         return fs.LocalFileSystem(), uri["path"] if uri else location
+    if uri["scheme"] == "volume":
+        holder, folder = resolve(unquote(uri["authority"]))
+        return fs.SubTreeFileSystem(folder, holder), (uri["path"] or "").lstrip("/")
     filesystem, root = _connect(uri["scheme"], uri["authority"] or "")
     return filesystem, root + (uri["path"] or "")
 
@@ -53,19 +66,51 @@ def list_folder(location: str) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def is_file(location: str) -> bool:
+    filesystem, path = resolve(location)
+    return filesystem.get_file_info(path).is_file
+
+
+def escape_pattern(location: str) -> str:
+    """Keep Spark from taking a location for a pattern."""
+    return re.sub(r"[*?\[\]{},\\]", r"\\\g<0>", location)
+
+
+def open_file(location: str) -> NativeFile:
+    filesystem, path = resolve(location)
+    return filesystem.open_input_stream(path, compression=None)
+
+
 def sha256(location: str) -> str:
     """The lower-case hex digest of a file of any size."""
-    filesystem, path = resolve(location)
     digest = hashlib.sha256()
-    with filesystem.open_input_stream(path, compression=None) as stream:
+    with open_file(location) as stream:
         while block := stream.read(_BLOCK_BYTES):
             digest.update(block)
     return digest.hexdigest()
 
 
+def copy_file(source: str, target: str, drafts: str | None = None) -> None:
+    """Copy a file, also to another file system, so that ``target`` is complete or absent.
+
+    The bytes go to a new file in the folder ``drafts``, by default the target's. That file is read
+    back and compared with the source, and only then renamed.
+    """
+    filesystem, path = resolve(target)
+    draft = f"{drafts or posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+    _, draft_path = resolve(draft)
+    for folder in {posixpath.dirname(draft_path), posixpath.dirname(path)}:
+        filesystem.create_dir(folder, recursive=True)
+    with open_file(source) as stream, filesystem.open_output_stream(draft_path) as copy:
+        while block := stream.read(_BLOCK_BYTES):
+            copy.write(block)
+    if sha256(draft) != sha256(source):
+        raise OSError(f"The copy {draft} differs from {source}")
+    filesystem.move(draft_path, path)
+
+
 def read_text(location: str) -> str:
-    filesystem, path = resolve(location)
-    with filesystem.open_input_stream(path, compression=None) as stream:
+    with open_file(location) as stream:
         return stream.read().decode()
 
 

@@ -1,29 +1,41 @@
-"""Collecting the files that appear in a watched folder as a stream of lines.
-
-Spark's file source overlooks some names and remembers every path in one process. Here the
-executors list the folder and announce new files in an arrivals table. That table is the stream,
-and the files are read as their announcements pass through it.
-"""
+"""Collecting the files that appear in a watched folder as a stream of lines."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tarnhouse import storage
-from tarnhouse.sources.listing import Listing
-from tarnhouse.sources.text_files import read_split_lines, split_files
+from tarnhouse.functions.dates import from_instant
+from tarnhouse.runtime import qualify
+from tarnhouse.sources.datasets import batch_size_options
+from tarnhouse.sources.descriptors import FileFeed
+from tarnhouse.sources.text_files import IS_OVERLOOKED, plain_path, read_lines, scanned_path
 from tarnhouse.streaming.sinks import append_stream
 from tarnhouse.tables.table import Table
 
+# By default the stream would ignore a file that is a week older than the newest.
+_WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def collect_lines(
+    feed: FileFeed, root: str, table: Table, checkpoint: str, max_batch_bytes: int | None = None
+) -> None:
+    """Append the lines of the feed's files that no earlier run with this checkpoint has taken.
 
-def collect_lines(watched: Listing, table: Table, checkpoint: str) -> None:
-    """Append the lines of the listed files that no earlier run with this checkpoint has taken."""
-    spark, schema = table.spark, watched.files.schema
-    arrivals = f"{checkpoint}/arrivals"
-    storage.make_folder(arrivals)
-    new = watched.without(spark.read.schema(schema).parquet(arrivals))
-    if new.file_count:
-        new.files.write.mode("append").parquet(arrivals)
+    Each line has the ``file_path`` below ``root`` and the ``modified_at`` of its file. The few
+    files whose names Spark's file source overlooks are fetched afterwards, each once.
+    """
+    spark, root = table.spark, qualify(table.spark, root)
+    watched = f"{root}/{feed.folder}"
+    storage.make_folder(watched)
+    reader = spark.readStream.options(**_WATCH_OPTIONS, **batch_size_options(max_batch_bytes))
+    lines = reader.text(watched, pathGlobFilter=f"*{storage.escape_pattern(feed.suffix)}").select(
+        F.substr(scanned_path(), F.length(plain_path(F.lit(root))) + 2).alias("file_path"),
+        from_instant("_metadata.file_modification_time").alias("modified_at"),
+        F.make_valid_utf8("value").alias("raw_line"),
+    )
+    append_stream(lines.where(f"NOT {IS_OVERLOOKED}"), table, checkpoint)
 
-    # The stream may also hold files that a stopped run has announced, so all cores take part.
-    tasks = max(new.task_count(), spark.sparkContext.defaultParallelism)
-    lines = read_split_lines(split_files(spark.readStream.schema(schema).parquet(arrivals)), tasks)
-    append_stream(lines.drop("line_no"), table, f"{checkpoint}/progress")
+    overlooked = feed.list_files(spark, root).where(IS_OVERLOOKED)
+    if not overlooked.files.isEmpty():
+        table.write(read_lines(overlooked.without(table.read())).drop("line_no"))

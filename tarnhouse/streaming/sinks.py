@@ -13,13 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.dates import with_year
-from tarnhouse.runtime import (
-    is_single_machine,
-    materialize_in,
-    session_settings,
-    shuffle_partitions,
-    temporary_folder,
-)
+from tarnhouse.runtime import materialize_in, session_settings, temporary_folder
 from tarnhouse.sources.datasets import load_stream
 from tarnhouse.tables.lakehouse import Lakehouse, split_name, storage_path
 from tarnhouse.tables.table import Table
@@ -66,12 +60,7 @@ def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) ->
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stateful stream copies at its start. The session's own store wins."""
-    settings = {name: spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
-    if is_single_machine(spark):
-        # Each partition is a database that every batch opens and commits, and none are merged.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
-    return settings
+    return {name: spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
 
 
 def batch_position(table: Table, batch_id: int) -> dict[str, int] | None:

@@ -1,26 +1,32 @@
-"""Registration of tables in Spark's session catalog, so that plain SQL can read them by name."""
+"""Registration of tables in Spark's session catalog, so that plain SQL can read them by name.
+
+An entry's location is a pattern that matches the folders of one version. One statement therefore
+switches versions, however many partitions change, and SQL sees the old rows or the new ones.
+"""
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tarnhouse import storage
 from tarnhouse.functions.sql import quote_name, quote_text
+from tarnhouse.runtime import session_settings
 from tarnhouse.tables.history import Version
 
-LOAD_COLUMN = "_load"
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A table that hides bookkeeping is registered under this suffix, and its own name is a view.
+STORED_SUFFIX = "__stored"
+
+_LOCATION, _LAYOUT = "tarnhouse.location", "tarnhouse.partitions"
+# A table created under this setting finds its partitions from its folders, for good.
+_PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 
-def partition_values(folder: str) -> dict[str, str | None]:
-    """Decode a relative folder such as ``_load=0-ab12/_year=2023``."""
-    pairs = (segment.split("=", 1) for segment in folder.split("/"))
-    return {unquote(k): None if v == _NULL_PARTITION else unquote(v) for k, v in pairs}
+def scan_options(location: str) -> dict[str, str]:
+    """Reader options that find the partition columns below each load's own folder."""
+    return {"basePath": location, "ignoreInvalidPartitionPaths": "true"}
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -29,7 +35,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """A managed or external catalog table whose partitions are the latest version's folders."""
+    """The name of a managed or external table, which shows that table's latest version."""
 
     spark: SparkSession
     database: str
@@ -42,83 +48,86 @@ class CatalogEntry:
         return f"{quote_name(self.database)}.{quote_name(self.table)}"
 
     def registered_location(self) -> str | None:
-        """Where the catalog says that the files are; ``None`` if it does not know the table."""
-        if not self.spark.catalog.tableExists(self.sql_name):
-            return None
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name}").collect()
-        return {row.col_name: row.data_type for row in described}["Location"]
+        """Where the catalog says that the table is; ``None`` if it does not know the name."""
+        return self._properties()[_LOCATION] if self._exists() else None
 
     def show(self, version: Version, location: str) -> None:
-        """Make the entry show ``version``, from whatever state an earlier run left it in."""
-        shown = set()
-        if not self.spark.catalog.tableExists(self.sql_name):
-            self._create(version, location)
+        """Make the name show ``version``, from whatever state an earlier run left it in."""
+        if version.visible_columns == version.schema.names:
+            self._show_stored(version, location)
+            return
+        stored = replace(self, table=self.table + STORED_SUFFIX)
+        stored._show_stored(version, location)
+        columns = ", ".join(map(quote_name, version.visible_columns))
+        query = f"SELECT {columns} FROM {stored.sql_name} WHERE {version.is_visible}"
+        if not self._exists():
+            properties = _pairs({_LOCATION: location})
+            self.spark.sql(f"CREATE VIEW {self.sql_name} TBLPROPERTIES {properties} AS {query}")
+        elif self.spark.table(self.sql_name).dtypes != self.spark.sql(query).dtypes:
+            self.spark.sql(f"ALTER VIEW {self.sql_name} AS {query}")
+
+    def _show_stored(self, version: Version, location: str) -> None:
+        if not self._exists():
+            self._create(version, location, self.external)
         elif self._extend_to(version):
-            shown = self._shown_folders()
+            self._alter(f"SET LOCATION {_folder_pattern(version, location)}")
         else:
-            self._unregister(location)
-            self._create(version, location)
-        self._hide(shown - set(version.folders), location)
-        if added := [_partition_spec(folder) for folder in set(version.folders) - shown]:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+            # This catalog cannot change a column's type or the partitioning in place.
+            external = self.spark.catalog.getTable(self.sql_name).tableType == "EXTERNAL"
+            self.spark.sql(f"DROP TABLE {self.sql_name}")
+            self._create(version, location, external)
 
-    def _create(self, version: Version, location: str) -> None:
+    def _create(self, version: Version, location: str, external: bool) -> None:
         create_database(self.spark, self.database, self.database_location)
-        partitions = ", ".join(map(quote_name, [LOAD_COLUMN, *version.partitions]))
+        layout = _layout(version)
         create = (
-            f"CREATE TABLE {self.sql_name} ({version.schema.toDDL()}, {LOAD_COLUMN} STRING) "
-            f"USING parquet PARTITIONED BY ({partitions})"
+            f"CREATE TABLE {self.sql_name} ({version.schema.toDDL()}) USING parquet "
+            f"OPTIONS {_pairs(scan_options(location))} "
+            f"TBLPROPERTIES {_pairs({_LOCATION: location, _LAYOUT: layout})} "
+            + (f"PARTITIONED BY ({layout}) " if layout else "")
         )
-        if self.external:
-            self.spark.sql(f"{create} LOCATION {quote_text(location)}")
-        else:
+        pattern = _folder_pattern(version, location)
+        # A session of its own keeps the setting from tables that other threads are creating.
+        creator = self.spark.newSession() if layout else self.spark
+        with session_settings(creator, _PARTITIONS_FROM_FOLDERS if layout else {}):
+            creator.sql(f"{create} LOCATION {pattern}" if external else create)
+        if not external:
             # Naming the location at creation would make the table external.
-            self.spark.sql(create)
-            self._alter(f"SET LOCATION {quote_text(location)}")
+            self._alter(f"SET LOCATION {pattern}")
 
     def _extend_to(self, version: Version) -> bool:
         """Add the version's new columns. Return false if its schema differs in any other way."""
         known = self.spark.table(self.sql_name).dtypes
-        load = known.index((LOAD_COLUMN, "string"))
         wanted = {(field.name, field.dataType.simpleString()): field for field in version.schema}
-        same_layout = [name for name, _ in known[load + 1 :]] == version.partitions
-        if not same_layout or any(c not in wanted for c in known[:load] + known[load + 1 :]):
+        if self._properties()[_LAYOUT] != _layout(version) or not wanted.keys() >= set(known):
             return False
         if added := [field for column, field in wanted.items() if column not in known]:
             self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
         return True
 
-    def _shown_folders(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        return {row.partition for row in listed}
+    def _exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name)
+
+    def _properties(self) -> dict[str, str]:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+        if _LOCATION not in properties:
+            raise ValueError(f"{self.sql_name} is in the catalog, but is not a versioned table")
+        return properties
 
-    def _hide(self, folders: set[str], location: str) -> None:
-        if specs := [_partition_spec(folder) for folder in folders]:
-            self._detach(specs, location)
-            self._alter(f"DROP IF EXISTS {', '.join(specs)}")
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
 
-    def _unregister(self, location: str) -> None:
-        self._hide(self._shown_folders(), location)
-        self._detach([""], location)
-        self.spark.sql(f"DROP TABLE {self.sql_name}")
 
-    def _detach(self, partition_specs: list[str], location: str) -> None:
-        """Point managed partitions, or with ``""`` the table, at a folder that does not exist.
+def _folder_pattern(version: Version, location: str) -> str:
+    """A SQL literal. It is never the name of a real folder, so dropping a table deletes no file."""
+    folders = ",".join(map(storage.escape_pattern, version.folders))
+    below = "{" + folders + "}" if folders else "no-rows"
+    return quote_text(f"{storage.escape_pattern(location)}/{below}")
 
-        The catalog would otherwise delete their files on a drop, and earlier versions need them.
-        """
-        if self.spark.catalog.getTable(self.sql_name).tableType != "EXTERNAL":
-            nowhere = quote_text(f"{location}/_detached-{uuid.uuid4().hex}")
-            for spec in partition_specs:
-                self._alter(f"{spec} SET LOCATION {nowhere}")
 
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name} {change}")
+def _layout(version: Version) -> str:
+    return ", ".join(map(quote_name, version.partitions))
 
 
-def _partition_spec(folder: str) -> str:
-    values = ", ".join(
-        f"{quote_name(column)} = {'NULL' if value is None else quote_text(value)}"
-        for column, value in partition_values(folder).items()
-    )
-    return f"PARTITION ({values})"
+def _pairs(values: dict[str, str]) -> str:
+    return f"({', '.join(f'{quote_text(k)} = {quote_text(v)}' for k, v in values.items())})"

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarnhouse import storage
+from tarnhouse.functions.sql import quote_name
 from tarnhouse.tables.errors import ConcurrentWriteError, VersionNotFoundError
 
+# Properties that name the columns kept from readers, and the boolean one that marks deleted rows.
+HIDDEN_COLUMNS, DELETED_COLUMN = "hidden_columns", "deleted_column"
+
 _REPORTED = "version bigint, write_mode string, rows_written bigint, committed_at timestamp_ntz"
 
 
@@ -30,6 +34,20 @@ class Version:
     folders: list[str]
     properties: dict[str, Any]
 
+    @property
+    def visible_columns(self) -> list[str]:
+        hidden = self.properties.get(HIDDEN_COLUMNS, [])
+        return [name for name in self.schema.names if name not in hidden]
+
+    @property
+    def is_visible(self) -> str:
+        """The SQL condition on the stored rows that readers see."""
+        deleted = self.properties.get(DELETED_COLUMN)
+        return f"{quote_name(deleted)} IS NOT TRUE" if deleted else "true"
+
+    def visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self.is_visible).selectExpr(*map(quote_name, self.visible_columns))
+
     def to_json(self) -> str:
         spelled = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}
         return json.dumps(vars(self) | spelled)
@@ -53,9 +71,15 @@ class History:
     def __init__(self, location: str) -> None:
         self._folder = f"{location}/_history"
 
-    def numbers(self) -> list[int]:
-        names = (entry.base_name for entry in storage.list_folder(self._folder))
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def numbers(self) -> range:
+        """Versions count up from 0, so a few probes find their end however many there are."""
+        beyond = 1
+        while storage.is_file(self._record(beyond - 1)):
+            beyond *= 2
+        missing = bisect.bisect_left(
+            range(beyond - 1), True, beyond // 2, key=lambda n: not storage.is_file(self._record(n))
+        )
+        return range(missing)
 
     def get(self, number: int) -> Version:
         try:
@@ -82,7 +106,7 @@ class History:
             raise ConcurrentWriteError(f"Another writer has made {error}") from None
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_REPORTED).json([self._record(n) for n in self.numbers()])
+        return spark.read.schema(_REPORTED).json(f"{self._folder}/*.json")
 
     def _committed_at(self, number: int) -> datetime:
         return self.get(number).committed_at

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from tarnhouse.functions.sql import quote_name
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.operators.skew import lookup, materialize_if_large
-from tarnhouse.runtime import input_bytes
-from tarnhouse.tables.history import Version
+from tarnhouse.operators.skew import lookup
+from tarnhouse.runtime import input_bytes, materialize
+from tarnhouse.tables.history import DELETED_COLUMN, HIDDEN_COLUMNS, Version
 from tarnhouse.tables.table import Table
 
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -31,8 +31,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class BucketedTable:
     """A table partitioned into buckets of one key column, so that a key's rows lie together.
 
-    The number of buckets follows the table's size: when they have outgrown ``bucket_bytes``,
-    the next update doubles it as often as needed and rewrites the table once.
+    The first load gets as many buckets as keep each within ``bucket_bytes``. When they would grow
+    beyond twice that, an update doubles their number as often as needed and rewrites the table.
     """
 
     def __init__(self, table: Table, column: str, bucket_bytes: int = BUCKET_BYTES) -> None:
@@ -41,7 +41,7 @@ class BucketedTable:
         self.bucket_bytes = bucket_bytes
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_BUCKET)
+        return self.table.read()
 
     def update(
         self,
@@ -58,13 +58,17 @@ class BucketedTable:
         then leave the other keys as they are; ``touched_only`` rules that out.
         """
         if not self.table.exists():
-            return self._replace_all(combine(batch.where("false"), batch), 1, properties)
-        stored, buckets = self.read(), self.table.get_property("buckets")
-        needed = self._buckets_for(input_bytes(stored), buckets)
+            rows = self._measurable(combine(batch.where("false"), batch))
+            return self._replace_all(rows, self._buckets_for(input_bytes(rows)), properties)
+        stored, buckets = self.table.read_stored().drop(_BUCKET), self.table.get_property("buckets")
+        if buckets is None:
+            raise ValueError(f"{self.table.location} has no buckets; merge it into a new table")
+        batch = self._measurable(batch)
+        size = input_bytes(stored) + input_bytes(batch)
+        needed = self._buckets_for(size) if size > 2 * buckets * self.bucket_bytes else buckets
         if needed == 1 and not touched_only:
             return self._replace_all(combine(stored, batch), 1, properties)
 
-        batch = materialize_if_large(batch)
         if needed == 1 or needed > buckets:
             return self._replace_all(self._combine_keys(stored, batch, combine), needed, properties)
         # At most MAX_BUCKETS small numbers.
@@ -80,7 +84,7 @@ class BucketedTable:
             self._clustered(rows, buckets),
             mode="overwrite",
             partitions=[_BUCKET],
-            properties={**(properties or {}), "buckets": buckets},
+            properties={HIDDEN_COLUMNS: [_BUCKET], **(properties or {}), "buckets": buckets},
         )
 
     def _combine_keys(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> DataFrame:
@@ -92,12 +96,12 @@ class BucketedTable:
         untouched = flagged.where("_touched IS NULL").drop("_touched")
         return untouched.unionByName(combine(touched, batch))
 
-    def _buckets_for(self, stored_bytes: int, buckets: int | None) -> int:
-        if buckets is None:
-            raise ValueError(f"{self.table.location} has no buckets; merge it into a new table")
-        while buckets < MAX_BUCKETS and stored_bytes > buckets * self.bucket_bytes:
-            buckets *= 2
-        return buckets
+    def _measurable(self, df: DataFrame) -> DataFrame:
+        """Store rows whose size could matter, since the size of their input is only a guess."""
+        return materialize(df) if input_bytes(df) > self.bucket_bytes / 16 else df
+
+    def _buckets_for(self, size: int) -> int:
+        return min(MAX_BUCKETS, 2 ** (max(size - 1, 0) // self.bucket_bytes).bit_length())
 
     def _bucket(self, df: DataFrame, buckets: int) -> Column:
         """Neighbouring ids, or times of one day, share a bucket; other keys are just hashed."""
@@ -121,7 +125,8 @@ class KeyedTable:
 
     A change replaces the stored row only if it is greater in ``order_by``, so batches may be
     repeated or arrive in any order. A change for which the boolean column ``deleted`` is true
-    hides its key, and is remembered so that an older change cannot bring the key back.
+    hides its key from every reader, SQL included, and is remembered so that an older change cannot
+    bring the key back.
     """
 
     def __init__(
@@ -140,7 +145,7 @@ class KeyedTable:
         self._buckets = BucketedTable(table, self.keys[0], bucket_bytes)
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._visible(self.table.read(version=version))
+        return self.table.read(version=version)
 
     def merge(self, changes: DataFrame, properties: Mapping[str, Any] | None = None) -> Version:
         """Apply inserts, updates and deletes as one new version. Missing columns become null."""
@@ -152,16 +157,19 @@ class KeyedTable:
             return latest_by_key(union_all([stored, batch]), self.keys, order_by)
 
         stamped = changes.withColumn(_MERGED_IN, F.lit(number))
-        return self._buckets.update(stamped, keep_newest, properties)
+        hidden = [name for name in (_BUCKET, _MERGED_IN, self.deleted) if name]
+        masking = {HIDDEN_COLUMNS: hidden, DELETED_COLUMN: self.deleted}
+        return self._buckets.update(stamped, keep_newest, {**(properties or {}), **masking})
 
     def changes(self, since: int | None, until: int) -> tuple[DataFrame, DataFrame]:
         """The rows withdrawn and the rows added between two versions; ``None`` is the start.
 
         Only buckets that were rewritten in between are read.
         """
+        visible = self.table.describe(until).visible
         added = self.table.read_difference(until, since)
         if since is None:
-            return self._visible(added.where("false")), self._visible(added)
+            return visible(added.where("false")), visible(added)
         withdrawn = self.table.read_difference(since, until)
         # A restore brings back rows with old stamps, so its buckets count as changed throughout.
         if all(step.write_mode != "restore" for step in self.table.versions(since, until)[1:]):
@@ -169,9 +177,4 @@ class KeyedTable:
             key = F.struct(*self.keys)
             changed = added.select(key.alias("_changed"))
             withdrawn = withdrawn.join(changed, key == F.col("_changed"), "left_semi")
-        return self._visible(withdrawn), self._visible(added)
-
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        if self.deleted:
-            stored = stored.where(f"{quote_name(self.deleted)} IS NOT TRUE").drop(self.deleted)
-        return stored.drop(_BUCKET, _MERGED_IN)
+        return visible(withdrawn), visible(added)

@@ -1,6 +1,6 @@
 """A Parquet table whose loads are audited, so that it has versions.
 
-Each write is an ordinary Spark write into a new folder ``_load=<id>``, followed by one history
+Each write is an ordinary Spark write into a new folder ``load-<id>``, followed by one history
 record that lists the folders now making up the table. Readers scan only listed folders. A load is
 therefore seen wholly or not at all, a read stays pinned to its version, and old versions remain
 readable. Nothing is ever deleted. A table takes one writer at a time.
@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from itertools import pairwise
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse import storage
 from tarnhouse.functions.sql import quote_name, quote_text
-from tarnhouse.runtime import NO_SUCCESS_MARKER, qualify
-from tarnhouse.tables.catalog import LOAD_COLUMN, CatalogEntry, partition_values
+from tarnhouse.runtime import NO_SUCCESS_MARKER, count_stored_rows, qualify
+from tarnhouse.tables.catalog import CatalogEntry, scan_options
 from tarnhouse.tables.errors import (
     CatalogBehindError,
     SchemaMismatchError,
@@ -39,6 +39,8 @@ WRITE_MODES = ("append", "overwrite", "ignore", "error")
 SOURCE_VERSION = "source_version"
 
 _PARTIAL_OVERWRITE_OPTIONS = {"replacewhere", "partitionoverwritemode"}
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 PartitionValue = str | int | bool | date | None
 
@@ -84,7 +86,12 @@ class Table:
     def read(self, *, version: int | None = None, timestamp: datetime | None = None) -> DataFrame:
         """Open a lazy scan of one version, by default the latest. Later writes do not affect it."""
         pinned = self.describe(version, timestamp)
-        return self._scan(pinned, pinned.folders)
+        return pinned.visible(self._scan(pinned, pinned.folders))
+
+    def read_stored(self) -> DataFrame:
+        """The latest version with the bookkeeping and the deleted rows that a keyed table hides."""
+        latest = self.describe()
+        return self._scan(latest, latest.folders)
 
     def read_if_exists(self) -> DataFrame | None:
         """The latest version, or ``None`` for a table that was never written."""
@@ -95,7 +102,7 @@ class Table:
         return self.read().where(condition) if self.exists() else None
 
     def read_partitions(self, column: str, values: Collection[PartitionValue]) -> DataFrame:
-        """Scan some partitions of the latest version without even listing the others."""
+        """Scan some stored partitions of the latest version without even listing the others."""
         latest = self.describe()
         return self._scan(latest, _folders_with(latest, column, values))
 
@@ -105,14 +112,22 @@ class Table:
         shared = set() if other is None else set(self.describe(other).folders)
         return self._scan(pinned, [folder for folder in pinned.folders if folder not in shared])
 
-    def read_new_for(self, consumer: Table) -> tuple[DataFrame, dict[str, int]]:
+    def read_new_for(
+        self, consumer: Table, position: str = SOURCE_VERSION
+    ) -> tuple[DataFrame, dict[str, int]]:
         """The appended rows that ``consumer`` has not taken yet, and its position after them.
 
         Committing the position as ``properties`` of the consumer's write takes each row once.
+        A consumer of several tables names a ``position`` for each.
         """
-        latest, taken = self.describe(), consumer.get_property(SOURCE_VERSION)
+        latest, taken = self.describe(), consumer.get_property(position)
         folders = latest.folders if taken is None else self._appended(taken, latest.version)
-        return self._scan(latest, folders), {SOURCE_VERSION: latest.version}
+        return self._scan(latest, folders), {position: latest.version}
+
+    def follow(self, source: Table, transform: Callable[[DataFrame], DataFrame]) -> Version:
+        """Append what ``transform`` makes of the rows of ``source`` that were not taken yet."""
+        rows, position = source.read_new_for(self)
+        return self.write(transform(rows), properties=position)
 
     def write(
         self,
@@ -226,8 +241,6 @@ class Table:
         options: Mapping[str, Any],
         properties: Mapping[str, Any],
     ) -> Version:
-        if LOAD_COLUMN in df.columns:
-            raise SchemaMismatchError(f"The column name {LOAD_COLUMN} is reserved")
         switched_on = {name.lower() for name, on in options.items() if str(on).lower() == "true"}
         schema, layout = df.schema.toNullable(), list(partitions)
         if previous and not (mode == "overwrite" and "overwriteschema" in switched_on):
@@ -237,10 +250,11 @@ class Table:
             schema = schema_after_write(previous.schema, schema, "mergeschema" in switched_on)
             df = df.to(schema)
 
-        load = f"{LOAD_COLUMN}={uuid.uuid4().hex}"
-        folder = f"{self.location}/{load}"
-        df.write.options(**NO_SUCCESS_MARKER, **options).partitionBy(layout).parquet(folder)
-        rows = self.spark.read.schema(schema).parquet(folder).count()
+        load = f"load-{uuid.uuid4().hex[-15:]}"
+        writer = df.write.options(**NO_SUCCESS_MARKER, **options).partitionBy(layout)
+        writer.parquet(f"{self.location}/{load}")
+        folders = self._leaf_folders(load, len(layout))
+        rows = count_stored_rows(self.spark, [f"{self.location}/{folder}" for folder in folders])
         return self.commit(
             Version(
                 **_next_stamp(previous),
@@ -248,7 +262,7 @@ class Table:
                 rows_written=rows,
                 schema=schema,
                 partitions=layout,
-                folders=kept + (self._leaf_folders(load, len(layout)) if rows else []),
+                folders=kept + (folders if rows else []),
                 properties={**(previous.properties if previous else {}), **properties},
             )
         )
@@ -256,7 +270,7 @@ class Table:
     def _holds_other_data(self) -> bool:
         """Whether the folder has the files or partitions of a plain dataset."""
         return any(
-            child.extension == "parquet" or "=" in child.base_name.removeprefix(f"{LOAD_COLUMN}=")
+            child.extension == "parquet" or "=" in child.base_name
             for child in storage.list_folder(self.location)
         )
 
@@ -281,8 +295,7 @@ class Table:
         return sorted(folders)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        on_storage = StructType([*version.schema, StructField(LOAD_COLUMN, StringType())])
-        reader = self.spark.read.schema(on_storage).option("basePath", self.location)
+        reader = self.spark.read.schema(version.schema).options(**scan_options(self.location))
         rows = reader.parquet(*[f"{self.location}/{folder}" for folder in folders])
         return rows.selectExpr(*map(quote_name, version.schema.names))
 
@@ -308,7 +321,13 @@ def _folders_with(version: Version, column: str, values: Collection[PartitionVal
     if column not in version.partitions:
         raise SchemaMismatchError(f"{column} is not among the partitions {version.partitions}")
     wanted = _spelled(values)
-    return [folder for folder in version.folders if partition_values(folder)[column] in wanted]
+    return [folder for folder in version.folders if _partition_values(folder)[column] in wanted]
+
+
+def _partition_values(folder: str) -> dict[str, str | None]:
+    """Decode a relative folder such as ``load-ab12/_year=2023``."""
+    pairs = (segment.split("=", 1) for segment in folder.split("/")[1:])
+    return {unquote(k): None if v == _NULL_PARTITION else unquote(v) for k, v in pairs}
 
 
 def _require_partition(column: str, values: Collection[PartitionValue]) -> Column:

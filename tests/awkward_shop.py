@@ -140,6 +140,8 @@ class _Shop(random.Random):
         feeds = [
             ("webshop/orders_v1", "webshop", "orders_v2", "source/{{env}}/webshop/orders_v1"),
             ("webshop/nested", "Web-shop", "nested", "source/{{env}}/webshop/orders_v1/_sub"),
+            ("helpdesk/tickets_v1", "helpdesk", "tickets_v1", "source/{{env}}/helpdesk/tickets_v1"),
+            ("website/access_v1", "website", "access_v1", "source/{{env}}/website/access_v1"),
             ("partner/shared", "partner", "shared", "shared"),
             ("partner/twice", "partner", "twice", "{{env}}/out_{{env}}"),
         ]
@@ -232,6 +234,13 @@ class _Shop(random.Random):
             )
         return self.with_copies(rows)
 
+    def partner_messages(self):
+        rows = [
+            (n, self.choice([1, 1, 2]), self.moment(), self.maybe(MOMENTS), self.maybe(SKUS), 1)
+            for n in range(40)
+        ]
+        return self.with_copies(rows)
+
     def landing_files(self):
         feeds = {
             "webshop/orders_v1": (".json", self._json_lines),

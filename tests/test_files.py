@@ -6,9 +6,17 @@ from datetime import date
 import pytest
 
 from tarnhouse import Table
-from tarnhouse.bronze.archive import archive_csv, archive_lines, archive_snapshots
+from tarnhouse.bronze.archive import TICKET_HEADERS, archive_csv, archive_lines, archive_snapshots
+from tarnhouse.runtime import session_settings
+from tarnhouse.silver.tickets import publish_tickets
+from tarnhouse.silver.website import publish_requests
 from tarnhouse.sources.listing import list_files
-from tarnhouse.sources.text_files import read_csv_records, read_lines, split_stored_files
+from tarnhouse.sources.text_files import (
+    read_csv_records,
+    read_lines,
+    split_stored_csv,
+    split_stored_files,
+)
 from tests.brute_force import csv_records, split_lines
 from tests.support import bag, files_in, frame, put_files
 
@@ -18,6 +26,10 @@ def table(spark, lakehouse):
     return Table(spark, lakehouse.location("bronze"))
 
 
+def splits_of(spark, size):
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
 def random_texts():
     """Made-up texts that are dense in line ends, byte order marks and broken UTF-8."""
     rng = random.Random(5)
@@ -49,14 +61,16 @@ def test_a_tree_too_large_for_one_task_is_listed_completely(spark, tmp_path):
 @pytest.mark.parametrize("split_bytes", [1, 7, 1_000])
 def test_lines_do_not_depend_on_where_files_are_split(spark, tmp_path, split_bytes):
     put_files(tmp_path, random_texts())
-    lines = read_lines(list_files(spark, [str(tmp_path)]), split_bytes)
+    with splits_of(spark, split_bytes):
+        lines = read_lines(list_files(spark, [str(tmp_path)]), files_per_scan=25)
     assert bag(lines.drop("modified_at")) == expected_lines(random_texts())
 
 
 def test_a_line_longer_than_several_splits_stays_whole(spark, tmp_path):
     texts = {"long": b"x" * (50_000 + 65_534) + b"\r\n" + b"y" * 200_000}
     put_files(tmp_path, texts)
-    lines = read_lines(list_files(spark, [str(tmp_path)]), split_bytes=50_000)
+    with splits_of(spark, 50_000):
+        lines = read_lines(list_files(spark, [str(tmp_path)]))
     assert bag(lines.drop("modified_at")) == expected_lines(texts)
 
 
@@ -101,11 +115,38 @@ def test_csv_records_do_not_depend_on_where_files_are_split(spark, tmp_path, spl
     lines = [",".join(rng.choices(fields, k=rng.randint(1, 3))) for _ in range(60)]
     text = "\r\n".join(["", "b,a", *lines])
     put_files(tmp_path, {"f": b"\xef\xbb\xbf" + text.encode()})
-    found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a", "b": "b"}, split_bytes)
-    assert bag(found.drop("file_path", "modified_at")) == bag(
+    expected = bag(
         (number, [*record, ""][1] or None, record[0] or None, len(record) != 2)
         for number, record in enumerate(csv_records(text)[1:], 1)
     )
+    with splits_of(spark, split_bytes):
+        found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a", "b": "b"})
+    assert bag(found.drop("file_path", "modified_at")) == expected
+    stored = frame(spark, "content binary", [(files_in(tmp_path)["f"],)])
+    assert bag(split_stored_csv(stored, "content", {"a": "a", "b": "b"})) == expected
+
+
+def test_a_huge_quoted_field_stays_whole_and_a_stray_quote_harms_no_neighbour(spark, tmp_path):
+    field = (b"x" * 999 + b"\n") * 70_000
+    put_files(tmp_path, {".hidden": b'id,note\n1,5" disk\n2,"' + field + b'"\n3,last\n'})
+    found = read_csv_records(list_files(spark, [str(tmp_path)]), {"id": "id", "note": "note"})
+    assert bag(found.selectExpr("record_no", "id", "length(note)", "ragged")) == bag(
+        [(1, "1", 7, False), (2, "2", len(field), False), (3, "3", 4, False)]
+    )
+
+
+def test_bad_tickets_and_unreadable_requests_are_quarantined(spark, lakehouse, table, tmp_path):
+    put_files(tmp_path, {"f": b"Ticket ID,Score\n1,5\nx,4\n3\n"})
+    listing = list_files(spark, [str(tmp_path)])
+    archive_csv(listing, table, TICKET_HEADERS)
+    assert publish_tickets(lakehouse, table.read()).count() == 1
+    tickets = lakehouse.table("silver.helpdesk.tickets_quarantine").read()
+    assert bag(tickets.select("file_path", "ticket_id", "reject_reason")) == bag(
+        [("f", "x", "bad_ticket_id"), ("f", "3", "ragged")]
+    )
+    lines = read_lines(listing)
+    assert publish_requests(lakehouse, lines).isEmpty()
+    assert bag(lakehouse.table("silver.website.requests_quarantine").read()) == bag(lines)
 
 
 def test_a_repeated_delivery_of_snapshots_writes_no_rows(spark, table):

@@ -66,6 +66,10 @@ def test_instants(check):
         "2024-03-31T02:30:00Z": at("2024-03-31 02:30"),
         "2024-01-01T00:30+02": at("2023-12-31 22:30"),
         "2024-01-01T00:00:00.5-0130": at("2024-01-01 01:30:00.500"),
+        "20240701T100000Z": at("2024-07-01 10:00"),
+        "20240701T1015+02:00": at("2024-07-01 08:15"),
+        "2024-07-01T10:00:00,5Z": at("2024-07-01 10:00:00.500"),
+        "2024-07-01T10Z": at("2024-07-01 10:00"),
     }
     unreadable = ["2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "2024-01-01T25:00:00Z", "now"]
     check(dates.parse_instant("value"), readable | dict.fromkeys(unreadable))
@@ -87,14 +91,19 @@ def test_json_fields_of_the_wrong_type_leave_their_neighbours_intact(spark):
         ' {"n":2147483648,"p":1e2,"l":{}} ': (True, None, Decimal(100), None),
         '{"n":1.0,"P":1,"l":[]}': (True, None, None, []),
         '{"n":"1","p":"1"}': (True, None, None, None),
+        f'{{"n":{"9" * 1100},"p":0.{"6" * 1100},"l":[{{"s":"{"7" * 1100}"}}]}}': (
+            True, None, Decimal("0.67"), [("7" * 1100,)],
+        ),
+        **dict.fromkeys(['{"n":1},"end-of-text-5d1c9b7e"', '{"n":1},"42"]'], nothing),
         **dict.fromkeys(
             ['{"n":1} x', '{"n":1},1', '{"n":1}]', "[{}]", "{'n':1}", "", None], nothing
         ),
     }
-    documents = frame(spark, "doc string", [(doc,) for doc in cases])
+    documents, settings = frame(spark, "doc string", [(doc,) for doc in cases]), spark.conf.getAll
     parsed = with_json_fields(documents, "doc", "n int, p decimal(12,2), l array<struct<s:string>>")
     assert {row.doc: row[1:] for row in parsed.collect()} == cases
     assert plan_of(parsed.where("n > 1 AND p > 1")).count("parseJson") == 1
+    assert spark.conf.getAll == settings
 
 
 def test_surrogate_keys_tell_nulls_and_empty_text_apart(spark):

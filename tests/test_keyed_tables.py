@@ -34,8 +34,34 @@ def test_only_newer_changes_apply(spark, lakehouse):
         assert bag(table.read()) == bag(expected)
 
 
+def test_the_name_shows_neither_deleted_rows_nor_bookkeeping(spark, lakehouse):
+    name = "silver.crm.members"
+    table = KeyedTable(lakehouse.table(name), ["id"], ["seq"], deleted="gone")
+    table.merge(frame(spark, CHANGES, [(1, 1, "a", 5, False), (2, 1, "b", 6, False)]))
+    table.merge(frame(spark, CHANGES, [(2, 2, "b", 6, True)]))
+    by_sql = spark.table(table.table.entry.sql_name)
+    assert bag(by_sql) == bag(lakehouse.table(name).read()) == bag([(1, 1, "a", 5)])
+    lakehouse.table(name).restore(0)
+    assert spark.table(table.table.entry.sql_name).count() == 2
+
+
+def test_a_large_first_load_is_bucketed_and_catalog_calls_stay_few(spark, lakehouse, monkeypatch):
+    table = KeyedTable(lakehouse.table("silver.crm.members"), ["id"], ["seq"], bucket_bytes=40_000)
+    ids = spark.range(0, 40 * IDS_PER_RUN, 500, 2)
+    rows = ids.selectExpr("id", "1 AS seq", "md5(string(id)) AS team")
+    first = table.merge(rows)
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    changed = table.merge(frame(spark, "id long, seq int", [(0, 2)]))
+    assert len(first.folders) >= 4 and len(set(changed.folders) - set(first.folders)) == 1
+    for_one_bucket = len(statements)
+    assert not set(table.merge(rows).folders) & set(changed.folders)
+    assert len(statements) == 2 * for_one_bucket
+
+
 def test_a_grown_table_rewrites_only_the_touched_bucket(spark, lakehouse):
     table = keyed(lakehouse, bucket_bytes=40_000)
+    assert len(table.merge(frame(spark, CHANGES, [(0, 0, "a", 1, False)])).folders) == 1
     table.merge(
         spark.range(0, 40 * IDS_PER_RUN, 500, 2).selectExpr(
             "id", "1 AS seq", "md5(string(id)) AS team", "1 AS amount", "false AS gone"

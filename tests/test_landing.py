@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tarnhouse import Table, cli
+from tarnhouse import Table, cli, storage
 from tarnhouse.bronze import landing
 from tarnhouse.sources.datasets import SCHEMAS
 from tarnhouse.sources.descriptors import (
@@ -15,7 +15,7 @@ from tarnhouse.sources.descriptors import (
     list_feeds,
     read_descriptor_files,
 )
-from tests.support import files_in, frame, put_files
+from tests.support import at, bag, files_in, frame, put_files
 
 FILES = {
     "a.csv": b"1,2\n", "copy.csv": b"1,2\n", "empty": b"", "_READY": b"", ".upload": b"\x00\xff",
@@ -70,6 +70,36 @@ def test_moves_can_be_repeated_and_a_restart_keeps_its_number(spark, zone):
     assert dict(runs.collect()) == dict.fromkeys(FILES, 1) | {"later": 2}
 
 
+def test_landing_on_another_file_system_survives_a_stop_midway(spark, zone, tmp_path):
+    source, _, ledger = zone
+    (tmp_path / "store").mkdir()
+    target = f"{storage.volume(str(tmp_path / 'store'))}/raw"
+    os.utime(f"{source}/a.csv", (86_400, 86_400))
+    moves = landing.plan_moves(spark, source, target)
+    landing.record_moves(ledger, moves)
+    landing.move_files(moves.where("file_path = 'copy.csv'"))
+    put_files(tmp_path / "store", {f"raw{landing.DRAFTS_SUFFIX}/.cut-off.draft": b"1,"})
+
+    copied = landing.land_folder(spark, source, target, ledger)
+    assert files_in(tmp_path / "store/raw") == files_in(source) == FILES
+    assert bag(copied) == bag((f"{source}/{name}",) for name in FILES)
+    landed = landing.inventory(spark, [target], ledger).where("file_path = 'a.csv'").first()
+    assert (landed.origin, landed.source_modified_at) == (f"{source}/a.csv", at("1970-01-02"))
+
+    put_files(source, {"a.csv": b"other"})
+    with pytest.raises(landing.LandingError, match="a.csv already exists"):
+        landing.land_folder(spark, source, target, ledger)
+    assert files_in(tmp_path / "store/raw") == FILES
+
+
+def test_a_copy_that_reads_back_differently_never_gets_its_name(tmp_path, monkeypatch):
+    put_files(tmp_path, {"source": b"1"})
+    monkeypatch.setattr(storage, "sha256", str)
+    with pytest.raises(OSError, match="differs"):
+        storage.copy_file(f"{tmp_path}/source", f"{tmp_path}/raw/target", f"{tmp_path}/drafts")
+    assert not files_in(tmp_path / "raw")
+
+
 def test_a_file_that_vanishes_before_its_move_is_reported(spark, zone):
     source, target, _ = zone
     moves = landing.plan_moves(spark, source, target)

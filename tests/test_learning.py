@@ -17,7 +17,7 @@ from tarnhouse.learning.contact_links import learn_contact_links, link_contacts
 from tarnhouse.learning.forecast import forecast_orders
 from tarnhouse.quality.load_monitor import daily_loads, detect_load_anomalies, flag_anomalies
 from tarnhouse.silver.current import load_orders, load_regional_orders
-from tarnhouse.sources.datasets import load
+from tarnhouse.sources.datasets import SCHEMAS, load
 from tests.support import at, bag, frame, read_rows
 
 CUTOFF = date(2024, 4, 1)
@@ -59,6 +59,23 @@ def test_contact_links_are_reproduced_without_their_own_confirmation(spark, data
     assert again[2:] == (rows.predicted_customer_id[probe], rows.match_score[probe])
 
 
+@pytest.mark.parametrize("size", [3, 60])
+def test_people_who_share_phone_and_address_are_told_apart_despite_typos(spark, size):
+    rng, contacts, changes = random.Random(1), [], []
+    for n in range(600):
+        given, family = ("".join(rng.choices("abcdefghiklmnoprstu", k=7)) for _ in range(2))
+        home = {"street": f"{n // size} rue du bac", "city": "Lyon"}
+        phone = str(random.Random(n // size).randrange(10**9))
+        person = {"full_name": f"{given} {family}", "email": f"{given}@a.example", "phone": phone}
+        changes.append({"customer_id": n} | person | home)
+        contacts.append((n, None, given[:-1] + "z", family, f"{n}@b.example", phone, home, n))
+    scored = link_contacts(
+        frame(spark, SCHEMAS["helpdesk_contacts"], contacts),
+        frame(spark, SCHEMAS["crm_customers"], changes),
+    )
+    assert scored.quality["accuracy"] >= 0.95
+
+
 def test_every_awkward_contact_gets_one_well_formed_row(spark, awkward_dir, as_if_large):
     rows = learn_contact_links(spark, awkward_dir).collect()
     assert len(rows) == len(read_rows(awkward_dir, "helpdesk_contacts"))
@@ -130,4 +147,31 @@ def test_load_monitoring_covers_every_row_and_rarely_raises_alarm(spark, data_ro
     for table in ("web_events", "shop_orders"):
         rows = load(spark, f"{data_root}/sf0.01", table).count()
         assert loads[loads.feed == table].row_count.sum() == rows
-    assert loads.feed.nunique() == 5 and 0 < loads.is_anomaly.mean() < 0.05
+    paths = [row["file_path"] for row in read_rows(f"{data_root}/sf0.01", "landing_files")]
+    folders = {"/".join(path.split("/")[:-1][:4]) for path in paths}
+    messages = read_rows(f"{data_root}/sf0.01", "partner_messages")
+    partners = {f"partner/{message['partner_id']}" for message in messages}
+    assert set(loads.feed) == {"web_events", "shop_orders"} | folders | partners
+    assert 0 < loads.is_anomaly.mean() < 0.05
+
+
+def test_a_day_of_ragged_tickets_and_a_feed_that_stops_for_good_are_flagged(spark, tmp_path):
+    files = []
+    for number in range(50):
+        day = at("2024-01-01 22:00") + timedelta(days=number)
+        extra = ",extra" * (number == 30)
+        records = [f'{n},{day:%Y-%m-%d},"two\nlines"{extra}' for n in range(40)]
+        export = "\n".join(["Ticket ID,Opened-On,Message", *records]).encode()
+        for env in ("prod", "test")[: 1 + (number < 47)]:
+            files.append((f"source/{env}/helpdesk/tickets_v1/{number}.csv", day, export))
+    for name in ("landing_files", "web_events", "shop_orders", "partner_messages"):
+        rows = frame(spark, SCHEMAS[name], files if name == "landing_files" else [])
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    loads = detect_load_anomalies(spark, str(tmp_path)).collect()
+    assert {(row.row_count, row.delay_minutes) for row in loads} == {(40, 22 * 60), (0, None)}
+    flagged = [row for row in loads if row.is_anomaly]
+    assert {(r.feed[7:11], (r.load_date - date(2024, 1, 1)).days, r.unusual) for r in flagged} == {
+        ("prod", 30, "bad_rows"), ("test", 30, "bad_rows"),
+        *(("test", number, "volume") for number in (47, 48, 49)),
+    }

@@ -1,6 +1,8 @@
 """Batch jobs can be stopped, restarted and repeated."""
 
 import json
+import os
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +13,8 @@ from tarnhouse.gold.customers import CustomerDimension
 from tarnhouse.gold.sales import revenue_by_region_month
 from tarnhouse.gold.star import FACT_TABLE, NATURAL_KEYS
 from tarnhouse.plans.curation import curated_table, raw_table
-from tarnhouse.plans.medallion import OrderTables
+from tarnhouse.plans.medallion import FeedTables
+from tarnhouse.plans.warehouse import Warehouse
 from tarnhouse.silver.order_extracts import merge_extracts, orders_by_revision, with_merge_action
 from tarnhouse.silver.orders import OrderGate
 from tarnhouse.sources.datasets import SCHEMAS
@@ -42,13 +45,98 @@ def test_the_order_feed_resumes_after_any_layer(lakehouse, awkward_dir, tmp_path
         if lines:
             put_files(inbox, {f"{until}.json": "\n".join(lines).encode()})
         run_job(lakehouse, "order_feed", **feed, **places, until=until)
-    tables = OrderTables.of(lakehouse, "dev", "webshop", "orders_v2")
+    tables = FeedTables.of(lakehouse, "dev", "webshop", "orders_v2", "revenue")
     assert tables.bronze.read().count() == 7
     reasons = tables.quarantine.read().select("reject_reason")
     assert bag(reasons) == bag([("not_json",), ("bad_total_amount",)])
     assert bag(tables.gold.read()) == bag([("North", date(2024, 8, 1), 3, Decimal("31.01"))])
 
 
+def test_the_later_export_wins_even_if_landing_resets_file_times(lakehouse, awkward_dir, tmp_path):
+    places = {"data_dir": awkward_dir, "transient_root": tmp_path}
+    inbox = tmp_path / "source/dev/webshop/orders_v1"
+    put_files(inbox, {f"{n}.json": order_line(1, 1, n, "07").encode() for n in (1, 2)})
+    os.utime(inbox / "2.json", (0, 0))
+    run_job(lakehouse, "ingest_sources", **places)
+    os.utime(lakehouse.location("bronze/dev_raw_webshop/orders_v2/raw_files/2.json"))
+
+    put_files(inbox, {"1.json": order_line(1, 1, 1, "07").encode()})
+    run_job(lakehouse, "order_feed", env="dev", source="webshop", entity="orders_v1", **places)
+    tables = FeedTables.of(lakehouse, "dev", "webshop", "orders_v2", "revenue")
+    assert tables.bronze.read().count() == 2
+    assert bag(tables.gold.read().select("revenue")) == bag([(1,)])
+
+
+def run_feed(lakehouse, job, source, entity, drops, **places):
+    """Deliver one file per run, stop each run at another layer, and finish with a full run."""
+    inbox = places["transient_root"] / "source/dev" / source / entity
+    for until, files in zip(["gold", "files", "bronze", "silver", "gold"], [*drops, {}]):
+        put_files(inbox, files)
+        run_job(lakehouse, job, env="dev", source=source, entity=entity, until=until, **places)
+
+
+def test_the_ticket_feed_resumes_after_any_layer(lakehouse, awkward_dir, tmp_path):
+    first = {"a.csv": b"Ticket ID,Topic/Reason,Score\n1,Refund,2\n2,refund,\nx,junk,5\n"}
+    second = {"_late/b.csv": b'Score,Ticket ID,Topic/Reason\r\n5,01,"REFUND"\r\n4,3\r\n'}
+    drops = [first, second, first, {"c.csv": b"Ticket ID,Score\n4,9", "note.txt": b"Ticket ID\n5"}]
+    places = {"data_dir": awkward_dir, "transient_root": tmp_path}
+    run_feed(lakehouse, "ticket_feed", "helpdesk", "tickets_v1", drops, **places)
+    tables = FeedTables.of(lakehouse, "dev", "helpdesk", "tickets_v1", "support")
+    assert tables.bronze.read().count() == 6
+    assert bag(tables.quarantine.read().select("file_path", "ticket_id", "reject_reason")) == bag(
+        [("a.csv", "x", "bad_ticket_id"), ("_late/b.csv", "3", "ragged")]
+    )
+    assert bag(tables.gold.read()) == bag([(None, "refund", 2, 1, 5.0), (None, None, 1, 0, None)])
+
+
+def test_the_log_feed_resumes_and_counts_late_lines_on_their_day(lakehouse, awkward_dir, tmp_path):
+    def line(host, time, target, status, size):
+        return f'{host} - - [{time} +0200] "GET {target} HTTP/1.1" {status} {size} "-"\n'.encode()
+
+    late = line("a", "02/Jul/2024:01:00:00", "/cart?x", 404, "-")
+    drops = [
+        {"1.log": line("a", "01/Jul/2024:12:00:00", "/cart", 200, 10) * 2 + b"junk"},
+        {"2.log": line("b", "02/Jul/2024:12:00:00", "/cart", 200, 5)},
+        {"3.log": late},
+        {"3.log": late, ".4.log": line("b", "01/Jul/2024:13:00:00", "/cart", 500, 1)},
+    ]
+    places = {"data_dir": awkward_dir, "transient_root": tmp_path}
+    run_feed(lakehouse, "log_feed", "website", "access_v1", drops, **places)
+    tables = FeedTables.of(lakehouse, "dev", "website", "access_v1", "traffic")
+    assert bag(tables.quarantine.read().select("file_path", "raw_line")) == bag([("1.log", "junk")])
+    assert bag(tables.gold.read()) == bag(
+        [(date(2024, 7, 1), "/cart", 4, 2, 2, 21), (date(2024, 7, 2), "/cart", 1, 1, 0, 5)]
+    )
+
+
+def test_the_warehouse_releases_held_orders_and_survives_a_crash(spark, lakehouse):
+    def arrivals(customers, orders):
+        changes = [
+            {"change_id": n, "customer_id": n, "is_deleted": False, "segment": "por"}
+            for n in customers
+        ]
+        columns = ("order_id", "revision", "customer_id", "shipped_on")
+        placed = {"ordered_at": at("2024-07-09"), "total_amount": Decimal(10)}
+        return (
+            frame(spark, SCHEMAS["crm_customers"], changes),
+            frame(spark, SCHEMAS["shop_orders"], [dict(zip(columns, o)) | placed for o in orders]),
+            frame(spark, SCHEMAS["known_errors"], [(1, "segment", "por", "pro")]),
+            frame(spark, SCHEMAS["countries"], []),
+        )
+
+    warehouse = Warehouse.of(lakehouse, "dev")
+    warehouse.load(1, *arrivals([7], [(1, 1, 7, None), (2, 1, 8, None), (3, 2, 7, None)]))
+    second = arrivals([8], [(1, 2, 7, "junk"), (3, 1, 7, "junk")])
+    dying = CrashesBeforeCommit(spark, warehouse.quarantine.location)
+    with pytest.raises(Crash):
+        replace(warehouse, quarantine=dying).load(2, *second)
+    assert bag(warehouse.load(2, *second)) == bag([(date(2024, 7, 1), None, "pro", 2, 20)])
+    assert warehouse.raw_orders.read().count() == 5
+    assert bag(warehouse.orders.read().select("order_id", "revision")) == bag([(2, 1), (3, 2)])
+    held = warehouse.quarantine.read().select("order_id", "reject_reason")
+    assert bag(held) == bag([(1, "bad_ship_date")])
+
+
 def test_curation_finds_its_position_without_the_catalog(spark, tmp_path):
     entity = {"env": "dev", "source": "crm", "entity": "notes"}
     loads = [
@@ -114,6 +202,6 @@ def test_the_refresh_publishes_a_sound_star_and_a_rerun_replaces(spark, lakehous
         assert set(bag(fact.select(f"{name}_key"))) <= set(keys)
 
     by_sql = f"{lakehouse.name}_gold_sales.revenue_by_region_month"
-    before = bag(spark.table(by_sql).drop("_load"))
+    before = bag(spark.table(by_sql))
     assert bag(revenue_by_region_month(spark, awkward_dir, lakehouse)) == before
-    assert bag(spark.table(by_sql).drop("_load")) == before
+    assert bag(spark.table(by_sql)) == before

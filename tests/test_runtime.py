@@ -8,9 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tarnhouse import runtime, storage
+from tarnhouse.bronze.audit import json_schema_drift
 from tarnhouse.gold.customers import drill_across
 from tarnhouse.gold.marketing import period_entity_count
 from tarnhouse.gold.sales import monthly_revenue
+from tarnhouse.gold.star import star_schema
+from tarnhouse.operators.skew import HotKeys
 from tarnhouse.runtime import session_settings
 from tarnhouse.silver.current import load_regional_orders
 from tarnhouse.silver.orders import enrich_join
@@ -69,3 +72,24 @@ def test_models_can_be_fitted_and_applied_after_a_table_write(spark, lakehouse):
     )
     predicted = LogisticRegression(maxIter=5).fit(rows).transform(rows)
     assert predicted.where("prediction != label").isEmpty()
+
+
+def test_the_star_counts_hot_keys_without_a_join(spark, awkward_dir, as_if_large, monkeypatch):
+    counted, create = [], HotKeys.__init__
+
+    def note_plan(hot_keys, rows, *keys):
+        counted.append(plan_of(rows))
+        create(hot_keys, rows, *keys)
+
+    monkeypatch.setattr(HotKeys, "__init__", note_plan)
+    assert "_salt" in plan_of(star_schema(spark, awkward_dir))
+    assert len(counted) == 3 and not any("Join" in plan for plan in counted)
+
+
+def test_schema_drift_is_found_without_python(spark, awkward_dir, monkeypatch):
+    plans, write = [], runtime.materialize_in
+    monkeypatch.setattr(
+        runtime, "materialize_in", lambda *args: plans.append(plan_of(args[-1])) or write(*args)
+    )
+    plans.append(plan_of(json_schema_drift(spark, awkward_dir)))
+    assert len(plans) > 2 and not any("Python" in plan for plan in plans)

@@ -1,5 +1,6 @@
 """Streams lose and double nothing when rows come late or the application dies at a bad moment."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tarnhouse import Table
 from tarnhouse.sources.datasets import SCHEMAS
-from tarnhouse.sources.listing import list_files
+from tarnhouse.sources.descriptors import FileFeed
 from tarnhouse.streaming.changes import PurchaseMatcher, RevenueStream, apply_customer_changes
 from tarnhouse.streaming.files import collect_lines
 from tarnhouse.streaming.sinks import append_stream, write_stream
@@ -83,16 +84,23 @@ def test_where_checkpoints_lie_and_that_no_input_makes_an_empty_table(spark, sit
 
 
 def test_watched_files_are_collected_once(spark, site):
-    watched = str(site.folder / "logs")
-    put_files(watched, {"a": b"1\n1\n", "_b/.c": b"2"})
+    feed, root = FileFeed("logs", ""), str(site.folder)
+    put_files(site.folder / "logs", {"a": b"1\n1\n", "_b/.c": b"2"})
     with dies():
-        crashing = site.table("lines", CrashesBeforeCommit)
-        collect_lines(list_files(spark, [watched]), crashing, site.checkpoint)
-    put_files(watched, {"d": b"\n"})
+        collect_lines(feed, root, site.table("lines", CrashesBeforeCommit), site.checkpoint)
+    put_files(site.folder / "logs", {"d +é%": b"\n"})
+    os.utime(site.folder / "logs/d +é%", (1, 1))
     for _ in range(2):
-        collect_lines(list_files(spark, [watched]), site.table("lines"), site.checkpoint)
-    lines = site.table("lines").read().select("file_path", "raw_line")
-    assert bag(lines) == bag([("a", "1"), ("a", "1"), ("_b/.c", "2"), ("d", "")])
+        collect_lines(feed, root, site.table("lines"), site.checkpoint)
+    lines = site.table("lines").read().selectExpr("substr(file_path, 6)", "raw_line")
+    assert bag(lines) == bag([("a", "1"), ("a", "1"), ("_b/.c", "2"), ("d +é%", "")])
+
+
+def test_a_backlog_is_drained_whole_in_batches_of_the_given_size(spark, site):
+    put_files(site.folder / "logs", {f"{n}.log": b"line\n" * 20 for n in range(3)})
+    table = site.table("lines")
+    collect_lines(FileFeed("logs", ".log"), str(site.folder), table, site.checkpoint, 150)
+    assert bag(table.history().select("rows_written")) == bag([(20,)] * 3)
 
 
 def test_cleaning_survives_a_crash_between_its_two_tables(spark, site):

@@ -1,5 +1,7 @@
 """Versioned tables: modes, schemas, partitions, history, failures and the catalog."""
 
+import itertools
+from contextlib import suppress
 from datetime import timedelta, timezone
 from pathlib import Path
 
@@ -40,7 +42,9 @@ def content(table):
     """The latest rows, after checking that plain SQL on a named table sees the same."""
     rows = table.read()
     if table.entry:
-        assert bag(table.spark.table(table.entry.sql_name).select(rows.columns)) == bag(rows)
+        by_sql = table.spark.table(table.entry.sql_name)
+        assert sorted(by_sql.dtypes) == sorted(rows.dtypes)
+        assert bag(by_sql.select(rows.columns)) == bag(rows)
     return bag(rows)
 
 
@@ -148,7 +152,8 @@ def test_compaction_rewrites_only_scattered_partitions(table, items):
 
 
 def test_awkward_names_and_partition_values_survive(spark, lakehouse):
-    rows = [(value, {"k": 1}, (1, None)) for value in ("a/b=c", "50% [x]*{y}", "é'\\", "01", None)]
+    values = ("a/b=c", "50% [x]*{y}", "é'\\", "0,1", "01", None)
+    rows = [(value, {"k": 1}, (1, None)) for value in values]
     df = frame(spark, "`a part` string, `b.c` map<string,int>, d struct<x:int,y:int>", rows)
     table = lakehouse.table(NAME)
     table.write(df, partitions=["a part"])
@@ -210,6 +215,44 @@ def test_a_catalog_outage_is_told_apart_from_a_failed_write(lakehouse, items, mo
     assert content(table) == bag(OLD)
 
 
+@pytest.mark.parametrize("change", ["append", "overwrite", "replace"])
+def test_a_stop_at_any_catalog_call_leaves_the_old_or_the_new_rows(
+    spark, lakehouse, items, monkeypatch, change
+):
+    table, run = lakehouse.table(NAME), spark.sql
+    table.write(items(OLD), partitions=["_year"])
+    for allowed in itertools.count():
+        calls = iter(range(allowed))
+
+        def run_until_stopped(statement, calls=calls):
+            if next(calls, None) is None:
+                raise Crash
+            return run(statement)
+
+        with monkeypatch.context() as patch, suppress(CatalogBehindError):
+            patch.setattr(spark, "sql", run_until_stopped)
+            if change == "replace":
+                table.replace_partitions(items(NEW), "_year", [2022, 2023])
+            else:
+                table.write(items(NEW), mode=change)
+            break
+        assert bag(spark.table(table.entry.sql_name)) in (bag(OLD), bag(table.read()))
+        table.restore(0)
+    assert allowed > 0 and content(table) != bag(OLD)
+
+
+def test_the_name_shows_the_partitioning_and_prunes_by_it(spark, lakehouse, items):
+    table = lakehouse.table(NAME)
+    table.write(items(OLD), partitions=["_year"])
+    afresh = {"mode": "overwrite", "options": {"overwriteSchema": True}}
+    table.write(items(OLD), partitions=["label"], **afresh)
+    columns = spark.catalog.listColumns(table.entry.sql_name)
+    assert [column.name for column in columns if column.isPartition] == ["label"]
+    assert spark.catalog.getTable(table.entry.sql_name).tableType == "MANAGED"
+    plan = plan_of(spark.table(table.entry.sql_name).where("label = 'a'"))
+    assert "PartitionFilters: [isnotnull(label" in plan
+
+
 def test_a_managed_table_keeps_old_versions_when_opened_with_its_path(lakehouse, items):
     managed = lakehouse.table(NAME)
     managed.write(items(OLD))
