@@ -6,7 +6,7 @@ import logging
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,14 @@ def predict_categories(products: DataFrame) -> Scored:
     label, and the share of agreements is an honest accuracy.
     """
     words = F.split(fold(F.concat_ws(" ", "product_name", "blurb")), r"[^\p{L}\p{N}]+")
+    buckets = F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(WORD_BUCKETS)).cast("string"))
     texts = materialize(
-        products.select("sku", "known_category_id", fold_of("sku"), words.alias("words"))
+        products.select("sku", "known_category_id", fold_of("sku"), buckets.alias("buckets"))
     )
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    examples = counter.transform(texts)
+    # There is room for all buckets. Only the empty ones are left out, because smoothing over them
+    # would drown the rarer categories.
+    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS)
+    examples = counter.fit(texts).transform(texts)
 
     seen = texts.select("fold", "known_category_id").where(not_null("known_category_id")).distinct()
     seen = collect_bounded(seen, FOLDS * MAX_CATEGORIES, "pairs of fold and category")
@@ -60,9 +63,7 @@ def _predict_fold(examples: DataFrame, number: int, categories: list[int]) -> Da
         known = f"array({', '.join(f'{category_id}L' for category_id in categories)})"
         training = examples.where(f"fold != {number} AND known_category_id IS NOT NULL")
         label = f"array_position({known}, known_category_id) - 1 AS label"
-        # Most buckets are empty, so the usual smoothing of 1 would drown the rarer categories.
-        model = NaiveBayes(smoothing=0.1).fit(training.selectExpr("features", label))
-        held_out = model.transform(held_out)
+        held_out = NaiveBayes().fit(training.selectExpr("features", label)).transform(held_out)
         category = F.expr(f"{known}[int(prediction)]")
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return held_out.select(
