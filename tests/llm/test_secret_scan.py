@@ -8,7 +8,6 @@ import re
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarnhouse.llm.secret_scan import features, find_candidates, scan_for_secrets, train_forest
 from tests.llm.corpora import odd_rows, with_clashes
