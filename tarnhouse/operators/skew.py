@@ -40,17 +40,17 @@ class HotKeys:
 
     A value, null included, is hot if it has at least ``min_rows`` and would fill a quarter of an
     even shuffle partition. Values are told by their hash, so a collision merely gives an ordinary
-    value the hot treatment. If ``rows`` is a summary, ``counts`` names its column of row counts.
+    value the hot treatment. If ``rows`` has one row per value, ``counts`` names their row counts.
     """
 
     def __init__(
         self, rows: DataFrame, *keys: Key, min_rows: int | None = None, counts: str | None = None
     ) -> None:
         setting = rows.sparkSession.conf.get(SALTED_KEY_ROWS_SETTING, str(SALTED_KEY_ROWS))
-        self._rows = rows
-        self._count = quote_name(counts) if counts else "1"
         self._keys = [_columns(key) for key in keys]
         self._min_rows = int(setting) if min_rows is None else min_rows
+        self._count = quote_name(counts) if counts else "1"
+        self._rows = rows.where(f"{self._count} >= {self._min_rows}") if counts else rows
 
     def condition(self, key: Key) -> Column | None:
         """A condition that marks the hot values of ``key``, or ``None`` if it has none."""

@@ -109,6 +109,13 @@ def materialize_in(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a :func:`materialize` whose results are removed again after the block."""
+    with contextlib.ExitStack() as folders:
+        yield lambda df: materialize_in(spark, folders.enter_context(temporary_folder(spark)), df)
+
+
 def materialize_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning SQL aggregates over the written rows."""
     stored = materialize(df)

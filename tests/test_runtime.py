@@ -25,6 +25,13 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
     assert storage.resolve(file)[1].startswith(spark.conf.get(runtime.SHARED_FOLDER_SETTING))
 
 
+def test_intermediates_of_a_block_are_gone_after_it(spark):
+    with runtime.intermediates(spark) as store:
+        stored = store(spark.range(3))
+        result = runtime.materialize(stored)
+    assert result.count() == 3 and not any(map(storage.is_file, stored.inputFiles()))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
