@@ -151,10 +151,13 @@ def _candidate_pairs(excerpts: DataFrame, item_seeds: DataFrame, overlap: Overla
     holders = item_seeds.groupBy("seed").agg(
         (F.count_distinct("item_key") > TEMPLATE_ITEMS).alias("is_template")
     )
-    reach = f"sequence(position, position + {overlap.min_match - 1})"
-    template = f"collect_list(if(is_template, {reach}, NULL)) OVER (PARTITION BY item_key)"
-    marked = lookup(item_seeds, holders, "seed", "inner").selectExpr(
-        "*", f"size(array_distinct(flatten({template}))) AS template_tokens"
+    # A seed covers the tokens by which it reaches beyond the one before it.
+    before = "lag(position) OVER (PARTITION BY item_key, is_template ORDER BY position)"
+    template = "sum(if(is_template, new_tokens, 0)) OVER (PARTITION BY item_key)"
+    marked = (
+        lookup(item_seeds, holders, "seed", "inner")
+        .withColumn("new_tokens", F.expr(f"least({overlap.min_match}, position - {before})"))
+        .withColumn("template_tokens", F.expr(template))
     )
     template_suffices = F.expr("template_tokens / n_tokens") >= overlap.min_coverage
     probes = (

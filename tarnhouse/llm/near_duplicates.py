@@ -106,7 +106,7 @@ def _components(
     near_links = _verified_links(docs, members, similarity, block_documents)
     links = union_all([copy_links.select("src", "dst"), near_links]).where("src != dst")
 
-    labels = materialize(connected_components(links))
+    labels = connected_components(links)
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     labelled = lookup(labels, smallest, "component", "inner", spread_by="node")
     return labelled.selectExpr("node AS doc_id", "component_id")
@@ -126,8 +126,7 @@ def _rarest_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     by_set = (
         lookup(
             postings, shared, "value", "inner",
-            hot_keys=HotKeys(shared.where(f"holders > {SHORT_LIST}"), "value", counts="holders"),
-            spread_by="set_key",
+            hot_keys=HotKeys(shared, "value", counts="holders"), spread_by="set_key",
         )
         .groupBy("set_key")
         .agg(F.expr("sort_array(collect_list(struct(holders, value))) AS shared"))

@@ -72,7 +72,7 @@ def count_tokens(
         rare.select("pretoken", "pieces"),
         "pretoken",
         "inner",
-        hot_keys=HotKeys(rare.where("occurrences > 100"), "pretoken", counts="occurrences"),
+        hot_keys=HotKeys(rare, "pretoken", counts="occurrences"),
     )
     rare_tokens = joined.groupBy("row_key").agg(F.expr("sum(bigint(frequency) * pieces) AS tokens"))
     return summaries.join(rare_tokens, "row_key", "left").selectExpr(
