@@ -116,6 +116,15 @@ def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield lambda df: materialize_in(spark, folders.enter_context(temporary_folder(spark)), df)
 
 
+def freeing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Within a block of stored steps, let each step's shuffle files go as soon as it has ended.
+
+    Otherwise they pile up until the application happens to collect its garbage.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {cleanup: "true"})
+
+
 def materialize_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning SQL aggregates over the written rows."""
     stored = materialize(df)
