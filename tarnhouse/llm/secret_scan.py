@@ -2,8 +2,8 @@
 
 Hashes, identifiers, placeholders and long words all look like secrets to a pattern. The forest
 learns the difference from findings that people have labelled, by a candidate's length, character
-transitions, dictionary coverage, path and neighbouring words. Its trees become ``CASE``
-expressions, so a scan is Spark SQL from end to end and shuffles only the candidates.
+transitions, dictionary coverage, path and neighbouring words. Its trees become a constant array
+that an expression walks, so a scan is Spark SQL from end to end and shuffles only the candidates.
 
 A null or empty text has no findings, a text of any length is scanned whole, and an empty table
 gives an empty one. A null path counts as empty and a null id is carried as it is. Rows that are
@@ -12,6 +12,7 @@ equal in id, path and text give their findings once.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -54,19 +55,42 @@ PATH_KINDS = {
 SECRET_WORDS = "key|token|secret|passw|pwd|credential|bearer|auth"
 HARMLESS_WORDS = r"\b(sha\d*|md5|hash|digest|checksum|commit|revision|etag|[ug]uid|id|example)\b"
 
+_NODES = "array<struct<feature: int, threshold: double, low: int, high: int, share: double>>"
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Decision trees as SQL expressions over the features, each giving a share of true secrets."""
+    """Decision trees as one list of ``nodes``, which refer to each other by position.
+
+    A node leads to ``low`` if its ``feature`` is within its ``threshold``, and else to ``high``.
+    A leaf leads to itself, and has the ``share`` of true secrets among the findings that reach it.
+    """
 
-    trees: list[str]
+    nodes: list[dict]
+    roots: list[int]
+    depth: int
 
     def score(self, candidates: DataFrame) -> DataFrame:
-        """Add the mean of the trees to the ``candidates``, as their ``probability``."""
-        features = candidates.withColumn("_features", computed_once(_feature_array()))
-        votes = F.array(*map(F.expr, self.trees))
-        mean = F.aggregate(votes, F.lit(0.0), lambda total, one: total + one) / len(self.trees)
-        return features.withColumn("probability", mean).drop("_features")
+        """Add the mean share of the trees to the ``candidates``, as their ``probability``."""
+        values = F.col("_features")
+
+        def mean_share(nodes: Column) -> Column:
+            def step(at: Column, _: Column) -> Column:
+                is_low = values[nodes[at]["feature"]] <= nodes[at]["threshold"]
+                return F.when(is_low, nodes[at]["low"]).otherwise(nodes[at]["high"])
+
+            def add_tree(total: Column, root: Column) -> Column:
+                return total + nodes[F.reduce(F.lit([0] * self.depth), root, step)]["share"]
+
+            return F.reduce(F.lit(self.roots), F.lit(0.0), add_tree) / len(self.roots)
+
+        # Passed through a one-element array, the nodes appear once in the plan.
+        constant = F.array(F.from_json(F.lit(json.dumps(self.nodes)), _NODES))
+        return (
+            candidates.withColumn("_features", computed_once(_feature_array()))
+            .withColumn("probability", computed_once(F.transform(constant, mean_share)[0]))
+            .drop("_features")
+        )
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -128,14 +152,16 @@ def train_forest(
         sample.select(_feature_array().alias("features"), F.expr("double(is_secret) AS label"))
     )
     if training.isEmpty():
-        return Forest(["1D"])
+        return Forest([_leaf(0, 1.0)], [0], max_depth)
 
     # On labels of 0 and 1, variance is Gini impurity and a leaf's mean is its share of secrets.
     learner = RandomForestRegressor(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
     )
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    return Forest([_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees])
+    nodes: list[dict] = []
+    roots = [_add_node(nodes, iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees]
+    return Forest(nodes, roots, max_depth)
 
 
 def scan_for_secrets(docs: DataFrame, forest: Forest, min_probability: float = 0.5) -> DataFrame:
@@ -188,11 +214,17 @@ def _feature_array() -> Column:
     return F.array(*[F.ifnull(value.cast("double"), F.lit(0.0)) for value in features().values()])
 
 
-def _tree_sql(lines: Iterator[str]) -> str:
-    """Translate the next node of MLlib's description of a tree, and all below it."""
+def _add_node(nodes: list[dict], lines: Iterator[str]) -> int:
+    """Add the next node of MLlib's description of a tree after all below it; return its place."""
     line = next(lines).strip()
     if line.startswith("Predict: "):
-        return f"{line.removeprefix('Predict: ')}D"
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    left, _, right = _tree_sql(lines), next(lines), _tree_sql(lines)
-    return f"CASE WHEN _features[{feature}] <= {threshold}D THEN {left} ELSE {right} END"
+        nodes.append(_leaf(len(nodes), float(line.removeprefix("Predict: "))))
+    else:
+        feature, limit = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+        low, _, high = _add_node(nodes, lines), next(lines), _add_node(nodes, lines)
+        nodes.append({"feature": int(feature), "threshold": float(limit), "low": low, "high": high})
+    return len(nodes) - 1
+
+
+def _leaf(place: int, share: float) -> dict:
+    return {"feature": 0, "threshold": 0.0, "low": place, "high": place, "share": share}
