@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql import computed_once
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.operators.skew import HotKeys, lookup
+from tarnhouse.operators.skew import lookup
 from tarnhouse.runtime import materialize
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
@@ -40,11 +40,13 @@ PROTECTED_HEADERS = (
 # Query parameters that only say where a visitor came from.
 TRACKING_PARAMETERS = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)(=|$)"
 
-# Microseconds per second and seconds per day: the steps by which a URL's history is cut up.
-_TIME_STEPS = (1_000_000, 86_400)
+# A URL's history is cut into seconds, then into stretches of a thousand and a million of them.
+_TIME_STEPS = (1_000_000, 1_000, 1_000)
 _URL = r"(?is)^https?://(?:[^/?#]*@)?(?:www\.)?([^/?#]+)([^?#]*)(?:\?([^#]*))?"
 _STATUS_LINE = r"^HTTP/\S+ (\d{3})"
-_VERSION = ["url", "response"]
+# What tells one full response from all others.
+_VERSION = ["url", "response_at", "content"]
+_VERSION_COLUMNS = ("response.at AS response_at", "response.content")
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = F.expr("warc_type = 'response' AND http_status = 200")
     at = F.unix_micros(F.col("warc_date").cast("timestamp"))
     # The hash tells apart, and so orders, responses that share an instant and an id.
-    content = F.xxhash64("http_headers", "payload")
+    content = F.xxhash64("record_id", "http_headers", "payload")
     response = F.struct(at.alias("at"), "record_id", content.alias("content"), "warc_date")
     captures = records.where(is_revisit | is_full).select(
         "record_id", "warc_date",
@@ -145,12 +147,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
 
-    stored = captures.where(f"response IS NOT NULL AND {is_complete}").dropDuplicates(_VERSION)
-    found = matched.where("response IS NOT NULL")
-    checked = lookup(
-        found, stored.selectExpr(*_VERSION, "headers AS stored", "payload"), _VERSION, "inner",
-        hot_keys=HotKeys(found, _VERSION),
-    ).withColumn("resolution", _check_validators(F.col("stored"), F.col("headers")))
+    stored = captures.where(f"response IS NOT NULL AND {is_complete}").selectExpr(
+        "url", *_VERSION_COLUMNS, "headers AS stored", "payload"
+    )
+    found = matched.where("response IS NOT NULL").selectExpr("*", *_VERSION_COLUMNS)
+    checked = lookup(found, stored.dropDuplicates(_VERSION), _VERSION, "inner").withColumn(
+        "resolution", _check_validators(F.col("stored"), F.col("headers"))
+    )
     is_resolved = F.col("resolution") == "resolved"
     return union_all(
         [
@@ -170,8 +173,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _with_earlier(instants: DataFrame, steps: Sequence[int]) -> DataFrame:
     """Add the greatest ``response`` of a URL's ``earlier`` rows, given one row per URL and time.
 
-    A window never holds a URL's whole history, only one second, the seconds of one day, or its
-    days. What lies before a stretch comes from the same search on the next coarser times.
+    A window never holds a URL's whole history, only one stretch of at most ``steps[0]`` rows. What
+    lies before a stretch comes from the same search over the stretches, each as one row.
     """
     preceding = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     if not steps:
