@@ -27,7 +27,9 @@ def table(spark, lakehouse):
 
 
 def splits_of(spark, size):
-    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+    """Cut files into splits of ``size`` bytes, of which each task reads many."""
+    settings = {"maxPartitionBytes": str(size), "maxPartitionNum": "8"}
+    return session_settings(spark, {f"spark.sql.files.{k}": v for k, v in settings.items()})
 
 
 def random_texts():

@@ -32,6 +32,14 @@ def test_intermediates_of_a_block_are_gone_after_it(spark):
     assert result.count() == 3 and not any(map(storage.is_file, stored.inputFiles()))
 
 
+@pytest.mark.parametrize("files", [2, runtime.FEW_FILES + 1])
+def test_a_write_counts_its_rows_in_few_files_and_in_many(spark, lakehouse, files):
+    rows = spark.range(files).selectExpr("id", "id % 2 AS part")
+    table = lakehouse.working_table("silver.shop.numbers")
+    written = table.write(rows, partitions=["part"], options={"maxRecordsPerFile": 1})
+    assert written.rows_written == files
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
