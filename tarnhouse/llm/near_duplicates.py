@@ -34,7 +34,7 @@ from tarnhouse.llm.corpus import clean_text
 from tarnhouse.operators.graph import connected_components
 from tarnhouse.operators.modelling import union_all
 from tarnhouse.operators.skew import HotKeys, lookup
-from tarnhouse.runtime import materialize
+from tarnhouse.runtime import freeing_shuffles, materialize
 
 # Lists of up to this many sketches are mostly chance, which counting overlaps weeds out.
 SHORT_LIST = 8
@@ -55,7 +55,8 @@ def find_near_duplicates(
     without an id has no component and is kept.
     """
     sketches = _sketches(docs, similarity)
-    components = _components(docs, sketches, similarity, block_documents)
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(docs, sketches, similarity, block_documents)
     return (
         sketches.join(components, "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
@@ -68,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of several rows with the kept id, the one with the smallest text stays.
     """
-    components = _components(docs, _sketches(docs, similarity), similarity, BLOCK_DOCUMENTS)
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(docs, _sketches(docs, similarity), similarity, BLOCK_DOCUMENTS)
     copies = materialize(components.where("doc_id != component_id").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
@@ -173,8 +175,9 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 
     long_lists = postings.where(f"holders > {SHORT_LIST}")
     hubs = long_lists.groupBy("value").agg(F.expr("max(member).doc_id AS hub"), F.count("*"))
-    hubs = hubs.toDF("value", "hub", "entries").where("entries > 1")
-    around_value = lookup(long_lists, hubs, "value", "inner", spread_by="member")
+    hubs = materialize(hubs.toDF("value", "hub", "entries").where("entries > 1"))
+    crowded = HotKeys(hubs, "value", counts="entries", min_rows=BLOCK_DOCUMENTS)
+    around_value = lookup(long_lists, hubs, "value", "inner", hot_keys=crowded, spread_by="member")
     return (
         around_member.union(around_value.select("hub", "member"))
         .groupBy("hub", "member.doc_id")
