@@ -25,7 +25,7 @@ FILES_PER_SCAN = 100_000
 # Spark skips names that start with an underscore or a dot, and cannot open those with a colon.
 IS_OVERLOOKED = "file_path RLIKE '(^|/)[_.]|:'"
 
-_CSV_OPTIONS = {"multiLine": "true", "escape": '"', "maxCharsPerColumn": "-1"}
+_CSV_OPTIONS = {"multiLine": True, "escape": '"', "maxCharsPerColumn": -1, "maxColumns": 1_000_000}
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _IS_BLANK = r"size(array_compact(fields)) = 1 AND fields[0] IN ('\r', '\uFEFF', '\uFEFF\r')"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -93,7 +93,7 @@ def test_csv_columns_follow_each_header_and_broken_quoting_stops_nothing(spark,
         tmp_path,
         {
             "old": b'A.x,B y\r\n"1,""\r\n2", \\\r\n\r\nshort\r\n',
-            "new": b"\xef\xbb\xbfB y,Other,A.x\n,o," + b"z" * 200_000 + b",extra",
+            "new": b"\xef\xbb\xbfB y,Other,A.x\n,o," + b"z" * 200_000 + b",extra" * 30_000,
             "header only": b"A.x\n",
             # Corrupted on purpose for this test.
             "broken": b'A.x\n"never closed\nx"y"',
