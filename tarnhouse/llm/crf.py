@@ -29,6 +29,9 @@ from tarnhouse.llm.words import (
 
 # A word is scored by the features of the words at these distances from it.
 CONTEXT = (-2, -1, 0, 1)
+# A longer line is decoded as several chains side by side. Its words still see their neighbours
+# across the cuts, and its spans continue across them.
+MAX_CHAIN_WORDS = 1_024
 # Punctuation at the ends of a span belongs to the sentence around it.
 _OPENING, _CLOSING = "\"'<[", string.punctuation
 
@@ -62,10 +65,12 @@ class Chains:
         self.place_in_line = count_up(lengths)
         to_line_end = np.repeat(lengths, lengths) - self.place_in_line
 
-        active = np.bincount(self.place_in_line)
+        place_in_chain = self.place_in_line % MAX_CHAIN_WORDS
+        active = np.bincount(place_in_chain)
         self.steps = [slice(*ends) for ends in pairwise([0, *np.cumsum(active).tolist()])]
-        line_starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
-        self.order = line_starts[count_up(active)] + np.repeat(np.arange(len(active)), active)
+        starts = np.flatnonzero(place_in_chain == 0)
+        starts = starts[np.argsort(-np.diff(starts, append=len(place_in_chain)), kind="stable")]
+        self.order = starts[count_up(active)] + np.repeat(np.arange(len(active)), active)
 
         coded = self.words.strings().dictionary_encode()
         self.features = word_features(pa.concat_arrays([coded.dictionary, pa.array([_LINE_END])]))

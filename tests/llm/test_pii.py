@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from tarnhouse.llm import jobs
-from tarnhouse.llm.crf import Chains, Span, forward_backward, viterbi
+from tarnhouse.llm.crf import MAX_CHAIN_WORDS, Chains, Span, forward_backward, viterbi
 from tarnhouse.llm.pii import find_personal_data, redact, train_tagger
 from tarnhouse.llm.pii_examples import SCHEMA, starter_examples
 from tests.llm.corpora import documents, odd_rows, prose
@@ -78,6 +78,12 @@ def test_held_out_sentences_are_tagged_with_exact_borders(spark, tagger):
     assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
 
 
+def test_a_span_across_the_cut_of_a_very_long_line_is_found_whole(tagger):
+    text = "word " * (MAX_CHAIN_WORDS - 2) + "Dr. Alice Moreau" + " word" * 1_000_000
+    [[span]] = tagger.find_spans(pa.array([text]))
+    assert (span.kind, text[span.start : span.end]) == ("name", "Alice Moreau")
+
+
 def test_base_spans_equal_the_plain_patterns(spark, tagger):
     rng = random.Random(5)
     parts = ["a", "_b", "@", "@x.y", ".", "-", " ", "+", "+1 (", ")", "é", "\n", "1", "0255", "256"]
