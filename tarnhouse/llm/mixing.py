@@ -57,18 +57,17 @@ class Mixture:
         document is shuffled and split once, however many pieces it gives.
         """
         piece = F.struct("slot", "offset", "epoch", "first_word", "n_words")
-        wanted = self.pieces.groupBy("doc_id", "content").agg(F.collect_list(piece).alias("pieces"))
-        # Keys are structs, in which null equals null.
-        key = F.struct("doc_id", "content").alias("key")
-        texts = self.docs.select(F.struct("doc_id", _content()).alias("key"), "source", "text")
+        # With plain keys that are never null, removing repeats and joining share one shuffle.
+        key = F.expr("coalesce(string(doc_id), '') AS key")
+        wanted = self.pieces.groupBy(key, "content").agg(F.collect_list(piece).alias("pieces"))
+        texts = self.docs.select(key, _content(), "doc_id", "source", "text")
         words = F.regexp_extract_all("text", F.lit(f"(?:\\A[{SPACES}]++)?{WORD}[{SPACES}]*"), 0)
         cut = "array_join(slice(words, p.first_word + 1, p.n_words), '')"
         return (
-            wanted.select(key, "pieces")
-            .join(texts.dropDuplicates(["key"]), "key")
+            wanted.join(texts.dropDuplicates(["key", "content"]), ["key", "content"])
             .withColumn("words", computed_once(words))
             .selectExpr(
-                "key.doc_id", "source", f"inline(transform(pieces, p -> struct(p, {cut} AS text)))"
+                "doc_id", "source", f"inline(transform(pieces, p -> struct(p, {cut} AS text)))"
             )
             .select("doc_id", "source", "p.*", "text")
         )

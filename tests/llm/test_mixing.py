@@ -57,7 +57,9 @@ def test_the_training_mixture_of_odd_rows_meets_its_targets_natively(spark, as_i
     assert_meets(usage, reshared_targets(sizes, weights, 1.5 * sum(sizes.values()), 2), 2)
     pieces = mixture.texts().collect()
     assert sum(len(words_of(piece.text)) for piece in pieces) == sum(row.taken for row in usage)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(mixture.texts()))
+    plan = plan_of(mixture.texts())
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+    assert plan.count("Exchange hashpartitioning(key#") == 1
 
 
 def test_blocks_are_equal_evenly_scheduled_and_made_of_the_documents_words(spark):
