@@ -229,6 +229,40 @@ def _dense_features(signals: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([np.ones(len(signals["n_words"])), *np.log1p(densities), *patterns])
 
 
+class _SparseRows:
+    """The training rows' terms as a matrix with one column per bucket that ``is_used``.
+
+    It is multiplied a few hundred rows at a time, which keeps the temporary arrays small.
+    """
+
+    def __init__(self, training: pa.Table) -> None:
+        batches = training.to_batches(max_chunksize=256)
+        self.is_used = np.zeros(BUCKETS, bool)
+        for batch in batches:
+            self.is_used[batch["buckets"].flatten()] = True
+        column_of = np.cumsum(self.is_used) - 1
+        self.n_columns, self._blocks, first = column_of[-1] + 1, [], 0
+        for batch in batches:
+            lengths = batch["buckets"].value_lengths().to_numpy()
+            columns, values = column_of[batch["buckets"].flatten()], batch["values"].flatten()
+            self._blocks.append((first, lengths, columns, values.to_numpy()))
+            first += len(batch)
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        sums = [np.zeros(0)]
+        for _, lengths, columns, values in self._blocks:
+            products = np.append(by_column[columns] * values, 0)
+            sums.append(np.add.reduceat(products, np.cumsum(lengths) - lengths) * (lengths > 0))
+        return np.concatenate(sums)
+
+    def column_sums(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
+        sums = np.zeros(self.n_columns)
+        for first, lengths, columns, values in self._blocks:
+            factors = np.repeat(by_row[first : first + len(lengths)], lengths)
+            np.add.at(sums, columns, factors * values**power)
+        return sums
+
+
 def _fit_classifier(training: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Term and signal weights that minimise the cross-entropy to the posteriors, plus penalties.
 
@@ -236,25 +270,21 @@ def _fit_classifier(training: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """
     target = np.append(training["posterior"].to_numpy(), 0)
     dense = _dense_features({name: np.append(training[name].to_numpy(), 0) for name in _SIGNALS})
-    rows = np.repeat(np.arange(len(training)), pc.list_value_length(training["buckets"]).to_numpy())
-    buckets, values = (pc.list_flatten(training[name]).to_numpy() for name in ("buckets", "values"))
-    is_used = np.zeros(BUCKETS, bool)
-    is_used[buckets] = True
-    columns, n_terms = (np.cumsum(is_used) - 1)[buckets], np.count_nonzero(is_used)
+    terms = _SparseRows(training)
+    n_terms = terms.n_columns
     penalties = np.repeat([TERM_PENALTY, SIGNAL_PENALTY], [n_terms, dense.shape[1]])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = dot(dense, weights[n_terms:])
-        margins += np.bincount(rows, weights[columns] * values, len(dense))
+        margins = dot(dense, weights[n_terms:]) + np.append(terms.row_sums(weights), 0)
         errors, pull = _sigmoid(margins) - target, penalties * weights
-        slope = np.append(np.bincount(columns, errors[rows] * values, n_terms), dot(errors, dense))
+        slope = np.append(terms.column_sums(errors), dot(errors, dense))
         loss = np.logaddexp(0, margins).sum() - dot(target, margins) + dot(pull, weights) / 2
         return loss, slope + pull
 
-    squares = np.append(np.bincount(columns, values**2, n_terms), (dense**2).sum(0))
+    squares = np.append(terms.column_sums(np.ones(len(target)), power=2), (dense**2).sum(0))
     weights = minimise(objective, squares / 100 + penalties, ITERATIONS)
     term_weights = np.zeros(BUCKETS, np.float32)
-    term_weights[is_used] = weights[:n_terms]
+    term_weights[terms.is_used] = weights[:n_terms]
     return term_weights, weights[n_terms:]
 
 
