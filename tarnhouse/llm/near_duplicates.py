@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import apply_to_text, ship_code, struct_array
@@ -108,10 +108,9 @@ def _components(
     near_links = _verified_links(docs, members, similarity, block_documents)
     links = union_all([copy_links.select("src", "dst"), near_links]).where("src != dst")
 
-    labels = connected_components(links)
-    smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    labelled = lookup(labels, smallest, "component", "inner", spread_by="node")
-    return labelled.selectExpr("node AS doc_id", "component_id")
+    labels = connected_components(links).withColumnRenamed("node", "doc_id")
+    labelled = _with_group_totals(labels, "component", "doc_id", F.expr("min(doc_id) component_id"))
+    return labelled.select("doc_id", "component_id")
 
 
 def _rarest_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,10 +173,8 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     )
 
     long_lists = postings.where(f"holders > {SHORT_LIST}")
-    hubs = long_lists.groupBy("value").agg(F.expr("max(member).doc_id AS hub"), F.count("*"))
-    hubs = materialize(hubs.toDF("value", "hub", "entries").where("entries > 1"))
-    crowded = HotKeys(hubs, "value", counts="entries", min_rows=BLOCK_DOCUMENTS)
-    around_value = lookup(long_lists, hubs, "value", "inner", hot_keys=crowded, spread_by="member")
+    hub = F.expr("max(member).doc_id AS hub")
+    around_value = _with_group_totals(long_lists, "value", "member", hub).where("group_rows > 1")
     return (
         around_member.union(around_value.select("hub", "member"))
         .groupBy("hub", "member.doc_id")
@@ -202,10 +199,10 @@ def _verified_links(
 
 def _blocks_with_hub(members: DataFrame) -> DataFrame:
     """Deal each neighbourhood into blocks. Every block is a tile, and has the hub as well."""
-    sizes = members.groupBy("hub").agg(F.expr(f"{_block_count('load')} AS blocks"))
+    blocks = F.expr(f"{_block_count('load')} AS blocks")
     own = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     return (
-        lookup(members, sizes, "hub", "inner", spread_by="doc_id")
+        _with_group_totals(members, "hub", "doc_id", blocks)
         .selectExpr("*", f"explode({own}) AS block")
         .selectExpr(
             "hub", "doc_id", "load", "doc_id AS root", "blocks > 1 AS is_split",
@@ -219,13 +216,14 @@ def _strays_against_all_blocks(members: DataFrame) -> DataFrame:
     with a later block or itself; two members that both reached the hub need no comparison.
     """
     members = members.where("doc_id != hub").withColumn("is_stray", F.expr("root != hub"))
-    sizes = members.groupBy("hub").agg(
+    sizes = (
         F.expr(f"{_block_count('if(is_stray, load, 0)')} AS strays"),
         F.expr(f"{_block_count('if(is_stray, 0, load)')} AS linked"),
     )
     block = "if(is_stray, pmod(xxhash64(doc_id), strays), strays + pmod(xxhash64(doc_id), linked))"
     return (
-        lookup(members, sizes.where("strays > 0"), "hub", "inner", spread_by="doc_id")
+        _with_group_totals(members, "hub", "doc_id", *sizes)
+        .where("strays > 0")
         .withColumn("block", F.expr(block))
         .selectExpr("*", "explode(sequence(0, strays + if(is_stray, linked, 0) - 1)) AS other")
         .selectExpr(
@@ -235,6 +233,13 @@ def _strays_against_all_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
+    """Add ``group_rows`` and other aggregates of each row's group, splitting the large groups."""
+    summary = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows"), *totals))
+    large = HotKeys(summary, key, counts="group_rows", min_rows=BLOCK_DOCUMENTS)
+    return lookup(rows, summary, key, "inner", hot_keys=large, spread_by=spread_by)
+
+
 def _block_count(load: str) -> str:
     # Decimals add up alike in any order, so a task that runs again arrives at the same count.
     return f"bigint(ceil(sum(CAST({load} AS DECIMAL(18, 9)))))"
