@@ -19,10 +19,13 @@ from tarnhouse.functions.sql import quote_name, quote_text
 DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyyMMdd")
 
 _DATE_FIELDS = ("yyyy", "MM", "dd")
-# A calendar date and a time to the hour or finer, in the basic or the extended format, and a zone.
-_ISO_INSTANT = (
-    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
-    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+# The usual form of ISO 8601, which Spark casts as it stands.
+_PLAIN_INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+# Its general form: year, day within the year, clock, fraction of the clock's last unit, and zone.
+_ANY_INSTANT = (
+    r"\A(?!0000)(\d{4})-?(\d\d-?\d\d|W\d\d-?[1-7]|\d{3})T(\d\d(?::?\d\d){0,2})(?:[.,](\d+))?"
+    rf"{_ZONE}\z"
 )
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -53,11 +56,48 @@ def _date_sql(column: str, written: str) -> str:
 
 
 def parse_instant(column: str) -> Column:
-    """Read an ISO 8601 date and time with ``Z`` or an offset as UTC; anything else is null."""
-    text, pattern = quote_name(column), quote_text(_ISO_INSTANT)
-    extended = rf"regexp_replace({text}, {pattern}, r'$1-$2-$3T$4:$5:$6.$7\0$8')"
-    filled = f"replace(replace({extended}, '::', ':00:'), ':.', ':00.')"
-    return from_instant(f"if({text} RLIKE {pattern}, try_cast({filled} AS TIMESTAMP), NULL)")
+    """Read an ISO 8601 date and time with ``Z`` or an offset as UTC; anything else is null.
+
+    Calendar, week and ordinal dates are read, in the basic and the extended format. The time may
+    end at the hour, minute or second, with a fraction of that unit, which is cut to microseconds.
+    The hour 24 and leap seconds are null.
+    """
+    text = quote_name(column)
+    return from_instant(f"coalesce({_plain_instant_sql(text)}, {_any_instant_sql(text)})")
+
+
+def parse_plain_instant(column: str) -> Column:
+    """Like :func:`parse_instant`, for the form ``2024-07-01T10:00:00.5+02:00`` alone."""
+    return from_instant(_plain_instant_sql(quote_name(column)))
+
+
+def _plain_instant_sql(text: str) -> str:
+    return f"if({text} RLIKE {quote_text(_PLAIN_INSTANT)}, try_cast({text} AS TIMESTAMP), NULL)"
+
+
+def _any_instant_sql(text: str) -> str:
+    """Split the text into its five parts, cast them in the plain form, and add the fraction."""
+    pattern, clock = quote_text(_ANY_INSTANT), "replace(part[2], ':')"
+    parts = f"split(regexp_replace({text}, {pattern}, '$1 $2 $3 $4 $5'), ' ')"
+    day = _day_sql("part[0]", "replace(part[1], '-')")
+    time = f"regexp_replace(rpad({clock}, 6, '0'), '(..)(..)(..)', '$1:$2:$3')"
+    whole = f"unix_micros(try_cast(string({day}) || 'T' || {time} || part[4] AS TIMESTAMP))"
+    unit = f"bigint(1000000 * power(60, 3 - length({clock}) / 2))"
+    fraction = f"bigint(CAST('0.' || rpad(part[3], 15, '0') AS DECIMAL(15, 15)) * {unit})"
+    instant = f"transform(array({parts}), part -> timestamp_micros({whole} + {fraction}))[0]"
+    return f"if({text} RLIKE {pattern}, {instant}, NULL)"
+
+
+def _day_sql(year: str, day: str) -> str:
+    """The date that ``0701``, ``W271`` or ``183`` means in a year, or null if it has none such."""
+    new_year, week = f"try_cast({year} AS DATE)", f"int(substr({day}, 2, 2))"
+    # Week 1 begins on the first Monday after 28 December.
+    by_week = f"next_day({new_year} - 4, 'Mon') + (7 * ({week} - 1) + int(right({day}, 1)) - 1)"
+    by_number = f"{new_year} + (int({day}) - 1)"
+    return f"""
+        CASE WHEN startswith({day}, 'W') THEN if(weekofyear({by_week}) = {week}, {by_week}, NULL)
+             WHEN length({day}) = 3 THEN if(dayofyear({by_number}) = int({day}), {by_number}, NULL)
+             ELSE try_cast(concat_ws('-', {year}, left({day}, 2), right({day}, 2)) AS DATE) END"""
 
 
 def from_instant(timestamp: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import parse_instant
+from tarnhouse.functions.dates import parse_plain_instant
 from tarnhouse.functions.sql import computed_once
 from tarnhouse.functions.strict_json import with_json_fields
 from tarnhouse.operators.cleaning import first_defect
@@ -56,7 +56,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         "bigint(nullif(split_part(word[9], ' ', 1), '-')) AS size_bytes",
         """nullif(split_part(word[9], '"', 2), '-') AS user_agent""",
     )
-    return fields.withColumn("requested_at", computed_once(parse_instant("requested_at")))
+    return fields.withColumn("requested_at", computed_once(parse_plain_instant("requested_at")))
 
 
 def typed_requests(lines: DataFrame) -> DataFrame:

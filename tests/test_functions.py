@@ -1,7 +1,7 @@
 """Text, date, JSON and key expressions, case by case."""
 
 import unicodedata
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -75,6 +75,26 @@ def test_instants(check):
     check(dates.parse_instant("value"), readable | dict.fromkeys(unreadable))
 
 
+def test_week_and_ordinal_dates_agree_with_the_calendar(check):
+    days = [date(year, 1, 1) + timedelta(n) for year in range(2014, 2029) for n in range(-8, 62)]
+    forms = ("%G-W%V-%uT02:30Z", "%GW%V%uT0330+01", "%Y-%jT02:30:00Z", "%Y%jT02,5Z")
+    readable = {day.strftime(form): at(f"{day} 02:30") for day in days for form in forms}
+    absent = ["2024-W53-1", "2024-W00-7", "2024-W10-8", "2024-W10", "2023-366", "2024-000"]
+    check(dates.parse_instant("value"), readable | {f"{day}T10Z": None for day in absent})
+
+
+def test_a_fraction_belongs_to_the_last_unit_of_the_time(check):
+    readable = {
+        "2024-07-01T10.25Z": at("2024-07-01 10:15"),
+        "2024-07-01T10:15,1-02": at("2024-07-01 12:15:06"),
+        f"2024-07-01T23.{'9' * 40}Z": at("2024-07-01 23:59:59.999999"),
+        f"2024-07-01T10:00:00.{'1234567' * 6}Z": at("2024-07-01 10:00:00.123456"),
+        "19690701T100000,1234567Z": at("1969-07-01 10:00:00.123456"),
+    }
+    unreadable = ["2024-07-01T10.5:30Z", "2024-07-01T10.Z", "20240701T1060Z", "2024183T10+25"]
+    check(dates.parse_instant("value"), readable | dict.fromkeys(unreadable))
+
+
 def test_clock_arithmetic_ignores_the_session_zone(check):
     hours = {at("2024-03-31 02:59"): at("2024-03-31 02:00")}
     check(dates.hour_start("value"), hours, "timestamp_ntz")
