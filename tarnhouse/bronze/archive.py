@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.strict_json import with_json_fields
 from tarnhouse.functions.text import snake_case_name
 from tarnhouse.operators.skew import lookup
+from tarnhouse.runtime import freeing_intermediates
 from tarnhouse.sources.datasets import load
 from tarnhouse.sources.descriptors import ORDER_EXTRACTS
 from tarnhouse.sources.listing import Listing
@@ -26,6 +27,7 @@ TICKET_HEADERS = (
 _PROMOTION_FIELDS = "order_id bigint, coupon struct<code: string, percent: variant>, gift boolean"
 
 
+@freeing_intermediates()
 def archive_lines(
     listing: Listing, table: Table, properties: Mapping[str, Any] | None = None
 ) -> Version:
@@ -33,6 +35,7 @@ def archive_lines(
     return table.write(read_lines(_not_yet_in(table, listing)), properties=properties)
 
 
+@freeing_intermediates()
 def archive_csv(
     listing: Listing,
     table: Table,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql import not_null
 from tarnhouse.operators.skew import HotKeys, lookup
-from tarnhouse.runtime import intermediates, materialize, materialize_with
+from tarnhouse.runtime import freeing_intermediates, materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,19 +18,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks
     geometrically, so even long chains take few passes, and no component is gathered in one place.
     """
-    with intermediates(edges.sparkSession) as store:
-        edges = store(edges)
+    with freeing_intermediates() as keep:
+        edges = materialize(edges)
         passes = []
         while not passes or not edges.isEmpty():
-            passes.append(store(_smallest_neighbours(edges)))
-            edges = store(_collapse(edges, passes[-1]))
+            passes.append(materialize(_smallest_neighbours(edges)))
+            edges = materialize(_collapse(edges, passes[-1]))
 
         labels = passes.pop()
         while passes:
             later = labels.selectExpr("node AS component", "component AS _later")
             labels = lookup(passes.pop(), later, "component", spread_by="node")
             labels = labels.selectExpr("node", "coalesce(_later, component) AS component")
-        return materialize(labels)
+        return keep(labels)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

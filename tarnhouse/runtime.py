@@ -10,6 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import partial
 from itertools import islice
 from typing import Any, TypeVar
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tarnhouse import storage
 
 T = TypeVar("T")
+Step = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -28,6 +31,9 @@ FEW_FILES = 64
 # Completion is known from the returning call or from a table's history, so no marker is needed.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The folders of this thread's innermost block of ``freeing_intermediates``.
+_block_folders: ContextVar[contextlib.ExitStack | None] = ContextVar("block_folders", default=None)
+
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Give a bare path the scheme that Spark would assume, so that tasks resolve it alike."""
@@ -94,13 +100,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return lifetime.enter_context(temporary_folder(spark))
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A folder that lasts to the end of :func:`freeing_intermediates`, or else of the process."""
+    folders = _block_folders.get()
+    return folders.enter_context(temporary_folder(spark)) if folders else scratch_folder(spark)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     gives later steps column pruning and a measured size to plan their joins with.
     """
-    return materialize_in(df.sparkSession, scratch_folder(df.sparkSession), df)
+    return materialize_in(df.sparkSession, intermediate_folder(df.sparkSession), df)
 
 
 def materialize_in(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
@@ -110,10 +122,35 @@ def materialize_in(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame
 
 
 @contextlib.contextmanager
-def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a :func:`materialize` whose results are removed again after the block."""
+def freeing_intermediates() -> Iterator[Step]:
+    """When a block ends or fails, remove all that this thread has materialized within it.
+
+    The block is given a :func:`materialize` for the results that are to outlast it.
+    """
+    keep = partial(copy_context().run, materialize)
     with contextlib.ExitStack() as folders:
-        yield lambda df: materialize_in(spark, folders.enter_context(temporary_folder(spark)), df)
+        folders.callback(_block_folders.reset, _block_folders.set(folders))
+        yield keep
+
+
+def run_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result.
+
+    However many steps there are, shared storage holds the input, the intermediates and the result
+    of only one at a time. The files behind the given ``rows`` are left alone.
+    """
+    if not steps:
+        return rows
+    spark = rows.sparkSession
+    with contextlib.ExitStack() as stored_input:
+        for step in steps[:-1]:
+            with contextlib.ExitStack() as result, freeing_intermediates():
+                folder = result.enter_context(temporary_folder(spark))
+                rows = materialize_in(spark, folder, step(rows))
+                stored_input.close()
+                stored_input.push(result.pop_all())
+        with freeing_intermediates() as keep:
+            return keep(steps[-1](rows))
 
 
 def freeing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarnhouse import storage
 from tarnhouse.functions.sql import computed_once, quote_name, quote_text
 from tarnhouse.operators.modelling import union_all
-from tarnhouse.runtime import materialize, scratch_folder, session_settings, ship_with_tasks
+from tarnhouse.runtime import intermediate_folder, materialize, session_settings, ship_with_tasks
 from tarnhouse.sources.listing import Listing
 
 # Spark keeps the paths of a scan in the application, so more files are read in several scans.
@@ -111,7 +111,7 @@ def _readable(listing: Listing) -> DataFrame:
     if overlooked.isEmpty():
         return files
     ship_with_tasks(__name__, storage.__name__)
-    target = F.concat(F.lit(f"{scratch_folder(files.sparkSession)}/"), F.sha2("location", 256))
+    target = F.concat(F.lit(f"{intermediate_folder(files.sparkSession)}/"), F.sha2("location", 256))
     spread = overlooked.repartition(listing.task_count(), "location")
     copies = spread.withColumn("location", F.arrow_udf(_copies, "string")("location", target))
     return files.where(f"NOT {IS_OVERLOOKED}").union(materialize(copies))

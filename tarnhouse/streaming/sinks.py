@@ -2,7 +2,8 @@
 
 Spark replays a batch whose completion it could not record. An append therefore commits the
 batch's id together with its rows and skips an id that it has seen; merges need no such care,
-because merging a batch twice changes nothing.
+because merging a batch twice changes nothing. What a handler materializes is removed after its
+batch, so a long backlog needs no more scratch space than one batch does.
 """
 
 from __future__ import annotations
@@ -13,7 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.dates import with_year
-from tarnhouse.runtime import materialize_in, session_settings, temporary_folder
+from tarnhouse.runtime import (
+    freeing_intermediates,
+    intermediate_folder,
+    materialize_in,
+    session_settings,
+)
 from tarnhouse.sources.datasets import load_stream
 from tarnhouse.tables.lakehouse import Lakehouse, split_name, storage_path
 from tarnhouse.tables.table import Table
@@ -35,8 +41,13 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 def drain(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
     """Hand everything that is available and new since the checkpoint to ``handle``, then stop."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with freeing_intermediates():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_free).trigger(availableNow=True)
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
 
 def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> None:
@@ -49,8 +60,8 @@ def drain_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler) ->
     spark = stream.sparkSession
 
     def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(spark) as folder:
-            handle(materialize_in(spark, folder, batch), batch_id)
+        with freeing_intermediates():
+            handle(materialize_in(spark, intermediate_folder(spark), batch), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_and_handle)
     with session_settings(spark, _state_settings(spark)):

@@ -13,7 +13,7 @@ from tarnhouse.functions.sql import quote_name
 from tarnhouse.operators.dedup import latest_by_key
 from tarnhouse.operators.modelling import union_all
 from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import input_bytes, materialize
+from tarnhouse.runtime import freeing_intermediates, input_bytes, materialize
 from tarnhouse.tables.history import DELETED_COLUMN, HIDDEN_COLUMNS, Version
 from tarnhouse.tables.table import Table
 
@@ -43,6 +43,7 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @freeing_intermediates()
     def update(
         self,
         batch: DataFrame,

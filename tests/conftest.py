@@ -1,12 +1,13 @@
 """Fixtures: one Spark session, fresh lakehouses, and the datasets that jobs are run on."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tarnhouse import Lakehouse
-from tarnhouse.runtime import session_settings
+from tarnhouse.runtime import SHARED_FOLDER_SETTING, session_settings
 from tests.awkward_shop import write_awkward_shop
 from tests.support import AS_IF_LARGE
 
@@ -40,6 +41,14 @@ def lakehouse(spark):
     return Lakehouse.scratch(spark)
 
 
+@pytest.fixture
+def scratch_count(spark):
+    """Tells how many folders the test has left on shared storage so far."""
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.glob("*"))
+    return lambda: len(set(shared.glob("*")) - before)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

@@ -7,7 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tarnhouse import runtime, storage
+from tarnhouse import KeyedTable, Table, runtime, storage
+from tarnhouse.bronze.archive import archive_lines
 from tarnhouse.bronze.audit import json_schema_drift
 from tarnhouse.gold.customers import drill_across
 from tarnhouse.gold.marketing import period_entity_count
@@ -17,7 +18,8 @@ from tarnhouse.operators.skew import HotKeys
 from tarnhouse.runtime import session_settings
 from tarnhouse.silver.current import load_regional_orders
 from tarnhouse.silver.orders import enrich_join
-from tests.support import plan_of
+from tarnhouse.sources.listing import list_files
+from tests.support import Crash, bag, plan_of, put_files
 
 
 def test_intermediates_go_to_the_folder_that_the_session_names(spark):
@@ -26,12 +28,56 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
 
 
 def test_intermediates_of_a_block_are_gone_after_it(spark):
-    with runtime.intermediates(spark) as store:
-        stored = store(spark.range(3))
-        result = runtime.materialize(stored)
+    with runtime.freeing_intermediates() as keep:
+        stored = runtime.materialize(spark.range(3))
+        result = keep(stored)
     assert result.count() == 3 and not any(map(storage.is_file, stored.inputFiles()))
 
 
+def test_what_an_inner_block_keeps_belongs_to_the_outer_one(spark, scratch_count):
+    with runtime.freeing_intermediates():
+        with runtime.freeing_intermediates() as keep:
+            kept = keep(runtime.materialize(spark.range(3)))
+        assert kept.count() == 3 and scratch_count() == 1
+    assert scratch_count() == 0
+
+
+def test_a_chain_of_steps_holds_the_files_of_one_step_at_a_time(spark, scratch_count):
+    given, held = runtime.materialize(spark.range(3)), []
+
+    def doubled(rows):
+        stored = runtime.materialize(rows.selectExpr("id * 2 AS id"))
+        held.append(scratch_count())
+        return stored
+
+    assert bag(runtime.run_steps(given, [doubled] * 5)) == bag([(0,), (32,), (64,)])
+    # The given rows, and a step's input, intermediate and result.
+    assert max(held) == 4 and scratch_count() == 2
+    assert runtime.run_steps(given, []).count() == 3
+
+
+def test_a_chain_that_fails_leaves_nothing_behind(spark, scratch_count):
+    def fails(rows):
+        runtime.materialize(rows)
+        raise Crash
+
+    with pytest.raises(Crash):
+        runtime.run_steps(spark.range(3), [runtime.materialize, fails, runtime.materialize])
+    assert scratch_count() == 0
+
+
+def test_merges_and_file_loads_leave_only_their_tables(spark, tmp_path, scratch_count):
+    numbers = KeyedTable(Table(spark, f"{tmp_path}/numbers"), ["id"], [], bucket_bytes=4_000)
+    numbers.merge(spark.range(100))
+    assert numbers.read().count() == 100 and scratch_count() == 0
+
+    put_files(tmp_path / "feed", {"a.log": b"one\ntwo\n", "_b.log": b"three"})
+    listing, lines = list_files(spark, [f"{tmp_path}/feed"]), Table(spark, f"{tmp_path}/lines")
+    of_listing = scratch_count()
+    archive_lines(listing, lines)
+    assert lines.read().count() == 3 and scratch_count() == of_listing
+
+
 @pytest.mark.parametrize("files", [2, runtime.FEW_FILES + 1])
 def test_a_write_counts_its_rows_in_few_files_and_in_many(spark, lakehouse, files):
     rows = spark.range(files).selectExpr("id", "id % 2 AS part")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarnhouse import Table
+from tarnhouse.runtime import materialize
 from tarnhouse.sources.datasets import SCHEMAS
 from tarnhouse.sources.descriptors import FileFeed
 from tarnhouse.streaming.changes import PurchaseMatcher, RevenueStream, apply_customer_changes
 from tarnhouse.streaming.files import collect_lines
-from tarnhouse.streaming.sinks import append_stream, write_stream
+from tarnhouse.streaming.sinks import append_stream, drain, drain_stateful, write_stream
 from tarnhouse.streaming.website import clean_events, read_visits, track_traffic, track_visits
 from tests.support import CrashesAfterCommit, CrashesBeforeCommit, at, bag, frame, put_files
 
@@ -71,6 +72,13 @@ def test_another_stream_into_the_same_table_is_not_taken_for_a_replay(site):
     assert table.read().count() == 2
 
 
+@pytest.mark.parametrize("drain_into", [drain, drain_stateful])
+def test_a_batch_leaves_no_intermediates(site, scratch_count, drain_into):
+    stream, sizes = site.deliver("web_events", event(1, None), event(2, None)), []
+    drain_into(stream, site.checkpoint, lambda batch, _: sizes.append(materialize(batch).count()))
+    assert sizes == [2] and scratch_count() == 0
+
+
 def test_where_checkpoints_lie_and_that_no_input_makes_an_empty_table(spark, site, lakehouse):
     by_path = write_stream(lakehouse, site.deliver("web_events"), lakehouse.location("t"))
     assert by_path.read().isEmpty()
