@@ -8,6 +8,8 @@ tables are treated as the stage's operator describes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tarnhouse.llm.jobs import training_mixture
 from tarnhouse.llm.near_duplicates import drop_near_duplicates
 from tarnhouse.llm.pii_examples import starter_examples
 from tarnhouse.llm.quality import keep_good_documents
-from tarnhouse.runtime import materialize
+from tarnhouse.runtime import run_steps
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each result to the shared folder as Parquet."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents, writing each result to the shared folder as Parquet.
+
+    A stage's files are removed once the next has written its own, so copies do not pile up.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_steps(load(spark, sf_dir, "documents"), steps)
