@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tarnhouse import Table
 from tarnhouse.bronze.archive import TICKET_HEADERS, archive_csv, archive_lines, archive_snapshots
@@ -137,6 +138,28 @@ def test_a_huge_quoted_field_stays_whole_and_a_stray_quote_harms_no_neighbour(sp
     )
 
 
+def test_a_small_csv_file_gets_a_small_parser_beside_a_large_one(spark, tmp_path, monkeypatch):
+    put_files(tmp_path, {"small": b"a\n1\n", "large": b"a\n2" + b"," * 300_000})
+    chosen, room = {}, {}
+    set_options, scan = DataFrameReader.options, DataFrameReader.csv
+
+    def noting_options(reader, **options):
+        chosen.update(options)
+        return set_options(reader, **options)
+
+    def noting_scan(reader, paths, **options):
+        room.update({path.rpartition("/")[2]: chosen | options for path in paths})
+        return scan(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "options", noting_options)
+    monkeypatch.setattr(DataFrameReader, "csv", noting_scan)
+    found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a"})
+    assert bag(found.select("file_path", "a", "ragged")) == bag(
+        [("small", "1", False), ("large", "2", True)]
+    )
+    assert room["small"]["maxColumns"] <= 4_096 and room["small"]["inputBufferSize"] <= 4_096
+
+
 def test_bad_tickets_and_unreadable_requests_are_quarantined(spark, lakehouse, table, tmp_path):
     put_files(tmp_path, {"f": b"Ticket ID,Score\n1,5\nx,4\n3\n"})
     listing = list_files(spark, [str(tmp_path)])
