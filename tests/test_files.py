@@ -160,6 +160,16 @@ def test_a_small_csv_file_gets_a_small_parser_beside_a_large_one(spark, tmp_path
     assert room["small"]["maxColumns"] <= 4_096 and room["small"]["inputBufferSize"] <= 4_096
 
 
+def test_hundreds_of_small_files_share_one_task(spark, tmp_path):
+    put_files(tmp_path, {f"f{n}": f"a\n{n}\n".encode() for n in range(400)})
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a"})
+    expected = bag((f"f{n}", 1, str(n)) for n in range(400))
+    assert bag(found.select("file_path", "record_no", "a")) == expected
+    # Each task stores one file: here one with the headers and one with the records.
+    assert len(found.inputFiles()) == 2
+
+
 def test_bad_tickets_and_unreadable_requests_are_quarantined(spark, lakehouse, table, tmp_path):
     put_files(tmp_path, {"f": b"Ticket ID,Score\n1,5\nx,4\n3\n"})
     listing = list_files(spark, [str(tmp_path)])
