@@ -170,6 +170,13 @@ def test_hundreds_of_small_files_share_one_task(spark, tmp_path):
     assert len(found.inputFiles()) == 2
 
 
+def test_csv_files_of_nothing_but_commas_are_archived_at_every_size(spark, table, tmp_path):
+    sizes = [2**power + step for power in (12, 14, 16, 18) for step in (-1, 0, 9)]
+    put_files(tmp_path, {f"f{size}": b"a\n1".ljust(size, b",") for size in sizes})
+    archive_csv(list_files(spark, [str(tmp_path)]), table, ["a"])
+    assert bag(table.read().drop("modified_at")) == bag((f"f{n}", 1, "1", True) for n in sizes)
+
+
 def test_bad_tickets_and_unreadable_requests_are_quarantined(spark, lakehouse, table, tmp_path):
     put_files(tmp_path, {"f": b"Ticket ID,Score\n1,5\nx,4\n3\n"})
     listing = list_files(spark, [str(tmp_path)])
