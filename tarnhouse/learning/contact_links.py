@@ -27,8 +27,8 @@ from tarnhouse.functions.text import (
 from tarnhouse.learning.evaluation import FOLDS, Scored, fold_of, score_accuracy
 from tarnhouse.operators.dedup import latest_by_key, top_by_key
 from tarnhouse.operators.similarity import edit_distance_join
-from tarnhouse.operators.skew import lookup
-from tarnhouse.runtime import materialize
+from tarnhouse.operators.skew import HotKeys, fits_one_task, lookup
+from tarnhouse.runtime import input_bytes, materialize
 from tarnhouse.sources.datasets import load
 
 logger = logging.getLogger(__name__)
@@ -39,6 +39,8 @@ MIN_SCORE = 0.2
 # A clue that more customers share, like a city or a placeholder, points to none of them by itself.
 SELECTIVE_CLUE_CUSTOMERS = 20
 NAME_EDITS = 2
+# Each profile becomes up to 31 clues, which a task should be able to sort in memory.
+PROFILE_BYTES_PER_TASK = 4 * 1024 * 1024
 
 # The degrees to which two values agree.
 MISSING, DIFFERENT, PARTLY, NEARLY, EQUAL = DEGREES = range(5)
@@ -56,7 +58,7 @@ def link_contacts(contacts: DataFrame, changes: DataFrame) -> Scored:
     people = materialize(_comparable(people).select("*", fold_of("contact_id")))
     # A profile is one distinct state that a customer has had.
     profiles = materialize(_comparable(states).distinct().selectExpr("*", "xxhash64(*) AS profile"))
-    pairs = materialize(_compare(people, profiles, _nominate(people, profiles)))
+    pairs = materialize(_compare(people, profiles, materialize(_nominate(people, profiles))))
 
     scored = pairs.withColumn("match_score", _learn_score(pairs))
     best = latest_by_key(scored, ["contact_id"], ["match_score", "profile"])
@@ -89,20 +91,11 @@ def _nominate(people: DataFrame, profiles: DataFrame) -> DataFrame:
     further fields to it. So that a typo in the name does not undo this, a contact also tries the
     names within ``NAME_EDITS`` of its own that the holders of its crowded values have.
     """
-    holdings = _clues(profiles, _FIELD_SETS).groupBy("clue", "fields", "customer_id")
-    first_holders = top_by_key(
-        holdings.agg(F.min("profile").alias("profile")),
-        ["clue"], ["customer_id"], SELECTIVE_CLUE_CUSTOMERS + 1, "holder_no",
-    )
-    holders = materialize(
-        first_holders.groupBy("clue", "fields").agg(F.collect_list("profile").alias("profiles"))
-    )
-    is_crowded = F.size("profiles") > SELECTIVE_CLUE_CUSTOMERS
-
-    crowded = holders.where(is_crowded & (F.col("fields") == 1)).select("clue")
+    values = [(field,) for field in FIELDS[1:]]
+    is_crowded = F.col("customers") > SELECTIVE_CLUE_CUSTOMERS
+    crowded = materialize(_holders(profiles, values).where(is_crowded).select("clue").distinct())
     in_crowd, named = (
-        lookup(_clues(side, [(field,) for field in FIELDS[1:]]), crowded, "clue", "left_semi")
-        for side in (people, profiles)
+        lookup(_clues(side, values), crowded, "clue", "left_semi") for side in (people, profiles)
     )
     similar = edit_distance_join(
         materialize(in_crowd.select("contact_id", "clue", "name")),
@@ -112,23 +105,53 @@ def _nominate(people: DataFrame, profiles: DataFrame) -> DataFrame:
     spellings = similar.where("distance > 0").selectExpr("contact_id", "spelling AS name")
     respelled = people.drop("name").join(materialize(spellings.distinct()), "contact_id")
 
-    wanted = _clues(people.unionByName(respelled), _FIELD_SETS).select("contact_id", "clue")
+    with_name = [fields for fields in _FIELD_SETS if "name" in fields]
+    wanted = _clues(people, _FIELD_SETS).unionByName(_clues(materialize(respelled), with_name))
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, input_bytes(profiles) // PROFILE_BYTES_PER_TASK)
+    holders = _holders(profiles.repartition(tasks, "profile"), _FIELD_SETS)
     return (
-        lookup(wanted, holders.where(~is_crowded), "clue", "inner")
-        .selectExpr("contact_id", "explode(profiles) AS profile", "size(profiles) = 1 AS is_only")
+        _with_holders(wanted.select("contact_id", "clue"), holders.where(~is_crowded))
         .groupBy("contact_id", "profile")
-        .agg(F.expr("max(is_only) AS is_only"))
+        .agg(F.expr("max(customers = 1) AS is_only"))
     )
 
 
+def _holders(profiles: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFrame:
+    """One ``profile`` for each of a ``clue``'s ``customers``, counted until the clue is crowded."""
+    first_holders = top_by_key(
+        _clues(profiles, field_sets).select("clue", "customer_id", "profile"),
+        ["clue"], ["customer_id"], SELECTIVE_CLUE_CUSTOMERS + 1, "holder_no", with_ties=True,
+    )
+    same_customer = "PARTITION BY clue ORDER BY customer_id RANGE CURRENT ROW"
+    counted = first_holders.selectExpr(
+        "*",
+        "max(holder_no) OVER (PARTITION BY clue) AS customers",
+        f"min(profile) OVER ({same_customer}) AS first_profile",
+    )
+    return counted.where("profile = first_profile").select("clue", "profile", "customers")
+
+
+def _with_holders(wanted: DataFrame, holders: DataFrame) -> DataFrame:
+    """Join on ``clue``. Hot clues are looked up apart, as salting shuffles the holders again."""
+    hot_keys = HotKeys(wanted, "clue")
+    is_hot = None if fits_one_task(wanted) else hot_keys.condition("clue")
+    # Like the clues, the holders are far larger than the optimizer expects: never broadcast them.
+    holders = holders.hint("merge")
+    if is_hot is None:
+        return wanted.join(holders, "clue")
+    hot = lookup(wanted.where(is_hot), holders.where(is_hot), "clue", "inner", hot_keys=hot_keys)
+    return wanted.where(~is_hot).join(holders, "clue").unionByName(hot)
+
+
 def _clues(rows: DataFrame, field_sets: Sequence[tuple[str, ...]]) -> DataFrame:
-    """Repeat each row with a hashed ``clue`` and its number of ``fields``, per complete set."""
+    """Repeat each row with a hashed ``clue`` per complete set of fields."""
     clues = [
-        f"struct(if({not_null(*fields)}, xxhash64('{'+'.join(fields)}', {', '.join(fields)}), "
-        f"NULL) AS clue, {len(fields)} AS fields)"
+        f"if({not_null(*fields)}, xxhash64('{'+'.join(fields)}', {', '.join(fields)}), NULL)"
         for fields in field_sets
     ]
-    return rows.selectExpr("*", f"inline(array({', '.join(clues)}))").where(not_null("clue"))
+    exploded = rows.selectExpr("*", f"explode(array({', '.join(clues)})) AS clue")
+    return exploded.where(not_null("clue"))
 
 
 def _compare(people: DataFrame, profiles: DataFrame, nominations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -91,6 +91,22 @@ def plan_of(df):
     return output.getvalue()
 
 
+def shuffled_bytes(spark, action):
+    """The result of ``action``, and the size of the shuffle files that it left."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before, result = sizes(), action()
+    return result, sum(size for path, size in sizes().items() if path not in before)
+
+
 def put_files(root, contents):
     for name, content in contents.items():
         path = Path(root, name)

@@ -9,7 +9,7 @@ from tarnhouse.operators.graph import ancestors, connected_components, follow_li
 from tarnhouse.operators.similarity import LONG_TEXT, edit_distance_join
 from tarnhouse.runtime import session_settings
 from tests.brute_force import components, edit_distance
-from tests.support import AS_IF_LARGE, bag, frame
+from tests.support import AS_IF_LARGE, bag, frame, shuffled_bytes
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
@@ -76,3 +76,30 @@ def test_the_edit_distance_join_misses_no_pair(spark, max_distance):
         max_distance,
     )
     assert bag(pairs.select("a", "b", "distance")) == bag(expected)
+
+
+def test_texts_that_mostly_begin_alike_are_all_paired(spark, as_if_large):
+    rng = random.Random(7)
+    beginnings = rng.choices(["acme", "cme", "xacme", "amce", ""], [30, 1, 1, 1, 2], k=150)
+    texts = [start + "".join(rng.choices("abc", k=rng.randint(0, 5))) for start in beginnings]
+    rows = [(n, "x", text) for n, text in enumerate(texts)]
+    left, right = (frame(spark, f"{key} long, block string, text string", rows) for key in "ab")
+    pairs = edit_distance_join(left, right, "block", "text", 2)
+    assert bag(pairs.select("a", "b", "distance")) == bag(
+        (a, b, distance)
+        for a, text in enumerate(texts)
+        for b, other in enumerate(texts)
+        if (distance := edit_distance(text, other)) <= 2
+    )
+
+
+def test_the_edit_distance_join_does_not_shuffle_every_variant(spark):
+    rng = random.Random(8)
+    rows = [(n, "x", "".join(rng.choices("abcdefghiklmnoprstu", k=30))) for n in range(2_000)]
+    left, right = (frame(spark, f"{key} long, block string, text string", rows) for key in "ab")
+    pairs, shuffled = shuffled_bytes(
+        spark, lambda: bag(edit_distance_join(left, right, "block", "text", 2).select("a", "b"))
+    )
+    assert pairs == bag((n, n) for n in range(2_000))
+    # A text has 466 variants here, whose hashes alone would take 3,728 bytes.
+    assert shuffled / (2 * len(rows)) < 1_000

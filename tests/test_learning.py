@@ -18,7 +18,7 @@ from tarnhouse.learning.forecast import forecast_orders
 from tarnhouse.quality.load_monitor import daily_loads, detect_load_anomalies, flag_anomalies
 from tarnhouse.silver.current import load_orders, load_regional_orders
 from tarnhouse.sources.datasets import SCHEMAS, load
-from tests.support import at, bag, frame, read_rows
+from tests.support import at, bag, frame, read_rows, shuffled_bytes
 
 CUTOFF = date(2024, 4, 1)
 ORDERS = "customer_id long, ordered_at timestamp_ntz, total_amount decimal(12,2)"
@@ -76,6 +76,24 @@ def test_people_who_share_phone_and_address_are_told_apart_despite_typos(spark,
     assert scored.quality["accuracy"] >= 0.95
 
 
+def test_linking_a_crowded_city_shuffles_little_per_person(spark):
+    # These people are made up for the test.
+    rng, contacts, changes = random.Random(2), [], []
+    for n in range(5_000):
+        given, family = ("".join(rng.choices("abcdefghiklmnoprstu", k=9)) for _ in range(2))
+        home, phone = {"street": f"{n} rue du bac", "city": "Lyon"}, str(rng.randrange(10**9))
+        person = {"full_name": f"{given} {family}", "email": f"{n}@a.example", "phone": phone}
+        changes.append({"customer_id": n} | person | home)
+        contacts.append((n, None, given, family, f"{n}@b.example", phone, home, n))
+    tables = [
+        frame(spark, SCHEMAS["helpdesk_contacts"], contacts),
+        frame(spark, SCHEMAS["crm_customers"], changes),
+    ]
+    scored, shuffled = shuffled_bytes(spark, lambda: link_contacts(*tables))
+    assert scored.quality == {"labelled": 5_000, "accuracy": 1}
+    assert shuffled / len(contacts) < 3_500
+
+
 def test_every_awkward_contact_gets_one_well_formed_row(spark, awkward_dir, as_if_large):
     rows = learn_contact_links(spark, awkward_dir).collect()
     assert len(rows) == len(read_rows(awkward_dir, "helpdesk_contacts"))
