@@ -1,5 +1,6 @@
 """Listing folders, reading text files and archiving them in bronze."""
 
+import gzip
 import random
 from datetime import date
 
@@ -11,8 +12,9 @@ from tarnhouse.bronze.archive import TICKET_HEADERS, archive_csv, archive_lines,
 from tarnhouse.runtime import session_settings
 from tarnhouse.silver.tickets import publish_tickets
 from tarnhouse.silver.website import publish_requests
-from tarnhouse.sources.listing import list_files
+from tarnhouse.sources.listing import FILES_PER_TASK, list_files
 from tarnhouse.sources.text_files import (
+    SMALL_FILE_BYTES,
     read_csv_records,
     read_lines,
     split_stored_csv,
@@ -27,6 +29,27 @@ def table(spark, lakehouse):
     return Table(spark, lakehouse.location("bronze"))
 
 
+@pytest.fixture
+def scanned_names(monkeypatch):
+    """The names of the files that the application has handed to Spark's text and CSV readers."""
+    names = []
+
+    def noting(scan):
+        def noted(reader, paths, **options):
+            names.extend(path.rpartition("/")[2] for path in paths)
+            return scan(reader, paths, **options)
+
+        return noted
+
+    for kind in ("text", "csv"):
+        monkeypatch.setattr(DataFrameReader, kind, noting(getattr(DataFrameReader, kind)))
+    return names
+
+
+def many_small_files():
+    return {f"many/{n}": f"a\n{n}\n".encode() for n in range(FILES_PER_TASK + 1)}
+
+
 def splits_of(spark, size):
     """Cut files into splits of ``size`` bytes, of which each task reads many."""
     settings = {"maxPartitionBytes": str(size), "maxPartitionNum": "8"}
@@ -177,6 +200,46 @@ def test_csv_files_of_nothing_but_commas_are_archived_at_every_size(spark, table
     assert bag(table.read().drop("modified_at")) == bag((f"f{n}", 1, "1", True) for n in sizes)
 
 
+def test_many_small_csv_files_bypass_the_application(spark, table, tmp_path, scanned_names):
+    field = "x" * SMALL_FILE_BYTES
+    put_files(tmp_path, many_small_files() | {"large": f"b,a\n1,{field}\n2".encode()})
+    archive_csv(list_files(spark, [str(tmp_path)]), table, ["a"])
+    expected = [(name, 1, name.removeprefix("many/"), False) for name in many_small_files()]
+    expected += [("large", 1, field, False), ("large", 2, None, True)]
+    assert bag(table.read().drop("modified_at")) == bag(expected)
+    assert scanned_names == ["large"]
+
+
+def test_many_small_files_of_lines_bypass_the_application(spark, tmp_path, scanned_names):
+    texts = many_small_files() | random_texts()
+    texts |= {"_50% [é]:": b"1\n", "large": b"x" * SMALL_FILE_BYTES + b"\ny", "z.gz": b"1\n2\n"}
+    put_files(tmp_path, texts | {"z.gz": gzip.compress(texts["z.gz"])})
+    lines = read_lines(list_files(spark, [str(tmp_path)]))
+    assert bag(lines.drop("modified_at")) == expected_lines(texts)
+    assert sorted(scanned_names) == ["large", "z.gz"]
+
+
+def test_csv_records_do_not_depend_on_how_many_files_are_listed(spark, tmp_path):
+    rng = random.Random(3)
+    # Made up for this test: sound fields, and others that are corrupted on purpose.
+    sound = [b"", b" ", b"\xc3\xa9", b"\\", b'5" disk', b'""', b'""""', b'"a,\r\nb"', b'"\n\n"']
+    damaged = [b'"open', b'"a"b', b"a\rb", b"\x00", b"\xed\xa0\x80", b"\xef\xbb\xbf"]
+    headers = [b"a", b"a,b", b'\xef\xbb\xbf"b",c,a', b"\nb,a"]
+    for n in range(200):
+        fields = sound + damaged if n % 2 else sound
+        lines = [b",".join(rng.choices(fields, k=rng.randint(1, 4))) for _ in range(n % 5)]
+        line_end = rng.choice([b"\n", b"\r\n"])
+        put_files(tmp_path, {f"f{n}": line_end.join([rng.choice(headers), *lines])})
+
+    def records():
+        found = read_csv_records(list_files(spark, [str(tmp_path)]), {"a": "a", "b": "b"})
+        return bag(found.where("startswith(file_path, 'f')"))
+
+    among_few = records()
+    put_files(tmp_path, many_small_files())
+    assert among_few and records() == among_few
+
+
 def test_bad_tickets_and_unreadable_requests_are_quarantined(spark, lakehouse, table, tmp_path):
     put_files(tmp_path, {"f": b"Ticket ID,Score\n1,5\nx,4\n3\n"})
     listing = list_files(spark, [str(tmp_path)])
