@@ -1,8 +1,12 @@
 """Moving files into bronze, and keeping their content there."""
 
 import os
+import threading
+import time
+from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tarnhouse import Table, cli, storage
@@ -92,6 +96,36 @@ def test_landing_on_another_file_system_survives_a_stop_midway(spark, zone, tmp_
     assert files_in(tmp_path / "store/raw") == FILES
 
 
+@pytest.mark.parametrize("busy_share, overlapped", [(0.9, False), (0.01, True)])
+def test_moves_overlap_only_if_they_mostly_wait(tmp_path, monkeypatch, busy_share, overlapped):
+    put_files(tmp_path / "source", FILES | {"rival": b"3,4\n"})
+    target, drafts = (f"{storage.volume(str(tmp_path))}/{name}" for name in ("raw", "drafts"))
+    threads, land = set(), landing._land
+    # One move comes twice, one aims at a taken name with other bytes, and one has no source.
+    odd = [("empty", "empty"), ("copy.csv", "rival"), ("gone", "gone")]
+    moves = [
+        {"location": f"{tmp_path}/source/{old}", "target": f"{target}/{new}", "drafts": drafts}
+        for new, old in sorted([*zip(FILES, FILES), *odd])
+    ]
+
+    def land_and_note_thread(*move):
+        threads.add(threading.current_thread())
+        return land(*move)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "_land", land_and_note_thread)
+        # Made-up clocks, by which a move takes a second and computes for a share of it.
+        patch.setattr(time, "monotonic", count().__next__)
+        patch.setattr(time, "thread_time", count(step=busy_share).__next__)
+        [left] = landing._move_batches(iter([pa.RecordBatch.from_pylist(moves)]))
+
+    assert (threads != {threading.current_thread()}) == overlapped
+    assert files_in(tmp_path / "raw") == FILES
+    assert left["location"].to_pylist() == [move["location"] for move in moves]
+    failed = [Path(move["location"]).name for move in left.to_pylist() if move["problem"]]
+    assert failed == ["rival", "gone"]
+
+
 def test_a_copy_that_reads_back_differently_never_gets_its_name(tmp_path, monkeypatch):
     put_files(tmp_path, {"source": b"1"})
     monkeypatch.setattr(storage, "sha256", str)
