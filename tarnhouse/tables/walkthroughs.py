@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import with_year
 from tarnhouse.functions.measures import money_sum
 from tarnhouse.operators.modelling import union_all, union_tagged
-from tarnhouse.runtime import concurrently
+from tarnhouse.runtime import concurrently, kept_on_disk
 from tarnhouse.sources.datasets import load, load_by_arrival
 from tarnhouse.tables.errors import TableExistsError
 from tarnhouse.tables.lakehouse import Lakehouse
@@ -72,8 +72,12 @@ def write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{refused} AS refused", "*",
         )
 
-    cases = product(ROUTES, WRITE_MODES, (True, False))
-    return union_all(concurrently(spark, *[partial(attempt, *case) for case in cases]))
+    first, *others = product(ROUTES, WRITE_MODES, (True, False))
+    with kept_on_disk(earlier, later):
+        # The first case writes both loads. It runs alone, or others would scan the source as well.
+        outcomes = [attempt(*first)]
+        outcomes += concurrently(spark, *[partial(attempt, *case) for case in others])
+    return union_all(outcomes)
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
