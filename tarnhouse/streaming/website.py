@@ -30,14 +30,17 @@ def clean_events(events: DataFrame, silver: Table, quarantine: Table, checkpoint
     """Drop redeliveries, parse payloads, and append each event to silver or to the quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where("reject_reason IS NULL").drop("payload", "reject_reason")
+        accepted = batch.where("NOT _rejected").drop("_rejected", "payload", "reject_reason")
+        rejected = batch.where("_rejected").drop("_rejected")
         concurrently(
             silver.spark,
             lambda: append_once(silver, accepted, batch_id),
-            lambda: append_once(quarantine, batch.where("reject_reason IS NOT NULL"), batch_id),
+            lambda: append_once(quarantine, rejected, batch_id),
         )
 
-    drain_stateful(check_events(events.dropDuplicates(["event_id"])), checkpoint, store)
+    checked = check_events(events.dropDuplicates(["event_id"]))
+    routed = checked.withColumn("_rejected", F.col("reject_reason").isNotNull())
+    drain_stateful(routed, checkpoint, store, split_by="_rejected")
 
 
 def track_traffic(

@@ -127,6 +127,45 @@ def test_cleaning_survives_a_crash_between_its_two_tables(spark, site):
     assert spark.conf.getAll == settings_before
 
 
+def test_silver_and_quarantine_each_scan_only_their_own_events(site):
+    plans = []
+
+    class NotesPlans(Table):
+        def write(self, df, **options):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().write(df, **options)
+
+    tables = [site.table(name, NotesPlans) for name in ("silver", "quarantine")]
+    stream = site.deliver("web_events", event(1, "02:00"), event(2, None))
+    clean_events(stream, *tables, site.checkpoint)
+    assert [table.read().first().event_id for table in tables] == [1, 2]
+    assert len(plans) == 2
+    for plan in plans:
+        assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
+
+
+def test_cleaning_takes_nulls_repeats_and_batches_with_one_side_or_none(site):
+    silver, quarantine = site.table("silver"), site.table("quarantine")
+    # Made-up payloads, of which two are damaged on purpose.
+    good = [event(1, "02:00", payload='{"device": "tv", "load_ms": 7}'), event(None, "02:00")]
+    bad = [event(2, None), event(3, "02:00", payload=""), event(4, "03:01", payload="{")]
+    for delivery in (good * 2, bad * 2, good + bad):
+        stream = site.deliver("web_events", *delivery)
+        clean_events(stream, silver, quarantine, site.checkpoint)
+
+    kept = [name for name in stream.columns if name != "payload"]
+    assert silver.read().columns == [*kept, "device", "load_ms"]
+    assert quarantine.read().columns == [*stream.columns, "device", "load_ms", "reject_reason"]
+    assert bag(silver.read().select("event_id", "device", "load_ms")) == bag(
+        [(1, "tv", 7), (None, None, None)]
+    )
+    assert bag(quarantine.read().select("event_id", "payload", "reject_reason")) == bag(
+        [(2, None, "no_time"), (3, "", "bad_payload"), (4, "{", "future_time")]
+    )
+    assert [version.rows_written for version in silver.versions(0, 2)] == [2, 0, 0]
+    assert [version.rows_written for version in quarantine.versions(0, 2)] == [0, 3, 0]
+
+
 @CRASHES
 def test_a_late_event_joins_two_visits(site, crashing):
     first, last = event(1, "01:30", visitor_id=1), event(2, "02:30", visitor_id=1, campaign_id=8)
